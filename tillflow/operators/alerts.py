@@ -128,8 +128,8 @@ def coupon_alerts(events: DataFrame, rule: CouponRule = CouponRule()) -> DataFra
             F.sort_array(F.collect_set(F.when(claimed, F.col("itemid")))).alias("item_ids"),
             F.sort_array(F.collect_set(F.struct("ts", "seq", "evid")))["evid"].alias("events"),
         )
-        .withColumnRenamed("end", "ts")
-        .withColumn("dt", day_of("ts"))
+        .withColumns({"ts": F.col("end"), "dt": day_of("end")})
+        .drop("end")
     )
 
 

@@ -9,6 +9,7 @@ from tillflow.functions.times import SECOND_MS, SECOND_US, interval_no, utc_day
 from tillflow.functions.values import money_total, parse_epoch_millis, parse_time, sum_or_zero
 from tillflow.operators.activity import DEVICE_DAY
 from tillflow.operators.changes import DATABASE, routed_topic
+from tillflow.operators.decoding import screen
 from tillflow.operators.joins import lookup
 from tillflow.operators.json_objects import with_members
 from tillflow.operators.logs import unwrap_logs
@@ -195,6 +196,22 @@ def topic_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rejected_messages_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each topic's messages the jobs quarantine per day and why, with one to look at."""
+    messages = read_input(spark, data_dir, "topic_messages")
+    screened = stack(
+        screen(messages, topic).select("topic", "seq", "arrived_at", "reason")
+        for topic in TOPIC_FIELDS
+    )
+    day_total = F.sum("messages").over(Window.partitionBy("topic", "dt"))
+    return (
+        screened.groupBy("topic", utc_day("arrived_at").alias("dt"), "reason")
+        .agg(F.count("*").alias("messages"), F.min("seq").alias("first_seq"))
+        .withColumn("share", F.col("messages") / day_total)
+        .dropna(subset="reason")
+    )
+
+
 def change_volume_audit(spark: SparkSession, data_dir: str, database: str = DATABASE) -> DataFrame:
     """What the change log carries each day, and which of it the router publishes."""
     kind = ["dt", "entry_type", "source_db", "source_table", "change_type"]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators.sales import BANDS, buyer_bands
-from tillflow.operators.search import matching, page, postings, with_relevance
+from tillflow.operators.search import lines_with_terms, matching, page, postings, with_relevance
 from tillflow.plans.records import read_sales, read_sales_with_buyers
 from tillflow.plans.responses import DEFAULT_DAY, as_json, deliver
 from tillflow.session import work_dir
@@ -131,6 +131,27 @@ def sale_term_index(spark: SparkSession, data_dir: str, output: str | None = Non
     )
 
 
+def indexed_sales(spark: SparkSession, warehouse: str, keyword: str) -> DataFrame:
+    """The stored sales of all days whose title has every term of `keyword` as a whole word.
+
+    The term index finds them, and only the days that it has hits for are read from the sale table.
+    """
+    index = Table(spark, warehouse, SALE_TERMS).read()
+    hits = Staged(lines_with_terms(index, keyword), days=F.collect_set("dt"))
+    sales = Table(spark, warehouse, SALES).published(hits.stats["days"])
+    return sales.join(hits.rows, "order_detail_id", "left_semi")
+
+
+def sale_search_all_days(
+    spark: SparkSession, data_dir: str, output: str | None = None, keyword: str = "floor lamp"
+) -> DataFrame:
+    """Build the sale table and its term index, and search the whole history through the index."""
+    output = output or work_dir(spark, "warehouse")
+    sales = store(read_sales_with_buyers(spark, data_dir), SALES, output)
+    store(postings(sales.read()), SALE_TERMS, output)
+    return indexed_sales(spark, output, keyword)
+
+
 def sale_search_relevance(
     spark: SparkSession,
     data_dir: str,

@@ -128,7 +128,7 @@ class Table:
         A row whose `removed` column is true deletes its key, and keeps older versions out.
         """
         number, before = self._manifest()
-        winners = self._winners(rows)
+        winners = self._winners(self._conform(rows))
         if self.spec.movable and before:
             stored = restrict_to_ids(self._scan(before), rows, self.spec.key)
             winners = self._with_moves(winners, stored)
@@ -169,8 +169,7 @@ class Table:
         key, day, version = self.spec.key, self.spec.day, self.spec.version
         rank = F.struct(*version, (~F.col(REMOVED)).alias("_present"), day)
         places = (
-            self._conform(rows)
-            .unionByName(stored)
+            rows.unionByName(stored)
             .groupBy(*key, day)
             .agg(F.max(rank).alias("_newest"))
             .withColumn("_newest", F.max("_newest").over(Window.partitionBy(*key)))
@@ -178,7 +177,7 @@ class Table:
         removals = places.where(F.col(day) != F.col("_newest")[day]).select(
             *key, day, *(f"_newest.{name}" for name in version), F.lit(True).alias(REMOVED)
         )
-        staying = rows.join(removals, [*key, day], "left_anti").withColumn(REMOVED, F.lit(False))
+        staying = rows.join(removals, [*key, day], "left_anti")
         return staying.unionByName(removals, allowMissingColumns=True)
 
     def _merge_small_layers(self, number: int, manifest: _Manifest) -> None:
@@ -232,7 +231,7 @@ class Table:
             return self.spark.range(1).selectExpr(*blank).limit(0)
         schema = StructType(list(self._schema)).add("layer", "string")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*self._folders(manifest)).drop("layer")
+        return reader.parquet(*self._folders(manifest)).select(*self._schema.names)
 
     def _folder(self, layer: str, day: str = _UNDATED) -> str:
         return f"{self.path}/layer={layer}" + (f"/{self.spec.day}={day}" if day else "")

@@ -167,7 +167,9 @@ def watermarked(messages: DataFrame, config: JobConfig) -> DataFrame:
         raise ValueError(f"The input of {config.checkpoint} has been ended; use a new checkpoint.")
     files.make_folder(spark, folder)
     end_of_time = F.timestamp_seconds(F.lit(_END_OF_TIME))
-    marker = spark.readStream.text(folder).select(end_of_time.alias("arrived_at"))
+    # A column that turned nullable in the marker's batch would no longer fit the stored state.
+    fillers = (F.lit(0).cast(f.dataType).alias(f.name) for f in messages.schema if not f.nullable)
+    marker = spark.readStream.text(folder).select(*fillers).withColumn("arrived_at", end_of_time)
     return (
         messages.unionByName(marker, allowMissingColumns=True)
         .withWatermark("arrived_at", f"{config.disorder_seconds} seconds")
