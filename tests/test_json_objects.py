@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.tables import frame
 from tillflow.functions.json_text import set_member
-from tillflow.operators.json_objects import with_members, with_record
+from tillflow.operators.json_objects import member_rows, with_record
 
 SEEDS = [
     '{"a":"x","b":12,"ts":5}',
@@ -23,7 +24,8 @@ HOSTILE = [
     '{"a":1}]}',
     '{"a":1},{"a":2}',
     '{"a":1}{"a":2}',
-    '{"a":1}],"parts":[{"_seal":"0"},{"a":2}',
+    'null,"members":{"a":2}',
+    '{"_broken":"x","a":1}',
     '{"a":"x\t,"b":1}',
     "{'a':1}",
     '{"a":NaN}',
@@ -79,12 +81,12 @@ def test_records_match_a_strict_parser(texts):
 
 
 def test_member_kinds_match_a_strict_parser(texts):
-    for text, members in with_members(texts, "text").collect():
-        expected = strictly(text)
-        assert (members is None) == (expected is None), text
-        if expected is not None:
-            kinds = [(name, KINDS.get(type(value), "number")) for name, value in expected.items()]
-            assert sorted(members) == sorted(kinds), text
+    expected = Counter()
+    for (text,) in texts.collect():
+        if (members := strictly(text)) is not None:
+            expected[text, None, None] += 1
+            expected.update((text, k, KINDS.get(type(v), "number")) for k, v in members.items())
+    assert Counter(map(tuple, member_rows(texts, "text").collect())) == expected
 
 
 def test_stamping_replaces_one_member_and_keeps_the_text_of_the_others(texts):
@@ -100,6 +102,6 @@ def test_long_and_deeply_nested_logs_are_processed_whole(spark):
     many = {f"k{number}": number for number in range(20_000)} | {"ts": 1, "a": "z"}
     rows = frame(spark, "text string", [(json.dumps(log),), (json.dumps(many),)])
     stamp = set_member(F.col("text"), "ts", F.lit(77))
-    read = with_members(with_record(rows, "text", ["a"]), "text")
-    for given, row in zip([log, many], read.select(stamp, "record.a", F.size("members")).collect()):
-        assert (json.loads(row[0]), *row[1:]) == (given | {"ts": 77}, "z", len(given))
+    read = with_record(rows, "text", ["a"]).select(stamp, "record.a").collect()
+    assert [(json.loads(text), a) for text, a in read] == [(x | {"ts": 77}, "z") for x in (log, many)]
+    assert member_rows(rows, "text").dropna().count() == len(log) + len(many)

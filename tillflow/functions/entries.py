@@ -40,13 +40,17 @@ def image_value(image: Column | str, column: str) -> Column:
     return F.when(from_end > 0, F.try_element_at(image["col_value"], -from_end))
 
 
+def filled_map(entries: Column, name: str, value: str) -> Column:
+    """An array of two-field structs as a map: the last of each name, unless it or its value is null."""
+    return F.map_from_entries(
+        F.filter(last_per_name(entries, name), lambda e: e[name].isNotNull() & e[value].isNotNull())
+    )
+
+
 def image_map(image: Column | str) -> Column:
     """A row image as a map of its non-null columns; a missing image is an empty map."""
-    filled = F.filter(
-        last_per_name(as_column(image), "col_name"),
-        lambda column: column["col_name"].isNotNull() & column["col_value"].isNotNull(),
-    )
-    return F.coalesce(F.map_from_entries(filled), F.create_map().cast("map<string,string>"))
+    columns = filled_map(as_column(image), "col_name", "col_value")
+    return F.coalesce(columns, F.create_map().cast("map<string,string>"))
 
 
 def listed_entries(mapping: Column | str) -> Column:

@@ -49,9 +49,13 @@ def set_member(json_object: Column, name: str, number: Column) -> Column:
     named = rf'{_SPACE}"{re.escape(name)}"'
 
     line = F.btrim(F.replace(F.replace(json_object, F.lit("\n")), F.lit("\r")), F.lit(" \t"))
-    inside = line.substr(F.lit(2), F.length(line) - 2)
     # With a comma in front of the first member too, every member can be cut out the same way.
-    unwanted = rf"\G((?:,(?!{named}|{_SPACE}\z){rest})*+),(?:{named}{rest}|{_SPACE}\z)"
-    others = F.regexp_replace(F.concat(F.lit(","), inside), unwanted, "$1")
+    listed = F.concat(F.lit(","), line.substr(F.lit(2), F.length(line) - 2))
+    unwanted = rf"\G((?:,(?!{named}){rest})*+),{named}{rest}"
+    others = (
+        F.when(json_object.contains(f'"{name}"'), F.regexp_replace(listed, unwanted, "$1"))
+        .when(json_object.contains('"'), listed)
+        .otherwise("")
+    )
     members = F.concat(others, F.lit(f',"{name}":'), number.cast("string"), F.lit("}"))
     return F.overlay(members, F.lit("{"), 1)

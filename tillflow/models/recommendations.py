@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.values import sum_or_zero
 from tillflow.models.training import DEFAULT_CUTOFF
-from tillflow.operators.joins import lookup
+from tillflow.operators.joins import before_fan_out, lookup
 from tillflow.operators.ordered import scan, sum_before, sum_of_all
 from tillflow.operators.series import stack
 from tillflow.operators.versions import top_places
@@ -71,16 +71,20 @@ def recommend(
     """
     ranks = F.explode(F.sequence(F.lit(1), F.col("count") + places)).alias("rank")
     head = owned.groupBy("user_id").count().select("user_id", ranks)
-    candidates = [
-        owned.selectExpr("user_id", "sku_id", "true AS has_it", "0D AS affinity"),
-        lookup(head, popularity, "rank", "inner"),
+    # Buyers bring cues, the products they own and the ranks they reach, and each cue makes offers.
+    by_rank, by_product = "concat('rank ', rank) AS cue", "concat('owns ', sku_id) AS cue"
+    cues = stack([head.selectExpr("user_id", by_rank), owned.selectExpr("user_id", by_product)])
+    offers = [
+        popularity.selectExpr(by_rank, "sku_id", "popularity", "0D AS affinity"),
+        popularity.selectExpr(by_product, "sku_id", "true AS has_it"),
     ]
     if affinity is not None:
         related = lookup(affinity, popularity, "sku_id", "inner")
-        candidates.append(lookup(owned.selectExpr("user_id", "sku_id owned"), related, "owned", "inner"))
-    score = F.max("popularity") + sum_or_zero(F.col("affinity").cast("decimal(18,12)"))
+        offers.append(related.withColumn("cue", F.concat(F.lit("owns "), "owned")))
+    # Affinities are summed as whole numbers, so that ties don't depend on the order of rows.
+    score = F.max("popularity") + sum_or_zero(F.floor(F.col("affinity") * 1e12)) / 1e12
     scored = (
-        stack(candidates)
+        lookup(before_fan_out(cues, "user_id"), stack(offers), "cue", "inner")
         .groupBy("user_id", "sku_id")
         .agg(score.alias("score"), F.bool_or("has_it").alias("has_it"))
         .where(F.col("has_it").isNull())

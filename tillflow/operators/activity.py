@@ -24,6 +24,11 @@ def first_launches(launches: DataFrame) -> DataFrame:
     return earliest(launches, DEVICE_DAY, LAUNCH_ORDER)
 
 
+def first_launch_hours(launches: DataFrame) -> DataFrame:
+    """Just the UTC `log_date` and `log_hour` of `first_launches`, which needs no sorting."""
+    return with_log_time(launches.groupBy(*DEVICE_DAY).agg(F.min("ts").alias("ts")))
+
+
 def compare_with_seen(firsts: DataFrame, seen: DataFrame) -> DataFrame:
     """Keep the first launches that are news to the stored launches `seen`.
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.times import MINUTE_MS, SECOND_MS, day_of, interval_no
 from tillflow.operators.joins import lookup
 from tillflow.sources.schemas import COUPON, VIEW
+from tillflow.sources.scratch import Staged
 
 _DEVICE_BLOCK = ["mid", "block"]
 
@@ -48,6 +49,19 @@ class CouponRule:
         return self.slide_seconds * SECOND_MS
 
 
+def suspect_events(events: DataFrame, min_accounts: int) -> DataFrame:
+    """Stage the events of the devices on which enough accounts ever claim for the rule to fire.
+
+    Over a long history that leaves few devices, and the rule reads its input several times.
+    """
+    claims = events.where(F.col("evid") == COUPON).select("mid", "uid").dropna().distinct()
+    suspects = Staged(claims.groupBy("mid").count().where(F.col("count") >= min_accounts))
+    needed = events.select("seq", "ts", "mid", "uid", "evid", "itemid")
+    staged = Staged(lookup(needed, suspects.rows, "mid", "left_semi"))
+    suspects.release()
+    return staged.rows
+
+
 def _presence(events: DataFrame, rule: CouponRule, *who: str) -> DataFrame:
     """Per `who` and `block`: the events lie in its windows ending before `until` or from `since`."""
     first_end = (interval_no("ts", rule.slide_ms) + 1) * rule.slide_ms

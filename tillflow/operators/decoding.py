@@ -18,7 +18,10 @@ from tillflow.sources.schemas import EVENT, JSON_NAMES, NEW_ORDER, STARTUP, TOPI
 
 MALFORMED = "malformed"
 
-_PHONE_MEMBER = rf'("consignee_tel"\s*:\s*)(?:("[^"]{{0,{PHONE_SHOWN}}})[^"]*|(\d{{1,{PHONE_SHOWN}}})\d*)'
+_CHECKED_FIELDS = ("mid", "ts", "id", "create_time")
+_PHONE_MEMBER = (
+    rf'("consignee_tel"\s*:\s*)(?:("[^"]{{0,{PHONE_SHOWN}}})[^"]*|(\d{{1,{PHONE_SHOWN}}})\d*)'
+)
 
 
 def decode(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -42,10 +45,15 @@ def fault(topic: str) -> Column:
     return reason
 
 
-def screen(messages: DataFrame, topic: str) -> DataFrame:
-    """Decode the messages of `topic`. An unusable one gets a `reason` and keeps its payload."""
-    records = decode(messages.where(F.col("topic") == topic), TOPIC_FIELDS[topic])
-    if "ts" in TOPIC_FIELDS[topic]:
+def screen(messages: DataFrame, topic: str, fields: Sequence[str] | None = None) -> DataFrame:
+    """Decode the messages of `topic`. An unusable one gets a `reason` and keeps its payload.
+
+    Naming `fields` spares decoding the others, except those that decide whether it is usable.
+    """
+    fields = TOPIC_FIELDS[topic] if fields is None else fields
+    decoded = [name for name in TOPIC_FIELDS[topic] if name in fields or name in _CHECKED_FIELDS]
+    records = decode(messages.where(F.col("topic") == topic), decoded)
+    if "ts" in decoded:
         records = records.withColumn("ts", parse_epoch_millis("ts"))
     return (
         records.withColumn("reason", F.when(F.col("readable"), fault(topic)).otherwise(MALFORMED))

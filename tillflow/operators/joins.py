@@ -19,12 +19,23 @@ def lookup(
     """Join `rows`, whose keys may be hot, to a `table` with few rows per key. Null matches nothing.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle, which
-    a table that was just grouped by the join key does not. Joining on the key wrapped in a struct
-    gives it one. Spark still broadcasts the table when it finds it small enough.
+    a table that was just grouped by the join key does not. Joining on the key's hash as well gives
+    it one, and a number to sort by. Spark still broadcasts the table when it finds it small enough.
     """
     key = [on] if isinstance(on, str) else list(on)
-    keyed = table.dropna(subset=key).withColumn("_key", F.struct(*key)).drop(*key)
-    return rows.withColumn("_key", F.struct(*key)).join(keyed, "_key", how).drop("_key")
+    if any(rows.schema[name].dataType != table.schema[name].dataType for name in key):
+        raise TypeError(f"the key {key} must have the same type on both sides")
+    left, right = (side.withColumn("_hash", F.xxhash64(*key)) for side in (rows, table))
+    joined = left.join(right, ["_hash", *key], how)
+    return joined.select(*rows.columns, *joined.columns[len(left.columns) :])
+
+
+def before_fan_out(rows: DataFrame, *key: str) -> DataFrame:
+    """Spread rows that a join is about to multiply over all shuffle partitions.
+
+    Left alone, adaptive execution would size the tasks by these few rows and not by their result.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
 def restrict(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:

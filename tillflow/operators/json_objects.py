@@ -13,7 +13,7 @@ from tillflow.functions.json_text import STRING_MARK, mark_strings, quote_fracti
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "broken",
+    "columnNameOfCorruptRecord": "_broken",
 }
 _KIND_BY_FIRST_CHARACTER = {
     STRING_MARK: "string",
@@ -29,29 +29,17 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def _with_object(rows: DataFrame, name: str, text: Column, object_type: str) -> DataFrame:
-    """Add the parsed object, or null unless `text` is one object with only white space around.
+def _is_one_object(text: str, parsed: str) -> Column:
+    """Whether `text` parsed cleanly, and as an object that has only white space around it.
 
-    `from_json` stops reading at the end of the first value and ignores what follows. So the text is
-    parsed as the middle element of an array, between two seals that carry its own hash: they come
-    back in first and third place only if it is a single complete value.
+    Spark's parsers stop at the end of the first value and ignore what follows. Nothing follows if
+    the object no longer parses without the last character. That second parse is spared for the
+    usual flat record, whose only closing brace is its last character.
     """
-    sealed = with_computed_once(rows, "_text", text)
-    digest = F.xxhash64("_text").cast("string")
-    seal = F.concat(F.lit('{"_seal":"'), digest, F.lit('"}'))
-    wrapped = F.concat(F.lit('{"parts":['), seal, F.lit(","), "_text", F.lit(","), seal, F.lit("]}"))
-    parsed = F.from_json(wrapped, f"parts array<{object_type}>, broken string", _STRICT)
-    parts = F.col("_parsed.parts")
-    intact = (
-        F.col("_parsed.broken").isNull()
-        & (F.get(parts, 0)["_seal"] == digest)
-        & (F.get(parts, 2)["_seal"] == digest)
-    )
-    return (
-        with_computed_once(sealed, "_parsed", parsed)
-        .withColumn(name, F.when(intact, F.get(parts, 1)))
-        .drop("_text", "_parsed")
-    )
+    flat = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
+    trimmed = F.btrim(text, F.lit(" \t\r\n"))
+    needs_last = F.json_object_keys(F.left(trimmed, F.length(trimmed) - 1)).isNull()
+    return F.col(parsed)["_broken"].isNull() & trimmed.startswith("{") & (flat | needs_last)
 
 
 def with_record(rows: DataFrame, text: str, members: Sequence[str]) -> DataFrame:
@@ -60,28 +48,34 @@ def with_record(rows: DataFrame, text: str, members: Sequence[str]) -> DataFrame
     A string gives its content and any other value its JSON text; of a name given twice the last
     counts. The struct is null if the text isn't one JSON object.
     """
-    fields = ", ".join(f"`{name}`: string" for name in (*members, "_seal"))
-    return _with_object(rows, "record", quote_fractions(F.col(text), members), f"struct<{fields}>")
+    schema = ", ".join(f"`{name}` string" for name in (*members, "_broken"))
+    parsed = F.from_json(quote_fractions(F.col(text), members), schema, _STRICT)
+    record = F.when(_is_one_object(text, "record"), F.col("record"))
+    return with_computed_once(with_computed_once(rows, "record", parsed), "record", record)
 
 
-def with_members(rows: DataFrame, text: str) -> DataFrame:
-    """Add `members`: the `name` and JSON `kind` of each top-level member of column `text`.
+def member_rows(rows: DataFrame, text: str) -> DataFrame:
+    """Give each row whose `text` is one JSON object a row per top-level `member`, with its `kind`.
 
-    Of a name given twice the last counts. The array is null if the text isn't one JSON object.
+    Of a name given twice the last counts. One more row, with nulls, stands for the object itself.
     """
-
-    def describe(member: Column) -> Column:
-        kind = F.when(member["value"].isNull(), "null")
-        for character, name in _KIND_BY_FIRST_CHARACTER.items():
-            kind = kind.when(member["value"].startswith(character), name)
-        return F.struct(
-            F.substr(member["key"], F.lit(len(STRING_MARK) + 1)).alias("name"),
+    wrapped = F.concat(F.lit('{"members":'), mark_strings(F.col(text)), F.lit("}"))
+    parsed = F.from_json(wrapped, "members map<string,string>, _broken string", _STRICT)
+    itself = F.lit(None).cast("struct<key: string, value: string>")
+    entries = F.concat(last_per_name(F.col("_entries"), "key"), F.array(itself))
+
+    name, value = F.col("_entry.key"), F.col("_entry.value")
+    kind = F.when(name.isNull(), None).when(value.isNull(), "null")
+    for character, meaning in _KIND_BY_FIRST_CHARACTER.items():
+        kind = kind.when(value.startswith(character), meaning)
+    return (
+        with_computed_once(rows, "_parsed", parsed)
+        .where(_is_one_object(text, "_parsed"))
+        .withColumn("_entries", F.map_entries("_parsed.members"))
+        .withColumn("_entry", F.explode(entries))
+        .select(
+            *rows.columns,
+            F.substr(name, F.lit(len(STRING_MARK) + 1)).alias("member"),
             kind.otherwise("number").alias("kind"),
         )
-
-    parsed = _with_object(rows, "_object", mark_strings(F.col(text)), "map<string,string>")
-    return (
-        parsed.withColumn("members", F.map_entries("_object"))
-        .withColumn("members", F.transform(last_per_name(F.col("members"), "key"), describe))
-        .drop("_object")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.joins import lookup
+from tillflow.operators.joins import before_fan_out, lookup
 from tillflow.sources.scratch import Staged
 
 _ITEMS_PER_TILE = 500
@@ -62,7 +62,8 @@ def _count_pairs(proposing: DataFrame) -> DataFrame:
     firsts = tiled.select("group", every_tile.alias("tile"), F.col("member").alias("first"))
     seconds = tiled.select("group", own_tile.alias("tile"), F.col("member").alias("second"))
     return (
-        firsts.join(seconds, ["group", "tile"])
+        before_fan_out(firsts, "group", "tile")
+        .join(before_fan_out(seconds, "group", "tile"), ["group", "tile"])
         .where(F.col("first") < F.col("second"))
         .groupBy("first", "second")
         .count()

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.values import money_total, parse_time
-from tillflow.operators.alerts import CouponRule, alerted_accounts, alerting_runs, episodes
+from tillflow.operators.alerts import (
+    CouponRule,
+    alerted_accounts,
+    alerting_runs,
+    episodes,
+    suspect_events,
+)
 from tillflow.operators.graph import components, distances
 from tillflow.operators.joins import lookup
 from tillflow.operators.pairs import pairs_sharing_groups
@@ -22,7 +28,7 @@ from tillflow.sources.scratch import Staged
 
 def alert_episodes(spark: SparkSession, data_dir: str, rule: CouponRule = CouponRule()) -> DataFrame:
     """Each burst of coupon abuse once, instead of an alert for every minute of it."""
-    return episodes(read_events(spark, data_dir), rule)
+    return episodes(suspect_events(read_events(spark, data_dir), rule.min_accounts), rule)
 
 
 def alert_threshold_backtest(
@@ -35,7 +41,7 @@ def alert_threshold_backtest(
 
     A device's peak number of accounts settles all thresholds, so the rule runs once per length.
     """
-    events = read_events(spark, data_dir)
+    events = suspect_events(read_events(spark, data_dir), min(thresholds))
     runs = (
         alerting_runs(events, CouponRule(seconds, min_accounts=min(thresholds))).select(
             "mid", F.col("accounts").alias(f"peak_{seconds}")
@@ -64,7 +70,8 @@ def alerted_account_orders(
     spark: SparkSession, data_dir: str, rule: CouponRule = CouponRule()
 ) -> DataFrame:
     """The money at risk: what each account ordered from the moment it first appeared in an alert."""
-    accounts = Staged(alerted_accounts(read_events(spark, data_dir), rule)).rows
+    events = suspect_events(read_events(spark, data_dir), rule.min_accounts)
+    accounts = Staged(alerted_accounts(events, rule)).rows
     orders = read_orders(spark, data_dir).select(
         F.col("user_id").alias("uid"),
         F.unix_millis(parse_time("create_time")).alias("created_ts"),

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tillflow.functions.times import DAY_MS, day_of, start_millis, utc_day
 from tillflow.functions.values import mask_phone
 from tillflow.operators.activity import compare_with_seen, first_launches
-from tillflow.operators.alerts import CouponRule, coupon_alerts
+from tillflow.operators.alerts import CouponRule, coupon_alerts, suspect_events
 from tillflow.operators.decoding import fault
+from tillflow.operators.versions import latest
 from tillflow.plans.records import read_events, read_launches, read_orders, read_sales_with_buyers
 from tillflow.session import side_by_side, work_dir
 from tillflow.sources.inputs import read_input
@@ -113,7 +114,7 @@ def coupon_alert_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None, rule: CouponRule = CouponRule()
 ) -> DataFrame:
     """Rebuild the alert table by the events' own time, so late events fall in their true windows."""
-    alerts = coupon_alerts(read_events(spark, data_dir), rule)
+    alerts = coupon_alerts(suspect_events(read_events(spark, data_dir), rule.min_accounts), rule)
     return store(alerts, COUPON_ALERTS, output).published()
 
 
@@ -135,9 +136,11 @@ def event_archive_compaction(
     delivered = events.groupBy("dt").agg(
         F.count("*").alias("deliveries"), F.count_distinct("seq").alias("expected")
     )
+    # One shuffle brings repeats together and cuts the days into ranges of equal size.
+    archive = Table(spark, output or work_dir(spark, "warehouse"), EVENT_ARCHIVE)
+    archive.replace(latest(events.repartitionByRange("dt", "seq"), ["dt", "seq"]), rebalance=False)
     stored = (
-        store(events.distinct(), EVENT_ARCHIVE, output)
-        .read()
+        archive.read()
         .groupBy("dt")
         .agg(
             F.count("*").alias("events"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.values import change_pct, sum_or_zero
-from tillflow.operators.activity import first_launches
+from tillflow.operators.activity import first_launch_hours, first_launches
 from tillflow.operators.series import day_before, fill_hours, stack
 from tillflow.operators.versions import each_message_once
 from tillflow.plans.records import read_launches, read_orders
@@ -132,10 +132,11 @@ def realtime_hour(
 
 def hourly_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both metrics for all 24 hours of every day, beside the day before, with 0 in the gaps."""
-    hourly = stack(
-        metric.hourly(metric.rows(spark, data_dir)).withColumn("id", F.lit(name))
-        for name, metric in METRICS.items()
-    )
+    rows = {
+        "dau": first_launch_hours(read_launches(spark, data_dir)),
+        "order_amount": read_orders(spark, data_dir),
+    }
+    hourly = stack(METRICS[name].hourly(rows[name]).withColumn("id", F.lit(name)) for name in rows)
     value = F.col("value").cast("double")
     return fill_hours(hourly, ["id", "dt"], "value").select(
         "id", "dt", "hour", value.alias("today"), day_before(value, "id", "hour").alias("yesterday")
@@ -144,7 +145,8 @@ def hourly_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cumulative_active_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices active so far as each hour ends, against the same point of the day before."""
-    hourly = fill_hours(first_seen_by_hour(_read_daily_active(spark, data_dir)), ["dt"], "value")
+    first_seen = first_seen_by_hour(first_launch_hours(read_launches(spark, data_dir)))
+    hourly = fill_hours(first_seen, ["dt"], "value")
     so_far = F.sum("value").over(Window.partitionBy("dt").orderBy("hour"))
     return (
         hourly.select("dt", "hour", so_far.alias("devices_so_far"))

@@ -11,7 +11,7 @@ from tillflow.operators.activity import DEVICE_DAY
 from tillflow.operators.changes import DATABASE, routed_topic
 from tillflow.operators.decoding import screen
 from tillflow.operators.joins import lookup
-from tillflow.operators.json_objects import with_members
+from tillflow.operators.json_objects import member_rows
 from tillflow.operators.logs import unwrap_logs
 from tillflow.operators.ordered import cut_points
 from tillflow.operators.orders import clean_lines, clean_orders, line_amount
@@ -139,29 +139,35 @@ def late_arrival_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feed_quality_daily(spark: SparkSession, data_dir: str, late_seconds: int = 300) -> DataFrame:
-    """Per record feed and day of arrival: volume, repeats, resends, missing keys and late records."""
+def _delivery_facts(records: DataFrame, fields: list[str], late_seconds: int) -> DataFrame:
+    """Reduce each row of a record table to what is counted, and a 128-bit digest of its content."""
+    own_times = {"ts": F.timestamp_millis("ts"), "create_time": parse_time("create_time")}
+    late = F.lit(None)
+    for field in own_times.keys() & fields:
+        delay = F.unix_micros("arrived_at") - F.unix_micros(own_times[field])
+        late = (delay > late_seconds * SECOND_US).eqNullSafe(True)
+    # The hash skips nulls, so their places are hashed too.
+    content = [*fields, *map(F.isnull, fields)]
+    return records.select(
+        "seq",
+        utc_day("arrived_at").alias("dt"),
+        F.isnull(fields[0]).alias("keyless"),
+        late.cast("int").alias("late"),
+        *(F.xxhash64(F.lit(half), *content).alias(f"digest_{half}") for half in (1, 2)),
+    )
 
-    def messages_of(topic: str) -> DataFrame:
-        fields = TOPIC_FIELDS[topic]
-        own_times = {"ts": F.timestamp_millis("ts"), "create_time": parse_time("create_time")}
-        late = F.lit(None)
-        for field in own_times.keys() & fields:
-            delay = F.unix_micros("arrived_at") - F.unix_micros(own_times[field])
-            late = (delay > late_seconds * SECOND_US).eqNullSafe(True)
-        return read_input(spark, data_dir, RECORD_TABLES[topic]).select(
-            "seq",
-            F.lit(RECORD_TABLES[topic]).alias("feed"),
-            utc_day("arrived_at").alias("dt"),
-            F.col(fields[0]).isNull().alias("keyless"),
-            late.cast("int").alias("late"),
-            F.array(*(F.col(field).cast("string") for field in fields)).alias("content"),
-        )
 
-    delivered = stack(map(messages_of, TOPIC_FIELDS))
+def feed_quality_daily(spark: SparkSession, data_dir: str, late_seconds: int = 300) -> DataFrame:
+    """Per record feed and day of arrival: volume, repeats, resends, missing keys and late records."""
+    delivered = stack(
+        read_input(spark, data_dir, table)
+        .transform(_delivery_facts, TOPIC_FIELDS[topic], late_seconds)
+        .withColumn("feed", F.lit(table))
+        for topic, table in RECORD_TABLES.items()
+    )
     messages = delivered.groupBy("feed", "seq", "dt", "keyless", "late").count()
     # Every message is a resend, except the first with its content.
-    originals = delivered.groupBy("feed", "content").agg(
+    originals = delivered.groupBy("feed", "digest_1", "digest_2").agg(
         F.min_by("dt", "seq").alias("dt"), F.lit(1).alias("original")
     )
     return (
@@ -179,12 +185,10 @@ def feed_quality_daily(spark: SparkSession, data_dir: str, late_seconds: int = 3
 
 def topic_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which JSON fields, of which kind, each topic carries per day, and which of them are new."""
-    usable = with_members(read_input(spark, data_dir, "topic_messages"), "payload")
-    # A null member is added to each usable message, so the same pass also counts the messages.
-    member = F.explode(F.array_append("members", F.lit(None).cast("struct<name:string,kind:string>")))
     counts = Staged(
-        usable.select("topic", utc_day("arrived_at").alias("dt"), member.alias("member"))
-        .groupBy("topic", "dt", F.col("member.name").alias("field_name"), "member.kind")
+        member_rows(read_input(spark, data_dir, "topic_messages"), "payload")
+        .withColumns({"dt": utc_day("arrived_at"), "field_name": F.col("member")})
+        .groupBy("topic", "dt", "field_name", "kind")
         .agg(F.count("*").alias("messages"))
     ).rows
     totals = counts.where("kind IS NULL").selectExpr("topic", "dt", "messages AS total")
@@ -200,7 +204,7 @@ def rejected_messages_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each topic's messages the jobs quarantine per day and why, with one to look at."""
     messages = read_input(spark, data_dir, "topic_messages")
     screened = stack(
-        screen(messages, topic).select("topic", "seq", "arrived_at", "reason")
+        screen(messages, topic, []).select("topic", "seq", "arrived_at", "reason")
         for topic in TOPIC_FIELDS
     )
     day_total = F.sum("messages").over(Window.partitionBy("topic", "dt"))

@@ -89,10 +89,11 @@ def top_skus_daily(spark: SparkSession, data_dir: str, places: int = 10) -> Data
 
 def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, amount, orders and buyers at each `depth` of the category tree, 0 being everything."""
-    sales = lookup(read_sales(spark, data_dir), read_input(spark, data_dir, "sku_info"), "sku_id")
+    catalogue = read_input(spark, data_dir, "sku_info").select("sku_id", *CATEGORY_IDS)
     depth = len(CATEGORY_IDS) - F.bit_count(F.grouping_id())
     return (
-        sales.withColumn("amount", line_amount())
+        lookup(read_sales(spark, data_dir), catalogue, "sku_id")
+        .withColumn("amount", line_amount())
         .rollup(*CATEGORY_IDS)
         .agg(
             depth.alias("depth"),
@@ -107,9 +108,10 @@ def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_repurchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each brand, the share of its buyers who have it in more than one order."""
-    sales = lookup(read_sales(spark, data_dir), read_input(spark, data_dir, "sku_info"), "sku_id")
+    brands = read_input(spark, data_dir, "sku_info").select("sku_id", "sku_tm_id")
     return (
-        sales.dropna(subset=["sku_tm_id", "user_id"])
+        lookup(read_sales(spark, data_dir), brands, "sku_id")
+        .dropna(subset=["sku_tm_id", "user_id"])
         .groupBy("sku_tm_id", "user_id")
         .agg((F.min("order_id") != F.max("order_id")).alias("came_back"))
         .groupBy("sku_tm_id")

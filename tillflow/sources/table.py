@@ -111,9 +111,17 @@ class Table:
         """The current rows and any superseded ones still stored. Unlike `read`, never shuffles."""
         return self._scan(self._listed(days)).where(~F.col(REMOVED)).drop(REMOVED)
 
-    def replace(self, rows: DataFrame, days: Container[date] | None = None) -> None:
-        """Make `rows`, one per key, the content of the table or, if given, of `days` alone."""
-        name, written = self._write(rows)
+    def replace(
+        self, rows: DataFrame, days: Container[date] | None = None, rebalance: bool = True
+    ) -> None:
+        """Make `rows`, one per key, the content of the table or, if given, of `days` alone.
+
+        Rebalancing gives a quiet day one file and spreads a busy one over many tasks. It can be
+        spared for rows that are partitioned by day already.
+        """
+        if rebalance and self.spec.day:
+            rows = rows.hint("rebalance", self.spec.day)
+        name, written = self._write(self._conform(rows))
         number, before = self._manifest()
         kept = {
             day: layers
@@ -206,17 +214,12 @@ class Table:
         return rows.select(*self._schema.names).to(self._schema)
 
     def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
-        """Write a new layer, and return its name and days.
-
-        Rebalancing gives a quiet day one file and spreads a busy one over many tasks. Sorting by
-        key lets a lookup skip most of a file.
-        """
+        """Write a new layer, sorted so that a lookup can skip most of it; return its name and days."""
         name = uuid.uuid4().hex
         folder = self._own.claim(self._folder(name))
-        spread = self._conform(rows).hint("rebalance", *self._day)
         if self.spec.key:
-            spread = spread.sortWithinPartitions(*self._day, *self.spec.key)
-        writer = spread.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+            rows = rows.sortWithinPartitions(*dict.fromkeys([*self._day, *self.spec.key]))
+        writer = rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
         writer.partitionBy(*self._day).parquet(folder)
         if not self.spec.day:
             return name, [_UNDATED]

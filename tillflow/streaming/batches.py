@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillflow.operators.decoding import accepted, rejected
+from tillflow.operators.decoding import accepted, rejected, screen
+from tillflow.operators.series import stack
 from tillflow.session import settings
 from tillflow.sources.table import Table
 from tillflow.sources.warehouse import quarantine_of
@@ -16,25 +17,29 @@ from tillflow.streaming.runtime import JobConfig
 BatchHandler = Callable[[DataFrame, int], object]
 
 
-def each_batch(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
-    """Call `handle` with every non-empty batch and its number. It may be called again for a batch.
+def _each_cached(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
+    """Call `handle` with every batch, which is computed once however often it is read.
 
-    The batch is computed once, however often `handle` reads it. Spark turns adaptive execution off
-    for a stateful query; by now the stateful part is planned, so `handle` gets it back.
+    Spark turns adaptive execution off for a stateful query. By now the stateful part is planned, so
+    `handle` gets it back, and with it the splitting of hot join keys.
     """
 
     def run(batch: DataFrame, number: int) -> None:
         with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             batch.persist()
             try:
-                if batch.count():
-                    handle(batch, number)
+                handle(batch, number)
             finally:
                 batch.unpersist()
 
     return stream.writeStream.foreachBatch(run)
 
 
+def each_batch(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
+    """Call `handle` with every non-empty batch and its number; after a crash, with the last again."""
+    return _each_cached(stream, lambda batch, number: batch.count() and handle(batch, number))
+
+
 def upserts(stream: DataFrame, table: Table) -> DataStreamWriter:
     """Upsert every batch into `table`."""
     return each_batch(stream, lambda batch, _: table.upsert(batch))
@@ -47,9 +52,17 @@ def each_accepted(
     quarantine = Table(screened.sparkSession, config.output, quarantine_of(job))
 
     def split(batch: DataFrame, number: int) -> None:
-        unusable = rejected(batch)
-        if unusable.count():
-            quarantine.upsert(unusable)
-        handle(accepted(batch), number)
+        messages, unusable = batch.selectExpr("count(*)", "count(reason)").first()
+        if unusable:
+            quarantine.upsert(rejected(batch))
+        if messages:
+            handle(accepted(batch), number)
+
+    return _each_cached(screened, split)
+
 
-    return each_batch(screened, split)
+def quarantining(spark: SparkSession, config: JobConfig, job: str, *topics: str) -> DataStreamWriter:
+    """A query beside a stateful `job`, which sets aside at once the messages that it can't use."""
+    messages = config.topics(spark, *topics)
+    unusable = stack(rejected(screen(messages, topic, [])) for topic in topics)
+    return upserts(unusable, Table(spark, config.output, quarantine_of(job)))

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.times import SECOND_MS, SECOND_US, interval_no, utc_day
 from tillflow.operators.alerts import CouponRule, coupon_alerts
-from tillflow.operators.decoding import accepted, decode, rejected, screen
+from tillflow.operators.decoding import accepted, decode, screen
 from tillflow.operators.joins import as_of
 from tillflow.operators.series import stack
 from tillflow.operators.versions import top_places
 from tillflow.sources.schemas import COUPON, EVENT, NEW_ORDER, VIEW
 from tillflow.sources.table import Table, TableSpec
-from tillflow.sources.warehouse import COUPON_ALERTS, quarantine_of
-from tillflow.streaming.batches import each_batch, upserts
+from tillflow.sources.warehouse import COUPON_ALERTS
+from tillflow.streaming.batches import each_batch, quarantining
 from tillflow.streaming.holding import Finished, each_finished
 from tillflow.streaming.runtime import Job, JobConfig, replay, start_job, watermarked
 
@@ -48,14 +48,14 @@ def start_coupon_alerts(
         alerts = coupon_alerts(finished.messages.withColumn("ts", F.unix_millis("arrived_at")), rule)
         table.upsert(alerts.where(F.col("ts").between(finished.start_ms, finished.end_ms - 1)))
 
-    screened = screen(config.topics(spark, EVENT), EVENT)
-    events = accepted(screened).select("seq", "arrived_at", "mid", "uid", "evid", "itemid")
-    quarantine = Table(spark, config.output, quarantine_of("coupon_alerts"))
+    fields = ["mid", "uid", "evid", "itemid"]
+    events = accepted(screen(config.topics(spark, EVENT), EVENT, fields))
+    held = watermarked(events.select("seq", "arrived_at", *fields), config)
     return start_job(
         spark,
         config,
-        coupon_alerts=each_finished(watermarked(events, config), 60, rule.window_seconds, alert),
-        coupon_alerts_quarantine=upserts(rejected(screened), quarantine),
+        coupon_alerts=each_finished(held, 60, rule.window_seconds, alert),
+        coupon_alerts_quarantine=quarantining(spark, config, "coupon_alerts", EVENT),
     )
 
 
@@ -99,7 +99,7 @@ def start_coupon_conversion(
         .where((F.col("evid") == COUPON) & F.col("uid").isNotNull())
         .select("seq", "arrived_at", "uid", "mid")
     )
-    orders = accepted(screen(messages, NEW_ORDER)).selectExpr(
+    orders = accepted(screen(messages, NEW_ORDER, ["user_id"])).selectExpr(
         "seq", "arrived_at", "user_id AS uid", "id AS order_id"
     )
     both = watermarked(stack([claims, orders]), config)

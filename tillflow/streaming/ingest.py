@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.entries import listed_entries
+from tillflow.functions.entries import filled_map, listed_entries
 from tillflow.functions.times import day_of, utc_day
 from tillflow.functions.values import parse_epoch_millis
 from tillflow.operators.changes import DATABASE, route_changes
 from tillflow.operators.decoding import MALFORMED, decode
-from tillflow.operators.json_objects import with_members
 from tillflow.operators.logs import REJECTED, route_logs
 from tillflow.operators.series import stack
 from tillflow.sources.feeds import write_files, write_topics
@@ -58,19 +57,21 @@ def _start_archive(spark: SparkSession, config: JobConfig) -> Job:
 def log_collect_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the collector's requests, and describe what was published for each."""
     warehouse = replay(spark, data_dir, "log_requests", start_log_collector)
-    logs = read_published(spark, f"{warehouse}/{LOG_TOPICS}").withColumn(
-        "payload", F.when(F.col("topic") != REJECTED, F.col("payload"))
-    )
-    ts = F.col("ts").cast("bigint")
-    filled = F.filter("members", lambda member: member["kind"] != "null")
-    return with_members(decode(logs, ["mid", "ts"]), "payload").select(
-        "seq",
-        "topic",
-        ts,
-        day_of(ts).alias("dt"),
-        "mid",
-        F.sort_array(filled["name"]).alias("members"),
-        "payload",
+    ts = F.try_element_at("log", F.lit("ts")).cast("bigint")
+    return (
+        read_published(spark, f"{warehouse}/{LOG_TOPICS}")
+        .withColumn("payload", F.when(F.col("topic") != REJECTED, F.col("payload")))
+        .withColumn("log", F.map_entries(F.from_json("payload", "map<string,string>")))
+        .withColumn("log", filled_map(F.col("log"), "key", "value"))
+        .select(
+            "seq",
+            "topic",
+            ts.alias("ts"),
+            day_of(ts).alias("dt"),
+            F.try_element_at("log", F.lit("mid")).alias("mid"),
+            F.sort_array(F.map_keys("log")).alias("members"),
+            "payload",
+        )
     )
 
 

@@ -6,10 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillflow.functions.times import utc_day
-from tillflow.operators.decoding import accepted, as_history, rejected, screen
+from tillflow.operators.decoding import accepted, as_history, screen
 from tillflow.operators.joins import restrict
 from tillflow.operators.orders import clean_lines, clean_orders
 from tillflow.operators.sales import Pairing, pair_by_arrival, with_buyer_on_arrival
@@ -18,8 +17,8 @@ from tillflow.sources.feeds import write_files
 from tillflow.sources.inputs import read_input
 from tillflow.sources.schemas import NEW_ORDER, ORDER_DETAIL, USER_INFO, columns_ddl
 from tillflow.sources.table import Table, TableSpec
-from tillflow.sources.warehouse import SALES, quarantine_of
-from tillflow.streaming.batches import each_batch, upserts
+from tillflow.sources.warehouse import SALES
+from tillflow.streaming.batches import each_batch, quarantining
 from tillflow.streaming.runtime import Job, JobConfig, replay, start_job, watermarked
 
 SALE_PAIRS = "sale_pairs"
@@ -51,12 +50,6 @@ def _pairs(spark: SparkSession, config: JobConfig, pairing: Pairing, how: str) -
     return pair_by_arrival(orders, lines, pairing, how)
 
 
-def _quarantine(spark: SparkSession, config: JobConfig, job: str, *topics: str) -> DataStreamWriter:
-    messages = config.topics(spark, *topics)
-    unusable = stack(rejected(screen(messages, topic)) for topic in topics)
-    return upserts(unusable, Table(spark, config.output, quarantine_of(job)))
-
-
 def start_sale_pairs(
     spark: SparkSession, config: JobConfig, pairing: Pairing = Pairing(), console: bool = False
 ) -> Job:
@@ -71,7 +64,7 @@ def start_sale_pairs(
         spark,
         config,
         sale_pairs=rows.writeStream.format("console") if console else write_files(rows, folder, "dt"),
-        sale_pairs_quarantine=_quarantine(spark, config, SALE_PAIRS, NEW_ORDER, ORDER_DETAIL),
+        sale_pairs_quarantine=quarantining(spark, config, SALE_PAIRS, NEW_ORDER, ORDER_DETAIL),
     )
 
 
@@ -121,7 +114,7 @@ def start_sale_store(
         spark,
         config,
         sales=each_batch(both, store_sales),
-        sales_quarantine=_quarantine(spark, config, "sales", NEW_ORDER, ORDER_DETAIL, USER_INFO),
+        sales_quarantine=quarantining(spark, config, "sales", NEW_ORDER, ORDER_DETAIL, USER_INFO),
     )
 
 
