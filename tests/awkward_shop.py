@@ -37,6 +37,8 @@ class _Shop:
     def time_text(self) -> str | None:
         if self.random.random() < 0.15:
             return self.pick(["2024-02-30 10:00:00", "2024-02-15 24:00:00", "2024-02-15", "", None])
+        if self.random.random() < 0.06:
+            return self.pick(["0001-01-01 00:00:00", "1582-10-10 12:00:00", "9999-12-31 23:59:59"])
         return at(self.instant()).strftime("%Y-%m-%d %H:%M:%S")
 
     def some_id(self, count: int) -> str | None:

@@ -1,4 +1,4 @@
-"""The coupon rule, on worked examples and against judging every window one by one."""
+"""The coupon rule, on worked examples and against checking every window one by one."""
 
 from __future__ import annotations
 
@@ -46,8 +46,8 @@ def alerts_window_by_window(events: list[tuple], rule: CouponRule) -> list[tuple
     return sorted((alert_id, *alert) for alert_id, alert in alerts.items())
 
 
-@pytest.mark.parametrize("rule", [CouponRule(), CouponRule(20, 20, 1), CouponRule(90, 2, 2)], ids=str)
-def test_alerts_match_judging_every_window(spark, rule):
+@pytest.mark.parametrize("rule", [CouponRule(), CouponRule(20, 20, 1), CouponRule(90, 2, 2)])
+def test_alerts_match_checking_every_window(spark, rule):
     dice = random.Random(5)
     events = [
         (

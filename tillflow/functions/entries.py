@@ -41,7 +41,7 @@ def image_value(image: Column | str, column: str) -> Column:
 
 
 def filled_map(entries: Column, name: str, value: str) -> Column:
-    """An array of two-field structs as a map: the last of each name, unless it or its value is null."""
+    """Name and value structs as a map of the last of each name, leaving out nulls."""
     return F.map_from_entries(
         F.filter(last_per_name(entries, name), lambda e: e[name].isNotNull() & e[value].isNotNull())
     )

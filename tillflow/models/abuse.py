@@ -12,6 +12,7 @@ from tillflow.models.training import (
     feature_vector,
     fit_classifier,
     ranking_quality,
+    report_quality,
     save_and_load,
     with_chance,
 )
@@ -65,7 +66,8 @@ def coupon_abuse_model(
     cutoff: date = date(2024, 3, 4),
     report: Report = log_report,
 ) -> DataFrame:
-    """Train on the verdicts given before `cutoff`, score all devices, and test on later verdicts."""
+    """Train on the verdicts before `cutoff`, score all devices, and test on later verdicts."""
+    output = output or work_dir(spark, "warehouse")
     early = F.unix_millis("reviewed_at") < start_millis(cutoff)
     verdicts = (
         read_input(spark, data_dir, "device_reviews")
@@ -77,7 +79,7 @@ def coupon_abuse_model(
         "mid", "split", "label", feature_vector(map(F.expr, _FEATURES))
     )
     fitted = fit_classifier(devices.where("split = 'train'"), len(_FEATURES), penalty=0.02)
-    model = save_and_load(fitted, output or work_dir(spark, "warehouse"), "coupon_abuse")
-    scored = with_chance(model, devices, "score")
-    report({"model": "coupon_abuse", **ranking_quality(scored.where("split = 'test'"), "score")})
+    scored = with_chance(save_and_load(fitted, output, "coupon_abuse"), devices, "score")
+    quality = ranking_quality(scored.where("split = 'test'"), "score")
+    report_quality(spark, output, "coupon_abuse", quality, report)
     return scored.drop("label")

@@ -7,10 +7,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillflow.models.training import DEFAULT_CUTOFF
+from tillflow.models.training import DEFAULT_CUTOFF, report_quality
 from tillflow.operators.series import fill_hours, stack
 from tillflow.plans.records import read_orders
-from tillflow.session import Report, log_report
+from tillflow.session import Report, log_report, work_dir
 from tillflow.sources.scratch import Staged
 
 _HISTORY_DAYS = 56
@@ -45,6 +45,7 @@ def with_forecast(hours: DataFrame, cutoff: date) -> DataFrame:
 def hourly_order_forecast(
     spark: SparkSession,
     data_dir: str,
+    output: str | None = None,
     cutoff: date = DEFAULT_CUTOFF,
     days: int = 7,
     report: Report = log_report,
@@ -53,6 +54,7 @@ def hourly_order_forecast(
 
     Orders already known for those days serve only to report the error, beside that of a flat guess.
     """
+    output = output or work_dir(spark, "warehouse")
     counts = (
         read_orders(spark, data_dir)
         .where(F.col("create_date") < cutoff + timedelta(days=days))
@@ -74,5 +76,5 @@ def hourly_order_forecast(
         F.sum(F.abs(F.col("orders") - F.col("forecast"))).alias("error"),
         F.sum(F.abs(F.col("orders") - (grid.stats["flat_guess"] or 0.0))).alias("flat_error"),
     )
-    report({"model": "hourly_orders", **errors.first().asDict()})
+    report_quality(spark, output, "hourly_orders", errors.first().asDict(), report)
     return forecast.drop("orders")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.values import sum_or_zero
-from tillflow.models.training import DEFAULT_CUTOFF
+from tillflow.models.training import DEFAULT_CUTOFF, report_quality
 from tillflow.operators.joins import before_fan_out, lookup
 from tillflow.operators.ordered import scan, sum_before, sum_of_all
 from tillflow.operators.series import stack
@@ -127,11 +127,12 @@ def sku_recommendations(
         lambda: store(learn_popularity(owned), SKU_POPULARITY, output).read(),
         lambda: store(learn_affinity(owned), SKU_AFFINITY, output).read(),
     )
-    recommended, baseline_hits = side_by_side(
+    table, baseline_hits = side_by_side(
         spark,
-        lambda: store(recommend(owned, popularity, affinity, places), RECOMMENDATIONS, output).read(),
+        lambda: store(recommend(owned, popularity, affinity, places), RECOMMENDATIONS, output),
         lambda: count_hits(recommend(owned, popularity, None, places), later),
     )
-    hits = count_hits(recommended, later)
-    report({"model": "sku_recommendations", "hits": hits, "baseline_hits": baseline_hits})
+    recommended = table.read()
+    hits = {"hits": count_hits(recommended, later), "baseline_hits": baseline_hits}
+    report_quality(spark, output, "sku_recommendations", hits, report)
     return recommended

@@ -12,6 +12,7 @@ from tillflow.models.training import (
     feature_vector,
     fit_classifier,
     ranking_quality,
+    report_quality,
     save_and_load,
     with_chance,
 )
@@ -62,11 +63,12 @@ def device_return_model(
     The model learns the same question asked one week earlier, whose answer lies wholly in the past.
     Launches from `cutoff` on serve only to report how good the prediction was.
     """
+    output = output or work_dir(spark, "warehouse")
     days = Staged(read_launches(spark, data_dir).select("mid", "log_date").distinct()).rows
     past = days.where(F.col("log_date") < cutoff)
     examples = devices_as_of(past, cutoff - timedelta(days=WEEK_DAYS))
     fitted = fit_classifier(examples, len(_FEATURES), penalty=0.001)
-    model = save_and_load(fitted, output or work_dir(spark, "warehouse"), "device_return")
+    model = save_and_load(fitted, output, "device_return")
     scored = with_chance(model, devices_as_of(days, cutoff), "return_chance")
-    report({"model": "device_return", **ranking_quality(scored, "return_chance")})
+    report_quality(spark, output, "device_return", ranking_quality(scored, "return_chance"), report)
     return scored.drop("label")

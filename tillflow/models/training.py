@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timezone
 from typing import TypeVar
 
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.operators.series import as_rows
+from tillflow.session import Report
+from tillflow.sources import files
 
 # The first day that the models which look ahead are not allowed to see, unless told otherwise.
 DEFAULT_CUTOFF = date(2024, 2, 22)
@@ -29,14 +32,26 @@ def feature_vector(features: Iterable[Column]) -> Column:
     return array_to_vector(F.array(*(value.cast("double") for value in features))).alias("features")
 
 
+def _new_version() -> str:
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 def save_and_load(model: FittedModel, warehouse: str, name: str) -> FittedModel:
     """Save a model as a new version under `<warehouse>/models/<name>`, and load that copy."""
-    version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    path = f"{warehouse}/models/{name}/{version}"
+    path = f"{warehouse}/models/{name}/{_new_version()}"
     model.save(path)
     return type(model).load(path)
 
 
+def report_quality(
+    spark: SparkSession, warehouse: str, name: str, figures: Mapping[str, object], report: Report
+) -> None:
+    """Keep a model's held-out figures under `<warehouse>/model_quality/<name>`, and report them."""
+    path = f"{warehouse}/model_quality/{name}/{_new_version()}.json"
+    files.create_text(spark, path, json.dumps(figures))
+    report({"model": name, **figures})
+
+
 def fit_classifier(examples: DataFrame, width: int, penalty: float) -> LogisticRegressionModel:
     """Fit a ridge logistic regression to `features` of the given width and a 0 or 1 `label`.
 
@@ -59,7 +74,7 @@ def with_chance(model: LogisticRegressionModel, rows: DataFrame, name: str) -> D
 
 
 def ranking_quality(scored: DataFrame, chance: str) -> dict[str, float | None]:
-    """Judge a `chance` against a 0 or 1 `label`.
+    """Measure a `chance` against a 0 or 1 `label`.
 
     `auc` is how often a random positive outscores a random negative, ties counting half. Chances
     are compared to five decimals, which bounds the number of rows that have to be put in order.

@@ -1,6 +1,6 @@
 """The coupon abuse rule: many accounts claim coupons on one device, and no product is viewed.
 
-The rule is judged on sliding windows, but events are not copied into each of their windows. Window
+The rule is stated on sliding windows, but events are not copied into each of their windows. Window
 ends are grouped into blocks as long as the window itself. An event then lies in the last windows of
 one block and the first windows of the next, so everything an account did around a block reduces to
 two numbers: it is present `until` one window end, and again `since` another. These aggregate before
@@ -11,6 +11,7 @@ Events have the columns `seq`, `ts` (epoch milliseconds), `mid`, `uid`, `evid` a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -63,7 +64,7 @@ def suspect_events(events: DataFrame, min_accounts: int) -> DataFrame:
 
 
 def _presence(events: DataFrame, rule: CouponRule, *who: str) -> DataFrame:
-    """Per `who` and `block`: the events lie in its windows ending before `until` or from `since`."""
+    """Per `who` and `block`: events lie in its windows ending before `until` or from `since`."""
     first_end = (interval_no("ts", rule.slide_ms) + 1) * rule.slide_ms
     block = interval_no(first_end, rule.window_ms) * rule.window_ms
     next_block = block + rule.window_ms
@@ -116,10 +117,12 @@ def alerting_runs(events: DataFrame, rule: CouponRule = CouponRule()) -> DataFra
     )
 
 
-def coupon_alerts(events: DataFrame, rule: CouponRule = CouponRule()) -> DataFrame:
+def coupon_alerts(
+    events: DataFrame, rule: CouponRule = CouponRule(), order: Sequence[str] = ("ts", "seq")
+) -> DataFrame:
     """One alert per device and minute: its latest alerting window, with what happened in it.
 
-    Evidence is gathered for these windows only.
+    Evidence is gathered for these windows only, and lists their events in `order`.
     """
     minutes = F.sequence(interval_no("first_end", MINUTE_MS), interval_no("last_end", MINUTE_MS))
     minute_last_end = (F.col("minute") + 1) * MINUTE_MS - rule.slide_ms
@@ -140,7 +143,7 @@ def coupon_alerts(events: DataFrame, rule: CouponRule = CouponRule()) -> DataFra
         .agg(
             F.sort_array(F.collect_set(F.when(claimed, F.col("uid")))).alias("uids"),
             F.sort_array(F.collect_set(F.when(claimed, F.col("itemid")))).alias("item_ids"),
-            F.sort_array(F.collect_set(F.struct("ts", "seq", "evid")))["evid"].alias("events"),
+            F.sort_array(F.collect_set(F.struct(*order, "evid")))["evid"].alias("events"),
         )
         .withColumns({"ts": F.col("end"), "dt": day_of("end")})
         .drop("end")

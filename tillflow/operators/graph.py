@@ -151,5 +151,6 @@ def stationary_shares(
         )
         if before:
             before.release()
-        visits, jumping, total = state.rows.drop("before"), state.stats["jumping"], state.stats["total"]
+        visits = state.rows.drop("before")
+        jumping, total = state.stats["jumping"], state.stats["total"]
     return visits.select("node", F.try_divide("visits", F.lit(total)).alias("share"))

@@ -29,8 +29,9 @@ def _parameters(function: Callable) -> Iterator[tuple[str, Any, Any]]:
     hints = get_type_hints(function)
     for name, parameter in inspect.signature(function).parameters.items():
         if name not in _NOT_OPTIONS:
-            kind = hints[name]
-            yield name, get_args(kind)[0] if isinstance(kind, UnionType) else kind, parameter.default
+            hint = hints[name]
+            kind = get_args(hint)[0] if isinstance(hint, UnionType) else hint
+            yield name, kind, parameter.default
 
 
 def add_options(parser: ArgumentParser, function: Callable) -> None:

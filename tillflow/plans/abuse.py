@@ -69,7 +69,7 @@ def alert_threshold_backtest(
 def alerted_account_orders(
     spark: SparkSession, data_dir: str, rule: CouponRule = CouponRule()
 ) -> DataFrame:
-    """The money at risk: what each account ordered from the moment it first appeared in an alert."""
+    """The money at risk: what each account ordered after it first appeared in an alert."""
     events = suspect_events(read_events(spark, data_dir), rule.min_accounts)
     accounts = Staged(alerted_accounts(events, rule)).rows
     orders = read_orders(spark, data_dir).select(

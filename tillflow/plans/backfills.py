@@ -113,7 +113,7 @@ def order_store_backfill(
 def coupon_alert_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None, rule: CouponRule = CouponRule()
 ) -> DataFrame:
-    """Rebuild the alert table by the events' own time, so late events fall in their true windows."""
+    """Rebuild the alert table by event time, so that late events fall in their true windows."""
     alerts = coupon_alerts(suspect_events(read_events(spark, data_dir), rule.min_accounts), rule)
     return store(alerts, COUPON_ALERTS, output).published()
 

@@ -115,7 +115,7 @@ def realtime_total(
 def realtime_hour(
     spark: SparkSession, data_dir: str, output: str | None = None, day: date = DEFAULT_DAY
 ) -> DataFrame:
-    """Build the dashboard's tables, deliver both hourly charts of `day`, and return them as rows."""
+    """Build the dashboard's tables, deliver both charts of `day`, and return them as rows."""
     output = output or work_dir(spark, "warehouse")
 
     def chart(metric: str) -> DataFrame:

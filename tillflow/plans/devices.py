@@ -39,7 +39,7 @@ def new_devices_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_lifecycle_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each day's devices into new, retained and returned ones, and count yesterday's lapsed."""
+    """Split each day's devices into new, retained and returned ones, and count the lapsed."""
     days_away = F.datediff("dt", "previous_dt")
     return (
         device_days(read_launches(spark, data_dir))

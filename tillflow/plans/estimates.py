@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import start_millis
@@ -76,17 +76,12 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.00
     """
     dimensions = ["mid", "uid", "itemid"]
     reported, counters = math.ceil(2 / share), math.ceil(28 / share)
-    summaries = read_events(spark, data_dir).agg(
-        *(
-            F.struct(
-                F.count(name).alias("total"),
-                F.expr(
-                    f"approx_top_k({name}, {reported}, {counters}) FILTER (WHERE {name} IS NOT NULL)"
-                ).alias("top"),
-            ).alias(name)
-            for name in dimensions
-        )
-    )
+
+    def summary(name: str) -> Column:
+        top = f"approx_top_k({name}, {reported}, {counters}) FILTER (WHERE {name} IS NOT NULL)"
+        return F.struct(F.count(name).alias("total"), F.expr(top).alias("top")).alias(name)
+
+    summaries = read_events(spark, data_dir).agg(*map(summary, dimensions))
     return (
         summaries.select(as_rows({"dimension": name, "summary": F.col(name)} for name in dimensions))
         .select("dimension", "summary.total", F.inline("summary.top").alias("value", "events"))

@@ -18,7 +18,7 @@ from tillflow.operators.orders import clean_lines, clean_orders, line_amount
 from tillflow.operators.series import stack
 from tillflow.operators.versions import each_message_once, earliest, latest
 from tillflow.plans.records import read_launches
-from tillflow.sources.inputs import read_input
+from tillflow.sources.inputs import read_for_parsing, read_input
 from tillflow.sources.schemas import RECORD_TABLES, TOPIC_FIELDS
 from tillflow.sources.scratch import Staged
 
@@ -33,7 +33,7 @@ def _with_batch_start(messages: DataFrame, batch_seconds: int) -> DataFrame:
 
 
 def dedup_batch_counts(spark: SparkSession, data_dir: str, batch_seconds: int = 3) -> DataFrame:
-    """Per batch of arrival: its launches, those of devices not seen yet that day, and the devices."""
+    """Per batch of arrival: its launches, those of devices new that day, and these devices."""
     launches = _with_batch_start(read_launches(spark, data_dir), batch_seconds)
     first_batches = (
         launches.groupBy(*DEVICE_DAY, "batch_start")
@@ -158,7 +158,7 @@ def _delivery_facts(records: DataFrame, fields: list[str], late_seconds: int) ->
 
 
 def feed_quality_daily(spark: SparkSession, data_dir: str, late_seconds: int = 300) -> DataFrame:
-    """Per record feed and day of arrival: volume, repeats, resends, missing keys and late records."""
+    """Per record feed and day: volume, repeats, resends, missing keys and late records."""
     delivered = stack(
         read_input(spark, data_dir, table)
         .transform(_delivery_facts, TOPIC_FIELDS[topic], late_seconds)
@@ -186,7 +186,7 @@ def feed_quality_daily(spark: SparkSession, data_dir: str, late_seconds: int = 3
 def topic_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which JSON fields, of which kind, each topic carries per day, and which of them are new."""
     counts = Staged(
-        member_rows(read_input(spark, data_dir, "topic_messages"), "payload")
+        member_rows(read_for_parsing(spark, data_dir, "topic_messages"), "payload")
         .withColumns({"dt": utc_day("arrived_at"), "field_name": F.col("member")})
         .groupBy("topic", "dt", "field_name", "kind")
         .agg(F.count("*").alias("messages"))
@@ -201,7 +201,7 @@ def topic_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_messages_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each topic's messages the jobs quarantine per day and why, with one to look at."""
+    """How many of each topic's messages are quarantined per day and why, with an example."""
     messages = read_input(spark, data_dir, "topic_messages")
     screened = stack(
         screen(messages, topic, []).select("topic", "seq", "arrived_at", "reason")
@@ -237,7 +237,7 @@ def change_volume_audit(spark: SparkSession, data_dir: str, database: str = DATA
 def client_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device, how far its clock runs ahead of the collector's: least, median and most."""
     offset = parse_epoch_millis("client_time") - F.unix_millis("received_at")
-    requests = read_input(spark, data_dir, "log_requests").withColumn("offset", offset)
+    requests = read_for_parsing(spark, data_dir, "log_requests").withColumn("offset", offset)
     offsets = unwrap_logs(requests).select("record.mid", "offset").dropna()
     return cut_points(offsets, ["mid"], "offset", 2).selectExpr(
         "mid",

@@ -23,7 +23,7 @@ def text_of(response: DataFrame | None) -> str | None:
 
 
 def deliver(response: DataFrame, warehouse: str, name: str, schema: str) -> DataFrame:
-    """Write a response to a new folder under `<warehouse>/responses`, and read it back as `body`."""
+    """Write a response to a new folder in `<warehouse>/responses`; read it back as `body`."""
     folder = f"{warehouse}/responses/{name}-{uuid.uuid4().hex}"
     response.write.text(folder)
     return response.sparkSession.read.text(folder).select(F.from_json("value", schema).alias("body"))

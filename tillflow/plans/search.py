@@ -25,7 +25,9 @@ SALE_TERMS = TableSpec(
 )
 
 _REPORT_SCHEMA = """total bigint,
-    stat array<struct<title: string, options: array<struct<name: string, value: bigint, share: double>>>>,
+    stat array<struct<
+        title: string, options: array<struct<name: string, value: bigint, share: double>>
+    >>,
     detail array<struct<hit_no: bigint, order_detail_id: string>>"""
 
 
@@ -103,7 +105,7 @@ def sale_search_page(
     offset: int = 10,
     size: int = 10,
 ) -> DataFrame:
-    """One page of a day's search, straight from the record tables, with the total number of hits."""
+    """One page of a day's search, straight from the record tables, with the number of hits."""
     sales = read_sales_with_buyers(spark, data_dir).where(F.col("dt") == day)
     hits = Staged(
         matching(sales, keyword).select(

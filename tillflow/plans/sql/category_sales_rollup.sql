@@ -1,4 +1,5 @@
-SELECT (3 - bit_count(grouping(sku_category1_id, sku_category2_id, sku_category3_id)))::INT AS depth,
+SELECT (3 - bit_count(grouping(sku_category1_id, sku_category2_id, sku_category3_id)))::INT
+        AS depth,
     sku_category1_id, sku_category2_id, sku_category3_id,
     coalesce(sum(quantity), 0)::BIGINT AS units,
     coalesce(sum(price * quantity), 0)::DOUBLE AS amount,

@@ -11,5 +11,6 @@ SELECT dt,
         WHERE l.dt = d.dt AND make_timestamp(epoch_us(l.arrived_at))::DATE <= l.dt) AS dau_at_close,
     (SELECT count(DISTINCT mid) FROM launches l WHERE l.dt = d.dt) AS dau_final,
     (SELECT coalesce(sum(amount), 0)::DOUBLE FROM at_close c WHERE c.dt = d.dt) AS amount_at_close,
-    (SELECT coalesce(sum(amount), 0)::DOUBLE FROM current_orders o WHERE o.dt = d.dt) AS amount_final
+    (SELECT coalesce(sum(amount), 0)::DOUBLE FROM current_orders o WHERE o.dt = d.dt)
+        AS amount_final
 FROM days d

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH screened AS (
     SELECT seq, topic, make_timestamp(epoch_us(arrived_at))::DATE AS dt,
         count(*) OVER (PARTITION BY topic, dt) AS total,
         CASE
@@ -13,6 +13,6 @@ WITH judged AS (
     WHERE topic IN ('startup', 'event', 'new_order', 'order_detail', 'user_info')
 )
 SELECT topic, dt, reason, count(*) AS messages, min(seq) AS first_seq, count(*) / total AS share
-FROM judged
+FROM screened
 WHERE reason IS NOT NULL
 GROUP BY topic, dt, reason, total

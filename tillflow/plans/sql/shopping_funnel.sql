@@ -5,7 +5,8 @@ WITH viewers AS (
 ), carters AS (
     SELECT v.dt, v.uid, min(e.ts) AS cart_ts
     FROM viewers v
-    LEFT JOIN app_events e ON e.uid = v.uid AND e.dt = v.dt AND e.evid = 'addCart' AND e.ts > view_ts
+    LEFT JOIN app_events e
+        ON e.uid = v.uid AND e.dt = v.dt AND e.evid = 'addCart' AND e.ts > view_ts
     GROUP BY v.dt, v.uid
 )
 SELECT c.dt, count(DISTINCT uid) AS viewed,

@@ -8,8 +8,8 @@ WITH usable AS (
     FROM (SELECT *, unnest(json_keys(record)) AS field_name FROM usable)
 )
 SELECT topic, dt, field_name,
-    CASE WHEN type = 'varchar' THEN 'string' WHEN type IN ('bigint', 'ubigint', 'double') THEN 'number'
-        ELSE type END AS kind,
+    CASE WHEN type = 'varchar' THEN 'string'
+        WHEN type IN ('bigint', 'ubigint', 'double') THEN 'number' ELSE type END AS kind,
     count(*) AS messages, messages / total AS share,
     dt = min(dt) OVER (PARTITION BY topic, field_name, kind) AS is_new
 FROM members

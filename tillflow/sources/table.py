@@ -214,7 +214,7 @@ class Table:
         return rows.select(*self._schema.names).to(self._schema)
 
     def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
-        """Write a new layer, sorted so that a lookup can skip most of it; return its name and days."""
+        """Write a new layer, sorted by key for quick lookups, and return its name and days."""
         name = uuid.uuid4().hex
         folder = self._own.claim(self._folder(name))
         if self.spec.key:

@@ -36,7 +36,7 @@ def _each_cached(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
 
 
 def each_batch(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
-    """Call `handle` with every non-empty batch and its number; after a crash, with the last again."""
+    """Call `handle` with each non-empty batch and its number, and again after a crash."""
     return _each_cached(stream, lambda batch, number: batch.count() and handle(batch, number))
 
 

@@ -39,18 +39,19 @@ def start_coupon_alerts(
 ) -> Job:
     """Store an alert for each device and minute in which `rule` fires, on windows of arrival.
 
-    A window is judged only when it is complete, since one product view clears it. A minute's alerts
+    A window is evaluated only when it is complete, since one product view clears it. A minute's alerts
     are therefore written as the minute ends, and are final.
     """
     table = Table(spark, config.output, COUPON_ALERTS)
 
     def alert(finished: Finished) -> None:
-        alerts = coupon_alerts(finished.messages.withColumn("ts", F.unix_millis("arrived_at")), rule)
+        events = finished.messages.withColumn("ts", F.unix_millis("arrived_at"))
+        alerts = coupon_alerts(events, rule, order=["arrived_at", "seq"])
         table.upsert(alerts.where(F.col("ts").between(finished.start_ms, finished.end_ms - 1)))
 
     fields = ["mid", "uid", "evid", "itemid"]
-    events = accepted(screen(config.topics(spark, EVENT), EVENT, fields))
-    held = watermarked(events.select("seq", "arrived_at", *fields), config)
+    usable = accepted(screen(config.topics(spark, EVENT), EVENT, fields))
+    held = watermarked(usable.select("seq", "arrived_at", *fields), config)
     return start_job(
         spark,
         config,

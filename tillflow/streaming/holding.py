@@ -1,4 +1,4 @@
-"""Keep messages in Spark's state until a stretch of time is complete, then judge it as a batch.
+"""Keep messages in Spark's state until a stretch of time is complete, then hand it over.
 
 Some rules need a message's neighbours in time, but as a stream join or a per-key aggregate they
 would put a hot key in one task or pair up all its messages. Holding them in windows that ignore the
@@ -35,9 +35,9 @@ class Finished:
 
 
 def each_finished(
-    messages: DataFrame, step_seconds: int, reach_seconds: int, judge: Callable[[Finished], object]
+    messages: DataFrame, step_seconds: int, reach_seconds: int, handle: Callable[[Finished], object]
 ) -> DataStreamWriter:
-    """Call `judge` as whole steps of a watermarked stream finish, and release their messages.
+    """Call `handle` as whole steps of a watermarked stream finish, and release their messages.
 
     The stretches don't overlap, and cover all steps that have a message in them or within reach.
     """
@@ -56,6 +56,6 @@ def each_finished(
         # Windows overlap: take all of the first, and of each later one only its newest step.
         once = (end == first_end) | (F.unix_millis("arrived_at") >= end - step_ms)
         rows = windows.select(end, F.inline("held")).where(once).drop("window_end")
-        judge(Finished(rows, first_end - step_ms, last_end))
+        handle(Finished(rows, first_end - step_ms, last_end))
 
     return each_batch(held, release)

@@ -1,4 +1,4 @@
-"""Streaming jobs about orders: the order table, its hourly totals, documents and overdue payments."""
+"""Streaming jobs about orders: their table, hourly totals, documents and overdue payments."""
 
 from __future__ import annotations
 
@@ -145,7 +145,8 @@ def start_unpaid_orders(spark: SparkSession, config: JobConfig, database: str =
         relevant = steps.versions()
         if last_day := unpaid.days()[-1:]:
             # Deadlines up to the last reported one are settled, except for this batch's orders.
-            settled_us = unpaid.versions(last_day).agg(F.unix_micros(F.max("expires_at"))).first()[0]
+            reported = unpaid.versions(last_day)
+            settled_us = reported.agg(F.unix_micros(F.max("expires_at"))).first()[0]
             open_steps = relevant.where(F.col("deadline_us") > settled_us).unionByName(new_steps)
             due = open_steps.where(F.col("deadline_us") < now_us)
             relevant = restrict_to_ids(relevant, due, ["id"])

@@ -60,10 +60,11 @@ def start_sale_pairs(
     pairs = _pairs(spark, config, pairing, "inner")
     rows = pairs.withColumn("sku_price", F.col("sku_price").cast("double")).select(*_PAIR_COLUMNS)
     folder = f"{config.output}/{SALE_PAIRS}"
+    writer = rows.writeStream.format("console") if console else write_files(rows, folder, "dt")
     return start_job(
         spark,
         config,
-        sale_pairs=rows.writeStream.format("console") if console else write_files(rows, folder, "dt"),
+        sale_pairs=writer,
         sale_pairs_quarantine=quarantining(spark, config, SALE_PAIRS, NEW_ORDER, ORDER_DETAIL),
     )
 

@@ -1,6 +1,7 @@
 -- Member order and spacing of the payload are free, so compare it as JSON and not as text.
 SELECT seq, topic, ts, epoch_ms(ts)::DATE AS dt, payload->>'mid' AS mid,
-    list_sort(list_filter(json_keys(payload), lambda name: (payload->>name) IS NOT NULL)) AS members,
+    list_sort(list_filter(json_keys(payload), lambda name: (payload->>name) IS NOT NULL))
+        AS members,
     payload::VARCHAR AS payload
 FROM (
     SELECT seq,
