@@ -19,7 +19,9 @@ UIDS = ["1", "1", "2", "3", "4", "5", "10", "", "a", None]
 SKUS = ["1", "1", "1", *map(str, range(2, 16)), "", None]
 AMOUNTS = ["12.50", "7.5", "-3", "0.01", "25", "999999999999.99", "1.234", "1e3", " 5", "", None]
 TITLES = ["Smart LAMP", "smart\tclamp smart", "Floor　Lamp 银色", " É  lamp\n", "", None]
-BIRTHDAYS = ["2004-02-20", "2004-02-21", "1994-02-22", "2025-06-01", "1000-01-01", "2001-02-29", None]
+BIRTHDAYS = [
+    "2004-02-20", "2004-02-21", "1994-02-22", "2025-06-01", "1000-01-01", "2001-02-29", None
+]
 BROKEN = [None, "", "{broken", "[]", '"ping"', "null", '{"id":"1","mid":"a"} x', '[{"mid":"a"}]']
 
 
@@ -50,12 +52,16 @@ class _Shop:
         if self.random.random() < 0.3:
             link = self.random.randrange(25)
             mid, uid = f"chain{link}", f"link{link + self.pick([0, 1])}"
-        return {"mid": mid, "uid": uid, "log_type": "startup", "ts": ms(self.instant()), **described}
+        return {
+            "mid": mid, "uid": uid, "log_type": "startup", "ts": ms(self.instant()), **described
+        }
 
     def event(self) -> dict:
         return self.startup() | {
             "log_type": self.pick(["event", "event", "Startup", None]),
-            "evid": self.pick(["coupon"] * 14 + ["clickItem", "addCart", "addFavor", "Coupon", None]),
+            "evid": self.pick(
+                ["coupon"] * 14 + ["clickItem", "addCart", "addFavor", "Coupon", None]
+            ),
             "pgid": self.some_id(4),
             "npgid": self.some_id(6),
             "itemid": self.pick(SKUS),
@@ -100,7 +106,9 @@ class _Shop:
             record |= {"ts": self.pick([-5, "17", "soon", None]), "ext": {"ts": [1.5, "a&b"]}}
         if topic == "startup" and self.random.random() < 0.2:
             record["mid"] = f"new{self.random.randrange(5)}"
-        return json.dumps(record, indent=self.pick([None, 1]), ensure_ascii=self.pick([True, False]))
+        return json.dumps(
+            record, indent=self.pick([None, 1]), ensure_ascii=self.pick([True, False])
+        )
 
     def message(self) -> dict:
         topic = self.pick([*RECORD_TABLES, "event", "event", "new_order", "order_detail", "other"])
@@ -130,7 +138,9 @@ class _Shop:
             "entry_type": self.pick(["ROWDATA"] * 9 + ["HEARTBEAT"]),
             "source_db": self.pick(["shop"] * 12 + ["Shop", None]),
             "source_table": table,
-            "change_type": self.pick(["INSERT"] * 6 + ["UPDATE", "UPDATE", "DELETE", "ALTER", None]),
+            "change_type": self.pick(
+                ["INSERT"] * 6 + ["UPDATE", "UPDATE", "DELETE", "ALTER", None]
+            ),
             "row_changes": self.pick([rows] * 15 + [None]),
         }
 

@@ -40,7 +40,9 @@ def alerts_window_by_window(events: list[tuple], rule: CouponRule) -> list[tuple
         for end in range(-1_200_000, 2_400_000, rule.slide_ms):
             inside = [e for e in in_order if e[1] == mid and end - rule.window_ms <= e[2] < end]
             actions = [e[3] for e in inside if e[3] is not None]
-            uids, items = (sorted({e[i] for e in inside if e[3] == "coupon"} - {None}) for i in (4, 5))
+            uids, items = (
+                sorted({e[i] for e in inside if e[3] == "coupon"} - {None}) for i in (4, 5)
+            )
             if len(uids) >= rule.min_accounts and "clickItem" not in actions:
                 alerts[f"{mid}_{end // 60_000}"] = (mid, uids, items, actions, end)
     return sorted((alert_id, *alert) for alert_id, alert in alerts.items())

@@ -30,15 +30,17 @@ def warehouse(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("dashboard")
     data_dir = write_tables(
         folder / "data",
-        startup_logs=[launch(1, -1, "b"), launch(2, 1, "b"), launch(3, 33000, "a"), launch(4, 61200, "a")],
+        startup_logs=[
+            launch(1, -1, "b"), launch(2, 1, "b"), launch(3, 33000, "a"), launch(4, 61200, "a")
+        ],
         order_info=[
             order(1, "1", "2024-02-15 09:05:00", "12.50"),
             order(2, "2", "2024-02-15 09:59:00", "7.75"),
             order(3, "3", "2024-02-15 10:00:00", "unreadable"),
         ],
         order_detail=[
-            {"seq": n, "id": f"{n:02d}", "order_id": "1", "sku_name": "Red LAMP" if n < 25 else None}
-            for n in range(30)
+            {"seq": n, "id": f"{n:02d}", "order_id": "1", "sku_name": title}
+            for n, title in enumerate(["Red LAMP"] * 25 + [None] * 5)
         ],
         user_info=[{"seq": 1, "id": "u", "gender": "F", "birthday": "2004-02-20"}],
     )
@@ -98,7 +100,9 @@ def test_relevance_prefers_whole_phrases_and_finds_words_without_spaces(spark):
 
 
 def test_the_best_sample_hit_has_the_words_asked_for(spark, samples):
-    hits = sale_search_relevance(spark, str(samples / "sf0.01"), size=20).orderBy("hit_no").collect()
+    hits = (
+        sale_search_relevance(spark, str(samples / "sf0.01"), size=20).orderBy("hit_no").collect()
+    )
     assert [hit.hit_no for hit in hits] == list(range(1, 21))
     assert [hit.score for hit in hits] == sorted((hit.score for hit in hits), reverse=True)
     assert "desk lamp" in hits[0].sku_name.lower()
@@ -110,7 +114,9 @@ def test_a_backfill_of_some_days_leaves_the_others(spark, tmp_path):
     new = write_tables(tmp_path / "new", startup_logs=[launch(n, n * day, "new") for n in range(2)])
     backfills.daily_active_backfill(spark, old, str(tmp_path))
     table = backfills.daily_active_backfill(spark, new, str(tmp_path), first_day=date(2024, 2, 16))
-    assert rows_of(table, "log_date", "mid") == [(date(2024, 2, 15), "old"), (date(2024, 2, 16), "new")]
+    assert rows_of(table, "log_date", "mid") == [
+        (date(2024, 2, 15), "old"), (date(2024, 2, 16), "new")
+    ]
 
 
 def test_adding_the_same_load_again_adds_nothing(spark, tmp_path):
@@ -122,7 +128,9 @@ def test_adding_the_same_load_again_adds_nothing(spark, tmp_path):
 
 def test_a_rerun_stores_a_moved_order_once_and_quarantines_bad_rows(spark, tmp_path):
     rows = [order(1, "1", "2024-02-15 23:00:00")]
-    backfills.order_store_backfill(spark, write_tables(tmp_path / "a", order_info=rows), str(tmp_path))
+    backfills.order_store_backfill(
+        spark, write_tables(tmp_path / "a", order_info=rows), str(tmp_path)
+    )
     rows += [order(2, "1", "2024-02-16 01:00:00"), order(3, "1", "soon"), order(4, None, "soon")]
     data_dir = write_tables(tmp_path / "b", order_info=rows)
     table = backfills.order_store_backfill(spark, data_dir, str(tmp_path))

@@ -28,7 +28,9 @@ def test_active_devices_are_within_five_percent(spark, data_dir):
     for day, mid in zip(*columns(read_launches(spark, data_dir), "log_date", "mid")):
         active[day].add(mid)
     found = estimates.approx_active_devices(spark, data_dir).collect()
-    assert sorted(row[:2] for row in found) == [(day, n) for day in sorted(active) for n in (1, 7, 30)]
+    assert sorted(row[:2] for row in found) == [
+        (day, n) for day in sorted(active) for n in (1, 7, 30)
+    ]
     for last, span, estimate in found:
         exact = len(set().union(*(active[day] for day in active if 0 <= (last - day).days < span)))
         assert abs(estimate - exact) <= 0.05 * exact

@@ -43,7 +43,9 @@ def test_times_must_exist_in_the_calendar(spark):
     )
     late = "2024-02-15 23:59:59"
     check(spark, values.parse_time_day, {late: date(2024, 2, 15)} | impossible)
-    check(spark, lambda text: F.unix_millis(values.parse_time(text)), {late: ms(86399)} | impossible)
+    check(
+        spark, lambda text: F.unix_millis(values.parse_time(text)), {late: ms(86399)} | impossible
+    )
     check(spark, values.parse_day, {"2024-02-29": date(2024, 2, 29), "2024-02": None, late: None})
 
 
@@ -60,7 +62,9 @@ def test_days_and_hours_change_at_utc_midnight_also_before_1970(spark):
 
 def test_the_wall_clock_follows_summer_time(spark):
     cases = {ms(0): "01", ms(100 * 86400): "02"}
-    check(spark, lambda ts: times.hour_of(times.on_wall_clock(ts, "Europe/Berlin")), cases, "bigint")
+    check(
+        spark, lambda ts: times.hour_of(times.on_wall_clock(ts, "Europe/Berlin")), cases, "bigint"
+    )
 
 
 def test_age_counts_years_of_365_days(spark):
@@ -77,6 +81,10 @@ def test_the_first_form_field_of_exactly_that_name_is_unescaped(spark):
 def test_the_last_of_a_repeated_column_counts_even_if_null(spark):
     pairs = [("a", "1"), ("b", "1"), (None, "x"), ("a", "2"), ("b", None), ("c", "")]
     image = [{"col_name": name, "col_value": value} for name, value in pairs] + [None]
-    rows = frame(spark, "image array<struct<col_name: string, col_value: string>>", [(image,), (None,)])
-    read = rows.select(entries.image_map("image"), *(entries.image_value("image", n) for n in "abz"))
+    rows = frame(
+        spark, "image array<struct<col_name: string, col_value: string>>", [(image,), (None,)]
+    )
+    read = rows.select(
+        entries.image_map("image"), *(entries.image_value("image", n) for n in "abz")
+    )
     assert read.collect() == [({"a": "2", "c": ""}, "2", None, None), ({}, None, None, None)]

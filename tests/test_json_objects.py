@@ -93,15 +93,21 @@ def test_stamping_replaces_one_member_and_keeps_the_text_of_the_others(texts):
     for text, stamped in texts.select("text", set_member(F.col("text"), "ts", F.lit(77))).collect():
         if (before := strictly(text)) is not None:
             assert strictly(stamped) == before | {"ts": "77"}, text
-            assert [name for name, _ in json.loads(stamped, object_pairs_hook=list)].count("ts") == 1
+            assert [
+                name for name, _ in json.loads(stamped, object_pairs_hook=list)
+            ].count("ts") == 1
             assert "\n" not in stamped
 
 
 def test_long_and_deeply_nested_logs_are_processed_whole(spark):
-    log = {"deep": json.loads("[" * 40 + "]" * 40), "trace": 'at "x"\n' * 100_000, "ts": 1, "a": "z"}
+    log = {
+        "deep": json.loads("[" * 40 + "]" * 40), "trace": 'at "x"\n' * 100_000, "ts": 1, "a": "z"
+    }
     many = {f"k{number}": number for number in range(20_000)} | {"ts": 1, "a": "z"}
     rows = frame(spark, "text string", [(json.dumps(log),), (json.dumps(many),)])
     stamp = set_member(F.col("text"), "ts", F.lit(77))
     read = with_record(rows, "text", ["a"]).select(stamp, "record.a").collect()
-    assert [(json.loads(text), a) for text, a in read] == [(x | {"ts": 77}, "z") for x in (log, many)]
+    assert [(json.loads(text), a) for text, a in read] == [
+        (x | {"ts": 77}, "z") for x in (log, many)
+    ]
     assert member_rows(rows, "text").dropna().count() == len(log) + len(many)

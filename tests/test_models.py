@@ -103,7 +103,9 @@ def test_buyers_get_ten_new_products_or_all_that_are_left(spark, awkward_dir):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_segments_are_tight_and_buyers_nearest_their_own(spark, samples, scale):
     buyers = buyer_segments(spark, str(samples / scale)).toArrow().to_pandas()
-    points = np.log1p(buyers[["recency_days", "order_count", "order_amount"]].clip(lower=0).to_numpy())
+    points = np.log1p(
+        buyers[["recency_days", "order_count", "order_amount"]].clip(lower=0).to_numpy()
+    )
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     segment = buyers["segment"].to_numpy()
     assert set(segment) == set(range(5))

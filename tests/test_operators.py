@@ -62,7 +62,8 @@ def test_as_of_finds_the_nearest_version(spark, forward):
     )
 
     def nearest(key, moment):
-        side = [(t, seq) for seq, k, t in versions if k == key and (t == moment or (t > moment) == forward)]
+        own = [(t, seq) for seq, k, t in versions if k == key]
+        side = [(t, seq) for t, seq in own if (t >= moment if forward else t <= moment)]
         return (min if forward else max)(side)[1] if side and key else None
 
     found = as_of(
@@ -80,7 +81,9 @@ def test_pairs_match_comparing_every_two_items(spark, monkeypatch):
     monkeypatch.setattr(pairs, "_ITEMS_PER_TILE", 3)
     dice = random.Random(3)
     groups = {str(item): set(dice.sample(range(12), dice.randint(1, 5))) for item in range(40)}
-    memberships = frame(spark, "item string, `group` int", [(i, g) for i in groups for g in groups[i]])
+    memberships = frame(
+        spark, "item string, `group` int", [(i, g) for i in groups for g in groups[i]]
+    )
     assert rows_of(pairs.pairs_sharing_groups(memberships)) == [
         (a, b, len(groups[a] & groups[b]), len(groups[a]), len(groups[b]))
         for a, b in combinations(sorted(groups), 2)

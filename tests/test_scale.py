@@ -41,7 +41,9 @@ def largest_task_share(result: DataFrame) -> float:
 
 
 def test_a_hot_key_is_split_even_against_a_table_grouped_by_that_key(spark):
-    rows = spark.range(100_000, numPartitions=16).selectExpr("if(id % 4 = 0, id, 1) key", "uuid() text")
+    rows = spark.range(100_000, numPartitions=16).selectExpr(
+        "if(id % 4 = 0, id, 1) key", "uuid() text"
+    )
     table = latest(spark.range(1000).selectExpr("id key", "id seq"), ["key"])
     with settings(spark, AS_IF_LARGE):
         joined = lookup(rows, table, "key").where("seq IS NULL OR text <> string(seq)")
@@ -81,7 +83,9 @@ def test_a_payload_is_parsed_once_however_many_filters_follow(spark, awkward_dir
 
 
 def test_the_chart_reads_only_the_columns_it_needs(spark, awkward_dir, capsys):
-    scans = re.findall(r"ReadSchema: struct<(.*)>", plan_of(hourly_chart_series(spark, awkward_dir), capsys))
+    scans = re.findall(
+        r"ReadSchema: struct<(.*)>", plan_of(hourly_chart_series(spark, awkward_dir), capsys)
+    )
     assert [re.findall(r"(\w+):", scan) for scan in scans] == [
         ["mid", "ts"],
         ["seq", "id", "total_amount", "create_time"],

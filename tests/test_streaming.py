@@ -53,13 +53,17 @@ def test_the_collector_archives_what_it_publishes_and_keeps_bad_bodies(spark, co
 
     stamped = f'{{"type":"startup","ts":{ms(-1)}}}'
     published = ingest.read_published(spark, f"{config.output}/{ingest.LOG_TOPICS}")
-    assert rows_of(published, "topic", "payload") == [("rejected", "log={broken"), ("startup", stamped)]
+    assert rows_of(published, "topic", "payload") == [
+        ("rejected", "log={broken"), ("startup", stamped)
+    ]
     (archived,) = Path(config.output, ingest.LOG_ARCHIVE).glob("dt=*/*.txt")
     assert (archived.parent.name, archived.read_text()) == ("dt=2024-02-14", stamped + "\n")
 
 
 def test_batch_reports_run_on_the_decoded_record_tables(spark, config):
-    launches = [message(1, 0, "startup", mid="a", ts=ms(0)), message(2, 0, "startup", mid="b", ts="x")]
+    launches = [
+        message(1, 0, "startup", mid="a", ts=ms(0)), message(2, 0, "startup", mid="b", ts="x")
+    ]
     deliver(config.source, launches)
     ingest.start_topic_decoder(spark, config).wait()
     assert rows_of(new_devices_daily(spark, config.output)) == [(date(2024, 2, 15), 1, 1)]
@@ -82,11 +86,15 @@ def test_daily_active_reports_each_batch_and_follows_the_time_zone(spark, config
         (date(2024, 2, 15), "b", "08"),
         (date(2024, 2, 16), "a", "00"),
     ]
-    assert stored(spark, config, quarantine_of("daily_active"), "seq", "reason") == [(2, "missing_mid")]
+    assert stored(spark, config, quarantine_of("daily_active"), "seq", "reason") == [
+        (2, "missing_mid")
+    ]
 
 
 def test_quarantined_orders_have_a_reason_and_no_phone_number(spark, config):
-    cut = {"seq": 1, "arrived_at": at(0), "topic": "new_order", "payload": '{"consignee_tel":"0001234'}
+    cut = {
+        "seq": 1, "arrived_at": at(0), "topic": "new_order", "payload": '{"consignee_tel":"0001234'
+    }
     unnamed = message(2, 0, "new_order", consignee_tel=10001234567)
     deliver(config.source, [cut, unnamed, message(3, 0, "new_order", id="1")])
     orders.start_order_store(spark, config).wait()
@@ -99,7 +107,8 @@ def test_quarantined_orders_have_a_reason_and_no_phone_number(spark, config):
 
 def test_a_correction_takes_an_order_out_of_its_old_day(spark, config):
     for seq, time in enumerate([NOON, "2024-02-16 01:00:00"]):
-        deliver(config.source, [message(seq, seq, "new_order", id=1, create_time=time, total_amount=2.5)])
+        version = message(seq, seq, "new_order", id=1, create_time=time, total_amount=2.5)
+        deliver(config.source, [version])
         orders.start_hourly_orders(spark, config).wait()
     assert stored(spark, config, orders.HOURLY_ORDERS) == [(date(2024, 2, 16), "01", 1, 2.5)]
 
@@ -112,7 +121,9 @@ def test_alerts_are_written_as_minutes_finish_and_their_events_released(spark, c
     deliver(config.source, [claim(4, 1000, 0, "other")])
     job = events.start_coupon_alerts(spark, config)
     job.wait()
-    assert stored(spark, config, COUPON_ALERTS, "ts") == [(ms(s),) for s in (55, 115, 175, 235, 295, 300)]
+    assert stored(spark, config, COUPON_ALERTS, "ts") == [
+        (ms(s),) for s in (55, 115, 175, 235, 295, 300)
+    ]
     assert state_rows(job) == 6
 
 
@@ -122,9 +133,9 @@ def test_lines_pair_up_to_exactly_an_hour_from_their_order_and_are_then_forgotte
 
     deliver(config.source, [line(1, -3600.001), line(2, -3600)])
     sales.start_sale_pairs(spark, config).wait()
-    later = [line(4, 3600), line(5, 3600.001), line(6, 20_000)]
-    placed = [message(n, s, "new_order", id=i, create_time=NOON) for n, s, i in [(3, 0, "o"), (7, 20_000, "p")]]
-    deliver(config.source, placed + later)
+    order = message(3, 0, "new_order", id="o", create_time=NOON)
+    hours_later = [line(6, 20_000), message(7, 20_000, "new_order", id="p", create_time=NOON)]
+    deliver(config.source, [order, line(4, 3600), line(5, 3600.001), *hours_later])
     job = sales.start_sale_pairs(spark, config)
     job.wait()
     assert rows_of(sales.read_sale_pairs(spark, config.output), "line_seq") == [(2,), (4,)]
@@ -190,7 +201,9 @@ def test_messages_keep_their_order_through_kafka_records(spark):
         F.lit(3).alias("partition"),
         F.lit(1).cast("bigint").alias("offset"),
     )
-    own, foreign = feeds.from_kafka(records.withColumn("key", F.col("key").cast("binary"))).collect()
+    own, foreign = feeds.from_kafka(
+        records.withColumn("key", F.col("key").cast("binary"))
+    ).collect()
     assert own == messages.first()
     assert (foreign.seq, foreign.row_no) == (2**16 + 3, 0)
 
@@ -202,7 +215,9 @@ def test_all_jobs_side_by_side_end_with_the_figures_of_each_path(spark, samples)
 
     assert_as_defined(figures.drop("devices", "alerts"), "changes_to_daily_sales", data_dir)
     hourly = definition("requests_to_hourly_active")
-    daily = run_sql(f"SELECT dt, sum(devices)::INT FROM ({hourly}) GROUP BY dt ORDER BY dt", data_dir)
+    daily = run_sql(
+        f"SELECT dt, sum(devices)::INT FROM ({hourly}) GROUP BY dt ORDER BY dt", data_dir
+    )
     expected = [tuple(row.values()) for row in daily.to_pylist()]
     assert rows_of(figures, "dt", "devices") == expected
     assert figures.agg(F.sum("alerts")).first()[0] > 0

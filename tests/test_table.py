@@ -69,7 +69,9 @@ def test_a_removed_key_stays_removed_when_an_older_version_comes_again(spark, ta
 
 def test_reading_a_day_opens_only_its_files(table):
     put(table, ("a", MONDAY, 1), ("b", TUESDAY, 2))
-    assert {Path(file).parent.name for file in table.read([MONDAY]).inputFiles()} == {f"dt={MONDAY}"}
+    assert {Path(file).parent.name for file in table.read([MONDAY]).inputFiles()} == {
+        f"dt={MONDAY}"
+    }
 
 
 def test_replacing_days_empties_those_without_rows_and_spares_the_rest(spark, table):

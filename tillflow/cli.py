@@ -111,5 +111,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"tillflow {options.function.__name__}")
+    name = f"tillflow {options.function.__name__}"
+    spark = SparkSession.getActiveSession() or build_session(name)
     return options.run(spark, options, arguments_for(options.function, options, spark))

@@ -21,7 +21,8 @@ def with_forecast(hours: DataFrame, cutoff: date) -> DataFrame:
     """Add `forecast` to rows of `dt`, `hour` and `orders`, from the eight weeks before `cutoff`.
 
     It is the mean of weekdays or of weekends, times the hour's share of a day. Days with more than
-    twice or less than half the orders of a typical one, such as promotions and outages, are left out.
+    twice or less than half the orders of a typical one, such as promotions and outages, are left
+    out.
     """
     orders = F.col("orders")
     past = F.datediff(F.lit(cutoff), "dt").between(1, _HISTORY_DAYS)
@@ -31,10 +32,11 @@ def with_forecast(hours: DataFrame, cutoff: date) -> DataFrame:
     day_total = F.col("day_total")
     size = F.try_divide(day_total, F.median(F.nullifzero(day_total)).over(same_hour))
     ordinary_total = F.when(F.col("ordinary"), day_total)
-    level = F.coalesce(*(F.avg(ordinary_total).over(days) for days in (same_kind_of_day, same_hour)))
-    share = F.try_divide(
-        F.sum(F.when(F.col("ordinary"), orders)).over(same_hour), F.sum(ordinary_total).over(same_hour)
+    level = F.coalesce(
+        *(F.avg(ordinary_total).over(days) for days in (same_kind_of_day, same_hour))
     )
+    ordinary_orders = F.sum(F.when(F.col("ordinary"), orders)).over(same_hour)
+    share = F.try_divide(ordinary_orders, F.sum(ordinary_total).over(same_hour))
     return (
         hours.withColumn("day_total", F.when(past, F.sum(orders).over(Window.partitionBy("dt"))))
         .withColumn("ordinary", size.between(1 / _ORDINARY_WITHIN, _ORDINARY_WITHIN))

@@ -37,9 +37,8 @@ _SHRINKAGE = 100
 def learn_popularity(owned: DataFrame) -> DataFrame:
     """Rank all products by their number of buyers, and give each its share of all purchases."""
     counts = owned.groupBy("sku_id").count().withColumn("fewer", -F.col("count"))
-    ranked = scan(
-        counts, [], ["fewer", "sku_id"], 1, ahead=sum_before(F.lit(1)), total=sum_of_all(F.col("count"))
-    )
+    measures = {"ahead": sum_before(F.lit(1)), "total": sum_of_all(F.col("count"))}
+    ranked = scan(counts, key=[], order=["fewer", "sku_id"], stretch=1, **measures)
     return ranked.selectExpr("sku_id", "ahead + 1 AS rank", "count / total AS popularity")
 
 

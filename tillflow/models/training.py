@@ -55,8 +55,8 @@ def report_quality(
 def fit_classifier(examples: DataFrame, width: int, penalty: float) -> LogisticRegressionModel:
     """Fit a ridge logistic regression to `features` of the given width and a 0 or 1 `label`.
 
-    One faint example of each label is added as a prior, so that history with a single kind of label,
-    or none, still gives a usable model.
+    One faint example of each label is added as a prior, so that history with a single kind of
+    label, or none, still gives a usable model.
     """
     blank = feature_vector([F.lit(0)] * width)
     prior = examples.sparkSession.range(1, numPartitions=1).select(

@@ -36,7 +36,8 @@ def compare_with_seen(firsts: DataFrame, seen: DataFrame) -> DataFrame:
     than the one counted.
     """
     launch = F.struct(*LAUNCH_ORDER)
-    counted = restrict(seen, firsts, DEVICE_DAY).groupBy(*DEVICE_DAY).agg(F.min(launch).alias("_at"))
+    stored = restrict(seen, firsts, DEVICE_DAY)
+    counted = stored.groupBy(*DEVICE_DAY).agg(F.min(launch).alias("_at"))
     return (
         firsts.join(counted, DEVICE_DAY, "left")
         .withColumn("unseen", F.col("_at").isNull())

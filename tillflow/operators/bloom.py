@@ -23,7 +23,9 @@ def _word(value: str, words: int) -> Column:
 
 def _bits(value: str) -> Column:
     digest = F.xxhash64(F.lit("bits"), value)
-    places = (F.shiftright(digest, 6 * i).bitwiseAND(63).cast("int") for i in range(_BITS_PER_VALUE))
+    places = (
+        F.shiftright(digest, 6 * i).bitwiseAND(63).cast("int") for i in range(_BITS_PER_VALUE)
+    )
     one = F.lit(1).cast("bigint")
     bits = (F.call_function("shiftleft", one, place) for place in places)
     return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)

@@ -41,7 +41,8 @@ def row_changes(entries: DataFrame, database: str = DATABASE) -> DataFrame:
     `image` is the row as the change left it or, for a delete, as it was before.
     """
     kind = F.col("change_type")
-    image = F.when(kind == DELETE, F.col("change.before_cols")).otherwise(F.col("change.after_cols"))
+    before, after = F.col("change.before_cols"), F.col("change.after_cols")
+    image = F.when(kind == DELETE, before).otherwise(after)
     return (
         entries.where(_carries_rows(database) & kind.isin(INSERT, UPDATE, DELETE))
         .select("*", F.posexplode("row_changes").alias("row_no", "change"))

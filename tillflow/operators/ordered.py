@@ -112,9 +112,8 @@ def cut_points(rows: DataFrame, key: Sequence[str], value: str, parts: int) -> D
     """
     count = F.col("_count")
     histogram = rows.groupBy(*key, value).agg(F.count("*").alias("_count"))
-    placed = scan(
-        histogram, key, [value], _VALUES_PER_STRETCH, below=sum_before(count), size=sum_of_all(count)
-    )
+    measures = {"below": sum_before(count), "size": sum_of_all(count)}
+    placed = scan(histogram, key, [value], _VALUES_PER_STRETCH, **measures)
     reached = (F.col("below") + count) * parts
     cuts = (F.min(F.when(reached >= F.col("size") * j, F.col(value))) for j in range(1, parts))
     return placed.groupBy(*key).agg(

@@ -56,7 +56,9 @@ def _count_pairs(proposing: DataFrame) -> DataFrame:
     A group that still proposes many members is cut into tiles, which go to different tasks.
     """
     tiles = F.ceil(F.count("*") / _ITEMS_PER_TILE)
-    tiled = lookup(proposing, proposing.groupBy("group").agg(tiles.alias("tiles")), "group", "inner")
+    tiled = lookup(
+        proposing, proposing.groupBy("group").agg(tiles.alias("tiles")), "group", "inner"
+    )
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     own_tile = F.pmod(F.xxhash64("member.item"), "tiles")
     firsts = tiled.select("group", every_tile.alias("tile"), F.col("member").alias("first"))

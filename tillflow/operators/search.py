@@ -67,8 +67,8 @@ def words(text: Column, dictionary: Sequence[str] = ()) -> Column:
     """Cut mixed Chinese and Latin text into lower-case words, repeats included.
 
     Chinese has no spaces, so every character and every two neighbouring characters are words, which
-    lets any part of a phrase find it. The phrases of `dictionary` are words besides, so a title with
-    the whole phrase beats one that only has its parts.
+    lets any part of a phrase find it. The phrases of `dictionary` are words besides, so a title
+    with the whole phrase beats one that only has its parts.
     """
     lower = F.lower(text)
     patterns = [r"(\p{IsHan}|[\p{L}\p{M}\p{N}&&[^\p{IsHan}]]+)", r"(?=(\p{IsHan}{2}))"]

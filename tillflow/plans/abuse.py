@@ -26,7 +26,9 @@ from tillflow.sources.schemas import COUPON
 from tillflow.sources.scratch import Staged
 
 
-def alert_episodes(spark: SparkSession, data_dir: str, rule: CouponRule = CouponRule()) -> DataFrame:
+def alert_episodes(
+    spark: SparkSession, data_dir: str, rule: CouponRule = CouponRule()
+) -> DataFrame:
     """Each burst of coupon abuse once, instead of an alert for every minute of it."""
     return episodes(suspect_events(read_events(spark, data_dir), rule.min_accounts), rule)
 
@@ -50,7 +52,9 @@ def alert_threshold_backtest(
     )
     verdicts = read_input(spark, data_dir, "device_reviews").select("mid", "abusive")
     evidence = stack([verdicts, *runs])
-    devices = evidence.groupBy("mid").agg(*(F.max(name).alias(name) for name in evidence.columns[1:]))
+    devices = evidence.groupBy("mid").agg(
+        *(F.max(name).alias(name) for name in evidence.columns[1:])
+    )
 
     def outcome(seconds: int, threshold: int) -> dict[str, object]:
         flagged = F.coalesce(f"peak_{seconds}", F.lit(0)) >= threshold

@@ -68,7 +68,9 @@ def add_unseen_devices(table: Table, launches: DataFrame) -> DataFrame:
     Stored rows stay as they are, so adding the same `launches` again adds nothing.
     """
     days = [row.log_date for row in launches.select("log_date").distinct().collect()]
-    added = Staged(compare_with_seen(first_launches(launches), table.versions(days)).where("unseen"))
+    added = Staged(
+        compare_with_seen(first_launches(launches), table.versions(days)).where("unseen")
+    )
     table.upsert(added.rows)
     return added.rows
 

@@ -89,7 +89,8 @@ def shopping_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     account_day = ["dt", "uid"]
     events = read_events(spark, data_dir).where(F.col("uid").isNotNull())
     events = events.withColumn("dt", day_of("ts"))
-    viewed = events.where(F.col("evid") == VIEW).groupBy(*account_day).agg(F.min("ts").alias("view"))
+    views = events.where(F.col("evid") == VIEW)
+    viewed = views.groupBy(*account_day).agg(F.min("ts").alias("view"))
     carts = events.where(F.col("evid") == CART).select(*account_day, F.col("ts").alias("cart"))
     carted = lookup(carts, viewed, account_day, "inner").where(F.col("cart") > F.col("view"))
     ordered = read_orders(spark, data_dir).select(
@@ -100,7 +101,9 @@ def shopping_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         stack([viewed, carted, ordered])
         .groupBy(*account_day)
-        .agg(F.min("view").alias("view"), F.min("cart").alias("cart"), F.max("order").alias("order"))
+        .agg(
+            F.min("view").alias("view"), F.min("cart").alias("cart"), F.max("order").alias("order")
+        )
         .dropna(subset="view")
         .groupBy("dt")
         .agg(

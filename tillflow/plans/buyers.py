@@ -98,7 +98,9 @@ def buyer_value_scores(spark: SparkSession, data_dir: str, grades: int = 5) -> D
     }
     measures = {name: value.cast("decimal(28,0)") for name, value in measures.items()}
     values = buyers.select(as_rows({"measure": name, "value": v} for name, v in measures.items()))
-    cuts = dict(cut_points(values, ["measure"], "value", grades).select("measure", "cuts").collect())
+    cuts = dict(
+        cut_points(values, ["measure"], "value", grades).select("measure", "cuts").collect()
+    )
     scores = {
         name: sum(((value > cut).cast("int") for cut in cuts.get(name, [])), F.lit(1))
         for name, value in measures.items()

@@ -106,7 +106,9 @@ def realtime_total(
 ) -> DataFrame:
     """Build the dashboard's tables, deliver the totals of `day`, and return them as rows."""
     output = output or work_dir(spark, "warehouse")
-    side_by_side(spark, *(partial(_store_metric, spark, data_dir, output, name) for name in METRICS))
+    side_by_side(
+        spark, *(partial(_store_metric, spark, data_dir, output, name) for name in METRICS)
+    )
     schema = "array<struct<id: string, name: string, value: double>>"
     delivered = deliver(total_response(spark, output, day), output, "total", schema)
     return delivered.select(F.inline("body"))

@@ -20,7 +20,9 @@ ROLLING_SPANS = {"dau": 1, "wau": 7, "mau": 30}
 
 def hourly_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Launches, devices and accounts per hour; a device counts in every hour it launches."""
-    launches = each_message_once(read_launches(spark, data_dir), "log_date", "log_hour", "mid", "uid")
+    launches = each_message_once(
+        read_launches(spark, data_dir), "log_date", "log_hour", "mid", "uid"
+    )
     return launches.groupBy(F.col("log_date").alias("dt"), F.col("log_hour").alias("hour")).agg(
         F.count("*").alias("launches"),
         F.count_distinct("mid").alias("devices"),
@@ -80,8 +82,8 @@ def rolling_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_devices_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily active devices for every combination of area, system, channel and app version.
 
-    A device is described by its first launch of the day. `grouped_by` names the dimensions of a row,
-    which tells a dimension that is left out from one whose value is null.
+    A device is described by its first launch of the day. `grouped_by` names the dimensions of a
+    row, which tells a dimension that is left out from one whose value is null.
     """
     cells = (
         first_launches(read_launches(spark, data_dir))
@@ -135,7 +137,9 @@ def _longest_streak(days: Column) -> Column:
 
 def device_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per device: first and last launch, active days, streak, accounts and app version."""
-    launches = each_message_once(read_launches(spark, data_dir), "mid", "uid", "vs", "ts", "log_date")
+    launches = each_message_once(
+        read_launches(spark, data_dir), "mid", "uid", "vs", "ts", "log_date"
+    )
     days = F.collect_set("log_date")
     names_version = F.when(F.col("vs").isNotNull(), F.struct(*LAUNCH_ORDER))
     return launches.groupBy("mid").agg(

@@ -83,7 +83,9 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.00
 
     summaries = read_events(spark, data_dir).agg(*map(summary, dimensions))
     return (
-        summaries.select(as_rows({"dimension": name, "summary": F.col(name)} for name in dimensions))
+        summaries.select(
+            as_rows({"dimension": name, "summary": F.col(name)} for name in dimensions)
+        )
         .select("dimension", "summary.total", F.inline("summary.top").alias("value", "events"))
         .where(F.col("events") >= F.col("total") * share * 0.75)
         .drop("total")

@@ -195,7 +195,9 @@ def topic_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     first_day = F.min("dt").over(Window.partitionBy("topic", "field_name", "kind"))
     return (
         lookup(counts.where("kind IS NOT NULL"), totals, ["topic", "dt"], "inner")
-        .withColumns({"share": F.col("messages") / F.col("total"), "is_new": first_day == F.col("dt")})
+        .withColumns(
+            {"share": F.col("messages") / F.col("total"), "is_new": first_day == F.col("dt")}
+        )
         .drop("total")
     )
 

@@ -29,7 +29,8 @@ def order_status_transitions(
     images = changes.where((F.col("change_type") != DELETE) & F.col("order_status").isNotNull())
     along = {"key": ["id"], "order": ["seq", "row_no"], "stretch": _ENTRIES_PER_STRETCH}
     status = F.col("order_status")
-    stays = scan(images, **along, before=previous(status)).where(~status.eqNullSafe(F.col("before")))
+    begins_stay = ~status.eqNullSafe(F.col("before"))
+    stays = scan(images, **along, before=previous(status)).where(begins_stay)
     moves = scan(Staged(stays).rows, **along, since=previous(F.col("arrived_at")))
     micros = (F.unix_micros("arrived_at") - F.unix_micros("since")).cast("decimal(20,0)")
     return (
@@ -51,7 +52,9 @@ def net_order_amount_daily(
     The order topic carries only inserts, so the dashboard's amount never sees these.
     """
     entries = read_input(spark, data_dir, "change_entries")
-    changes = order_changes(entries, "order_status", "create_time", "total_amount", database=database)
+    changes = order_changes(
+        entries, "order_status", "create_time", "total_amount", database=database
+    )
     position = F.struct("seq", "row_no")
     places_order = (F.col("change_type") == INSERT) & F.col("dt").isNotNull()
     loses_order = (F.col("change_type") == DELETE) | F.col("order_status").isin(CANCELLED, REFUNDED)

@@ -26,4 +26,5 @@ def deliver(response: DataFrame, warehouse: str, name: str, schema: str) -> Data
     """Write a response to a new folder in `<warehouse>/responses`; read it back as `body`."""
     folder = f"{warehouse}/responses/{name}-{uuid.uuid4().hex}"
     response.write.text(folder)
-    return response.sparkSession.read.text(folder).select(F.from_json("value", schema).alias("body"))
+    delivered = response.sparkSession.read.text(folder)
+    return delivered.select(F.from_json("value", schema).alias("body"))

@@ -77,7 +77,9 @@ def sale_search_report(
     store(read_sales_with_buyers(spark, data_dir), SALES, output)
     response = search_response(spark, output, day, keyword, offset, size)
 
-    def row(section: Column | str, name: Column | str, value: Column, share: Column | None) -> Column:
+    def row(
+        section: Column | str, name: Column | str, value: Column, share: Column | None
+    ) -> Column:
         return F.struct(
             F.lit(section).alias("section"),
             F.lit(name).alias("name"),
@@ -92,7 +94,9 @@ def sale_search_report(
     sections = F.concat(
         F.array(row("total", "hits", F.col("body.total"), None)),
         F.flatten(F.transform("body.stat", band_rows)),
-        F.transform("body.detail", lambda d: row("detail", d["order_detail_id"], d["hit_no"], None)),
+        F.transform(
+            "body.detail", lambda d: row("detail", d["order_detail_id"], d["hit_no"], None)
+        ),
     )
     return deliver(response, output, "search", _REPORT_SCHEMA).select(F.inline(sections))
 

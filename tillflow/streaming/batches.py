@@ -61,7 +61,9 @@ def each_accepted(
     return _each_cached(screened, split)
 
 
-def quarantining(spark: SparkSession, config: JobConfig, job: str, *topics: str) -> DataStreamWriter:
+def quarantining(
+    spark: SparkSession, config: JobConfig, job: str, *topics: str
+) -> DataStreamWriter:
     """A query beside a stateful `job`, which sets aside at once the messages that it can't use."""
     messages = config.topics(spark, *topics)
     unusable = stack(rejected(screen(messages, topic, [])) for topic in topics)

@@ -102,7 +102,8 @@ def live_new_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_device_visits(spark: SparkSession, config: JobConfig, quiet_minutes: int = 30) -> Job:
     """Write each visit, a device's run of launches and events, once the device has gone quiet.
 
-    Each task merges its own messages into visits before the shuffle, which keeps a hot device small.
+    Each task merges its own messages into visits before the shuffle, which keeps a hot device
+    small.
     """
     logs = decode(config.topics(spark, STARTUP, EVENT), ["mid"]).dropna(subset="mid")
     visits = (

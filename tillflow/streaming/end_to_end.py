@@ -107,11 +107,13 @@ def all_jobs_live_dashboard(
 ) -> DataFrame:
     """Run all jobs side by side on the recorded feeds, and return the final figures per day.
 
-    Until they have caught up, the dashboard is answered every five seconds from the tables that they
-    are writing, and handed to `report`.
+    Until they have caught up, the dashboard is answered every five seconds from the tables that
+    they are writing, and handed to `report`.
     """
     folder = work_dir(spark, "live")
-    requests, change_log = (input_path(data_dir, feed) for feed in ("log_requests", "change_entries"))
+    requests, change_log = (
+        input_path(data_dir, feed) for feed in ("log_requests", "change_entries")
+    )
     config = JobConfig(requests, f"{folder}/warehouse", f"{folder}/checkpoint", trigger_seconds=0.1)
     job = start_all_jobs(spark, config, change_log)
 

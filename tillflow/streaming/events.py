@@ -39,8 +39,8 @@ def start_coupon_alerts(
 ) -> Job:
     """Store an alert for each device and minute in which `rule` fires, on windows of arrival.
 
-    A window is evaluated only when it is complete, since one product view clears it. A minute's alerts
-    are therefore written as the minute ends, and are final.
+    A window is evaluated only when it is complete, since one product view clears it. A minute's
+    alerts are therefore written as the minute ends, and are final.
     """
     table = Table(spark, config.output, COUPON_ALERTS)
 

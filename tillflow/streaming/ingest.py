@@ -49,7 +49,8 @@ def start_log_collector(spark: SparkSession, config: JobConfig, topics: str | No
 
 
 def _start_archive(spark: SparkSession, config: JobConfig) -> Job:
-    lines = config.topics(spark, STARTUP, EVENT).select("payload", utc_day("arrived_at").alias("dt"))
+    logs = config.topics(spark, STARTUP, EVENT)
+    lines = logs.select("payload", utc_day("arrived_at").alias("dt"))
     archive = write_files(lines, f"{config.output}/{LOG_ARCHIVE}", "dt", "text")
     return start_job(spark, config, log_archive=archive)
 
@@ -113,7 +114,9 @@ def start_topic_decoder(spark: SparkSession, config: JobConfig) -> Job:
 
     known = F.col("topic").isin(*TOPIC_FIELDS)
     reason = F.when(~known, "unknown_topic").when(~F.col("readable"), MALFORMED)
-    undecoded = decode(config.topics(spark), []).withColumn("reason", reason).dropna(subset="reason")
+    undecoded = (
+        decode(config.topics(spark), []).withColumn("reason", reason).dropna(subset="reason")
+    )
     quarantine = upserts(undecoded, Table(spark, config.output, UNDECODED))
     return start_job(spark, config, **writers, decode_quarantine=quarantine)
 
@@ -121,7 +124,9 @@ def start_topic_decoder(spark: SparkSession, config: JobConfig) -> Job:
 def topic_decode_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topics, and give each message's status and decoded values."""
     warehouse = replay(spark, data_dir, "topic_messages", start_topic_decoder)
-    outcomes = [Table(spark, warehouse, UNDECODED).read().selectExpr("seq", "topic", "reason status")]
+    outcomes = [
+        Table(spark, warehouse, UNDECODED).read().selectExpr("seq", "topic", "reason status")
+    ]
     for topic, table in RECORD_TABLES.items():
         reader = spark.read.schema(f"{INPUT_SCHEMAS[table]}, ts_text string")
         values = ("ts_text" if name == "ts" else name for name in TOPIC_FIELDS[topic])

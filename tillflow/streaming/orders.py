@@ -28,7 +28,9 @@ ORDER_DOCUMENTS = TableSpec(
 )
 
 HOURLY_ORDERS = TableSpec(
-    "hourly_orders", "dt date, hour string, order_count bigint, order_amount decimal(24,2)", day="dt"
+    "hourly_orders",
+    "dt date, hour string, order_count bigint, order_amount decimal(24,2)",
+    day="dt",
 )
 _COUNTED_ORDERS = TableSpec(
     "hourly_orders_counted",
@@ -61,7 +63,9 @@ def start_order_store(spark: SparkSession, config: JobConfig) -> Job:
     """Keep the order table: the newest version of each order, masked, stored by its day."""
     table = Table(spark, config.output, ORDERS)
     screened = screen(config.topics(spark, NEW_ORDER), NEW_ORDER)
-    writer = each_accepted(screened, config, "orders", lambda new, _: table.upsert(clean_orders(new)))
+    writer = each_accepted(
+        screened, config, "orders", lambda new, _: table.upsert(clean_orders(new))
+    )
     return start_job(spark, config, orders=writer)
 
 
@@ -102,8 +106,8 @@ def order_document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_hourly_orders(spark: SparkSession, config: JobConfig) -> Job:
     """Keep the order count and amount of every hour, applying corrections to earlier orders.
 
-    A batch totals afresh the days that its orders lie on or have left. Nothing is added to a running
-    sum, so neither a correction nor a replayed batch can count an order twice.
+    A batch totals afresh the days that its orders lie on or have left. Nothing is added to a
+    running sum, so neither a correction nor a replayed batch can count an order twice.
     """
     counted = Table(spark, config.output, _COUNTED_ORDERS)
     totals = Table(spark, config.output, HOURLY_ORDERS)
@@ -113,7 +117,9 @@ def start_hourly_orders(spark: SparkSession, config: JobConfig) -> Job:
         hourly = (
             counted.read(days)
             .groupBy(F.col("create_date").alias("dt"), F.col("create_hour").alias("hour"))
-            .agg(F.count("*").alias("order_count"), sum_or_zero("total_amount").alias("order_amount"))
+            .agg(
+                F.count("*").alias("order_count"), sum_or_zero("total_amount").alias("order_amount")
+            )
         )
         totals.replace(hourly, days)
 
