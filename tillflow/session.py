@@ -26,6 +26,9 @@ DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every micro-batch runs the same generated code. These two let it be compiled just once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
