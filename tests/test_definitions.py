@@ -43,10 +43,10 @@ def _forget_last_commits(checkpoint: str) -> None:
             (commits / f".{max(numbers)}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("name", DEFINED_REPLAYS)
-def test_stream_on_awkward_rows_with_restarts_and_a_crash(
-    spark, awkward_dir, name, config, monkeypatch
-):
+@pytest.fixture
+def in_pieces(config, monkeypatch):
+    """Make replays deliver their feed in three pieces, with a restart and then a crash between."""
+
     def run_in_pieces(spark, recorded, start):
         feed = pq.read_table(recorded.source).sort_by("seq")
         live = replace(recorded, source=config.source)
@@ -59,4 +59,14 @@ def test_stream_on_awkward_rows_with_restarts_and_a_crash(
             start(spark, live).wait()
 
     monkeypatch.setattr(runtime, "run_to_end", run_in_pieces)
+
+
+@pytest.mark.parametrize("name", DEFINED_REPLAYS)
+def test_stream_on_awkward_rows_in_pieces(spark, awkward_dir, in_pieces, name):
+    assert assert_as_defined(JOBS[name](spark, awkward_dir), name, awkward_dir) > 0
+
+
+@pytest.mark.parametrize("name", ["coupon_alert_job", "live_device_visits", "sale_detail_job"])
+def test_stream_with_the_state_store_of_a_cluster(spark, awkward_dir, in_pieces, monkeypatch, name):
+    monkeypatch.setattr(runtime, "runs_locally", lambda _: False)
     assert assert_as_defined(JOBS[name](spark, awkward_dir), name, awkward_dir) > 0

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.session import work_dir
@@ -17,8 +17,11 @@ class Staged:
         stats: Their `count` and any other aggregates asked for, measured during the write.
     """
 
-    def __init__(self, rows: DataFrame, **aggregates: Column) -> None:
-        spark = rows.sparkSession
+    def __init__(
+        self, rows: DataFrame, reader: SparkSession | None = None, **aggregates: Column
+    ) -> None:
+        """Write `rows`, to be read back by their own session or else by `reader`."""
+        spark = reader or rows.sparkSession
         self._own = OwnFiles(spark)
         self._path = self._own.claim(work_dir(spark, "staged"))
         aggregates = {"count": F.count(F.lit(1)), **aggregates}

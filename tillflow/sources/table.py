@@ -26,10 +26,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
-from tillflow.operators.joins import restrict_to_ids
+from tillflow.operators.joins import restrict
+from tillflow.operators.series import stack
 from tillflow.operators.versions import earliest, latest
 from tillflow.session import work_dir
 from tillflow.sources import files
+from tillflow.sources.scratch import Staged
 
 REMOVED = "removed"
 
@@ -138,9 +140,9 @@ class Table:
         number, before = self._manifest()
         winners = self._winners(self._conform(rows))
         if self.spec.movable and before:
-            stored = restrict_to_ids(self._scan(before), rows, self.spec.key)
-            winners = self._with_moves(winners, stored)
-        name, days = self._write(winners)
+            name, days = self._write_with_moves(winners, self._scan(before))
+        else:
+            name, days = self._write(winners)
         after = before | {day: [*before.get(day, []), _Layer(name, 1)] for day in days}
         if days:
             self._commit(number, before, after)
@@ -169,24 +171,30 @@ class Table:
         key = list(dict.fromkeys([*within, *self.spec.key]))
         return choose(rows, key, self.spec.version or self.spec.key)
 
-    def _with_moves(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        """Add a removal to every day that has held a key, other than that of its newest version.
+    def _write_with_moves(self, rows: DataFrame, stored: DataFrame) -> tuple[str, list[str]]:
+        """Write `rows`, and a removal to each day that has held a key but not its newest version.
 
-        Each day can then be read without looking at the others.
+        Each day can then be read without looking at the others. Ids are issued in order, so the
+        range of the new ones rules out most stored files.
         """
         key, day, version = self.spec.key, self.spec.day, self.spec.version
-        rank = F.struct(*version, (~F.col(REMOVED)).alias("_present"), day)
-        places = (
-            rows.unionByName(stored)
-            .groupBy(*key, day)
-            .agg(F.max(rank).alias("_newest"))
-            .withColumn("_newest", F.max("_newest").over(Window.partitionBy(*key)))
+        new = Staged(rows, least=F.min(key[0]), greatest=F.max(key[0]))
+        nearby = stored.where(F.col(key[0]).between(new.stats["least"], new.stats["greatest"]))
+        known = restrict(nearby, new.rows, key).select(*key, day, *version, REMOVED)
+
+        rank = F.struct(*version, ~F.col(REMOVED), day)
+        newest = F.col("_newest")
+        left = F.col(day) != newest[day]
+        removal = {name: F.when(left, newest[name]).otherwise(F.col(name)) for name in version}
+        changes = (
+            stack([new.rows.withColumn("_new", F.lit(True)), known])
+            .withColumn("_newest", F.max(rank).over(Window.partitionBy(*key)))
+            .where(F.col("_new") | left)
+            .withColumns({**removal, REMOVED: F.col(REMOVED) | left})
         )
-        removals = places.where(F.col(day) != F.col("_newest")[day]).select(
-            *key, day, *(f"_newest.{name}" for name in version), F.lit(True).alias(REMOVED)
-        )
-        staying = rows.join(removals, [*key, day], "left_anti")
-        return staying.unionByName(removals, allowMissingColumns=True)
+        written = self._write(self._winners(changes, day).select(*self._schema.names))
+        new.release()
+        return written
 
     def _merge_small_layers(self, number: int, manifest: _Manifest) -> None:
         """Merge runs of equally large layers, so that n upserts leave about log n of them."""

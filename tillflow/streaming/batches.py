@@ -3,62 +3,74 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillflow.operators.decoding import accepted, rejected, screen
 from tillflow.operators.series import stack
-from tillflow.session import settings
+from tillflow.session import side_by_side
+from tillflow.sources.scratch import Staged
 from tillflow.sources.table import Table
 from tillflow.sources.warehouse import quarantine_of
 from tillflow.streaming.runtime import JobConfig
 
-BatchHandler = Callable[[DataFrame, int], object]
 
+@dataclass(frozen=True)
+class Batch:
+    """One micro-batch: its rows, its number, and the aggregates that were asked for over them."""
 
-def _each_cached(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
-    """Call `handle` with every batch, which is computed once however often it is read.
+    rows: DataFrame
+    number: int
+    stats: dict[str, Any]
 
-    Spark turns adaptive execution off for a stateful query. By now the stateful part is planned, so
-    `handle` gets it back, and with it the splitting of hot join keys.
-    """
 
-    def run(batch: DataFrame, number: int) -> None:
-        with settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            batch.persist()
-            try:
-                handle(batch, number)
-            finally:
-                batch.unpersist()
+def each_batch(
+    stream: DataFrame, handle: Callable[[Batch], object], **aggregates: Column
+) -> DataStreamWriter:
+    """Call `handle` with each non-empty batch; after a crash, with the last one again.
 
-    return stream.writeStream.foreachBatch(run)
+    The batch is staged first. So the stream's state is updated once, however often the rows are
+    read and whichever executors are lost, and `handle` gets ordinary batch plans of known size,
+    with the adaptive execution that Spark turns off for stateful queries.
+    """
 
+    def run(rows: DataFrame, number: int) -> None:
+        staged = Staged(rows, stream.sparkSession, **aggregates)
+        try:
+            if staged.stats["count"]:
+                handle(Batch(staged.rows, number, staged.stats))
+        finally:
+            staged.release()
 
-def each_batch(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
-    """Call `handle` with each non-empty batch and its number, and again after a crash."""
-    return _each_cached(stream, lambda batch, number: batch.count() and handle(batch, number))
+    return stream.writeStream.foreachBatch(run)
 
 
 def upserts(stream: DataFrame, table: Table) -> DataStreamWriter:
     """Upsert every batch into `table`."""
-    return each_batch(stream, lambda batch, _: table.upsert(batch))
+    return each_batch(stream, lambda batch: table.upsert(batch.rows))
 
 
 def each_accepted(
-    screened: DataFrame, config: JobConfig, job: str, handle: BatchHandler
+    screened: DataFrame,
+    config: JobConfig,
+    job: str,
+    handle: Callable[[Batch], object],
+    **aggregates: Column,
 ) -> DataStreamWriter:
     """Quarantine each batch's rejected messages and `handle` the rest, decoding them only once."""
     quarantine = Table(screened.sparkSession, config.output, quarantine_of(job))
 
-    def split(batch: DataFrame, number: int) -> None:
-        messages, unusable = batch.selectExpr("count(*)", "count(reason)").first()
-        if unusable:
-            quarantine.upsert(rejected(batch))
-        if messages:
-            handle(accepted(batch), number)
+    def split(batch: Batch) -> None:
+        steps = [lambda: handle(replace(batch, rows=accepted(batch.rows)))]
+        if batch.stats["rejected"]:
+            steps.append(lambda: quarantine.upsert(rejected(batch.rows)))
+        side_by_side(screened.sparkSession, *steps)
 
-    return _each_cached(screened, split)
+    return each_batch(screened, split, rejected=F.count("reason"), **aggregates)
 
 
 def quarantining(

@@ -15,9 +15,10 @@ from tillflow.session import Report, log_report
 from tillflow.sources.feeds import write_files
 from tillflow.sources.inputs import read_input
 from tillflow.sources.schemas import EVENT, STARTUP
+from tillflow.sources.scratch import Staged
 from tillflow.sources.table import Table, TableSpec, store
 from tillflow.sources.warehouse import DAILY_ACTIVE
-from tillflow.streaming.batches import each_accepted
+from tillflow.streaming.batches import Batch, each_accepted
 from tillflow.streaming.runtime import Job, JobConfig, replay, start_job, watermarked
 
 KNOWN_DEVICES = TableSpec("known_devices", "mid string")
@@ -48,21 +49,27 @@ def start_daily_active(
     """
     table = Table(spark, config.output, DAILY_ACTIVE)
 
-    def count_in(launches: DataFrame, batch: int) -> None:
-        launches = with_log_time(launches, time_zone)
-        per_day = dict(launches.groupBy("log_date").count().collect())
-        news = compare_with_seen(first_launches(launches), table.versions(per_day)).persist()
-        try:
-            unseen, earlier = news.agg(F.count_if("unseen"), F.count_if(~F.col("unseen"))).first()
-            if unseen or earlier:
-                table.upsert(news)
-        finally:
-            news.unpersist()
-        figures = {"launches": sum(per_day.values()), "unseen": unseen, "earlier": earlier}
-        report({"job": "daily_active", "batch": batch, **figures})
+    def count_in(batch: Batch) -> None:
+        news = Staged(
+            compare_with_seen(first_launches(batch.rows), table.versions(batch.stats["days"])),
+            unseen=F.count_if("unseen"),
+        )
+        if news.stats["count"]:
+            table.upsert(news.rows)
+        news.release()
+        report(
+            {
+                "job": "daily_active",
+                "batch": batch.number,
+                "launches": batch.stats["count"] - batch.stats["rejected"],
+                "unseen": news.stats["unseen"],
+                "earlier": news.stats["count"] - news.stats["unseen"],
+            }
+        )
 
-    screened = screen(config.topics(spark, STARTUP), STARTUP)
-    writer = each_accepted(screened, config, "daily_active", count_in)
+    screened = with_log_time(screen(config.topics(spark, STARTUP), STARTUP), time_zone)
+    days = F.collect_set("log_date")
+    writer = each_accepted(screened, config, "daily_active", count_in, days=days)
     return start_job(spark, config, daily_active=writer)
 
 
@@ -84,8 +91,8 @@ def start_new_devices(
     known = Table(spark, config.output, KNOWN_DEVICES).read()
     table = Table(spark, config.output, NEW_DEVICES)
 
-    def register(launches: DataFrame, _: int) -> None:
-        unknown = lookup(launches, restrict(known, launches, ["mid"]), "mid", "left_anti")
+    def register(batch: Batch) -> None:
+        unknown = lookup(batch.rows, restrict(known, batch.rows, ["mid"]), "mid", "left_anti")
         table.upsert(unknown.withColumn("dt", day_of("ts")))
 
     screened = screen(config.topics(spark, STARTUP), STARTUP)

@@ -14,7 +14,7 @@ from tillflow.operators.versions import top_places
 from tillflow.sources.schemas import COUPON, EVENT, NEW_ORDER, VIEW
 from tillflow.sources.table import Table, TableSpec
 from tillflow.sources.warehouse import COUPON_ALERTS
-from tillflow.streaming.batches import each_batch, quarantining
+from tillflow.streaming.batches import Batch, each_batch, quarantining
 from tillflow.streaming.holding import Finished, each_finished
 from tillflow.streaming.runtime import Job, JobConfig, replay, start_job, watermarked
 
@@ -124,8 +124,8 @@ def start_trending_items(
     """Every few minutes, store the most viewed products of the window that has just finished."""
     table = Table(spark, config.output, TRENDING_ITEMS)
 
-    def rank(counts: DataFrame, _: int) -> None:
-        best = top_places(counts, ["window_end"], [F.desc("views"), F.asc("itemid")], places)
+    def rank(batch: Batch) -> None:
+        best = top_places(batch.rows, ["window_end"], [F.desc("views"), F.asc("itemid")], places)
         table.upsert(best.withColumn("dt", utc_day("window_end")))
 
     events = decode(config.topics(spark, EVENT), ["evid", "itemid"])

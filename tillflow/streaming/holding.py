@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillflow.functions.times import SECOND_MS, interval_no
-from tillflow.streaming.batches import each_batch
+from tillflow.sources.scratch import Staged
 
 # Messages have distinct `seq`, so this is also the most that one row of state can hold.
 _SEQ_RANGE_PER_ROW = 1 << 14
@@ -52,10 +53,16 @@ def each_finished(
 
     def release(windows: DataFrame, _: int) -> None:
         end = F.col("window_end")
-        first_end, last_end = windows.agg(F.min(end), F.max(end)).first()
-        # Windows overlap: take all of the first, and of each later one only its newest step.
-        once = (end == first_end) | (F.unix_millis("arrived_at") >= end - step_ms)
-        rows = windows.select(end, F.inline("held")).where(once).drop("window_end")
-        handle(Finished(rows, first_end - step_ms, last_end))
+        with ExitStack() as cleanup:
+            cleanup.callback(windows.persist().unpersist)
+            first_end, last_end = windows.agg(F.min(end), F.max(end)).first()
+            if first_end is None:
+                return
+            # Windows overlap: take all of the first, and of each later one only its newest step.
+            once = (end == first_end) | (F.unix_millis("arrived_at") >= end - step_ms)
+            rows = windows.select(end, F.inline("held")).where(once).drop("window_end")
+            staged = Staged(rows, messages.sparkSession)
+            cleanup.callback(staged.release)
+            handle(Finished(staged.rows, first_end - step_ms, last_end))
 
-    return each_batch(held, release)
+    return held.writeStream.foreachBatch(release)

@@ -11,11 +11,12 @@ from tillflow.operators.changes import DATABASE, INSERT, UPDATE, order_changes
 from tillflow.operators.decoding import screen
 from tillflow.operators.joins import restrict_to_ids
 from tillflow.operators.orders import PAID, UNPAID, clean_orders
+from tillflow.operators.series import stack
 from tillflow.session import Report, log_report
 from tillflow.sources.schemas import NEW_ORDER
 from tillflow.sources.table import Table, TableSpec
 from tillflow.sources.warehouse import ORDERS
-from tillflow.streaming.batches import each_accepted, each_batch
+from tillflow.streaming.batches import Batch, each_accepted, each_batch
 from tillflow.streaming.runtime import Job, JobConfig, replay, start_job
 
 ORDER_DOCUMENTS = TableSpec(
@@ -64,7 +65,7 @@ def start_order_store(spark: SparkSession, config: JobConfig) -> Job:
     table = Table(spark, config.output, ORDERS)
     screened = screen(config.topics(spark, NEW_ORDER), NEW_ORDER)
     writer = each_accepted(
-        screened, config, "orders", lambda new, _: table.upsert(clean_orders(new))
+        screened, config, "orders", lambda batch: table.upsert(clean_orders(batch.rows))
     )
     return start_job(spark, config, orders=writer)
 
@@ -85,10 +86,10 @@ def start_order_documents(
     """
     table = Table(spark, config.output, ORDER_DOCUMENTS)
 
-    def save(documents: DataFrame, batch: int) -> None:
-        table.upsert(documents)
-        saved = documents.select(*ORDER_DOCUMENTS.key).distinct().count()
-        report({"job": "order_documents", "batch": batch, "saved": saved})
+    def save(batch: Batch) -> None:
+        table.upsert(batch.rows)
+        saved = batch.rows.select(*ORDER_DOCUMENTS.key).distinct().count()
+        report({"job": "order_documents", "batch": batch.number, "saved": saved})
 
     documents = config.feed(spark, "order_info").select(
         *"seq id user_id order_status total_amount create_time".split(),
@@ -112,8 +113,8 @@ def start_hourly_orders(spark: SparkSession, config: JobConfig) -> Job:
     counted = Table(spark, config.output, _COUNTED_ORDERS)
     totals = Table(spark, config.output, HOURLY_ORDERS)
 
-    def update(orders: DataFrame, _: int) -> None:
-        days = counted.upsert(clean_orders(orders))
+    def update(batch: Batch) -> None:
+        days = counted.upsert(clean_orders(batch.rows))
         hourly = (
             counted.read(days)
             .groupBy(F.col("create_date").alias("dt"), F.col("create_hour").alias("hour"))
@@ -144,9 +145,9 @@ def start_unpaid_orders(spark: SparkSession, config: JobConfig, database: str =
     steps = Table(spark, config.output, _PAYMENT_STEPS)
     unpaid = Table(spark, config.output, UNPAID_ORDERS)
 
-    def watch(entries: DataFrame, _: int) -> None:
-        now_us = entries.agg(F.unix_micros(F.max("arrived_at"))).first()[0]
-        new_steps = _payment_steps(entries, database)
+    def watch(batch: Batch) -> None:
+        now_us = batch.stats["now_us"]
+        new_steps = batch.rows.dropna(subset="id").drop("arrived_at")
         steps.upsert(new_steps)
         relevant = steps.versions()
         if last_day := unpaid.days()[-1:]:
@@ -158,10 +159,10 @@ def start_unpaid_orders(spark: SparkSession, config: JobConfig, database: str =
             relevant = restrict_to_ids(relevant, due, ["id"])
         unpaid.upsert(_overdue(relevant, now_us))
 
-    entries = config.feed(spark, "change_entries").withColumn(
-        "row_changes", F.when(F.col("source_table") == "order_info", F.col("row_changes"))
-    )
-    return start_job(spark, config, unpaid_orders=each_batch(entries, watch))
+    entries = config.feed(spark, "change_entries")
+    steps_and_clock = stack([_payment_steps(entries, database), entries.select("arrived_at")])
+    writer = each_batch(steps_and_clock, watch, now_us=F.max(F.unix_micros("arrived_at")))
+    return start_job(spark, config, unpaid_orders=writer)
 
 
 def _payment_steps(entries: DataFrame, database: str) -> DataFrame:

@@ -37,7 +37,7 @@ def start_user_store(
     if user_history is not None:
         table.upsert(as_history(user_history.dropna(subset="id")))
     screened = screen(config.topics(spark, USER_INFO), USER_INFO)
-    writer = each_accepted(screened, config, "users", lambda users, _: table.upsert(users))
+    writer = each_accepted(screened, config, "users", lambda batch: table.upsert(batch.rows))
     return start_job(spark, config, users=writer)
 
 

@@ -18,7 +18,7 @@ from tillflow.sources.inputs import read_input
 from tillflow.sources.schemas import NEW_ORDER, ORDER_DETAIL, USER_INFO, columns_ddl
 from tillflow.sources.table import Table, TableSpec
 from tillflow.sources.warehouse import SALES
-from tillflow.streaming.batches import each_batch, quarantining
+from tillflow.streaming.batches import Batch, each_batch, quarantining
 from tillflow.streaming.runtime import Job, JobConfig, replay, start_job, watermarked
 
 SALE_PAIRS = "sale_pairs"
@@ -97,10 +97,10 @@ def start_sale_store(
     if user_history is not None:
         users.upsert(as_history(user_history.dropna(subset="id")))
 
-    def store_sales(batch: DataFrame, _: int) -> None:
-        pairs = batch.where(F.col("user").isNull())
-        new_users = batch.where(F.col("user").isNotNull()).select("user.*")
-        since_us = new_users.agg(F.unix_micros(F.min("arrived_at"))).first()[0]
+    def store_sales(batch: Batch) -> None:
+        pairs = batch.rows.where(F.col("user").isNull())
+        new_users = batch.rows.where(F.col("user").isNotNull()).select("user.*")
+        since_us = batch.stats["first_user_us"]
         if since_us is not None:
             users.upsert(new_users)
             # A batch can end between an order and a user version of the same instant.
@@ -114,7 +114,7 @@ def start_sale_store(
     return start_job(
         spark,
         config,
-        sales=each_batch(both, store_sales),
+        sales=each_batch(both, store_sales, first_user_us=F.min(F.unix_micros("user.arrived_at"))),
         sales_quarantine=quarantining(spark, config, "sales", NEW_ORDER, ORDER_DETAIL, USER_INFO),
     )
 
@@ -144,10 +144,10 @@ def start_unmatched_messages(
         )
     )
 
-    def report(batch: DataFrame, _: int) -> None:
+    def report(batch: Batch) -> None:
         # An order's salted copies expire together, and it is alone only if all of them are.
         copies = F.when(F.col("topic") == NEW_ORDER, pairing.spread).otherwise(1)
-        unmatched = batch.groupBy(*batch.columns).count().where(F.col("count") >= copies)
+        unmatched = batch.rows.groupBy(*alone.columns).count().where(F.col("count") >= copies)
         table.upsert(unmatched.withColumn("dt", utc_day("arrived_at")))
 
     return start_job(spark, config, unmatched_messages=each_batch(alone, report))
