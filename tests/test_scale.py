@@ -55,10 +55,14 @@ def test_keys_of_different_types_are_refused_instead_of_never_matching(spark):
         lookup(spark.range(1), spark.range(1).selectExpr("int(id) id"), "id")
 
 
-def test_an_as_of_join_spreads_a_single_key_over_the_tasks(spark):
-    rows = spark.range(50_000).selectExpr("'hot' key", "id seq", "timestamp_seconds(id) time")
+@pytest.mark.parametrize("second", ["id", "if(id % 4 = 0, id, 7)"], ids=["steady", "burst"])
+def test_an_as_of_join_spreads_a_single_key_over_the_tasks(spark, second):
+    rows = spark.range(50_000, numPartitions=16).selectExpr(
+        "'hot' key", "id seq", f"timestamp_seconds({second}) time", "sha(string(id)) text"
+    )
     with settings(spark, AS_IF_LARGE):
-        assert largest_task_share(as_of(rows, rows, "key", "time", "time").dropna()) < 0.15
+        joined = as_of(rows, rows, "key", "time", "time").where("text <> string(found.seq)")
+        assert largest_task_share(joined) < 0.15
 
 
 def test_the_lines_of_a_hot_order_are_paired_in_several_tasks(spark, samples):

@@ -26,6 +26,7 @@ from tillflow.sources.warehouse import COUPON_ALERTS, DAILY_ACTIVE, SALES, quara
 from tillflow.streaming import devices, events, ingest, orders, sales
 from tillflow.streaming.batches import each_batch
 from tillflow.streaming.end_to_end import all_jobs_live_dashboard
+from tillflow.streaming.monitoring import progress_logged
 from tillflow.streaming.runtime import end_input, run_to_end, start_job
 
 NOON = "2024-02-15 12:00:00"
@@ -165,6 +166,24 @@ def test_a_feed_run_to_its_end_file_by_file_loses_nothing(spark, config):
     assert rows_of(devices.read_visits(spark, config.output), "events") == [(1,), (2,)]
 
 
+def test_a_feed_that_breaks_its_order_of_arrival_raises_a_warning(spark, config, caplog):
+    with progress_logged(spark):
+        for seq, seconds in enumerate([90_000, 90_001, 0]):
+            deliver(config.source, [message(seq, seconds, "event", mid="m")])
+            devices.start_device_visits(spark, config).wait()
+    (warning,) = [record for record in caplog.records if record.levelname == "WARNING"]
+    assert "dropped 1 rows" in warning.getMessage()
+
+
+def test_sale_rows_can_go_to_the_console_instead(spark, config):
+    order = message(1, 0, "new_order", id="o", create_time=NOON)
+    deliver(config.source, [order, message(2, 1, "order_detail", id="l", order_id="o")])
+    job = sales.start_sale_pairs(spark, config, console=True)
+    job.wait()
+    assert job.queries[0].recentProgress[0]["sink"]["numOutputRows"] == 1
+    assert not Path(config.output, sales.SALE_PAIRS).exists()
+
+
 def test_an_ended_checkpoint_cannot_go_live_again(spark, config):
     end_input(spark, config)
     with pytest.raises(ValueError, match="ended"):

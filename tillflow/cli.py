@@ -20,6 +20,7 @@ from tillflow.plans.responses import text_of
 from tillflow.plans.search import search_response
 from tillflow.plans.upkeep import compact_table
 from tillflow.session import build_session, log
+from tillflow.streaming.monitoring import progress_logged
 from tillflow.streaming.runtime import run_to_end
 
 _REQUESTS = {"total": total_response, "hours": hour_response, "search": search_response}
@@ -32,10 +33,11 @@ _USUAL_TRIGGER_SECONDS = 5
 def _run_stream(spark: SparkSession, options: Namespace, arguments: dict[str, Any]) -> int:
     config = arguments.pop("config")
     start = partial(options.function, **arguments)
-    if options.to_end:
-        run_to_end(spark, config, start)
-    else:
-        start(spark, replace(config, trigger_seconds=None) if options.once else config).wait()
+    with progress_logged(spark):
+        if options.to_end:
+            run_to_end(spark, config, start)
+        else:
+            start(spark, replace(config, trigger_seconds=None) if options.once else config).wait()
     return 0
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.times import SECOND_US
 from tillflow.operators.ordered import previous, scan
+from tillflow.operators.series import stack
 
 _AS_OF_STRETCH_US = 60 * SECOND_US
 
@@ -66,20 +67,23 @@ def as_of(
     Versions of the same instant go to the greatest `ties`. With `forward` it is the earliest
     version at or after the row's time, and the least `ties`. `found` is null if there is none.
 
-    Rows and versions are merged into one timeline and never paired, so the cost is linear, and a
-    task takes one minute of a key.
+    Rows and versions are never paired. Both are first reduced to one timeline of distinct instants
+    per key, so the cost is linear and a task takes at most one minute's instants of a hot key.
     """
-    sign = -1 if forward else 1
-    tie_columns = {f"_tie_{name}": F.col(name).cast("bigint") * sign for name in ties}
-    asking = rows.withColumns({"_at": F.unix_micros(row_time) * sign, "_asks": F.lit(True)})
-    answering = versions.where(F.col(on).isNotNull()).select(
+    direction, choose = (-1, F.min_by) if forward else (1, F.max_by)
+    asking = rows.withColumn("_at", F.unix_micros(row_time) * direction)
+    answering = versions.select(
         on,
-        (F.unix_micros(version_time) * sign).alias("_at"),
-        F.lit(False).alias("_asks"),
-        *(value.alias(name) for name, value in tie_columns.items()),
+        (F.unix_micros(version_time) * direction).alias("_at"),
+        F.struct(*ties).alias("_rank"),
         F.struct(*(name for name in versions.columns if name != on)).alias("_version"),
     )
-    timeline = asking.unionByName(answering, allowMissingColumns=True)
-    order = ["_at", "_asks", *tie_columns]
-    scanned = scan(timeline, [on], order, _AS_OF_STRETCH_US, found=previous(F.col("_version")))
-    return scanned.where("_asks").select(*rows.columns, "found")
+    instants = (
+        stack([asking.select(on, "_at"), answering])
+        .dropna(subset=[on, "_at"])
+        .groupBy(on, "_at")
+        .agg(choose("_version", "_rank").alias("_version"))
+    )
+    scanned = scan(instants, [on], ["_at"], _AS_OF_STRETCH_US, before=previous(F.col("_version")))
+    in_force = scanned.select(on, "_at", F.coalesce("_version", "before").alias("found"))
+    return lookup(asking, in_force, [on, "_at"]).drop("_at")

@@ -138,11 +138,9 @@ def event_archive_compaction(
     delivered = events.groupBy("dt").agg(
         F.count("*").alias("deliveries"), F.count_distinct("seq").alias("expected")
     )
-    # One shuffle brings repeats together and cuts the days into ranges of equal size.
-    archive = Table(spark, output or work_dir(spark, "warehouse"), EVENT_ARCHIVE)
-    archive.replace(latest(events.repartitionByRange("dt", "seq"), ["dt", "seq"]), rebalance=False)
     stored = (
-        archive.read()
+        store(latest(events, ["seq"]), EVENT_ARCHIVE, output)
+        .read()
         .groupBy("dt")
         .agg(
             F.count("*").alias("events"),

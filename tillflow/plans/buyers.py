@@ -31,7 +31,7 @@ def user_version_history(
 ) -> DataFrame:
     """Store one row per real change of a user, with the interval in which it was valid."""
     records = read_input(spark, data_dir, "user_info").where(F.col("id").isNotNull())
-    records = records.withColumn("arrived_us", F.unix_micros("arrived_at"))
+    records = records.distinct().withColumn("arrived_us", F.unix_micros("arrived_at"))
     along = {"key": ["id"], "order": ["arrived_us", "seq"], "stretch": 60 * SECOND_US}
     profile = F.struct(*_PROFILE)
     changes = scan(records, **along, before=previous(profile)).where(

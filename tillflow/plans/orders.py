@@ -30,7 +30,7 @@ def order_status_transitions(
     along = {"key": ["id"], "order": ["seq", "row_no"], "stretch": _ENTRIES_PER_STRETCH}
     status = F.col("order_status")
     begins_stay = ~status.eqNullSafe(F.col("before"))
-    stays = scan(images, **along, before=previous(status)).where(begins_stay)
+    stays = scan(images.distinct(), **along, before=previous(status)).where(begins_stay)
     moves = scan(Staged(stays).rows, **along, since=previous(F.col("arrived_at")))
     micros = (F.unix_micros("arrived_at") - F.unix_micros("since")).cast("decimal(20,0)")
     return (

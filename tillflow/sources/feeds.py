@@ -43,17 +43,19 @@ def read_topics(
     topics: Sequence[str] = (),
     file_format: str = "parquet",
     batch_limit: int | None = None,
+    first_offsets: str = "latest",
 ) -> DataFrame:
     """Stream the messages of `topics`, or of all topics if none is named.
 
     The columns are `seq`, `row_no`, `arrived_at`, `payload` and `topic`. `batch_limit` counts files
-    for a folder and messages for Kafka, where a new checkpoint starts at the latest offsets.
+    for a folder and messages for Kafka, where a new checkpoint starts at `first_offsets`.
     """
     if source.startswith(KAFKA):
         reader = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", source.removeprefix(KAFKA))
             .option("subscribe", ",".join(topics or TOPIC_FIELDS))
+            .option("startingOffsets", first_offsets)
         )
         if batch_limit:
             reader = reader.option("maxOffsetsPerTrigger", batch_limit)

@@ -113,15 +113,12 @@ class Table:
         """The current rows and any superseded ones still stored. Unlike `read`, never shuffles."""
         return self._scan(self._listed(days)).where(~F.col(REMOVED)).drop(REMOVED)
 
-    def replace(
-        self, rows: DataFrame, days: Container[date] | None = None, rebalance: bool = True
-    ) -> None:
+    def replace(self, rows: DataFrame, days: Container[date] | None = None) -> None:
         """Make `rows`, one per key, the content of the table or, if given, of `days` alone.
 
-        Rebalancing gives a quiet day one file and spreads a busy one over many tasks. It can be
-        spared for rows that are partitioned by day already.
+        Rebalancing gives a quiet day one file and spreads a busy one over many tasks.
         """
-        if rebalance and self.spec.day:
+        if self.spec.day:
             rows = rows.hint("rebalance", self.spec.day)
         name, written = self._write(self._conform(rows))
         number, before = self._manifest()

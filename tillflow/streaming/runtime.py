@@ -46,6 +46,7 @@ class JobConfig:
             feed holds and ends, and the next run carries on from there.
         source_format: The format of the feed's files, `parquet` or `json`.
         batch_limit: The most files, or Kafka messages, to take into one batch.
+        first_offsets: Where in Kafka a job without a checkpoint begins, `latest` or `earliest`.
         disorder_seconds: How far the feed may deliver out of arrival order. Results wait this long,
             and jobs with windows or joins drop what is further behind.
     """
@@ -56,6 +57,7 @@ class JobConfig:
     trigger_seconds: float | None = None
     source_format: str = "parquet"
     batch_limit: int | None = None
+    first_offsets: str = "latest"
     disorder_seconds: int = 10
 
     def __post_init__(self) -> None:
@@ -69,7 +71,13 @@ class JobConfig:
 
     def reading(self, published: str) -> JobConfig:
         """The settings of a job that reads the topics which this one has `published`."""
-        return replace(self, source=published, source_format="parquet", batch_limit=None)
+        return replace(
+            self,
+            source=published,
+            source_format="parquet",
+            batch_limit=None,
+            first_offsets="earliest",
+        )
 
     def feed(self, spark: SparkSession, name: str) -> DataFrame:
         """Stream the source as the raw feed `name`."""
@@ -77,7 +85,9 @@ class JobConfig:
 
     def topics(self, spark: SparkSession, *topics: str) -> DataFrame:
         """Stream the source's messages of `topics`, or of all topics if none is named."""
-        return feeds.read_topics(spark, self.source, topics, self.source_format, self.batch_limit)
+        return feeds.read_topics(
+            spark, self.source, topics, self.source_format, self.batch_limit, self.first_offsets
+        )
 
 
 @dataclass
