@@ -68,11 +68,12 @@ def texts(spark):
     return frame(spark, "text string", [(text,) for text in [*SEEDS, *HOSTILE, *sorted(mutants)]])
 
 
-def test_records_match_a_strict_parser(texts):
-    for text, record in with_record(texts, "text", ["a", "b"]).collect():
+@pytest.mark.parametrize("members", [["a", "b"], []])
+def test_records_match_a_strict_parser(texts, members):
+    for text, record in with_record(texts, "text", members).collect():
         expected = strictly(text)
         assert (record is None) == (expected is None), text
-        for name in ("a", "b") if record else ():
+        for name in members if record else ():
             value = expected.get(name)
             if isinstance(value, bool):
                 assert record[name] == json.dumps(value), text

@@ -53,3 +53,8 @@ def start_millis(day: date) -> int:
 def age_on(day: Column | str, birthday: Column | str) -> Column:
     """Age in whole years of 365 days, truncated toward zero, as the shop reports it."""
     return (F.datediff(day, birthday) / 365).cast("int")
+
+
+def days_present(day: str) -> Column:
+    """Aggregate the distinct days as `yyyy-MM-dd`, which no calendar conversion can shift."""
+    return F.collect_set(day).cast("array<string>")

@@ -82,11 +82,12 @@ def recommend(
         offers.append(related.withColumn("cue", F.concat(F.lit("owns "), "owned")))
     # Affinities are summed as whole numbers, so that ties don't depend on the order of rows.
     score = F.max("popularity") + sum_or_zero(F.floor(F.col("affinity") * 1e12)) / 1e12
+    # In a left join only the offers can be broadcast, and then each buyer is scored in place.
     scored = (
-        lookup(before_fan_out(cues, "user_id"), stack(offers), "cue", "inner")
+        lookup(before_fan_out(cues, "user_id"), stack(offers), "cue")
         .groupBy("user_id", "sku_id")
         .agg(score.alias("score"), F.bool_or("has_it").alias("has_it"))
-        .where(F.col("has_it").isNull())
+        .where(F.col("has_it").isNull() & F.col("score").isNotNull())
     )
     return top_places(scored, ["user_id"], [F.desc("score"), F.asc("sku_id")], places)
 

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions.times import days_present
 from tillflow.operators.sales import BANDS, buyer_bands
 from tillflow.operators.search import lines_with_terms, matching, page, postings, with_relevance
 from tillflow.plans.records import read_sales, read_sales_with_buyers
@@ -143,7 +144,7 @@ def indexed_sales(spark: SparkSession, warehouse: str, keyword: str) -> DataFram
     The term index finds them, and only the days that it has hits for are read from the sale table.
     """
     index = Table(spark, warehouse, SALE_TERMS).read()
-    hits = Staged(lines_with_terms(index, keyword), days=F.collect_set("dt"))
+    hits = Staged(lines_with_terms(index, keyword), days=days_present("dt"))
     sales = Table(spark, warehouse, SALES).published(hits.stats["days"])
     return sales.join(hits.rows, "order_detail_id", "left_semi")
 

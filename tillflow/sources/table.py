@@ -35,6 +35,8 @@ from tillflow.sources.scratch import Staged
 
 REMOVED = "removed"
 
+Days = Iterable[date | str]
+
 _UNDATED = ""
 _LAYERS_PER_MERGE = 8
 _READER_GRACE_SECONDS = 900
@@ -93,7 +95,7 @@ class Table:
         """The days that have been written, ascending."""
         return [date.fromisoformat(day) for day in sorted(self._manifest()[1]) if day]
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+    def read(self, days: Days | None = None) -> DataFrame:
         """The current rows, touching only the files of `days` if these are given."""
         listed = self._listed(days)
         layered = {day: layers for day, layers in listed.items() if len(layers) > 1}
@@ -102,14 +104,14 @@ class Table:
             rows = rows.unionByName(self._winners(self._scan(layered), *self._day))
         return rows.where(~F.col(REMOVED)).drop(REMOVED)
 
-    def published(self, days: Iterable[date] | None = None) -> DataFrame:
+    def published(self, days: Days | None = None) -> DataFrame:
         """The current rows as users see them: no tracking columns, and amounts as doubles."""
         shown = StructType.fromDDL(self.spec.columns)
         amounts = [field.name for field in shown if isinstance(field.dataType, DecimalType)]
         rows = self.read(days).select(*shown.names)
         return rows.withColumns({name: F.col(name).cast("double") for name in amounts})
 
-    def versions(self, days: Iterable[date] | None = None) -> DataFrame:
+    def versions(self, days: Days | None = None) -> DataFrame:
         """The current rows and any superseded ones still stored. Unlike `read`, never shuffles."""
         return self._scan(self._listed(days)).where(~F.col(REMOVED)).drop(REMOVED)
 
@@ -146,7 +148,7 @@ class Table:
             self._merge_small_layers(number + 1, after)
         return [date.fromisoformat(day) for day in days if day]
 
-    def compact(self, days: Iterable[date] | None = None) -> None:
+    def compact(self, days: Days | None = None) -> None:
         """Rewrite each of `days` as a single layer, which is read without a shuffle."""
         layered = {day: layers for day, layers in self._listed(days).items() if len(layers) > 1}
         if layered:
@@ -251,11 +253,11 @@ class Table:
         names = files.list_names(self.spark, folder)
         return [f"{folder}/{name}" for name in names if name.startswith(f"{column}=")]
 
-    def _listed(self, days: Iterable[date] | None) -> _Manifest:
+    def _listed(self, days: Days | None) -> _Manifest:
         manifest = self._manifest()[1]
         if days is None:
             return manifest
-        return {day: manifest[day] for day in map(date.isoformat, days) if day in manifest}
+        return {day: manifest[day] for day in map(str, days) if day in manifest}
 
     def _manifest_path(self, number: int) -> str:
         return f"{self.path}/_manifests/{number:012d}"

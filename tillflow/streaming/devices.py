@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import day_of, utc_day
+from tillflow.functions.times import day_of, days_present, utc_day
 from tillflow.operators.activity import compare_with_seen, first_launches, with_log_time
 from tillflow.operators.decoding import decode, screen
 from tillflow.operators.joins import lookup, restrict
@@ -68,7 +68,7 @@ def start_daily_active(
         )
 
     screened = with_log_time(screen(config.topics(spark, STARTUP), STARTUP), time_zone)
-    days = F.collect_set("log_date")
+    days = days_present("log_date")
     writer = each_accepted(screened, config, "daily_active", count_in, days=days)
     return start_job(spark, config, daily_active=writer)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.entries import filled_map, listed_entries
+from tillflow.functions.json_text import quote_fractions
 from tillflow.functions.times import day_of, utc_day
 from tillflow.functions.values import parse_epoch_millis
 from tillflow.operators.changes import DATABASE, route_changes
@@ -59,10 +60,11 @@ def log_collect_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the collector's requests, and describe what was published for each."""
     warehouse = replay(spark, data_dir, "log_requests", start_log_collector)
     ts = F.try_element_at("log", F.lit("ts")).cast("bigint")
+    members = F.from_json(quote_fractions(F.col("payload"), ["mid"]), "map<string,string>")
     return (
         read_published(spark, f"{warehouse}/{LOG_TOPICS}")
         .withColumn("payload", F.when(F.col("topic") != REJECTED, F.col("payload")))
-        .withColumn("log", F.map_entries(F.from_json("payload", "map<string,string>")))
+        .withColumn("log", F.map_entries(members))
         .withColumn("log", filled_map(F.col("log"), "key", "value"))
         .select(
             "seq",

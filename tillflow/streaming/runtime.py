@@ -25,8 +25,10 @@ _CLUSTER_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# On a local disk a plain rename is atomic, and the default manager starts a process for each one.
+# A local disk has checksums and an atomic rename of its own. The default ways of getting these
+# start several processes for every file.
 _LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
