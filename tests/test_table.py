@@ -6,6 +6,7 @@ import random
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -60,6 +61,15 @@ def test_a_replayed_move_still_names_the_day_that_was_left(table):
     assert put(table, ("a", TUESDAY, 3)) == [MONDAY, TUESDAY]
 
 
+def test_once_a_folder_is_measured_upserts_of_other_ids_leave_it_unopened(table):
+    put(table, ("a", MONDAY, 1), ("c", MONDAY, 2))
+    (old_file,) = Path(table.path).glob("layer=*/dt=*/*.parquet")
+    put(table, ("x", TUESDAY, 3))
+    old_file.write_text("made up for the test: reading this file would fail")
+    assert put(table, ("x", WEDNESDAY, 4)) == [TUESDAY, WEDNESDAY]
+    assert put(table) == []
+
+
 def test_a_removed_key_stays_removed_when_an_older_version_comes_again(spark, table):
     put(table, ("a", MONDAY, 1), ("b", MONDAY, 1))
     table.upsert(frame(spark, f"{COLUMNS}, removed boolean", [("a", TUESDAY, 2, True)]))
@@ -89,6 +99,27 @@ def test_a_write_that_dies_changes_nothing(table):
     assert rows_of(table.read()) == [("a", MONDAY, 1)]
 
 
+def test_of_two_overlapping_writes_the_slower_one_fails(spark, table, tmp_path, monkeypatch):
+    write = table._write
+
+    def overtaken(rows):
+        put(Table(spark, str(tmp_path), SPEC), ("faster", MONDAY, 1))
+        return write(rows)
+
+    monkeypatch.setattr(table, "_write", overtaken)
+    with pytest.raises(RuntimeError, match="Another job"):
+        put(table, ("slower", MONDAY, 2))
+    assert rows_of(table.read(), "id") == [("faster",)]
+
+
+def test_a_full_load_gives_a_small_day_one_file_sorted_by_key(spark, table):
+    rows = spark.range(900).selectExpr("string(hash(id)) id", "id seq")
+    table.replace(rows.withColumn("dt", F.date_add(F.lit(MONDAY), F.expr("int(seq % 3)"))))
+    stored = [pq.read_table(file)["id"].to_pylist() for file in table.read().inputFiles()]
+    assert [len(ids) for ids in stored] == [300] * 3
+    assert all(ids == sorted(ids) for ids in stored)
+
+
 def test_a_run_clears_away_only_what_it_wrote_itself(spark, table, tmp_path, monkeypatch):
     monkeypatch.setattr(table_module, "_READER_GRACE_SECONDS", 0)
     put(table, ("a", MONDAY, 1))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from functools import partial
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +13,25 @@ from pyspark.sql import functions as F
 from tillflow.models.training import feature_vector, save_and_load
 from tillflow.operators.orders import buyer_totals
 from tillflow.plans.records import read_orders
-from tillflow.session import work_dir
+from tillflow.session import side_by_side, work_dir
 from tillflow.sources.scratch import Staged
 
 _MEASURES = ("recency_days", "order_count", "order_amount")
+_STARTS = 4
+
+
+def fit_segments(points: DataFrame, segments: int, seed: int) -> PipelineModel:
+    """Standardise `features` and cluster them, keeping the tightest result of several starts."""
+    scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True).fit(points)
+    means = KMeans(
+        featuresCol="scaled", predictionCol="segment", k=segments, maxIter=100, tol=0.005
+    )
+    fits = (
+        partial(means.fit, scaler.transform(points), {means.seed: seed + start})
+        for start in range(_STARTS)
+    )
+    candidates = side_by_side(points.sparkSession, *fits)
+    return PipelineModel([scaler, min(candidates, key=lambda model: model.summary.trainingCost)])
 
 
 def buyer_segments(
@@ -38,10 +55,6 @@ def buyer_segments(
 
     point = feature_vector(F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES)
     points = buyers.select("*", point)
-    scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)
-    means = KMeans(
-        featuresCol="scaled", predictionCol="segment", k=segments, seed=seed, maxIter=100, tol=0.005
-    )
-    fitted = Pipeline(stages=[scaler, means]).fit(points)
+    fitted = fit_segments(points, segments, seed)
     model = save_and_load(fitted, output or work_dir(spark, "warehouse"), "buyer_segments")
     return model.transform(points).select(*buyers.columns, "segment")

@@ -82,8 +82,13 @@ class OwnFiles:
         self._made.add(path)
         return path
 
+    def create_text(self, path: str, text: str) -> None:
+        """Create a small file as this run's own."""
+        create_text(self._spark, path, text)
+        self._made.add(path)
+
     def release(self, path: str) -> None:
-        """Remove `path` if it was claimed here, and otherwise leave it alone."""
+        """Remove `path` if it is this run's own, and otherwise leave it alone."""
         if path in self._made:
             system, location = _locate(self._spark, path)
             system.delete(location, True)

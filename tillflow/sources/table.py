@@ -17,7 +17,7 @@ import json
 import time
 import uuid
 from collections import deque
-from collections.abc import Container, Iterable
+from collections.abc import Callable, Container, Iterable
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -78,6 +78,12 @@ class _Layer(NamedTuple):
 _Manifest = dict[str, list[_Layer]]
 
 
+def _where(manifest: _Manifest, wanted: Callable[[tuple[str, str]], bool]) -> _Manifest:
+    """The part of a manifest whose layer name and day are `wanted`."""
+    kept = {day: [each for each in manifest[day] if wanted((each.name, day))] for day in manifest}
+    return {day: layers for day, layers in kept.items() if layers}
+
+
 class Table:
     """One stored table in a warehouse folder. Until its first write it reads as empty."""
 
@@ -90,6 +96,7 @@ class Table:
         self._day = [spec.day] if spec.day else []
         self._own = files.OwnFiles(spark)
         self._superseded: deque[tuple[float, str]] = deque()
+        self._id_ranges: dict[tuple[str, str], tuple[str, str]] = {}
 
     def days(self) -> list[date]:
         """The days that have been written, ascending."""
@@ -139,7 +146,7 @@ class Table:
         number, before = self._manifest()
         winners = self._winners(self._conform(rows))
         if self.spec.movable and before:
-            name, days = self._write_with_moves(winners, self._scan(before))
+            name, days = self._write_with_moves(winners, before)
         else:
             name, days = self._write(winners)
         after = before | {day: [*before.get(day, []), _Layer(name, 1)] for day in days}
@@ -170,15 +177,18 @@ class Table:
         key = list(dict.fromkeys([*within, *self.spec.key]))
         return choose(rows, key, self.spec.version or self.spec.key)
 
-    def _write_with_moves(self, rows: DataFrame, stored: DataFrame) -> tuple[str, list[str]]:
+    def _write_with_moves(self, rows: DataFrame, manifest: _Manifest) -> tuple[str, list[str]]:
         """Write `rows`, and a removal to each day that has held a key but not its newest version.
 
-        Each day can then be read without looking at the others. Ids are issued in order, so the
-        range of the new ones rules out most stored files.
+        Each day can then be read without looking at the others.
         """
         key, day, version = self.spec.key, self.spec.day, self.spec.version
         new = Staged(rows, least=F.min(key[0]), greatest=F.max(key[0]))
-        nearby = stored.where(F.col(key[0]).between(new.stats["least"], new.stats["greatest"]))
+        if not new.stats["count"]:
+            new.release()
+            return "", []
+        ids = new.stats["least"], new.stats["greatest"]
+        nearby = self._scan_ids(manifest, *ids)
         known = restrict(nearby, new.rows, key).select(*key, day, *version, REMOVED)
 
         rank = F.struct(*version, ~F.col(REMOVED), day)
@@ -191,9 +201,28 @@ class Table:
             .where(F.col("_new") | left)
             .withColumns({**removal, REMOVED: F.col(REMOVED) | left})
         )
-        written = self._write(self._winners(changes, day).select(*self._schema.names))
+        name, days = self._write(self._winners(changes, day).select(*self._schema.names))
+        self._id_ranges.update({(name, written): ids for written in days})
         new.release()
-        return written
+        return name, days
+
+    def _scan_ids(self, manifest: _Manifest, least: str, greatest: str) -> DataFrame:
+        """The stored versions of a range of ids, from just the folders that can hold any.
+
+        Ids are issued in order, so these are few. A folder's own range is measured once per run.
+        """
+        id_column = F.col(self.spec.key[0])
+        ranges = self._id_ranges
+        if unmeasured := _where(manifest, lambda folder: folder not in ranges):
+            folders = self._scan(unmeasured, "layer").groupBy(
+                "layer", F.col(self.spec.day).cast("string")
+            )
+            measured = folders.agg(F.min(id_column), F.max(id_column)).collect()
+            ranges.update({row[:2]: row[2:] for row in measured})
+        listed = ((layer.name, day) for day in manifest for layer in manifest[day])
+        self._id_ranges = {folder: ranges[folder] for folder in listed}
+        overlapping = _where(manifest, lambda f: ranges[f][0] <= greatest and least <= ranges[f][1])
+        return self._scan(overlapping).where(id_column.between(least, greatest))
 
     def _merge_small_layers(self, number: int, manifest: _Manifest) -> None:
         """Merge runs of equally large layers, so that n upserts leave about log n of them."""
@@ -235,13 +264,13 @@ class Table:
             self._own.release(folder)
         return name, days
 
-    def _scan(self, manifest: _Manifest) -> DataFrame:
+    def _scan(self, manifest: _Manifest, *extra: str) -> DataFrame:
         if not manifest:
             blank = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self._schema)
             return self.spark.range(1).selectExpr(*blank).limit(0)
         schema = StructType(list(self._schema)).add("layer", "string")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*self._folders(manifest)).select(*self._schema.names)
+        return reader.parquet(*self._folders(manifest)).select(*self._schema.names, *extra)
 
     def _folder(self, layer: str, day: str = _UNDATED) -> str:
         return f"{self.path}/layer={layer}" + (f"/{self.spec.day}={day}" if day else "")
@@ -262,9 +291,12 @@ class Table:
     def _manifest_path(self, number: int) -> str:
         return f"{self.path}/_manifests/{number:012d}"
 
-    def _manifest(self) -> tuple[int, _Manifest]:
+    def _newest_number(self) -> int:
         names = files.list_names(self.spark, f"{self.path}/_manifests")
-        number = max((int(name) for name in names if name.isdigit()), default=0)
+        return max((int(name) for name in names if name.isdigit()), default=0)
+
+    def _manifest(self) -> tuple[int, _Manifest]:
+        number = self._newest_number()
         if not number:
             return 0, {}
         listed = json.loads(files.read_text(self.spark, self._manifest_path(number)))
@@ -272,8 +304,9 @@ class Table:
 
     def _commit(self, number: int, before: _Manifest, after: _Manifest) -> None:
         """Publish the manifest after `number`, and clear away this run's long superseded files."""
-        path = self._own.claim(self._manifest_path(number + 1))
-        files.create_text(self.spark, path, json.dumps(after))
+        if self._newest_number() != number:
+            raise RuntimeError(f"Another job wrote to {self.path} meanwhile; nothing was changed.")
+        self._own.create_text(self._manifest_path(number + 1), json.dumps(after))
 
         old, new = ({layer.name for day in m for layer in m[day]} for m in (before, after))
         now = time.monotonic()

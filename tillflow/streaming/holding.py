@@ -20,7 +20,7 @@ from tillflow.functions.times import SECOND_MS, interval_no
 from tillflow.sources.scratch import Staged
 
 # Messages have distinct `seq`, so this is also the most that one row of state can hold.
-_SEQ_RANGE_PER_ROW = 1 << 14
+_SEQ_RANGE_PER_ROW = 1 << 12
 
 
 @dataclass(frozen=True)

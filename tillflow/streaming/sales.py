@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import utc_day
@@ -81,6 +81,44 @@ def sale_detail_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sale_pairs(spark, replay(spark, data_dir, "topic_messages", start_sale_pairs))
 
 
+class _SaleWriter:
+    """Stores batches in which each row is either a pair or, in `user`, a user version."""
+
+    def __init__(self, spark: SparkSession, warehouse: str) -> None:
+        self.users = Table(spark, warehouse, USER_VERSIONS)
+        self.sales = Table(spark, warehouse, SALES)
+        self._newest_order_us = 0
+        if self.sales.days():
+            self._newest_order_us = self.sales.versions().agg(F.max("order_arrived_us")).first()[0]
+
+    @staticmethod
+    def aggregates() -> dict[str, Column]:
+        """What `store` needs to know about a batch."""
+        return {
+            "first_user_us": F.min(F.unix_micros("user.arrived_at")),
+            "last_order_us": F.max("order_arrived_us"),
+        }
+
+    def store(self, batch: Batch) -> None:
+        """Store the user versions, then the pairs with their buyers."""
+        pairs = batch.rows.where(F.col("user").isNull())
+        if (since_us := batch.stats["first_user_us"]) is not None:
+            new_users = batch.rows.where(F.col("user").isNotNull()).select("user.*")
+            self.users.upsert(new_users)
+            if since_us <= self._newest_order_us:
+                pairs = stack([pairs, self._outdated_sales(new_users, since_us)])
+        self.sales.upsert(with_buyer_on_arrival(pairs, self.users.versions()))
+        self._newest_order_us = max(self._newest_order_us, batch.stats["last_order_us"] or 0)
+
+    def _outdated_sales(self, new_users: DataFrame, since_us: int) -> DataFrame:
+        """The stored sales that these versions may still apply to.
+
+        There rarely are any, but a batch can end between an order and a version of its instant.
+        """
+        recent = self.sales.versions().where(F.col("order_arrived_us") >= since_us)
+        return restrict(recent, new_users.selectExpr("id AS user_id"), ["user_id"])
+
+
 def start_sale_store(
     spark: SparkSession,
     config: JobConfig,
@@ -90,31 +128,17 @@ def start_sale_store(
     """Keep the sale table: one row per line, with its buyer as known when the order arrived.
 
     `user_history` is stored along with the user topic, so a restart needn't pass it again. User
-    messages travel in the same query as the pairs and are stored first, so the two can't race.
+    messages travel in the same query as the pairs, so the two can't race.
     """
-    users = Table(spark, config.output, USER_VERSIONS)
-    sales = Table(spark, config.output, SALES)
+    writer = _SaleWriter(spark, config.output)
     if user_history is not None:
-        users.upsert(as_history(user_history.dropna(subset="id")))
-
-    def store_sales(batch: Batch) -> None:
-        pairs = batch.rows.where(F.col("user").isNull())
-        new_users = batch.rows.where(F.col("user").isNotNull()).select("user.*")
-        since_us = batch.stats["first_user_us"]
-        if since_us is not None:
-            users.upsert(new_users)
-            # A batch can end between an order and a user version of the same instant.
-            recent = sales.versions().where(F.col("order_arrived_us") >= since_us)
-            outdated = restrict(recent, new_users.selectExpr("id AS user_id"), ["user_id"])
-            pairs = stack([pairs, outdated])
-        sales.upsert(with_buyer_on_arrival(pairs, users.versions()))
-
+        writer.users.upsert(as_history(user_history.dropna(subset="id")))
     user_messages = _records(spark, config, USER_INFO).select(F.struct("*").alias("user"))
     both = stack([_pairs(spark, config, pairing, "inner"), user_messages])
     return start_job(
         spark,
         config,
-        sales=each_batch(both, store_sales, first_user_us=F.min(F.unix_micros("user.arrived_at"))),
+        sales=each_batch(both, writer.store, **writer.aggregates()),
         sales_quarantine=quarantining(spark, config, "sales", NEW_ORDER, ORDER_DETAIL, USER_INFO),
     )
 
