@@ -140,3 +140,15 @@ def test_a_rerun_stores_a_moved_order_once_and_quarantines_bad_rows(spark, tmp_p
         (3, "bad_create_time", "0001*********"),
         (4, "missing_id", "0001*********"),
     ]
+
+
+def test_an_archive_that_fails_its_check_is_not_published(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(tmp_path, event_logs=[launch(1, 0, "a")] * 2)
+    for _ in range(2):
+        days = backfills.event_archive_compaction(spark, data_dir, data_dir)
+        assert rows_of(days, "events", "repeats_removed") == [(1, 1)]
+
+    monkeypatch.setattr(backfills, "latest", lambda events, _: events)
+    with pytest.raises(RuntimeError, match="differs"):
+        backfills.event_archive_compaction(spark, data_dir, data_dir)
+    assert Table(spark, data_dir, backfills.EVENT_ARCHIVE).read().count() == 1

@@ -18,7 +18,7 @@ from tillflow.models.training import (
 )
 from tillflow.operators.versions import each_message_once
 from tillflow.plans.records import read_events
-from tillflow.session import Report, log_report, work_dir
+from tillflow.session import Report, log_report, warehouse_dir
 from tillflow.sources.inputs import read_input
 from tillflow.sources.schemas import COUPON, VIEW
 from tillflow.sources.scratch import Staged
@@ -67,7 +67,7 @@ def coupon_abuse_model(
     report: Report = log_report,
 ) -> DataFrame:
     """Train on the verdicts before `cutoff`, score all devices, and test on later verdicts."""
-    output = output or work_dir(spark, "warehouse")
+    output = warehouse_dir(spark, output)
     early = F.unix_millis("reviewed_at") < start_millis(cutoff)
     verdicts = (
         read_input(spark, data_dir, "device_reviews")

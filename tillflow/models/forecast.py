@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillflow.models.training import DEFAULT_CUTOFF, report_quality
 from tillflow.operators.series import fill_hours, stack
 from tillflow.plans.records import read_orders
-from tillflow.session import Report, log_report, work_dir
+from tillflow.session import Report, log_report, warehouse_dir
 from tillflow.sources.scratch import Staged
 
 _HISTORY_DAYS = 56
@@ -56,7 +56,7 @@ def hourly_order_forecast(
 
     Orders already known for those days serve only to report the error, beside that of a flat guess.
     """
-    output = output or work_dir(spark, "warehouse")
+    output = warehouse_dir(spark, output)
     counts = (
         read_orders(spark, data_dir)
         .where(F.col("create_date") < cutoff + timedelta(days=days))

@@ -18,7 +18,7 @@ from tillflow.operators.ordered import scan, sum_before, sum_of_all
 from tillflow.operators.series import stack
 from tillflow.operators.versions import top_places
 from tillflow.plans.records import read_sales
-from tillflow.session import Report, log_report, side_by_side, work_dir
+from tillflow.session import Report, log_report, side_by_side, warehouse_dir
 from tillflow.sources.scratch import Staged
 from tillflow.sources.table import TableSpec, store
 
@@ -110,7 +110,7 @@ def sku_recommendations(
 
     Later sales serve only to report the hits, beside those of recommending the best sellers.
     """
-    output = output or work_dir(spark, "warehouse")
+    output = warehouse_dir(spark, output)
     past = F.col("dt") < cutoff
     purchases = Staged(
         read_sales(spark, data_dir)

@@ -17,7 +17,7 @@ from tillflow.models.training import (
     with_chance,
 )
 from tillflow.plans.records import read_launches
-from tillflow.session import Report, log_report, work_dir
+from tillflow.session import Report, log_report, warehouse_dir
 from tillflow.sources.scratch import Staged
 
 WEEK_DAYS = 7
@@ -63,7 +63,7 @@ def device_return_model(
     The model learns the same question asked one week earlier, whose answer lies wholly in the past.
     Launches from `cutoff` on serve only to report how good the prediction was.
     """
-    output = output or work_dir(spark, "warehouse")
+    output = warehouse_dir(spark, output)
     days = Staged(read_launches(spark, data_dir).select("mid", "log_date").distinct()).rows
     past = days.where(F.col("log_date") < cutoff)
     examples = devices_as_of(past, cutoff - timedelta(days=WEEK_DAYS))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillflow.models.training import feature_vector, save_and_load
 from tillflow.operators.orders import buyer_totals
 from tillflow.plans.records import read_orders
-from tillflow.session import side_by_side, work_dir
+from tillflow.session import side_by_side, warehouse_dir
 from tillflow.sources.scratch import Staged
 
 _MEASURES = ("recency_days", "order_count", "order_amount")
@@ -56,5 +56,5 @@ def buyer_segments(
     point = feature_vector(F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES)
     points = buyers.select("*", point)
     fitted = fit_segments(points, segments, seed)
-    model = save_and_load(fitted, output or work_dir(spark, "warehouse"), "buyer_segments")
+    model = save_and_load(fitted, warehouse_dir(spark, output), "buyer_segments")
     return model.transform(points).select(*buyers.columns, "segment")

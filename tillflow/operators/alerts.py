@@ -50,17 +50,15 @@ class CouponRule:
         return self.slide_seconds * SECOND_MS
 
 
-def suspect_events(events: DataFrame, min_accounts: int) -> DataFrame:
+def suspect_events(events: DataFrame, min_accounts: int) -> Staged:
     """Stage the events of the devices on which enough accounts ever claim for the rule to fire.
 
     Over a long history that leaves few devices, and the rule reads its input several times.
     """
     claims = events.where(F.col("evid") == COUPON).select("mid", "uid").dropna().distinct()
-    suspects = Staged(claims.groupBy("mid").count().where(F.col("count") >= min_accounts))
     needed = events.select("seq", "ts", "mid", "uid", "evid", "itemid")
-    staged = Staged(lookup(needed, suspects.rows, "mid", "left_semi"))
-    suspects.release()
-    return staged.rows
+    with Staged(claims.groupBy("mid").count().where(F.col("count") >= min_accounts)) as suspects:
+        return Staged(lookup(needed, suspects.rows, "mid", "left_semi"))
 
 
 def _presence(events: DataFrame, rule: CouponRule, *who: str) -> DataFrame:

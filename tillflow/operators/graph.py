@@ -14,6 +14,9 @@ from tillflow.operators.joins import lookup
 from tillflow.operators.series import as_rows, stack
 from tillflow.sources.scratch import Staged
 
+_STEPS_PER_PASS = 5
+_FINEST_TOLERANCE = 1e-13
+
 
 def components(edges: DataFrame) -> DataFrame:
     """Label the connected components of the undirected `edges` between different nodes `a`, `b`.
@@ -69,7 +72,9 @@ def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     Returns each reachable `item`, its least number of `hops`, and the least `source` that near.
     The search steps from items to groups and back, so a group's members are never paired.
     """
-    links = Staged(memberships)
+    # Most groups have one item and lead nowhere; without them every pass reads far less.
+    shared = memberships.groupBy("group").count().where(F.col("count") > 1)
+    links = Staged(lookup(memberships, shared, "group", "left_semi"))
     start = sources.select("item", F.lit(0).alias("hops"), F.col("item").alias("source"))
     layers = [Staged(start)]
     while layers[-1].stats["count"]:
@@ -112,45 +117,60 @@ def roots(children: DataFrame) -> DataFrame:
     return state.rows.where("settled").drop("settled")
 
 
-def stationary_shares(
-    links: DataFrame, damping: float, tolerance: float, steps_per_pass: int = 6
-) -> DataFrame:
+def stationary_shares(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """PageRank over distinct `links` from `source` to `target` with a `weight`, read repeatedly.
 
     Returns `node` and `share`, once a pass moves the shares by less than `tolerance` in total.
+    """
+    if not 0 <= damping < 1 or tolerance < _FINEST_TOLERANCE:
+        raise ValueError(f"damping must be in [0, 1) and tolerance at least {_FINEST_TOLERANCE}")
+    with Staged(_moves(links, damping)) as moves:
+        # Where the observed moves lead is a good first guess at where the visitor ends up.
+        first_guess = moves.rows.groupBy(F.col("target").alias("node")).agg(
+            (sum_or_zero("weight") + 1.0).alias("visits"), F.max("jumps").alias("jumps")
+        )
+        state = _staged_visits(first_guess.withColumn("before", F.lit(0.0)))
+        while state.stats["count"] and state.stats["moved"] > tolerance * state.stats["total"]:
+            with state:
+                state = _staged_visits(_walk(moves.rows, state))
+    return state.rows.select("node", (F.col("visits") / F.lit(state.stats["total"])).alias("share"))
 
-    Jumps are handed out evenly, so their size only scales the solution. It is therefore held fixed
-    during a pass, and no step has to wait for a sum over all nodes.
+
+def _moves(links: DataFrame, damping: float) -> DataFrame:
+    """The `chance` of each link, and for every node one idle move with the chance that it `jumps`.
+
+    The idle move keeps a node that nothing leads to from dropping out of the walk.
     """
-    totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
-    followed = lookup(links, totals, "source", "inner").selectExpr(
-        "source AS node", "target", f"{damping}D * weight / total AS chance"
-    )
-    # A link of no chance from each node to itself keeps nodes that nothing leads to in the result.
+    outgoing = links.withColumnRenamed("source", "node")
+    totals = outgoing.groupBy("node").agg(F.sum("weight").alias("total"))
+    chance = damping * F.col("weight") / F.col("total")
+    jumps = F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping)
     nodes = links.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    idle = lookup(nodes, totals.withColumnRenamed("source", "node"), "node").selectExpr(
-        "node", "node AS target", "0D AS chance", f"nvl2(total, {1 - damping}D, 1D) AS jumps"
+    idle = {"target": F.col("node"), "chance": F.lit(0.0), "jumps": jumps}
+    followed = lookup(outgoing, totals, "node", "inner").withColumn("chance", chance)
+    return stack([followed, lookup(nodes, totals, "node").withColumns(idle)]).drop("total")
+
+
+def _staged_visits(nodes: DataFrame) -> Staged:
+    visits = F.col("visits")
+    return Staged(
+        nodes,
+        total=F.sum(visits),
+        jumping=F.sum(visits * F.col("jumps")),
+        moved=F.sum(F.abs(visits - F.col("before"))),
     )
-    moves = Staged(stack([followed, idle]), nodes=F.count("jumps"), jumping=F.sum("jumps"))
-    count, jumping, total = moves.stats["nodes"], moves.stats["jumping"], moves.stats["nodes"]
-    visits = moves.rows.dropna(subset="jumps").selectExpr("node", "jumps", "1D AS visits")
-
-    state = None
-    while count and (state is None or state.stats["moved"] > tolerance * total):
-        walked = visits
-        for _ in range(steps_per_pass):
-            flows = lookup(moves.rows, walked.select("node", "visits"), "node", "inner")
-            arriving = F.sum(F.col("visits") * F.col("chance")) + jumping / count
-            walked = flows.groupBy(F.col("target").alias("node")).agg(arriving.alias("visits"))
-        before = state
-        state = Staged(
-            walked.join(visits.withColumnRenamed("visits", "before"), "node"),
-            moved=sum_or_zero(F.abs(F.col("visits") - F.col("before"))),
-            jumping=F.sum(F.col("visits") * F.col("jumps")),
-            total=F.sum("visits"),
-        )
-        if before:
-            before.release()
-        visits = state.rows.drop("before")
-        jumping, total = state.stats["jumping"], state.stats["total"]
-    return visits.select("node", F.try_divide("visits", F.lit(total)).alias("share"))
+
+
+def _walk(moves: DataFrame, state: Staged) -> DataFrame:
+    """Take several steps, keeping the earlier visits as `before`.
+
+    Jumps are handed out evenly, so their size only scales the solution. It is therefore held fixed
+    during a pass, and no step has to wait for a sum over all nodes.
+    """
+    jumped_in = state.stats["jumping"] / state.stats["count"]
+    arriving = F.sum(F.col("visits") * F.col("chance")) + jumped_in
+    walked = state.rows.select("node", "visits")
+    for _ in range(_STEPS_PER_PASS):
+        flows = lookup(moves, walked, "node", "inner")
+        walked = flows.groupBy(F.col("target").alias("node")).agg(arriving.alias("visits"))
+    return walked.join(state.rows.selectExpr("node", "jumps", "visits AS before"), "node")

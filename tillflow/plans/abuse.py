@@ -30,7 +30,7 @@ def alert_episodes(
     spark: SparkSession, data_dir: str, rule: CouponRule = CouponRule()
 ) -> DataFrame:
     """Each burst of coupon abuse once, instead of an alert for every minute of it."""
-    return episodes(suspect_events(read_events(spark, data_dir), rule.min_accounts), rule)
+    return episodes(suspect_events(read_events(spark, data_dir), rule.min_accounts).rows, rule)
 
 
 def alert_threshold_backtest(
@@ -43,7 +43,7 @@ def alert_threshold_backtest(
 
     A device's peak number of accounts settles all thresholds, so the rule runs once per length.
     """
-    events = suspect_events(read_events(spark, data_dir), min(thresholds))
+    events = suspect_events(read_events(spark, data_dir), min(thresholds)).rows
     runs = (
         alerting_runs(events, CouponRule(seconds, min_accounts=min(thresholds))).select(
             "mid", F.col("accounts").alias(f"peak_{seconds}")
@@ -74,8 +74,8 @@ def alerted_account_orders(
     spark: SparkSession, data_dir: str, rule: CouponRule = CouponRule()
 ) -> DataFrame:
     """The money at risk: what each account ordered after it first appeared in an alert."""
-    events = suspect_events(read_events(spark, data_dir), rule.min_accounts)
-    accounts = Staged(alerted_accounts(events, rule)).rows
+    with suspect_events(read_events(spark, data_dir), rule.min_accounts) as events:
+        accounts = Staged(alerted_accounts(events.rows, rule)).rows
     orders = read_orders(spark, data_dir).select(
         F.col("user_id").alias("uid"),
         F.unix_millis(parse_time("create_time")).alias("created_ts"),

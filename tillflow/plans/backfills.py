@@ -19,7 +19,7 @@ from tillflow.operators.alerts import CouponRule, coupon_alerts, suspect_events
 from tillflow.operators.decoding import fault
 from tillflow.operators.versions import latest
 from tillflow.plans.records import read_events, read_launches, read_orders, read_sales_with_buyers
-from tillflow.session import side_by_side, work_dir
+from tillflow.session import side_by_side, warehouse_dir
 from tillflow.sources.inputs import read_input
 from tillflow.sources.schemas import INPUT_SCHEMAS, NEW_ORDER
 from tillflow.sources.scratch import Staged
@@ -57,7 +57,7 @@ def daily_active_backfill(
         F.col("ts").between(start_millis(first_day) - DAY_MS, start_millis(last_day) + 2 * DAY_MS)
         & F.col("log_date").between(first_day.isoformat(), last_day.isoformat())
     )
-    table = Table(spark, output or work_dir(spark, "warehouse"), DAILY_ACTIVE)
+    table = Table(spark, warehouse_dir(spark, output), DAILY_ACTIVE)
     table.replace(first_launches(launches), _DayRange(first_day, last_day))
     return table.published()
 
@@ -87,7 +87,7 @@ def daily_active_increment(
     """
     launches = read_launches(spark, data_dir)
     is_new = F.col("arrived_at") >= F.lit(loaded_until)
-    table = Table(spark, output or work_dir(spark, "warehouse"), DAILY_ACTIVE)
+    table = Table(spark, warehouse_dir(spark, output), DAILY_ACTIVE)
     if not table.days():
         table.replace(first_launches(launches.where(~is_new)))
     added = add_unseen_devices(table, launches.where(is_new))
@@ -98,7 +98,7 @@ def order_store_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Rebuild the order table, and quarantine the rows without an id or a creation time."""
-    output = output or work_dir(spark, "warehouse")
+    output = warehouse_dir(spark, output)
     unusable = (
         read_input(spark, data_dir, "order_info")
         .withColumns({"reason": fault(NEW_ORDER), "consignee_tel": mask_phone("consignee_tel")})
@@ -116,8 +116,8 @@ def coupon_alert_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None, rule: CouponRule = CouponRule()
 ) -> DataFrame:
     """Rebuild the alert table by event time, so that late events fall in their true windows."""
-    alerts = coupon_alerts(suspect_events(read_events(spark, data_dir), rule.min_accounts), rule)
-    return store(alerts, COUPON_ALERTS, output).published()
+    with suspect_events(read_events(spark, data_dir), rule.min_accounts) as events:
+        return store(coupon_alerts(events.rows, rule), COUPON_ALERTS, output).published()
 
 
 def sale_detail_backfill(
@@ -132,15 +132,24 @@ def event_archive_compaction(
 ) -> DataFrame:
     """Store every event once, under its own day and in few files, and account for each day.
 
-    Raises RuntimeError if a stored day doesn't hold as many events as the input has for it.
+    The new archive replaces the old only once its counts have been checked against the input.
     """
     events = read_events(spark, data_dir).withColumn("dt", day_of("ts"))
-    delivered = events.groupBy("dt").agg(
-        F.count("*").alias("deliveries"), F.count_distinct("seq").alias("expected")
-    )
+    delivered = Staged(
+        events.groupBy("dt").agg(
+            F.count("*").alias("deliveries"), F.count_distinct("seq").alias("expected")
+        )
+    ).rows
+
+    def check_counts(written: DataFrame) -> None:
+        both = written.groupBy("dt").count().join(delivered, "dt", "full_outer")
+        if wrong := both.where(~F.col("count").eqNullSafe(F.col("expected"))).first():
+            raise RuntimeError(f"The compacted archive differs from the input: {wrong}")
+
+    archive = Table(spark, warehouse_dir(spark, output), EVENT_ARCHIVE)
+    archive.replace(latest(events, ["seq"]), check=check_counts)
     stored = (
-        store(latest(events, ["seq"]), EVENT_ARCHIVE, output)
-        .read()
+        archive.read()
         .groupBy("dt")
         .agg(
             F.count("*").alias("events"),
@@ -149,9 +158,6 @@ def event_archive_compaction(
             F.max("ts").alias("max_ts"),
         )
     )
-    wrong = F.count_if(~F.col("events").eqNullSafe(F.col("expected")))
-    audit = Staged(stored.join(delivered, "dt", "full_outer"), wrong_days=wrong)
-    if audit.stats["wrong_days"]:
-        raise RuntimeError(f"{audit.stats['wrong_days']} archived days differ from the input")
     removed = (F.col("deliveries") - F.col("events")).alias("repeats_removed")
-    return audit.rows.select("dt", "events", removed, "moved_in", "min_ts", "max_ts")
+    days = stored.join(delivered, "dt")
+    return days.select("dt", "events", removed, "moved_in", "min_ts", "max_ts")

@@ -37,15 +37,12 @@ def user_version_history(
     changes = scan(records, **along, before=previous(profile)).where(
         ~profile.eqNullSafe(F.col("before"))
     )
-    versions = scan(
-        Staged(changes.drop("before")).rows,
-        **along,
-        earlier=sum_before(F.lit(1)),
-        valid_to=following(F.col("arrived_at")),
-    ).withColumns(
-        {"version_no": (F.col("earlier") + 1).cast("int"), "valid_from": F.col("arrived_at")}
-    )
-    return store(versions, USER_HISTORY, output).published()
+    measures = {"earlier": sum_before(F.lit(1)), "valid_to": following(F.col("arrived_at"))}
+    with Staged(changes.drop("before")) as starts:
+        versions = scan(starts.rows, **along, **measures).withColumns(
+            {"version_no": (F.col("earlier") + 1).cast("int"), "valid_from": F.col("arrived_at")}
+        )
+        return store(versions, USER_HISTORY, output).published()
 
 
 def order_buyer_level_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tillflow.operators.series import day_before, fill_hours, stack
 from tillflow.operators.versions import each_message_once
 from tillflow.plans.records import read_launches, read_orders
 from tillflow.plans.responses import DEFAULT_DAY, as_json, deliver, text_of
-from tillflow.session import side_by_side, work_dir
+from tillflow.session import side_by_side, warehouse_dir
 from tillflow.sources.table import Table, TableSpec, store
 from tillflow.sources.warehouse import DAILY_ACTIVE, ORDERS
 
@@ -105,7 +105,7 @@ def realtime_total(
     spark: SparkSession, data_dir: str, output: str | None = None, day: date = DEFAULT_DAY
 ) -> DataFrame:
     """Build the dashboard's tables, deliver the totals of `day`, and return them as rows."""
-    output = output or work_dir(spark, "warehouse")
+    output = warehouse_dir(spark, output)
     side_by_side(
         spark, *(partial(_store_metric, spark, data_dir, output, name) for name in METRICS)
     )
@@ -118,7 +118,7 @@ def realtime_hour(
     spark: SparkSession, data_dir: str, output: str | None = None, day: date = DEFAULT_DAY
 ) -> DataFrame:
     """Build the dashboard's tables, deliver both charts of `day`, and return them as rows."""
-    output = output or work_dir(spark, "warehouse")
+    output = warehouse_dir(spark, output)
 
     def chart(metric: str) -> DataFrame:
         _store_metric(spark, data_dir, output, metric)

@@ -13,7 +13,7 @@ from tillflow.operators.sales import BANDS, buyer_bands
 from tillflow.operators.search import lines_with_terms, matching, page, postings, with_relevance
 from tillflow.plans.records import read_sales, read_sales_with_buyers
 from tillflow.plans.responses import DEFAULT_DAY, as_json, deliver
-from tillflow.session import work_dir
+from tillflow.session import warehouse_dir
 from tillflow.sources.scratch import Staged
 from tillflow.sources.table import Table, TableSpec, store
 from tillflow.sources.warehouse import SALES
@@ -74,7 +74,7 @@ def sale_search_report(
     size: int = 10,
 ) -> DataFrame:
     """Build the sale table, deliver the answer to a search, and return its sections as rows."""
-    output = output or work_dir(spark, "warehouse")
+    output = warehouse_dir(spark, output)
     store(read_sales_with_buyers(spark, data_dir), SALES, output)
     response = search_response(spark, output, day, keyword, offset, size)
 
@@ -153,7 +153,7 @@ def sale_search_all_days(
     spark: SparkSession, data_dir: str, output: str | None = None, keyword: str = "floor lamp"
 ) -> DataFrame:
     """Build the sale table and its term index, and search the whole history through the index."""
-    output = output or work_dir(spark, "warehouse")
+    output = warehouse_dir(spark, output)
     sales = store(read_sales_with_buyers(spark, data_dir), SALES, output)
     store(postings(sales.read()), SALE_TERMS, output)
     return indexed_sales(spark, output, keyword)

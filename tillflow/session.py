@@ -56,6 +56,11 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def warehouse_dir(spark: SparkSession, output: str | None) -> str:
+    """The warehouse folder that the caller chose, or else a new one in the shared folder."""
+    return output or work_dir(spark, "warehouse")
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier ones back."""

@@ -12,6 +12,8 @@ from tillflow.sources.files import OwnFiles
 class Staged:
     """Rows that were computed once and written, which cuts their lineage and reveals their size.
 
+    A `with` block releases them at its end. Those that a lazy result still reads must stay.
+
     Attributes:
         rows: The written rows.
         stats: Their `count` and any other aggregates asked for, measured during the write.
@@ -31,6 +33,12 @@ class Staged:
         self.stats = seen.get
         self.rows = spark.read.schema(rows.schema).parquet(self._path)
 
+    def __enter__(self) -> Staged:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release()
+
     def release(self) -> None:
         """Free the storage, once nothing is going to read `rows` again."""
         self._own.release(self._path)

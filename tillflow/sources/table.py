@@ -29,7 +29,7 @@ from pyspark.sql.types import DecimalType, StructType
 from tillflow.operators.joins import restrict
 from tillflow.operators.series import stack
 from tillflow.operators.versions import earliest, latest
-from tillflow.session import work_dir
+from tillflow.session import warehouse_dir
 from tillflow.sources import files
 from tillflow.sources.scratch import Staged
 
@@ -122,21 +122,30 @@ class Table:
         """The current rows and any superseded ones still stored. Unlike `read`, never shuffles."""
         return self._scan(self._listed(days)).where(~F.col(REMOVED)).drop(REMOVED)
 
-    def replace(self, rows: DataFrame, days: Container[date] | None = None) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        days: Container[date] | None = None,
+        check: Callable[[DataFrame], object] | None = None,
+    ) -> None:
         """Make `rows`, one per key, the content of the table or, if given, of `days` alone.
 
-        Rebalancing gives a quiet day one file and spreads a busy one over many tasks.
+        `check` sees the written rows before any reader does, and can raise to keep the old ones.
         """
         if self.spec.day:
+            # This gives a quiet day one file, and spreads a busy one over many tasks.
             rows = rows.hint("rebalance", self.spec.day)
         name, written = self._write(self._conform(rows))
+        loaded = {day: [_Layer(name, 0)] for day in written}
+        if check:
+            check(self._scan(loaded))
         number, before = self._manifest()
         kept = {
             day: layers
             for day, layers in before.items()
             if days is not None and date.fromisoformat(day) not in days
         }
-        self._commit(number, before, kept | {day: [_Layer(name, 0)] for day in written})
+        self._commit(number, before, kept | loaded)
 
     def upsert(self, rows: DataFrame) -> list[date]:
         """Store each key's winning version, and return the days that may have changed.
@@ -178,33 +187,34 @@ class Table:
         return choose(rows, key, self.spec.version or self.spec.key)
 
     def _write_with_moves(self, rows: DataFrame, manifest: _Manifest) -> tuple[str, list[str]]:
-        """Write `rows`, and a removal to each day that has held a key but not its newest version.
+        id_column = self.spec.key[0]
+        with Staged(rows, least=F.min(id_column), greatest=F.max(id_column)) as new:
+            if not new.stats["count"]:
+                return "", []
+            ids = new.stats["least"], new.stats["greatest"]
+            stored = restrict(self._scan_ids(manifest, *ids), new.rows, self.spec.key)
+            name, days = self._write(self._with_removals(new.rows, stored))
+        self._id_ranges.update({(name, day): ids for day in days})
+        return name, days
+
+    def _with_removals(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """Add a removal for each day that has held a key, but doesn't hold its newest version.
 
         Each day can then be read without looking at the others.
         """
         key, day, version = self.spec.key, self.spec.day, self.spec.version
-        new = Staged(rows, least=F.min(key[0]), greatest=F.max(key[0]))
-        if not new.stats["count"]:
-            new.release()
-            return "", []
-        ids = new.stats["least"], new.stats["greatest"]
-        nearby = self._scan_ids(manifest, *ids)
-        known = restrict(nearby, new.rows, key).select(*key, day, *version, REMOVED)
-
         rank = F.struct(*version, ~F.col(REMOVED), day)
         newest = F.col("_newest")
         left = F.col(day) != newest[day]
         removal = {name: F.when(left, newest[name]).otherwise(F.col(name)) for name in version}
+        known = stored.select(*key, day, *version, REMOVED)
         changes = (
-            stack([new.rows.withColumn("_new", F.lit(True)), known])
+            stack([rows.withColumn("_new", F.lit(True)), known])
             .withColumn("_newest", F.max(rank).over(Window.partitionBy(*key)))
             .where(F.col("_new") | left)
             .withColumns({**removal, REMOVED: F.col(REMOVED) | left})
         )
-        name, days = self._write(self._winners(changes, day).select(*self._schema.names))
-        self._id_ranges.update({(name, written): ids for written in days})
-        new.release()
-        return name, days
+        return self._winners(changes, day).select(*self._schema.names)
 
     def _scan_ids(self, manifest: _Manifest, least: str, greatest: str) -> DataFrame:
         """The stored versions of a range of ids, from just the folders that can hold any.
@@ -319,6 +329,6 @@ class Table:
 def store(rows: DataFrame, spec: TableSpec, warehouse: str | None = None) -> Table:
     """Make `rows` the whole content of a table, in `warehouse` or else in a new shared folder."""
     spark = rows.sparkSession
-    table = Table(spark, warehouse or work_dir(spark, "warehouse"), spec)
+    table = Table(spark, warehouse_dir(spark, warehouse), spec)
     table.replace(rows)
     return table

@@ -39,12 +39,9 @@ def each_batch(
     """
 
     def run(rows: DataFrame, number: int) -> None:
-        staged = Staged(rows, stream.sparkSession, **aggregates)
-        try:
+        with Staged(rows, stream.sparkSession, **aggregates) as staged:
             if staged.stats["count"]:
                 handle(Batch(staged.rows, number, staged.stats))
-        finally:
-            staged.release()
 
     return stream.writeStream.foreachBatch(run)
 

@@ -50,20 +50,17 @@ def start_daily_active(
     table = Table(spark, config.output, DAILY_ACTIVE)
 
     def count_in(batch: Batch) -> None:
-        news = Staged(
-            compare_with_seen(first_launches(batch.rows), table.versions(batch.stats["days"])),
-            unseen=F.count_if("unseen"),
-        )
-        if news.stats["count"]:
-            table.upsert(news.rows)
-        news.release()
+        news = compare_with_seen(first_launches(batch.rows), table.versions(batch.stats["days"]))
+        with Staged(news, unseen=F.count_if("unseen")) as kept:
+            if kept.stats["count"]:
+                table.upsert(kept.rows)
         report(
             {
                 "job": "daily_active",
                 "batch": batch.number,
                 "launches": batch.stats["count"] - batch.stats["rejected"],
-                "unseen": news.stats["unseen"],
-                "earlier": news.stats["count"] - news.stats["unseen"],
+                "unseen": kept.stats["unseen"],
+                "earlier": kept.stats["count"] - kept.stats["unseen"],
             }
         )
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -53,16 +52,17 @@ def each_finished(
 
     def release(windows: DataFrame, _: int) -> None:
         end = F.col("window_end")
-        with ExitStack() as cleanup:
-            cleanup.callback(windows.persist().unpersist)
+        windows.persist()
+        try:
             first_end, last_end = windows.agg(F.min(end), F.max(end)).first()
             if first_end is None:
                 return
             # Windows overlap: take all of the first, and of each later one only its newest step.
             once = (end == first_end) | (F.unix_millis("arrived_at") >= end - step_ms)
             rows = windows.select(end, F.inline("held")).where(once).drop("window_end")
-            staged = Staged(rows, messages.sparkSession)
-            cleanup.callback(staged.release)
-            handle(Finished(staged.rows, first_end - step_ms, last_end))
+            with Staged(rows, messages.sparkSession) as staged:
+                handle(Finished(staged.rows, first_end - step_ms, last_end))
+        finally:
+            windows.unpersist()
 
     return held.writeStream.foreachBatch(release)
