@@ -35,7 +35,10 @@ _SHRINKAGE = 100
 
 
 def learn_popularity(owned: DataFrame) -> DataFrame:
-    """Rank all products by their number of buyers, and give each its share of all purchases."""
+    """Rank all products by their number of buyers, and give each its share of all purchases.
+
+    Only one row per distinct number of buyers is put in a single order, not the products.
+    """
     counts = owned.groupBy("sku_id").count().withColumn("fewer", -F.col("count"))
     measures = {"ahead": sum_before(F.lit(1)), "total": sum_of_all(F.col("count"))}
     ranked = scan(counts, key=[], order=["fewer", "sku_id"], stretch=1, **measures)

@@ -25,6 +25,7 @@ BUYER_SKU_SUMMARY = TableSpec(
     {columns_ddl(CATEGORY_IDS + CATEGORY_NAMES)}, spu_id string,
     sku_num bigint, order_count bigint, order_amount decimal(31,2)""",
     day="dt",
+    key=("dt", "user_id", "sku_id"),
 )
 
 

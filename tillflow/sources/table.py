@@ -94,6 +94,7 @@ class Table:
         parts = (spec.columns, spec.tracking, f"{REMOVED} boolean")
         self._schema = StructType.fromDDL(", ".join(part for part in parts if part))
         self._day = [spec.day] if spec.day else []
+        self._order = list(dict.fromkeys([*self._day, *spec.key]))
         self._own = files.OwnFiles(spark)
         self._superseded: deque[tuple[float, str]] = deque()
         self._id_ranges: dict[tuple[str, str], tuple[str, str]] = {}
@@ -132,8 +133,10 @@ class Table:
 
         `check` sees the written rows before any reader does, and can raise to keep the old ones.
         """
-        if self.spec.day:
-            # This gives a quiet day one file, and spreads a busy one over many tasks.
+        # Either way a quiet day gets few files, and a busy one is spread over many tasks.
+        if self.spec.day and self.spec.key:
+            rows = rows.repartitionByRange(*self._order)
+        elif self.spec.day:
             rows = rows.hint("rebalance", self.spec.day)
         name, written = self._write(self._conform(rows))
         loaded = {day: [_Layer(name, 0)] for day in written}
@@ -264,7 +267,7 @@ class Table:
         name = uuid.uuid4().hex
         folder = self._own.claim(self._folder(name))
         if self.spec.key:
-            rows = rows.sortWithinPartitions(*dict.fromkeys([*self._day, *self.spec.key]))
+            rows = rows.sortWithinPartitions(*self._order)
         writer = rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
         writer.partitionBy(*self._day).parquet(folder)
         if not self.spec.day:
