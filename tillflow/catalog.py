@@ -3,27 +3,27 @@
 from __future__ import annotations
 
 import inspect
-import pkgutil
 from collections.abc import Callable
 from importlib import import_module
-from types import ModuleType
 
-from tillflow import models, plans, streaming
+_PLANS = (
+    "abuse backfills behaviour buyers dashboard devices estimates feed_health orders sales search"
+)
+_MODELS = "abuse forecast recommendations returns segments"
+_STREAMING = "devices end_to_end events ingest orders replicas sales"
 
 
-def _jobs(package: ModuleType, second_parameter: str) -> dict[str, Callable]:
-    """The public functions of a package that take a session and then `second_parameter`."""
+def _jobs(package: str, modules: str, second_parameter: str) -> dict[str, Callable]:
+    """The public functions of `modules` that take a session and then `second_parameter`."""
     found = {}
-    for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-        if entry.name.endswith((".records", ".runtime")):
-            continue
-        for name, job in inspect.getmembers(import_module(entry.name), inspect.isfunction):
+    for module in (import_module(f"tillflow.{package}.{name}") for name in modules.split()):
+        for name, job in inspect.getmembers(module, inspect.isfunction):
             fits = list(inspect.signature(job).parameters)[:2] == ["spark", second_parameter]
-            if fits and job.__module__ == entry.name and not name.startswith("_"):
+            if fits and job.__module__ == module.__name__ and not name.startswith("_"):
                 found[name.removeprefix("start_")] = job
     return found
 
 
-BATCH_JOBS = _jobs(plans, "data_dir") | _jobs(models, "data_dir")
-STREAM_JOBS = _jobs(streaming, "config")
-REPLAYS = _jobs(streaming, "data_dir")
+BATCH_JOBS = _jobs("plans", _PLANS, "data_dir") | _jobs("models", _MODELS, "data_dir")
+STREAM_JOBS = _jobs("streaming", _STREAMING, "config")
+REPLAYS = _jobs("streaming", _STREAMING, "data_dir")
