@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.chat import expand_conversations, read_back
@@ -16,6 +16,8 @@ from tillflow.llm.decontamination import contamination
 from tillflow.llm.exact_dedup import exact_duplicates
 from tillflow.llm.language import fit_language_model
 from tillflow.llm.packing import pack
+from tillflow.llm.pii import find_personal_data
+from tillflow.llm.pii_rules import BASE_KINDS
 from tillflow.llm.quality import fit_quality_model
 from tillflow.llm.simhash import near_duplicates
 from tillflow.llm.substring_dedup import remove_repeated_windows
@@ -62,6 +64,25 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination(docs, items)
 
 
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, and the counts and digest of its base spans."""
+
+    def listed(spans: Column | str) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long")
+
+    base = F.filter("spans", lambda span: span.base)
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenise and pack with the word-level tokenizer in `tokenizer_dir`, or `$TOKENIZER_DIR`."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], _TOKENIZER_FILE)
