@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from itertools import chain
 from pathlib import Path
 
@@ -59,6 +60,8 @@ class _Encoder:
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if self._tokenizer is None:
+            # Spark already runs one task on each core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._tokenizer = Tokenizer.from_str(self._definition.value)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
