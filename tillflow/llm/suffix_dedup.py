@@ -38,6 +38,7 @@ from tillflow.operators.joins import lookup
 from tillflow.sources.scratch import Staged
 
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+_PIECE = "doc_id long, start int, count int, anchor long, piece binary"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _CACHED_BYTES = 1 << 15
 
@@ -63,32 +64,30 @@ def remove_repeated_bytes(
     texts = distinct_texts_of(docs)
     anchored = map_blocks(texts, partial(_anchor_runs, length=length), sharing.RUN_SCHEMA)
     with stage(sharing.by_document(sharing.shared_runs(anchored))) as candidates:
-        pieces = _stage_pieces(texts.join(candidates.rows, "doc_id"), length)
+        runs = _stage_copies(texts.join(candidates.rows, "doc_id"), length)
 
-    firsts = pieces.rows.where("NOT later")
+    firsts = runs.rows.where("NOT later")
     loads = firsts.groupBy("anchor").agg(F.sum("count").alias("load"))
-    with pieces, stage(loads.where(F.col("load") > shard_suffixes // 10)) as crowded:
-        shards = -(-(pieces.stats["suffixes"] or 1) // shard_suffixes)
-        matched = _earlier_matches(_split_crowded(firsts, crowded.rows, length), length, shards)
-        copied = pieces.rows.where("later").select(*matched.columns)
+    with runs, stage(loads.where(F.col("load") > shard_suffixes // 10)) as crowded:
+        searched = texts.join(sharing.by_document(firsts), "doc_id")
+        pieces = map_blocks(searched, partial(_pieces, length=length), _PIECE)
+        shards = -(-(runs.stats["suffixes"] or 1) // shard_suffixes)
+        matched = _earlier_matches(_split_crowded(pieces, crowded.rows, length), length, shards)
+        copied = runs.rows.where("later").select(*matched.columns)
         repeats = stage(sharing.by_document(matched.unionByName(copied)))
     marked = texts.join(repeats.rows, "doc_id", "left")
     return map_blocks(marked, partial(_cut, length=length), _RESULT)
 
 
-def _stage_pieces(candidates: DataFrame, length: int) -> Staged:
-    """Cut out the runs' pieces, keeping the bytes of each distinct piece's first holder only."""
-    schema = f"{sharing.RUN_SCHEMA}, anchor long, piece binary"
-    pieces = map_blocks(candidates, partial(_pieces, length=length), schema)
+def _stage_copies(candidates: DataFrame, length: int) -> Staged:
+    """Mark the runs that are `later` copies of a piece, by its anchor and hash instead of bytes."""
+    schema = f"{sharing.RUN_SCHEMA}, anchor long"
+    keyed = map_blocks(candidates, partial(_keyed_pieces, length=length), schema)
     first = ~F.col("later")
-    slim = sharing.mark_later(pieces, "piece").select(
-        "doc_id",
-        "start",
-        "count",
-        "later",
-        *(F.when(first, F.col(name)).alias(name) for name in ("anchor", "piece")),
+    marked = sharing.mark_later(keyed, "anchor").select(
+        "doc_id", "start", "count", "later", F.when(first, F.col("anchor")).alias("anchor")
     )
-    return stage(slim, suffixes=F.sum(F.when(first, F.col("count"))))
+    return stage(marked, suffixes=F.sum(F.when(first, F.col("count"))))
 
 
 def _split_crowded(pieces: DataFrame, crowded: DataFrame, length: int) -> DataFrame:
@@ -175,20 +174,26 @@ def _anchor_runs(block: pa.RecordBatch, length: int) -> Columns:
 
 
 def _pieces(block: pa.RecordBatch, length: int) -> Columns:
-    """The bytes and the anchor of each run, keyed by those bytes."""
+    """The bytes and the anchor of each run."""
     data, offsets = flat_bytes(block["text"])
     rows, starts, counts = sharing.unpack_runs(block)
-    at, sizes = offsets[rows] + starts, counts + length - 1
-    text = data.tobytes()
-    pieces = [text[start:end] for start, end in zip(at.tolist(), (at + sizes).tolist())]
-    keys = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(pieces))
+    text, at = data.tobytes(), offsets[rows] + starts
     return {
-        **sharing.keyed_runs(keys, block["doc_id"].to_numpy()[rows], starts, counts),
+        "doc_id": block["doc_id"].to_numpy()[rows],
+        "start": starts,
+        "count": counts,
         "anchor": scramble(_anchors(data, length)[at]).view(np.int64),
-        "piece": pieces,
+        "piece": [text[a:b] for a, b in zip(at.tolist(), (at + counts + length - 1).tolist())],
     }
 
 
+def _keyed_pieces(block: pa.RecordBatch, length: int) -> Columns:
+    pieces = _pieces(block, length)
+    keys = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces["piece"]), np.uint64)
+    runs = sharing.keyed_runs(keys, pieces["doc_id"], pieces["start"], pieces["count"])
+    return {**runs, "anchor": pieces["anchor"]}
+
+
 def _cut(block: pa.RecordBatch, length: int) -> Columns:
     data, offsets = flat_bytes(block["text"])
     rows, starts, counts = sharing.unpack_runs(block)
