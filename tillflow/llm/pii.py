@@ -91,10 +91,11 @@ def propose(texts: DataFrame) -> DataFrame:
     Spark's regular expressions return no positions. Splitting a text at its matches gives the gaps
     between them, and a running sum of the lengths of both gives the positions.
     """
-    searches = (
-        {**proposer._asdict(), "values": F.regexp_extract_all("text", F.lit(proposer.pattern), 0)}
-        for proposer in PROPOSERS
-    )
+    hints = {hint: f"hint_{n}" for n, hint in enumerate(sorted({p.hint for p in PROPOSERS}))}
+
+    def search(kind: str, base: bool, hint: str, pattern: str) -> dict[str, object]:
+        values = F.when(F.col(hints[hint]), F.regexp_extract_all("text", F.lit(pattern), 0))
+        return {"kind": kind, "base": base, "pattern": pattern, "values": values}
 
     def in_context(value: Column, at: Column) -> Column:
         before, after = F.get("gaps", at), F.get("gaps", at + 1)
@@ -108,7 +109,8 @@ def propose(texts: DataFrame) -> DataFrame:
 
     end = F.sum("advance").over(Window.partitionBy("doc_id", "kind", "base").orderBy("place"))
     matches = (
-        texts.select("doc_id", "text", as_rows(searches))
+        texts.withColumns({name: F.col("text").rlike(hint) for hint, name in hints.items()})
+        .select("doc_id", "text", as_rows(search(*proposer) for proposer in PROPOSERS))
         .where(F.size("values") > 0)
         .withColumn("gaps", F.split("text", F.col("pattern")))
         .select("doc_id", "kind", "base", F.inline(F.transform("values", in_context)))

@@ -16,10 +16,14 @@ BASE_KINDS = KINDS[:4]
 
 
 class Proposer(NamedTuple):
-    """A pattern for one kind. The well-formed matches of a `base` pattern need no vote."""
+    """A pattern for one kind. The well-formed matches of a `base` pattern need no vote.
+
+    Every match contains a match of `hint`, which is much quicker to rule out.
+    """
 
     kind: str
     base: bool
+    hint: str
     pattern: str
 
 
@@ -27,18 +31,18 @@ class Proposer(NamedTuple):
 _MAILBOX = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
 _HOST = r"[A-Za-z0-9-]++"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
+_SPELLED_HOST = rf" ?[(\[]at[)\]] ?{_HOST}(?:(?:\.| ?[(\[]dot[)\]] ?){_HOST})++"
+_DIGIT = "[0-9]"
 PROPOSERS = (
-    Proposer("email", True, rf"{_MAILBOX}@{_HOST}(?:\.{_HOST})++"),
-    Proposer("ip", True, r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"),
-    Proposer("card", True, r"[0-9](?:[ -]?[0-9])++"),
-    Proposer("phone", True, r"\+[0-9][ ().0-9-]+[0-9]"),
-    Proposer(
-        "email", False, rf"{_MAILBOX} ?[(\[]at[)\]] ?{_HOST}(?:(?:\.| ?[(\[]dot[)\]] ?){_HOST})++"
-    ),
-    Proposer("phone", False, r"(?:\([0-9]{3}\) ?|[0-9]{3}[-.])[0-9]{3}[-.][0-9]{4}"),
-    Proposer("national_id", False, r"[0-9]{3}-[0-9]{2}-[0-9]{4}"),
-    Proposer("name", False, rf"(?=\p{{Lu}})(?!(?:Dear|Mrs?|Ms|Dr) ){_CAPITALISED} {_CAPITALISED}"),
-    Proposer("address", False, rf"[0-9]{{1,5}}+(?: {_CAPITALISED}){{2,3}}"),
+    Proposer("email", True, "@", rf"{_MAILBOX}@{_HOST}(?:\.{_HOST})++"),
+    Proposer("ip", True, _DIGIT, r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"),
+    Proposer("card", True, _DIGIT, r"[0-9](?:[ -]?[0-9])++"),
+    Proposer("phone", True, _DIGIT, r"\+[0-9][ ().0-9-]+[0-9]"),
+    Proposer("email", False, r"at[)\]]", _MAILBOX + _SPELLED_HOST),
+    Proposer("phone", False, _DIGIT, r"(?:\([0-9]{3}\) ?|[0-9]{3}[-.])[0-9]{3}[-.][0-9]{4}"),
+    Proposer("national_id", False, _DIGIT, r"[0-9]{3}-[0-9]{2}-[0-9]{4}"),
+    Proposer("name", False, " ", rf"{_CAPITALISED} (?<!Dear |Mr |Mrs |Ms |Dr ){_CAPITALISED}"),
+    Proposer("address", False, _DIGIT, rf"[0-9]{{1,5}}+(?: {_CAPITALISED}){{2,3}}"),
 )
 
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
