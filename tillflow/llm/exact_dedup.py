@@ -28,6 +28,7 @@ from tillflow.llm.blocks import Columns, flat_bytes, map_blocks
 from tillflow.llm.corpus import distinct_texts_of, stage
 from tillflow.llm.perfect_hash import PerfectHash
 from tillflow.operators.joins import lookup
+from tillflow.sources.scratch import Staged
 
 Digest = Callable[[bytes], bytes]
 
@@ -115,7 +116,7 @@ def exact_duplicates(docs: DataFrame, index: DigestIndex | None = None) -> DataF
             F.col("winner").isNotNull().alias("member"),
         )
         proposals = stage(lookup(digests.rows, proposed, "digest"))
-    with proposals, stage(_collisions(proposals.rows, texts, index.texts)) as collisions:
+    with proposals, _stage_collisions(proposals.rows, texts, index.texts) as collisions:
         regrouped = collisions.rows.groupBy("text").agg(F.max("doc_id").alias("own_id"))
         corrections = lookup(collisions.rows, regrouped, "text").drop("text")
         decided = stage(
@@ -129,16 +130,22 @@ def exact_duplicates(docs: DataFrame, index: DigestIndex | None = None) -> DataF
     )
 
 
-def _collisions(proposals: DataFrame, texts: DataFrame, history: DataFrame) -> DataFrame:
+def _stage_collisions(proposals: DataFrame, texts: DataFrame, history: DataFrame) -> Staged:
     """The `doc_id` and lower-cased `text` of documents whose bytes differ from their keeper's."""
-    keepers = history.withColumn("member", F.lit(True)).unionByName(
-        texts.withColumn("member", F.lit(False))
-    )
-    repeats = proposals.where("doc_id != keep_id").drop("digest").join(texts, "doc_id")
-    paired = lookup(repeats, keepers.toDF("keep_id", "kept_text", "member"), ["keep_id", "member"])
+    repeats = proposals.where("doc_id != keep_id").drop("digest")
+    ids = repeats.select(F.explode(F.array("doc_id", "keep_id")).alias("doc_id")).distinct()
     text, kept_text = F.col("text"), F.col("kept_text")
     same = text.eqNullSafe(kept_text) | _lowered(text).eqNullSafe(_lowered(kept_text))
-    return paired.where(~same).select("doc_id", _lowered(text).alias("text"))
+    with stage(texts.join(ids, "doc_id", "left_semi")) as involved:
+        keepers = history.withColumn("member", F.lit(True)).unionByName(
+            involved.rows.withColumn("member", F.lit(False))
+        )
+        paired = lookup(
+            repeats.join(involved.rows, "doc_id"),
+            keepers.toDF("keep_id", "kept_text", "member"),
+            ["keep_id", "member"],
+        )
+        return stage(paired.where(~same).select("doc_id", _lowered(text).alias("text")))
 
 
 def _lowered(text: Column) -> Column:
