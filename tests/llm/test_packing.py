@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import as_texts, awkward_rows, by_id, documents
-from tillflow.llm import tokenizing
+from tillflow.llm import blocks, tokenizing
 from tillflow.llm.cutting_stock import plan_bins, solve_relaxation
 from tillflow.llm.packing import pack, sequences
 from tillflow.llm.queries import pack_documents
@@ -26,10 +26,11 @@ def ids_of(data: bytes) -> list[int]:
 @pytest.mark.parametrize("name, by_word", [("word_bpe_49k", True), ("byte_bpe_50k", False)])
 def test_ids_are_the_tokenizers_own(spark, monkeypatch, name, by_word):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 100)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 300)
     file = os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.json")
     odd = [
         "It's 12<|endoftext|>o'clock <|startoftext|> <|endoftext|> ΟΔΟΣ. İ e ́ é",
-        "a\x1cb \x85   x　y 's ''s !'re Word. word, WORD.. <| endoftext|> <|endoftext",
+        "a\x1cb \x85   x　y 's ''s !'re Word. word, WORD.. ~ a~ <| endoftext|> <|endoftext",
     ]
     rows = awkward_rows() + list(enumerate(odd, 2000))
     result = by_id(tokenizing.tokenize(documents(spark, rows), file, 1, by_word))

@@ -18,11 +18,12 @@ Columns = Mapping[str, Any]
 
 
 def map_blocks(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, scale: int = 1
 ) -> DataFrame:
-    """Apply `work` to blocks of about `BLOCK_BYTES` of `text`; it returns the columns of `schema`.
+    """Apply `work` to blocks of rows with a `text`; it returns the columns of `schema`.
 
-    A task's memory thus follows its longest document, and not the size of its partition.
+    A block has about `scale` times `BLOCK_BYTES` of text. A task's memory thus follows its longest
+    document, and not the size of its partition.
     """
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
@@ -30,7 +31,7 @@ def map_blocks(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy())
-            for start, length in zip(*equal_runs(ends // BLOCK_BYTES)):
+            for start, length in zip(*equal_runs(ends // (scale * BLOCK_BYTES))):
                 yield pa.RecordBatch.from_pydict(work(batch.slice(start, length)), arrow_schema)
 
     return rows.mapInArrow(run, spark_schema)

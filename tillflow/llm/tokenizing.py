@@ -3,23 +3,33 @@
 from __future__ import annotations
 
 import os
-from itertools import chain
+import re
+from collections.abc import Iterable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tillflow.llm.blocks import Columns, Words, binary_column, map_blocks, offsets_of, ranges
+from tillflow.llm.blocks import (
+    Columns,
+    Words,
+    binary_column,
+    map_blocks,
+    offsets_of,
+    ranges,
+    sums_between,
+)
 from tillflow.llm.corpus import distinct_texts_of
 
 ID_BYTES = 4
 
 _ID = np.dtype("<u4")
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 2_000
+_REMEMBERED_WORDS = 2_000_000
+_LATIN_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+_CLOSING_MARKS = ".,;:!?)#$%&*"
 
 
 def tokenize(
@@ -28,62 +38,112 @@ def tokenize(
     """Return each `doc_id` with its `ids` and then `end_id`, as little-endian 32-bit numbers.
 
     No special tokens are added. The file is read once and sent to the executors. `by_word` is for
-    tokenizers that split at white space and drop it: each distinct word is then encoded only once
-    per task, which gives the same ids several times faster.
+    tokenizers that drop white space, take a run of letters as one piece, and part it from the marks
+    that follow. A worker then encodes each distinct word only once, which gives the same ids several
+    times faster.
 
     A null text is empty and gives just `end_id`. Rows without `doc_id` are left out, of rows that
     share one the greatest text counts, and other columns are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder = _Encoder(docs.sparkSession.sparkContext.broadcast(definition), end_id, by_word)
-    return map_blocks(distinct_texts_of(docs), encoder, "doc_id long, ids binary")
+    # A worker process keeps one copy of a broadcast value, so the encoder in it outlasts tasks.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+
+    def encode_block(block: pa.RecordBatch) -> Columns:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
+        encoder, texts = shared.value["encoder"], block["text"]
+        ids, lengths = encoder.by_word(texts) if by_word else encoder.whole(texts.to_pylist())
+        ended = np.insert(ids, np.cumsum(lengths), end_id)
+        return {"doc_id": block["doc_id"], "ids": binary_column(ended, offsets_of(lengths + 1))}
+
+    texts = distinct_texts_of(docs)
+    return map_blocks(texts, encode_block, "doc_id long, ids binary", scale=4 if by_word else 1)
 
 
 class _Encoder:
-    """A task's tokenizer, and its bounded memory of the words that it has encoded."""
-
-    def __init__(self, definition: Broadcast[str], end_id: int, by_word: bool) -> None:
-        self._definition, self._end_id, self._by_word = definition, end_id, by_word
-        self._tokenizer: Tokenizer | None = None
-        self._known: dict[str, bytes] = {}
-
-    def __call__(self, block: pa.RecordBatch) -> Columns:
-        if self._by_word:
-            ids, offsets = self._encode_by_word(Words(block["text"]))
-        else:
-            ids, offsets = self._encode(block["text"].to_pylist())
-        ended = np.insert(ids, offsets[1:], self._end_id)
-        return {
-            "doc_id": block["doc_id"],
-            "ids": binary_column(ended, offsets + np.arange(len(offsets))),
-        }
-
-    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if self._tokenizer is None:
-            # Spark already runs one task on each core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition.value)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
+    """A tokenizer, and a bounded memory of the words that it has encoded.
+
+    Its methods return the ids of several texts end to end, and how many each text has.
+    """
+
+    def __init__(self, definition: str) -> None:
+        # Spark already runs one task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._spellings: dict[int, str] = {}
+        self._words = pa.array([], pa.large_string())
+        self._ids, self._offsets = np.zeros(0, _ID), np.zeros(1, np.int64)
+
+    def whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode each text as it is."""
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        lengths = np.fromiter(map(len, ids), np.int64)
-        return np.fromiter(chain.from_iterable(ids), _ID), offsets_of(lengths)
+        return _end_to_end([encoding.ids for encoding in encodings])
 
-    def _encode_by_word(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Put each text together from the ids of its words, and each word from stem and marks."""
+        words = Words(texts)
         distinct, codes = words.encoded()
-        distinct, known = distinct.to_numpy(zero_copy_only=False).tolist(), self._known
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        new = [word for word in distinct if word not in known]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            some = new[first : first + _WORDS_PER_CALL]
-            ids, offsets = self._encode(some)
-            data, cuts = ids.tobytes(), (offsets * ID_BYTES).tolist()
-            known.update(zip(some, (data[a:b] for a, b in zip(cuts, cuts[1:]))))
-
-        encoded = [known[word] for word in distinct]
-        starts = offsets_of(np.fromiter(map(len, encoded), np.int64) // ID_BYTES)
-        lengths = np.diff(starts)[codes]
-        ids = np.frombuffer(b"".join(encoded), _ID)[ranges(starts[codes], lengths)]
-        return ids, offsets_of(lengths)[words.offsets]
+        marked = pc.match_substring_regex(distinct, f"^{_LATIN_LETTER}+[{_CLOSING_MARKS}]+$")
+        stems = pc.if_else(marked, pc.ascii_rtrim(distinct, _CLOSING_MARKS), distinct)
+        marks = pc.if_else(marked, pc.utf8_ltrim(distinct, "".join(_latin_letters())), "")
+        parts = pa.concat_arrays([stems, marks]).cast(pa.large_string()).dictionary_encode()
+        places = self._remember(parts.dictionary)[parts.indices.to_numpy()]
+
+        ids, lengths = _pick(self._ids, self._offsets, places.reshape(2, -1).T.ravel())
+        ids, lengths = _pick(ids, offsets_of(lengths)[::2], codes)
+        return ids, sums_between(lengths, words.offsets)
+
+    def _remember(self, distinct: pa.Array) -> np.ndarray:
+        """The place of each word in memory. When that is full, the words met first stay."""
+        if len(self._words) > _REMEMBERED_WORDS:
+            kept = _REMEMBERED_WORDS // 2
+            self._words, self._offsets = self._words[:kept], self._offsets[: kept + 1]
+            self._ids = self._ids[: self._offsets[-1]]
+        asked = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+
+        new = np.flatnonzero(places < 0)
+        latin = np.asarray(pc.match_substring_regex(distinct.take(new), f"^{_LATIN_LETTER}+$"))
+        for some, encode in ((new[latin], self._latin_words), (new[~latin], self.whole)):
+            words = distinct.take(some)
+            ids, lengths = encode(words.to_numpy(zero_copy_only=False).tolist())
+            places[some] = len(self._words) + np.arange(len(some))
+            self._words = pa.concat_arrays([self._words, words])
+            self._offsets = np.concatenate([self._offsets, len(self._ids) + np.cumsum(lengths)])
+            self._ids = np.concatenate([self._ids, ids])
+        return places
+
+    def _latin_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Hand runs of letters straight to the tokenizer's model.
+
+        Most of the usual cost lies in the steps before it, which here only respell each letter.
+        """
+        if not self._spellings:
+            normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+            for letter in _latin_letters():
+                normal = normalizer.normalize_str(letter) if normalizer else letter
+                self._spellings[ord(letter)] = splitter.pre_tokenize_str(normal)[0][0]
+        split, spellings = self._tokenizer.model.tokenize, self._spellings
+        return _end_to_end([token.id for token in split(word.translate(spellings))] for word in words)
+
+
+def _latin_letters() -> list[str]:
+    return re.findall(_LATIN_LETTER, "".join(map(chr, range(256))))
+
+
+def _end_to_end(encoded: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, lengths = [], []
+    for own in encoded:
+        ids += own
+        lengths.append(len(own))
+    return np.array(ids, _ID), np.array(lengths, np.int64)
+
+
+def _pick(ids: np.ndarray, offsets: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    starts = offsets[items]
+    lengths = offsets[items + 1] - starts
+    return ids[ranges(starts, lengths)], lengths
