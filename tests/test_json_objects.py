@@ -19,6 +19,8 @@ SEEDS = [
     '{"b":true,"a":"q\\"\\\\","a":"\\u4e2d😀","":[{"a":2.0}],"c":"\\"ts\\":1,"}',
     '{"a":12345678.50,"b":1e3,"A":"s","big":123456789012345678901234567890123456789012}',
     "{ }",
+    '{"\\u0061":12345678.50,"b":{"a":1.5,"n":[2.50,-0, 1E2,"3.0",[1.0]]},"t\\u0073":[1,{"ts":2}]}',
+    '{"a":[12345678.50],"b":",1.50]","\\u0074s":1.0}',
 ]
 HOSTILE = [
     '{"a":1}]}',
@@ -31,6 +33,7 @@ HOSTILE = [
     '{"a":NaN}',
     '{"a":01.5}',
     '{"a":1,}',
+    '{"a":1,1.5:2}',
     '[{"a":1}]',
     '""',
     "[]",
@@ -55,6 +58,13 @@ def strictly(text: str) -> dict | None:
     return value if isinstance(value, dict) else None
 
 
+def typed(value: object) -> object:
+    """A parsed value in which numbers no longer equal the strings that spell them."""
+    if isinstance(value, dict):
+        return {name: typed(member) for name, member in value.items()}
+    return list(map(typed, value)) if isinstance(value, list) else (type(value), value)
+
+
 @pytest.fixture(scope="module")
 def texts(spark):
     dice = random.Random(1)
@@ -77,10 +87,19 @@ def test_records_match_a_strict_parser(texts, members):
             value = expected.get(name)
             if isinstance(value, bool):
                 assert record[name] == json.dumps(value), text
-            elif not isinstance(value, dict | list):
+            elif isinstance(value, dict | list):
+                assert typed(strictly(f'{{"v":{record[name]}}}')["v"]) == typed(value), text
+            else:
                 assert record[name] == value, text
 
 
+def test_numbers_keep_their_text_under_escaped_names_and_inside_nested_values(spark):
+    text = r'{"total\u005famount":12345678.50,"trade_body":{"id":1.5},"mid":[12345678.50],"id":2.0}'
+    members = ["total_amount", "trade_body", "mid", "id"]
+    record = with_record(frame(spark, "text string", [(text,)]), "text", members).first().record
+    assert tuple(record) == ("12345678.50", '{"id":1.5}', "[12345678.50]", "2.0")
+
+
 def test_member_kinds_match_a_strict_parser(texts):
     expected = Counter()
     for (text,) in texts.collect():
@@ -111,4 +130,5 @@ def test_long_and_deeply_nested_logs_are_processed_whole(spark):
     assert [(json.loads(text), a) for text, a in read] == [
         (x | {"ts": 77}, "z") for x in (log, many)
     ]
+    assert [text.count('"ts"') for text, _ in read] == [1, 1]
     assert member_rows(rows, "text").dropna().count() == len(log) + len(many)

@@ -6,7 +6,7 @@ All patterns are possessive and anchored, so their cost is linear in the length
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,18 +17,26 @@ _STRING_REST = r'(?:[^"\\]++|\\.)*+"'
 _STRING = '"' + _STRING_REST
 _SPACE = r"[ \t\r\n]*+"
 _FRACTIONAL = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0"
-_NESTING_SKIPPED = 16
 
+# Drawn at random, so that no payload can contain it.
+_NUMBER_MARK = uuid.uuid4().hex
 
-def quote_fractions(text: Column, members: Sequence[str]) -> Column:
-    """Put quotes around the named members' non-integer numbers.
+
+def protect_numbers(text: Column) -> Column:
+    """Turn the non-integer numbers of JSON text, at any depth, into marked strings.
 
     Read as text, Spark would pass them through a double, turning 12345678.50 into 1.23456785E7.
     """
-    names = "|".join(re.escape(name) for name in members)
-    pattern = rf'("(?:{names})"{_SPACE}:{_SPACE})({_FRACTIONAL})(?={_SPACE}[,}}])'
-    has_fraction = text.rlike(rf":{_SPACE}(?:-0|-?\d++[.eE])")
-    return F.when(has_fraction, F.regexp_replace(text, pattern, '$1"$2"')).otherwise(text)
+    opening, number = rf"[:,\[]{_SPACE}", rf"(?:{_FRACTIONAL})(?={_SPACE}[,\]}}])"
+    skipped = rf'(?:{_STRING}|[^":,\[]++|{opening}(?!{number}))*+'
+    marked = F.regexp_replace(text, rf"\G({skipped}{opening})({number})", f'$1"#{_NUMBER_MARK}$2"')
+    return F.when(text.rlike(rf"{opening}(?:-0|-?\d++[.eE])"), marked).otherwise(text)
+
+
+def restore_numbers(value: Column) -> Column:
+    """Undo `protect_numbers` in a member that was read as text, be it a number or nested."""
+    restored = F.regexp_replace(value, f'"?#{_NUMBER_MARK}([^"]*+)"?', "$1")
+    return F.when(value.contains(_NUMBER_MARK), restored).otherwise(value)
 
 
 def mark_strings(text: Column) -> Column:
@@ -39,23 +47,45 @@ def mark_strings(text: Column) -> Column:
 def set_member(json_object: Column, name: str, number: Column) -> Column:
     """Put a valid JSON object on one line, with `name` set to `number` as its last member.
 
-    Top-level members of that name are taken out. One that is spelled with escapes, or follows a
-    value nested deeper than `_NESTING_SKIPPED`, stays in the text and is overridden by the last.
+    Top-level members of that name are taken out, however it is spelled and whatever they follow.
     """
-    nested = "(?!)"
-    for _ in range(_NESTING_SKIPPED):
-        nested = rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++|{nested})*+[\]}}]'
-    rest = rf'(?:{_STRING}|[^",\[\]{{}}]++|{nested})*+(?=,|\z)'
-    named = rf'{_SPACE}"{re.escape(name)}"'
-
     line = F.btrim(F.replace(F.replace(json_object, F.lit("\n")), F.lit("\r")), F.lit(" \t"))
     # With a comma in front of the first member too, every member can be cut out the same way.
     listed = F.concat(F.lit(","), line.substr(F.lit(2), F.length(line) - 2))
-    unwanted = rf"\G((?:,(?!{named}){rest})*+),{named}{rest}"
+    spelled = "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in name)
     others = (
-        F.when(json_object.contains(f'"{name}"'), F.regexp_replace(listed, unwanted, "$1"))
+        F.when(json_object.rlike(f'"{spelled}"'), _without_members(listed, f'"{spelled}"'))
         .when(json_object.contains('"'), listed)
         .otherwise("")
     )
     members = F.concat(others, F.lit(f',"{name}":'), number.cast("string"), F.lit("}"))
     return F.overlay(members, F.lit("{"), 1)
+
+
+def _without_members(listed: Column, name_pattern: str) -> Column:
+    """Drop top-level members from members that each follow a comma.
+
+    No regular expression can count brackets. The text is therefore cut at every comma outside
+    strings, and a walk over the pieces notes where dropping starts and stops at depth zero.
+    """
+    pieces = F.regexp_extract_all(listed, F.lit(rf',(?:{_STRING}|[^",]++)*+'), 0)
+
+    def walked(place: Column, depth: Column, switches: Column) -> Column:
+        return F.struct(place.alias("place"), depth.alias("depth"), switches.alias("switches"))
+
+    def step(walk: Column, piece: Column) -> Column:
+        bare = F.regexp_replace(piece, _STRING, "")
+        opened = F.regexp_count(bare, F.lit(r"[\[{]")) - F.regexp_count(bare, F.lit(r"[\]}]"))
+        dropping = F.size(walk.switches) % 2 == 1
+        turns = (walk.depth == 0) & (piece.rlike(rf"\A,{_SPACE}{name_pattern}") != dropping)
+        switches = F.when(turns, F.array_append(walk.switches, walk.place)).otherwise(walk.switches)
+        return walked(walk.place + 1, walk.depth + opened, switches)
+
+    def kept(walk: Column) -> Column:
+        def stays(_: Column, place: Column) -> Column:
+            return F.size(F.filter(walk.switches, lambda switch: switch <= place)) % 2 == 0
+
+        return F.array_join(F.filter(pieces, stays), "")
+
+    start = walked(F.lit(0), F.lit(0), F.array().cast("array<int>"))
+    return F.aggregate(pieces, start, step, kept)

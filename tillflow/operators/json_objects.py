@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.entries import last_per_name
-from tillflow.functions.json_text import STRING_MARK, mark_strings, quote_fractions
+from tillflow.functions.json_text import STRING_MARK, mark_strings, protect_numbers, restore_numbers
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -45,12 +45,14 @@ def _is_one_object(text: str, parsed: str) -> Column:
 def with_record(rows: DataFrame, text: str, members: Sequence[str]) -> DataFrame:
     """Add `record`: the named top-level members of column `text` as a struct of texts.
 
-    A string gives its content and any other value its JSON text; of a name given twice the last
-    counts. The struct is null if the text isn't one JSON object.
+    A string gives its content and any other value its JSON text, without white space and with
+    numbers as they were written. Of a name given twice the last counts. The struct is null if the
+    text isn't one JSON object.
     """
     schema = ", ".join(f"`{name}` string" for name in (*members, "_broken"))
-    parsed = F.from_json(quote_fractions(F.col(text), members), schema, _STRICT)
-    record = F.when(_is_one_object(text, "record"), F.col("record"))
+    parsed = F.from_json(protect_numbers(F.col(text)), schema, _STRICT)
+    values = (restore_numbers(F.col("record")[name]).alias(name) for name in members)
+    record = F.when(_is_one_object(text, "record"), F.struct(*values))
     return with_computed_once(with_computed_once(rows, "record", parsed), "record", record)
 
 

@@ -6,9 +6,10 @@ on the class path.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,6 +19,35 @@ from tillflow.sources.schemas import INPUT_SCHEMAS, TOPIC_FIELDS
 KAFKA = "kafka://"
 
 _PARTITION_BITS = 16
+_ARRIVAL_HEADER = "arrived_at_micros"
+
+
+@dataclass(frozen=True)
+class KafkaSettings:
+    """How to talk to a particular Kafka cluster. Each entry has the form `name=value`.
+
+    Attributes:
+        client_options: Settings of the Kafka client, such as `security.protocol=SSL`.
+        topic_names: The cluster's own names for topics, such as `startup=app.launches`.
+    """
+
+    client_options: Sequence[str] = ()
+    topic_names: Sequence[str] = ()
+
+    def options(self, address: str) -> dict[str, str]:
+        """The connector's options for the brokers at a `kafka://` address."""
+        client = {"bootstrap.servers": address.removeprefix(KAFKA), **_pairs(self.client_options)}
+        return {f"kafka.{name}": value for name, value in client.items()}
+
+    def names(self) -> dict[str, str]:
+        """The cluster's name by the library's, for the topics where the two differ."""
+        return _pairs(self.topic_names)
+
+
+def _pairs(entries: Sequence[str]) -> dict[str, str]:
+    if not all("=" in entry for entry in entries):
+        raise ValueError("every Kafka setting must have the form name=value")
+    return dict(entry.split("=", 1) for entry in entries)
 
 
 def read_files(
@@ -44,6 +74,7 @@ def read_topics(
     file_format: str = "parquet",
     batch_limit: int | None = None,
     first_offsets: str = "latest",
+    kafka: KafkaSettings = KafkaSettings(),
 ) -> DataFrame:
     """Stream the messages of `topics`, or of all topics if none is named.
 
@@ -51,26 +82,27 @@ def read_topics(
     for a folder and messages for Kafka, where a new checkpoint starts at `first_offsets`.
     """
     if source.startswith(KAFKA):
+        subscribed = ",".join(kafka.names().get(topic, topic) for topic in topics or TOPIC_FIELDS)
         reader = (
             spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", source.removeprefix(KAFKA))
-            .option("subscribe", ",".join(topics or TOPIC_FIELDS))
-            .option("startingOffsets", first_offsets)
+            .options(**kafka.options(source))
+            .options(subscribe=subscribed, startingOffsets=first_offsets, includeHeaders=True)
         )
         if batch_limit:
             reader = reader.option("maxOffsetsPerTrigger", batch_limit)
-        return from_kafka(reader.load())
+        return from_kafka(reader.load(), kafka)
     messages = read_files(spark, source, "topic_messages", file_format, batch_limit)
     messages = messages.fillna({"row_no": 0})
     return messages.where(F.col("topic").isin(*topics)) if topics else messages
 
 
-def write_topics(messages: DataFrame, target: str) -> DataStreamWriter:
+def write_topics(
+    messages: DataFrame, target: str, kafka: KafkaSettings = KafkaSettings()
+) -> DataStreamWriter:
     """Publish each message to its topic: exactly once in a folder, at least once on Kafka."""
     if target.startswith(KAFKA):
-        servers = target.removeprefix(KAFKA)
-        writer = to_kafka(messages).writeStream.format("kafka")
-        return writer.option("kafka.bootstrap.servers", servers)
+        writer = to_kafka(messages, kafka).writeStream.format("kafka")
+        return writer.options(**kafka.options(target))
     return write_files(messages, target, "topic")
 
 
@@ -81,14 +113,29 @@ def write_files(
     return rows.writeStream.format(file_format).partitionBy(partition).option("path", folder)
 
 
-def to_kafka(messages: DataFrame) -> DataFrame:
-    """Shape messages as Kafka records. The key carries their order and spreads them evenly."""
-    key = F.concat_ws(":", "seq", "row_no")
-    return messages.select("topic", key.alias("key"), F.col("payload").alias("value"))
+def to_kafka(messages: DataFrame, kafka: KafkaSettings = KafkaSettings()) -> DataFrame:
+    """Shape messages as Kafka records.
+
+    The key carries their order and spreads them evenly. A header carries the time of arrival, which
+    can lie hours before that of publishing when a job catches up.
+    """
+    arrival = F.unix_micros("arrived_at").cast("string").cast("binary")
+    header = F.struct(F.lit(_ARRIVAL_HEADER).alias("key"), arrival.alias("value"))
+    return messages.select(
+        _renamed_topic(kafka.names()),
+        F.concat_ws(":", "seq", "row_no").alias("key"),
+        F.col("payload").alias("value"),
+        F.array(header).alias("headers"),
+    )
+
 
+def from_kafka(records: DataFrame, kafka: KafkaSettings = KafkaSettings()) -> DataFrame:
+    """Shape Kafka records as messages.
 
-def from_kafka(records: DataFrame) -> DataFrame:
-    """Shape Kafka records as messages. Those of other producers are numbered by their offset."""
+    Those of other producers are numbered by their offset, and arrived at their record's time.
+    """
+    header = F.get(F.filter("headers", lambda each: each.key == _ARRIVAL_HEADER), 0)
+    arrival = F.timestamp_micros(header["value"].cast("string").try_cast("bigint"))
     seq, row_no = (
         F.regexp_extract(F.col("key").cast("string"), r"\A(\d+):(\d+)\z", group) for group in (1, 2)
     )
@@ -96,7 +143,12 @@ def from_kafka(records: DataFrame) -> DataFrame:
     return records.select(
         F.coalesce(seq.try_cast("bigint"), position).alias("seq"),
         F.coalesce(row_no.try_cast("int"), F.lit(0)).alias("row_no"),
-        F.col("timestamp").alias("arrived_at"),
+        F.coalesce(arrival, "timestamp").alias("arrived_at"),
         F.col("value").cast("string").alias("payload"),
-        "topic",
+        _renamed_topic({theirs: ours for ours, theirs in kafka.names().items()}),
     )
+
+
+def _renamed_topic(names: Mapping[str, str]) -> Column:
+    renamed = (F.when(F.col("topic") == old, new) for old, new in names.items())
+    return F.coalesce(*renamed, "topic").alias("topic")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.entries import filled_map, listed_entries
-from tillflow.functions.json_text import quote_fractions
+from tillflow.functions.json_text import protect_numbers, restore_numbers
 from tillflow.functions.times import day_of, utc_day
 from tillflow.functions.values import parse_epoch_millis
 from tillflow.operators.changes import DATABASE, route_changes
@@ -44,7 +44,7 @@ def start_log_collector(spark: SparkSession, config: JobConfig, topics: str | No
 
     def publish(spark: SparkSession, config: JobConfig) -> Job:
         logs = route_logs(config.feed(spark, "log_requests"))
-        return start_job(spark, config, log_topics=write_topics(logs, topics))
+        return start_job(spark, config, log_topics=write_topics(logs, topics, config.kafka))
 
     return start_in_stages(spark, [(publish, config)], [(_start_archive, config.reading(topics))])
 
@@ -60,7 +60,7 @@ def log_collect_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the collector's requests, and describe what was published for each."""
     warehouse = replay(spark, data_dir, "log_requests", start_log_collector)
     ts = F.try_element_at("log", F.lit("ts")).cast("bigint")
-    members = F.from_json(quote_fractions(F.col("payload"), ["mid"]), "map<string,string>")
+    members = F.from_json(protect_numbers(F.col("payload")), "map<string,string>")
     return (
         read_published(spark, f"{warehouse}/{LOG_TOPICS}")
         .withColumn("payload", F.when(F.col("topic") != REJECTED, F.col("payload")))
@@ -71,7 +71,7 @@ def log_collect_job(spark: SparkSession, data_dir: str) -> DataFrame:
             "topic",
             ts.alias("ts"),
             day_of(ts).alias("dt"),
-            F.try_element_at("log", F.lit("mid")).alias("mid"),
+            restore_numbers(F.try_element_at("log", F.lit("mid"))).alias("mid"),
             F.sort_array(F.map_keys("log")).alias("members"),
             "payload",
         )
@@ -84,7 +84,7 @@ def start_change_router(
     """Publish new orders, new order lines and user versions of `database` to `topics` as JSON."""
     messages = route_changes(config.feed(spark, "change_entries"), database)
     target = topics or f"{config.output}/{CHANGE_TOPICS}"
-    return start_job(spark, config, change_topics=write_topics(messages, target))
+    return start_job(spark, config, change_topics=write_topics(messages, target, config.kafka))
 
 
 def change_route_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import time
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -11,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillflow.session import runs_locally, settings, work_dir
+from tillflow.functions.times import SECOND_MS, SECOND_US
+from tillflow.session import log, runs_locally, settings, work_dir
 from tillflow.sources import feeds, files
 from tillflow.sources.inputs import input_path
 
-# The arrival time of the marker that ends a feed: 9000-01-01, in epoch seconds.
-_END_OF_TIME = 221_845_392_000
+REFRESH_SECONDS = 5
+
+# The arrival time of the marker that ends a feed: 9000-01-01.
+END_OF_TIME_US = 221_845_392_000 * SECOND_US
 
 # On a cluster, state can outgrow an executor's heap.
 _CLUSTER_SETTINGS = {
@@ -47,10 +52,12 @@ class JobConfig:
         trigger_seconds: The time between batches. With None the job drains: it works off what the
             feed holds and ends, and the next run carries on from there.
         source_format: The format of the feed's files, `parquet` or `json`.
-        batch_limit: The most files, or Kafka messages, to take into one batch.
+        batch_limit: The most files, or Kafka messages, to take into one batch. Jobs with windows or
+            joins take everything that is there regardless; see `in_whole_batches`.
         first_offsets: Where in Kafka a job without a checkpoint begins, `latest` or `earliest`.
         disorder_seconds: How far the feed may deliver out of arrival order. Results wait this long,
-            and jobs with windows or joins drop what is further behind.
+            and jobs with windows or joins quarantine what is further behind.
+        kafka: Client settings and topic names, if topics are on Kafka.
     """
 
     source: str
@@ -61,6 +68,7 @@ class JobConfig:
     batch_limit: int | None = None
     first_offsets: str = "latest"
     disorder_seconds: int = 10
+    kafka: feeds.KafkaSettings = feeds.KafkaSettings()
 
     def __post_init__(self) -> None:
         if self.disorder_seconds < 1:
@@ -71,6 +79,10 @@ class JobConfig:
         """Whether the job ends by itself once it has caught up."""
         return self.trigger_seconds is None
 
+    def batch_name(self, number: int) -> str:
+        """A name for a batch that is the same on a replay, and differs between checkpoints."""
+        return f"{self.checkpoint}#{number}"
+
     def reading(self, published: str) -> JobConfig:
         """The settings of a job that reads the topics which this one has `published`."""
         return replace(
@@ -81,29 +93,45 @@ class JobConfig:
             first_offsets="earliest",
         )
 
+    def in_whole_batches(self) -> JobConfig:
+        """The settings of a job whose clock follows the arrivals that it has read.
+
+        Files and partitions that are written side by side overlap in time. A batch of just some of
+        them would move the clock past the others, so such a job can't honour `batch_limit`.
+        """
+        if self.batch_limit:
+            log.warning("batch_limit is ignored, so that no window closes before it has been read")
+        return replace(self, batch_limit=None)
+
     def feed(self, spark: SparkSession, name: str) -> DataFrame:
         """Stream the source as the raw feed `name`."""
         return feeds.read_files(spark, self.source, name, self.source_format, self.batch_limit)
 
     def topics(self, spark: SparkSession, *topics: str) -> DataFrame:
         """Stream the source's messages of `topics`, or of all topics if none is named."""
-        return feeds.read_topics(
-            spark, self.source, topics, self.source_format, self.batch_limit, self.first_offsets
-        )
+        reading = self.source_format, self.batch_limit, self.first_offsets, self.kafka
+        return feeds.read_topics(spark, self.source, topics, *reading)
 
 
 @dataclass
 class Job:
-    """Streaming queries that run and fail together, upstream ones first."""
+    """Streaming queries that run and fail together, upstream ones first.
+
+    `refresh`, if given, is called every few seconds while the job is waited for.
+    """
 
     queries: list[StreamingQuery] = field(default_factory=list)
+    refresh: Callable[[], object] | None = None
 
     def wait(self) -> None:
         """Block until every query has ended. If one fails, stop the others and raise its error."""
         with self.stopped_on_error():
-            running = self.queries
+            running, refreshed = self.queries, time.monotonic()
             while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+                running = [query for query in running if not query.awaitTermination(0.1)]
+                if self.refresh and time.monotonic() >= refreshed + REFRESH_SECONDS:
+                    refreshed = time.monotonic()
+                    self.refresh()
 
     def catch_up(self) -> None:
         """Block until everything that the feeds hold now has been processed."""
@@ -173,20 +201,36 @@ def watermarked(messages: DataFrame, config: JobConfig) -> DataFrame:
     Feeds deliver in order of arrival, so unlike a watermark on a record's own time, this one never
     drops a record for having been sent late.
     """
+    return (
+        with_end_marker(messages, config)
+        .withWatermark("arrived_at", f"{config.disorder_seconds} seconds")
+        .where(F.unix_micros("arrived_at") < END_OF_TIME_US)
+    )
+
+
+def late_watermark_us(spark: SparkSession, config: JobConfig, query: str, batch: int) -> int:
+    """The arrival time up to which Spark's stateful operators may ignore the rows of a batch.
+
+    That is the watermark of the batch before, which the checkpoint keeps across restarts.
+    """
+    if not batch:
+        return 0
+    planned = files.read_text(spark, f"{config.checkpoint}/{query}/offsets/{batch - 1}")
+    return json.loads(planned.splitlines()[1])["batchWatermarkMs"] * (SECOND_US // SECOND_MS)
+
+
+def with_end_marker(messages: DataFrame, config: JobConfig) -> DataFrame:
+    """Add a blank row that arrives at the end of time, once `end_input` has been called."""
     spark = messages.sparkSession
     folder = _end_folder(config)
     if not config.drains and files.list_names(spark, folder):
         raise ValueError(f"The input of {config.checkpoint} has been ended; use a new checkpoint.")
     files.make_folder(spark, folder)
-    end_of_time = F.timestamp_seconds(F.lit(_END_OF_TIME))
+    end_of_time = F.timestamp_micros(F.lit(END_OF_TIME_US))
     # A column that turned nullable in the marker's batch would no longer fit the stored state.
     fillers = (F.lit(0).cast(f.dataType).alias(f.name) for f in messages.schema if not f.nullable)
     marker = spark.readStream.text(folder).select(*fillers).withColumn("arrived_at", end_of_time)
-    return (
-        messages.unionByName(marker, allowMissingColumns=True)
-        .withWatermark("arrived_at", f"{config.disorder_seconds} seconds")
-        .where(F.col("arrived_at") < end_of_time)
-    )
+    return messages.unionByName(marker, allowMissingColumns=True)
 
 
 def end_input(spark: SparkSession, config: JobConfig) -> None:
@@ -205,12 +249,8 @@ def _end_folder(config: JobConfig) -> str:
 
 def run_to_end(spark: SparkSession, config: JobConfig, start: Starter) -> None:
     """Process a feed that is complete, leaving nothing waiting."""
-    config = replace(config, trigger_seconds=None)
-    if config.batch_limit:
-        # The end must not overtake messages that are held back for later batches.
-        start(spark, config).wait()
     end_input(spark, config)
-    start(spark, config).wait()
+    start(spark, replace(config, trigger_seconds=None)).wait()
 
 
 def replay(spark: SparkSession, data_dir: str, feed: str, start: Starter) -> str:
