@@ -22,6 +22,7 @@ TITLES = ["Smart LAMP", "smart\tclamp smart", "Floor　Lamp 银色", " É  lamp\
 BIRTHDAYS = [
     "2004-02-20", "2004-02-21", "1994-02-22", "2025-06-01", "1000-01-01", "2001-02-29", None
 ]
+PHRASES = ["智能", "台灯", "智能台", "能台灯", "护眼", "新款", *"的小大白一鿿", " Pro2", "Ｘ", "𠀀", "，"]
 BROKEN = [None, "", "{broken", "[]", '"ping"', "null", '{"id":"1","mid":"a"} x', '[{"mid":"a"}]']
 
 
@@ -98,6 +99,10 @@ class _Shop:
             "gender": self.pick(["M", "M", "F", "m", None]),
         }
 
+    def title(self) -> dict:
+        words = "".join(self.random.choices(PHRASES, k=self.pick([0, 1, 4, 8, 30])))
+        return {"id": self.some_id(160), "title": self.pick([words] * 12 + [None])}
+
     def payload(self, topic: str) -> str | None:
         if self.random.random() < 0.06 or topic not in RECORD_TABLES:
             return self.pick([*BROKEN, "{}"])
@@ -178,4 +183,12 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             {"mid": mid, "reviewed_at": at(0), "abusive": abusive}
             for mid, abusive in [("hot", 0), ("a", 1), ("9", None), ("chain3", 1), ("absent", 1)]
         ],
+        "line_titles": shop.feed(shop.title, 250, repeats=15),
+        "search_words": [
+            {"word_id": number, "word": word, "added_at": at(seconds)}
+            for number, (word, seconds) in enumerate(
+                [("智能", -1), ("台灯", -0.001), ("台灯", 5), ("智能台", 0), ("能台灯", 9), ("的小", 9)]
+                + [(word, 9) for word in (None, "", "白", " 护眼", "新款 Pro2", "智能台灯智能台灯")]
+            )
+        ],
     }

@@ -54,7 +54,10 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 def deliver(source: str, rows: list[dict] | pa.Table, feed: str = "topic_messages") -> None:
     """Let one more file land in a feed's folder."""
     table = rows if isinstance(rows, pa.Table) else _arrow(INPUT_SCHEMAS[feed], rows)
-    pq.write_table(table, Path(source, f"{len(list(Path(source).iterdir())):04d}.parquet"))
+    name = f"{len(list(Path(source).iterdir())):04d}.parquet"
+    # Written under a hidden name first, so that a running job never sees half of it.
+    pq.write_table(table, Path(source, f".{name}"))
+    Path(source, f".{name}").rename(Path(source, name))
 
 
 def message(seq: int, seconds: float, topic: str, **fields: object) -> dict:

@@ -108,6 +108,14 @@ def test_the_best_sample_hit_has_the_words_asked_for(spark, samples):
     assert "desk lamp" in hits[0].sku_name.lower()
 
 
+def test_every_match_is_ranked(spark, tmp_path):
+    titles = ["desk lamp"] * 150 + ["lamp"] * 150 + ["chair"] * 10
+    lines = [{"seq": n, "id": str(n), "order_id": "1", "sku_name": t} for n, t in enumerate(titles)]
+    orders = [order(1, "1", "2024-02-15 09:05:00")]
+    hits = sale_search_relevance(spark, write_tables(tmp_path, order_info=orders, order_detail=lines))
+    assert rows_of(hits, "hit_no", "sku_name") == list(enumerate(titles[:300], 1))
+
+
 def test_a_backfill_of_some_days_leaves_the_others(spark, tmp_path):
     day = 86400
     old = write_tables(tmp_path / "old", startup_logs=[launch(n, n * day, "old") for n in range(3)])

@@ -16,16 +16,20 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_as_defined, run_sql
 from tests.tables import at, deliver, frame, message, ms, rows_of
+from tillflow.catalog import STREAM_JOBS
 from tillflow.cli import main
 from tillflow.definitions import definition
 from tillflow.plans.devices import new_devices_daily
+from tillflow.plans.responses import text_of
+from tillflow.plans.sales import map_response
+from tillflow.plans.search import grid_response, indexed_sales
 from tillflow.sources import feeds
 from tillflow.sources.schemas import INPUT_SCHEMAS
 from tillflow.sources.table import Table
 from tillflow.sources.warehouse import COUPON_ALERTS, DAILY_ACTIVE, SALES, quarantine_of
 from tillflow.streaming import devices, events, ingest, orders, sales
 from tillflow.streaming.batches import each_batch
-from tillflow.streaming.end_to_end import all_jobs_live_dashboard
+from tillflow.streaming.end_to_end import all_jobs_live_dashboard, start_log_path
 from tillflow.streaming.monitoring import progress_logged
 from tillflow.streaming.runtime import end_input, run_to_end, start_job
 
@@ -114,18 +118,89 @@ def test_a_correction_takes_an_order_out_of_its_old_day(spark, config):
     assert stored(spark, config, orders.HOURLY_ORDERS) == [(date(2024, 2, 16), "01", 1, 2.5)]
 
 
-def test_alerts_are_written_as_minutes_finish_and_their_events_released(spark, config):
-    deliver(config.source, [*(claim(n, n, n) for n in range(3)), claim(3, 75, 0, "other")])
-    events.start_coupon_alerts(spark, config).wait()
-    assert stored(spark, config, COUPON_ALERTS, "ts", "uids") == [(ms(55), ["0", "1", "2"])]
+def test_a_crash_between_totals_and_orders_counts_nothing_twice(spark, config, monkeypatch):
+    def order(seq, order_id, time):
+        return message(seq, seq, "new_order", id=order_id, create_time=time, total_amount=2.5)
 
-    deliver(config.source, [claim(4, 1000, 0, "other")])
-    job = events.start_coupon_alerts(spark, config)
-    job.wait()
+    def store_totals_only(table, rows, upsert=Table.upsert):
+        assert table.spec == orders.HOURLY_ORDERS
+        return upsert(table, rows)
+
+    deliver(config.source, [order(1, 1, "2024-02-15 11:00:00")])
+    orders.start_hourly_orders(spark, config).wait()
+    deliver(config.source, [order(2, 1, NOON), order(3, 2, NOON)])
+    with monkeypatch.context() as crashing, pytest.raises(StreamingQueryException):
+        crashing.setattr(Table, "upsert", store_totals_only)
+        orders.start_hourly_orders(spark, config).wait()
+    orders.start_hourly_orders(spark, config).wait()
+    assert stored(spark, config, orders.HOURLY_ORDERS) == [(date(2024, 2, 15), "12", 2, 5.0)]
+
+
+def test_an_alert_appears_within_its_minute_and_its_events_are_released(spark, config):
+    deliver(config.source, [*(claim(n, n, n) for n in range(3)), claim(3, 16, 0, "other")])
+    job = events.start_coupon_alerts(spark, replace(config, trigger_seconds=0.1))
+    with job.stopped_on_error():
+        job.catch_up()
+        assert stored(spark, config, COUPON_ALERTS, "ts", "uids") == [(ms(5), ["0", "1", "2"])]
+        for seq in (4, 5):
+            deliver(config.source, [claim(seq, 1000, 0, "other")])
+            job.catch_up()
+    job.stop()
     assert stored(spark, config, COUPON_ALERTS, "ts") == [
         (ms(s),) for s in (55, 115, 175, 235, 295, 300)
     ]
-    assert state_rows(job) == 6
+    held = spark.read.parquet(f"{config.checkpoint}/coupon_alerts_held/*")
+    assert rows_of(held, "seq") == [(4,), (5,)]
+
+
+def test_a_claim_that_comes_after_its_windows_is_quarantined(spark, config):
+    for seq, seconds in enumerate([1000, 0]):
+        deliver(config.source, [claim(seq, seconds, "u"), message(10 + seq, 1000, "event")])
+        events.start_coupon_alerts(spark, config).wait()
+    late, *unnamed = stored(spark, config, quarantine_of("coupon_alerts"), "seq", "reason", "payload")
+    assert (*late[:2], json.loads(late[2])["uid"]) == (1, "late", "u")
+    assert unnamed == [(10, "missing_mid", "{}"), (11, "missing_mid", "{}")]
+
+
+@pytest.mark.parametrize(
+    "name",
+    """coupon_alerts coupon_conversion device_visits sale_pairs sale_store trending_items
+    unmatched_messages""".split(),
+)
+def test_a_file_limit_never_lets_the_clock_pass_unread_files(spark, config, name):
+    for seq, seconds in enumerate([90_000, 90_001, 0]):
+        deliver(config.source, [message(seq, seconds, "other")])
+    STREAM_JOBS[name](spark, replace(config, batch_limit=1)).wait()
+    (batch,) = Path(config.checkpoint).glob("*/sources/0/[0-9]*")
+    assert batch.read_text().count(".parquet") == 3
+
+
+def test_a_corrected_sale_leaves_the_search_index_and_its_old_province(spark, config):
+    provinces = frame(spark, INPUT_SCHEMAS["provinces"], [("1", "North"), ("2", "South")])
+    catalogue = frame(spark, INPUT_SCHEMAS["sku_info"], [])
+    versions = [(NOON, "1", "Red lamp"), ("2024-02-16 01:00:00", "2", "blue\u00a0green LAMP")]
+    for seq, (time, province, title) in enumerate(versions):
+        order = message(seq, seq, "new_order", id="o", create_time=time, province_id=province)
+        line = message(10 + seq, seq, "order_detail", id="l", order_id="o", sku_name=title, sku_num=3)
+        deliver(config.source, [order, line])
+        sales.start_sale_store(spark, config, term_index=True, province_map=True).wait()
+
+    regions = json.loads(text_of(map_response(spark, config.output, provinces)))
+    assert regions == [{"name": "North", "value": 0}, {"name": "South", "value": 3}]
+    assert indexed_sales(spark, config.output, "red").isEmpty()
+    assert indexed_sales(spark, config.output, "lamp", date(2024, 2, 15)).isEmpty()
+    grid = json.loads(text_of(grid_response(spark, config.output, catalogue, "lamp Blue\u00a0green")))
+    assert (grid["total"], grid["rows"][0]["dt"], grid["rows"][0]["sku_num"]) == (1, "2024-02-16", 3)
+
+
+def test_the_log_path_changes_day_at_the_shops_midnight(spark, config):
+    body = 'log={"type":"startup","mid":"m"}'
+    requests = [{"seq": n, "received_at": at(16 * 3600 - 1 + n), "body": body} for n in range(3)]
+    deliver(config.source, requests, "log_requests")
+    start_log_path(spark, config, "Asia/Shanghai").wait()
+    assert stored(spark, config, DAILY_ACTIVE, "log_date", "log_hour") == [
+        (date(2024, 2, 15), "23"), (date(2024, 2, 16), "00")
+    ]
 
 
 def test_lines_pair_up_to_exactly_an_hour_from_their_order_and_are_then_forgotten(spark, config):
@@ -166,13 +241,15 @@ def test_a_feed_run_to_its_end_file_by_file_loses_nothing(spark, config):
     assert rows_of(devices.read_visits(spark, config.output), "events") == [(1,), (2,)]
 
 
-def test_a_feed_that_breaks_its_order_of_arrival_raises_a_warning(spark, config, caplog):
+def test_a_feed_that_breaks_its_order_of_arrival_is_quarantined(spark, config, caplog):
     with progress_logged(spark):
         for seq, seconds in enumerate([90_000, 90_001, 0]):
             deliver(config.source, [message(seq, seconds, "event", mid="m")])
             devices.start_device_visits(spark, config).wait()
     (warning,) = [record for record in caplog.records if record.levelname == "WARNING"]
     assert "dropped 1 rows" in warning.getMessage()
+    late = stored(spark, config, quarantine_of("visits"), "seq", "reason", "payload")
+    assert late == [(2, "late", '{"mid": "m"}')]
 
 
 def test_sale_rows_can_go_to_the_console_instead(spark, config):
@@ -210,21 +287,23 @@ def test_starting_a_job_leaves_the_sessions_settings_as_they_were(spark, config)
     assert spark.conf.getAll == before
 
 
-def test_messages_keep_their_order_through_kafka_records(spark):
+def test_messages_keep_their_order_and_arrival_through_kafka_records(spark):
+    kafka = feeds.KafkaSettings(["sasl.jaas.config=a=b"], ["event=app.events"])
+    assert kafka.options("kafka://h:1") == {
+        "kafka.bootstrap.servers": "h:1", "kafka.sasl.jaas.config": "a=b"
+    }
     messages = frame(spark, INPUT_SCHEMAS["topic_messages"], [(7, 2, at(0), '{"a":"中"}', "event")])
-    records = feeds.to_kafka(messages).select(
-        "topic",
-        F.explode(F.array("key", F.lit(None))).alias("key"),
-        F.col("value").cast("binary"),
-        F.lit(at(0)).alias("timestamp"),
-        F.lit(3).alias("partition"),
-        F.lit(1).cast("bigint").alias("offset"),
-    )
-    own, foreign = feeds.from_kafka(
-        records.withColumn("key", F.col("key").cast("binary"))
-    ).collect()
+    sent = feeds.to_kafka(messages, kafka)
+    assert sent.first().topic == "app.events"
+
+    from_broker = {"timestamp": F.lit(at(9999)), "partition": F.lit(3), "offset": F.expr("1L")}
+    as_bytes = {name: F.col(name).cast("binary") for name in ("key", "value")}
+    records = sent.withColumns(from_broker | as_bytes)
+    bare = records.drop("key", "headers")
+    own, foreign = feeds.from_kafka(records.unionByName(bare, True), kafka).collect()
     assert own == messages.first()
     assert (foreign.seq, foreign.row_no) == (2**16 + 3, 0)
+    assert (foreign.arrived_at - own.arrived_at).total_seconds() == 9999
 
 
 def test_all_jobs_side_by_side_end_with_the_figures_of_each_path(spark, samples):
@@ -239,5 +318,14 @@ def test_all_jobs_side_by_side_end_with_the_figures_of_each_path(spark, samples)
     )
     expected = [tuple(row.values()) for row in daily.to_pylist()]
     assert rows_of(figures, "dt", "devices") == expected
-    assert figures.agg(F.sum("alerts")).first()[0] > 0
+    published = f"""SELECT seq, received_at AS arrived_at, topic, payload
+        FROM ({definition("log_collect_job")}) JOIN log_requests USING (seq)"""
+    alerts = run_sql(
+        f"""WITH topic_messages AS ({published})
+        SELECT epoch_ms(ts)::DATE, count(*) FROM ({definition("coupon_alert_job")}) GROUP BY 1""",
+        data_dir,
+    )
+    assert alerts.num_rows and rows_of(figures.where("alerts > 0"), "dt", "alerts") == sorted(
+        tuple(row.values()) for row in alerts.to_pylist()
+    )
     assert (views[-1]["day"], json.loads(views[-1]["totals"])[0]["value"]) == expected[-1]

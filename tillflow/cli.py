@@ -17,13 +17,20 @@ from tillflow.catalog import BATCH_JOBS, REPLAYS, STREAM_JOBS
 from tillflow.options import add_options, arguments_for
 from tillflow.plans.dashboard import hour_response, total_response
 from tillflow.plans.responses import text_of
-from tillflow.plans.search import search_response
+from tillflow.plans.sales import map_response
+from tillflow.plans.search import grid_response, search_response
 from tillflow.plans.upkeep import compact_table
 from tillflow.session import build_session, log
 from tillflow.streaming.monitoring import progress_logged
 from tillflow.streaming.runtime import run_to_end
 
-_REQUESTS = {"total": total_response, "hours": hour_response, "search": search_response}
+_REQUESTS = {
+    "total": total_response,
+    "hours": hour_response,
+    "search": search_response,
+    "grid": grid_response,
+    "map": map_response,
+}
 
 # Seconds between batches: the count of active devices is refreshed faster than the rest.
 _TRIGGER_SECONDS = {"daily_active": 3}

@@ -50,13 +50,13 @@ class CouponRule:
         return self.slide_seconds * SECOND_MS
 
 
-def suspect_events(events: DataFrame, min_accounts: int) -> Staged:
+def suspect_events(events: DataFrame, min_accounts: int, *more_columns: str) -> Staged:
     """Stage the events of the devices on which enough accounts ever claim for the rule to fire.
 
     Over a long history that leaves few devices, and the rule reads its input several times.
     """
     claims = events.where(F.col("evid") == COUPON).select("mid", "uid").dropna().distinct()
-    needed = events.select("seq", "ts", "mid", "uid", "evid", "itemid")
+    needed = events.select("seq", "ts", "mid", "uid", "evid", "itemid", *more_columns)
     with Staged(claims.groupBy("mid").count().where(F.col("count") >= min_accounts)) as suspects:
         return Staged(lookup(needed, suspects.rows, "mid", "left_semi"))
 
@@ -116,17 +116,23 @@ def alerting_runs(events: DataFrame, rule: CouponRule = CouponRule()) -> DataFra
 
 
 def coupon_alerts(
-    events: DataFrame, rule: CouponRule = CouponRule(), order: Sequence[str] = ("ts", "seq")
+    events: DataFrame,
+    rule: CouponRule = CouponRule(),
+    order: Sequence[str] = ("ts", "seq"),
+    last_end: int | None = None,
 ) -> DataFrame:
     """One alert per device and minute: its latest alerting window, with what happened in it.
 
-    Evidence is gathered for these windows only, and lists their events in `order`.
+    Evidence is gathered for these windows only, and lists their events in `order`. While events
+    still come in, `last_end` is the end of the last complete window, and later ones don't count.
     """
     minutes = F.sequence(interval_no("first_end", MINUTE_MS), interval_no("last_end", MINUTE_MS))
     minute_last_end = (F.col("minute") + 1) * MINUTE_MS - rule.slide_ms
     span = interval_no("end", rule.window_ms)
     windows = (
         alerting_runs(events, rule)
+        .withColumn("last_end", F.least("last_end", F.lit(last_end)))
+        .where(F.col("first_end") <= F.col("last_end"))
         .withColumn("minute", F.explode(minutes))
         .groupBy("mid", "minute")
         .agg(F.max(F.least("last_end", minute_last_end)).alias("end"))

@@ -17,6 +17,7 @@ from tillflow.operators.json_objects import with_record
 from tillflow.sources.schemas import EVENT, JSON_NAMES, NEW_ORDER, STARTUP, TOPIC_FIELDS
 
 MALFORMED = "malformed"
+LATE = "late"
 
 _CHECKED_FIELDS = ("mid", "ts", "id", "create_time")
 _PHONE_MEMBER = (
@@ -62,6 +63,14 @@ def screen(messages: DataFrame, topic: str, fields: Sequence[str] | None = None)
     )
 
 
+def with_reason(messages: DataFrame) -> DataFrame:
+    """Add the `reason` that `screen` would give to messages of any topics, in a single pass."""
+    decoded = decode(messages, _CHECKED_FIELDS).withColumn("ts", parse_epoch_millis("ts"))
+    faults = (F.when(F.col("topic") == topic, fault(topic)) for topic in TOPIC_FIELDS)
+    reason = F.when(F.col("readable"), F.coalesce(*faults)).otherwise(MALFORMED)
+    return decoded.select(*messages.columns, reason.alias("reason"))
+
+
 def accepted(screened: DataFrame) -> DataFrame:
     """The usable records, marked as coming from a `live` topic."""
     records = screened.where(F.col("reason").isNull()).drop("reason", "payload", "topic")

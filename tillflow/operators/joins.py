@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.times import SECOND_US
 from tillflow.operators.ordered import previous, scan
 from tillflow.operators.series import stack
+from tillflow.session import MOST_LISTED_KEYS
 
 _AS_OF_STRETCH_US = 60 * SECOND_US
 
@@ -53,6 +54,17 @@ def restrict_to_ids(table: DataFrame, wanted: DataFrame, key: Sequence[str]) ->
     return restrict(table.where(F.col(key[0]).between(least, greatest)), wanted, key)
 
 
+def restrict_to_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Like `restrict`, for a `table` whose files are sorted by `key`.
+
+    A short list of wanted keys is pushed down to the scan, which then reads one page for each.
+    """
+    keys = [row[0] for row in wanted.select(key).dropna().distinct().take(MOST_LISTED_KEYS + 1)]
+    if len(keys) > MOST_LISTED_KEYS:
+        return restrict(table, wanted, [key])
+    return table.where(F.col(key).isin(keys))
+
+
 def as_of(
     rows: DataFrame,
     versions: DataFrame,

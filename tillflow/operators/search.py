@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators.joins import lookup
 from tillflow.operators.json_objects import with_computed_once
+from tillflow.operators.ordered import scan, sum_before
 from tillflow.sources.scratch import Staged
 
 _SEPARATORS = "[ \t\r\n　]+"
@@ -20,8 +21,11 @@ _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _SATURATION = 1.2
 _LENGTH_WEIGHT = 0.75
 
+_TASKS_PER_SCORE = 256
 
-def _ascii_lower(text: str) -> Column:
+
+def ascii_lower(text: Column | str) -> Column:
+    """A text with A to Z in lower case, and all other characters as they are."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -33,7 +37,7 @@ def keyword_terms(keyword: str) -> list[str]:
 def matching(sales: DataFrame, keyword: str) -> DataFrame:
     """The sales whose title contains every term of `keyword`, ignoring ASCII case."""
     for term in keyword_terms(keyword):
-        sales = sales.where(_ascii_lower("sku_name").contains(term))
+        sales = sales.where(ascii_lower("sku_name").contains(term))
     return sales
 
 
@@ -48,15 +52,29 @@ def page(hits: DataFrame, order: Sequence[Column | str], offset: int, size: int)
     return hits.orderBy(*order).offset(offset).limit(size).withColumn("hit_no", place)
 
 
+def ranked_by_score(hits: DataFrame, unique: str) -> DataFrame:
+    """Number all `hits` in `hit_no` by falling `score`, with no task that has to see them all.
+
+    Equal scores are ordered by a hash of the column `unique`, which splits even a common score.
+    """
+    level = -F.round(F.col("score") * 1e9).cast("bigint") * _TASKS_PER_SCORE
+    placed = hits.withColumn("_part", level + F.pmod(F.xxhash64(unique), F.lit(_TASKS_PER_SCORE)))
+    counted = scan(placed, [], ["_part", unique], 1, ahead=sum_before(F.lit(1)))
+    return counted.select((F.col("ahead") + 1).alias("hit_no"), *hits.columns)
+
+
 def postings(sales: DataFrame) -> DataFrame:
     """One row per sale and distinct term of its title."""
-    terms = F.array_distinct(F.array_remove(F.split(_ascii_lower("sku_name"), _SEPARATORS), ""))
-    return sales.select("dt", F.explode(terms).alias("term"), "order_detail_id", "sku_id")
+    terms = F.array_distinct(F.array_remove(F.split(ascii_lower("sku_name"), _SEPARATORS), ""))
+    return sales.withColumn("term", F.explode(terms))
 
 
 def lines_with_terms(index: DataFrame, keyword: str) -> DataFrame:
-    """The `dt` and `order_detail_id` of the postings that have every term of `keyword` whole."""
-    terms = keyword_terms(keyword)
+    """The `dt` and `order_detail_id` of the postings that have every term of `keyword` whole.
+
+    The keyword is split exactly as the titles were.
+    """
+    terms = sorted(set(re.split(_SEPARATORS, keyword.translate(_ASCII_LOWER))) - {""})
     if not terms:
         raise ValueError("the keyword has no terms")
     found = index.where(F.col("term").isin(terms)).groupBy("dt", "order_detail_id").count()

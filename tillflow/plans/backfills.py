@@ -1,12 +1,11 @@
 """Rebuild the streaming jobs' tables from the record history, and tidy the event archive.
 
-Each writes the same table, in the same layout, as the streaming job. The switch to the rebuilt rows
-is atomic, so a run that is stopped or repeated leaves a whole table.
+Each writes the same table, in the same layout, as the streaming job, whose rows it keeps. The switch
+to the rebuilt rows is atomic, so a run that is stopped or repeated leaves a whole table.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +19,7 @@ from tillflow.operators.decoding import fault
 from tillflow.operators.versions import latest
 from tillflow.plans.records import read_events, read_launches, read_orders, read_sales_with_buyers
 from tillflow.session import side_by_side, warehouse_dir
+from tillflow.sources.history import backfill, tagged_as_history
 from tillflow.sources.inputs import read_input
 from tillflow.sources.schemas import INPUT_SCHEMAS, NEW_ORDER
 from tillflow.sources.scratch import Staged
@@ -34,32 +34,26 @@ EVENT_ARCHIVE = TableSpec(
 )
 
 
-@dataclass(frozen=True)
-class _DayRange:
-    first: date
-    last: date
-
-    def __contains__(self, day: date) -> bool:
-        return self.first <= day <= self.last
-
-
 def daily_active_backfill(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    first_day: date = date.min,
-    last_day: date = date.max,
+    first_day: date | None = None,
+    last_day: date | None = None,
     time_zone: str = "UTC",
 ) -> DataFrame:
-    """Rebuild the daily active table from `first_day` to `last_day`, leaving other days alone."""
-    # The bounds on `ts` are wide enough for any zone; unlike those on the day they reach the scan.
-    launches = read_launches(spark, data_dir, time_zone).where(
-        F.col("ts").between(start_millis(first_day) - DAY_MS, start_millis(last_day) + 2 * DAY_MS)
-        & F.col("log_date").between(first_day.isoformat(), last_day.isoformat())
-    )
-    table = Table(spark, warehouse_dir(spark, output), DAILY_ACTIVE)
-    table.replace(first_launches(launches), _DayRange(first_day, last_day))
-    return table.published()
+    """Rebuild the daily active table for the days that have launches, leaving other days alone.
+
+    With `first_day` or `last_day`, exactly that range of days is rebuilt instead.
+    """
+    launches, covered = read_launches(spark, data_dir, time_zone), None
+    if first_day or last_day:
+        first, last = first_day or date.min, last_day or date.max
+        covered = F.col("log_date").between(first.isoformat(), last.isoformat())
+        # These bounds are wide enough for any zone; unlike those on the day they reach the scan.
+        nearby = F.col("ts").between(start_millis(first) - DAY_MS, start_millis(last) + 2 * DAY_MS)
+        launches = launches.where(nearby & covered)
+    return backfill(first_launches(launches), DAILY_ACTIVE, output, covered).published()
 
 
 def add_unseen_devices(table: Table, launches: DataFrame) -> DataFrame:
@@ -71,7 +65,7 @@ def add_unseen_devices(table: Table, launches: DataFrame) -> DataFrame:
     added = Staged(
         compare_with_seen(first_launches(launches), table.versions(days)).where("unseen")
     )
-    table.upsert(added.rows)
+    table.upsert(tagged_as_history(added.rows))
     return added.rows
 
 
@@ -89,7 +83,7 @@ def daily_active_increment(
     is_new = F.col("arrived_at") >= F.lit(loaded_until)
     table = Table(spark, warehouse_dir(spark, output), DAILY_ACTIVE)
     if not table.days():
-        table.replace(first_launches(launches.where(~is_new)))
+        table.replace(tagged_as_history(first_launches(launches.where(~is_new))))
     added = add_unseen_devices(table, launches.where(is_new))
     return added.select("log_date", "mid", "uid", "log_hour", "ts")
 
@@ -106,7 +100,7 @@ def order_store_backfill(
     )
     orders, _ = side_by_side(
         spark,
-        lambda: store(read_orders(spark, data_dir), ORDERS, output),
+        lambda: backfill(read_orders(spark, data_dir), ORDERS, output),
         lambda: store(unusable, REJECTED_ORDERS, output),
     )
     return orders.published()
@@ -117,14 +111,14 @@ def coupon_alert_backfill(
 ) -> DataFrame:
     """Rebuild the alert table by event time, so that late events fall in their true windows."""
     with suspect_events(read_events(spark, data_dir), rule.min_accounts) as events:
-        return store(coupon_alerts(events.rows, rule), COUPON_ALERTS, output).published()
+        return backfill(coupon_alerts(events.rows, rule), COUPON_ALERTS, output).published()
 
 
 def sale_detail_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Rebuild the sale table with current buyers, including lines too late for the stream join."""
-    return store(read_sales_with_buyers(spark, data_dir), SALES, output).published()
+    return backfill(read_sales_with_buyers(spark, data_dir), SALES, output).published()
 
 
 def event_archive_compaction(

@@ -17,7 +17,8 @@ from tillflow.operators.versions import each_message_once
 from tillflow.plans.records import read_launches, read_orders
 from tillflow.plans.responses import DEFAULT_DAY, as_json, deliver, text_of
 from tillflow.session import side_by_side, warehouse_dir
-from tillflow.sources.table import Table, TableSpec, store
+from tillflow.sources.history import add_history
+from tillflow.sources.table import Table, TableSpec
 from tillflow.sources.warehouse import DAILY_ACTIVE, ORDERS
 
 
@@ -98,7 +99,7 @@ def current_view(spark: SparkSession, warehouse: str, metric: str = "dau") -> di
 
 
 def _store_metric(spark: SparkSession, data_dir: str, warehouse: str, name: str) -> None:
-    store(METRICS[name].rows(spark, data_dir), METRICS[name].table, warehouse)
+    add_history(METRICS[name].rows(spark, data_dir), METRICS[name].table, warehouse)
 
 
 def realtime_total(

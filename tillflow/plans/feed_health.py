@@ -9,16 +9,16 @@ from tillflow.functions.times import SECOND_MS, SECOND_US, interval_no, utc_day
 from tillflow.functions.values import money_total, parse_epoch_millis, parse_time, sum_or_zero
 from tillflow.operators.activity import DEVICE_DAY
 from tillflow.operators.changes import DATABASE, routed_topic
-from tillflow.operators.decoding import screen
+from tillflow.operators.decoding import with_reason
 from tillflow.operators.joins import lookup
 from tillflow.operators.json_objects import member_rows
 from tillflow.operators.logs import unwrap_logs
 from tillflow.operators.ordered import cut_points
 from tillflow.operators.orders import clean_lines, clean_orders, line_amount
-from tillflow.operators.series import stack
+from tillflow.operators.series import as_rows, stack
 from tillflow.operators.versions import each_message_once, earliest, latest
 from tillflow.plans.records import read_launches
-from tillflow.sources.inputs import read_for_parsing, read_input
+from tillflow.sources.inputs import read_input
 from tillflow.sources.schemas import RECORD_TABLES, TOPIC_FIELDS
 from tillflow.sources.scratch import Staged
 
@@ -165,20 +165,23 @@ def feed_quality_daily(spark: SparkSession, data_dir: str, late_seconds: int = 3
         .withColumn("feed", F.lit(table))
         for topic, table in RECORD_TABLES.items()
     )
-    messages = delivered.groupBy("feed", "seq", "dt", "keyless", "late").count()
-    # Every message is a resend, except the first with its content.
-    originals = delivered.groupBy("feed", "digest_1", "digest_2").agg(
-        F.min_by("dt", "seq").alias("dt"), F.lit(1).alias("original")
-    )
+    # One pass groups each delivery twice, by its `seq` and by its content. Every message is a
+    # resend, except the first with its content.
+    by_seq = {"is_message": True, "key_1": F.col("seq"), "key_2": F.col("seq")}
+    by_content = {"is_message": False, "key_1": F.col("digest_1"), "key_2": F.col("digest_2")}
+    firsts = (F.min_by(name, "seq").alias(name) for name in ("dt", "keyless", "late"))
+    message = F.col("is_message")
     return (
-        stack([messages, originals])
+        delivered.select("*", as_rows([by_seq, by_content]))
+        .groupBy("feed", *by_seq)
+        .agg(F.count("*").alias("count"), *firsts)
         .groupBy("feed", "dt")
         .agg(
-            F.sum("count").alias("deliveries"),
-            F.count("count").alias("messages"),
-            (F.count("count") - F.count("original")).alias("resent"),
-            F.count_if("keyless").alias("missing_key"),
-            F.sum("late").alias("late"),
+            F.sum(F.when(message, F.col("count"))).alias("deliveries"),
+            F.count_if(message).alias("messages"),
+            (F.count_if(message) - F.count_if(~message)).alias("resent"),
+            F.count_if(message & F.col("keyless")).alias("missing_key"),
+            F.sum(F.when(message, F.col("late"))).alias("late"),
         )
     )
 
@@ -186,7 +189,7 @@ def feed_quality_daily(spark: SparkSession, data_dir: str, late_seconds: int = 3
 def topic_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which JSON fields, of which kind, each topic carries per day, and which of them are new."""
     counts = Staged(
-        member_rows(read_for_parsing(spark, data_dir, "topic_messages"), "payload")
+        member_rows(read_input(spark, data_dir, "topic_messages"), "payload")
         .withColumns({"dt": utc_day("arrived_at"), "field_name": F.col("member")})
         .groupBy("topic", "dt", "field_name", "kind")
         .agg(F.count("*").alias("messages"))
@@ -205,10 +208,7 @@ def topic_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_messages_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each topic's messages are quarantined per day and why, with an example."""
     messages = read_input(spark, data_dir, "topic_messages")
-    screened = stack(
-        screen(messages, topic, []).select("topic", "seq", "arrived_at", "reason")
-        for topic in TOPIC_FIELDS
-    )
+    screened = with_reason(messages.where(F.col("topic").isin(*TOPIC_FIELDS)))
     day_total = F.sum("messages").over(Window.partitionBy("topic", "dt"))
     return (
         screened.groupBy("topic", utc_day("arrived_at").alias("dt"), "reason")
@@ -239,7 +239,7 @@ def change_volume_audit(spark: SparkSession, data_dir: str, database: str = DATA
 def client_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device, how far its clock runs ahead of the collector's: least, median and most."""
     offset = parse_epoch_millis("client_time") - F.unix_millis("received_at")
-    requests = read_for_parsing(spark, data_dir, "log_requests").withColumn("offset", offset)
+    requests = read_input(spark, data_dir, "log_requests").withColumn("offset", offset)
     offsets = unwrap_logs(requests).select("record.mid", "offset").dropna()
     return cut_points(offsets, ["mid"], "offset", 2).selectExpr(
         "mid",

@@ -13,10 +13,12 @@ from tillflow.operators.sales import UNKNOWN, buyer_bands, with_current_buyer
 from tillflow.operators.series import as_rows, stack
 from tillflow.operators.versions import top_places
 from tillflow.plans.records import read_lines, read_sales, read_sales_with_buyers, read_users
+from tillflow.plans.responses import as_json
 from tillflow.sources.inputs import read_input
 from tillflow.sources.schemas import CATEGORY_IDS, CATEGORY_NAMES, columns_ddl
 from tillflow.sources.scratch import Staged
-from tillflow.sources.table import TableSpec, store
+from tillflow.sources.table import Table, TableSpec, store
+from tillflow.sources.warehouse import PROVINCE_UNITS
 
 BUYER_SKU_SUMMARY = TableSpec(
     "buyer_sku_summary",
@@ -44,8 +46,22 @@ def buyer_age_gender_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def province_units_sold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold in every province, for the map. One more row gathers unlisted provinces."""
-    provinces = read_input(spark, data_dir, "provinces")
     sold = read_sales(spark, data_dir).groupBy("province_id").agg(F.sum("sku_num").alias("units"))
+    return _on_the_map(sold, read_input(spark, data_dir, "provinces"))
+
+
+def stored_province_map(spark: SparkSession, warehouse: str, provinces: DataFrame) -> DataFrame:
+    """The same map from the totals that the sale job keeps, without reading any sale."""
+    return _on_the_map(Table(spark, warehouse, PROVINCE_UNITS).published(), provinces)
+
+
+def map_response(spark: SparkSession, warehouse: str, provinces: DataFrame) -> DataFrame:
+    """The live map of units sold per province: `[{"name": ..., "value": ...}, ...]`."""
+    regions = F.sort_array(F.collect_list(F.struct("name", "value")))
+    return stored_province_map(spark, warehouse, provinces).agg(as_json(regions))
+
+
+def _on_the_map(sold: DataFrame, provinces: DataFrame) -> DataFrame:
     listed = F.col("province_name").isNotNull()
     return (
         stack([lookup(sold, provinces, "province_id"), provinces])

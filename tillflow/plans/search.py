@@ -9,22 +9,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import days_present
+from tillflow.functions.values import MONEY, money_total, sum_or_zero
+from tillflow.operators.joins import lookup
+from tillflow.operators.orders import line_amount
 from tillflow.operators.sales import BANDS, buyer_bands
-from tillflow.operators.search import lines_with_terms, matching, page, postings, with_relevance
+from tillflow.operators.search import (
+    lines_with_terms,
+    matching,
+    page,
+    postings,
+    ranked_by_score,
+    with_relevance,
+)
 from tillflow.plans.records import read_sales, read_sales_with_buyers
 from tillflow.plans.responses import DEFAULT_DAY, as_json, deliver
 from tillflow.session import warehouse_dir
+from tillflow.sources.history import add_history, backfill
+from tillflow.sources.schemas import CATEGORY_NAMES
 from tillflow.sources.scratch import Staged
-from tillflow.sources.table import Table, TableSpec, store
-from tillflow.sources.warehouse import SALES
-
-SALE_TERMS = TableSpec(
-    "sale_terms",
-    "dt date, term string, order_detail_id string, sku_id string",
-    day="dt",
-    key=("term", "order_detail_id"),
-)
+from tillflow.sources.table import Table, store
+from tillflow.sources.warehouse import SALE_TERMS, SALES
 
+_GRID_KEY = ["user_id", "sku_id", "dt"]
 _REPORT_SCHEMA = """total bigint,
     stat array<struct<
         title: string, options: array<struct<name: string, value: bigint, share: double>>
@@ -75,7 +81,7 @@ def sale_search_report(
 ) -> DataFrame:
     """Build the sale table, deliver the answer to a search, and return its sections as rows."""
     output = warehouse_dir(spark, output)
-    store(read_sales_with_buyers(spark, data_dir), SALES, output)
+    add_history(read_sales_with_buyers(spark, data_dir), SALES, output)
     response = search_response(spark, output, day, keyword, offset, size)
 
     def row(
@@ -130,7 +136,7 @@ def sale_term_index(spark: SparkSession, data_dir: str, output: str | None = Non
     The index has a row per term and line, sorted by term, so a common term makes no huge row and a
     lookup reads few pages.
     """
-    index = store(postings(read_sales(spark, data_dir)), SALE_TERMS, output).read()
+    index = backfill(postings(read_sales(spark, data_dir)), SALE_TERMS, output).read()
     return index.groupBy("dt", "term").agg(
         F.count("*").alias("sale_count"),
         F.count_distinct("sku_id").alias("products"),
@@ -138,23 +144,61 @@ def sale_term_index(spark: SparkSession, data_dir: str, output: str | None = Non
     )
 
 
-def indexed_sales(spark: SparkSession, warehouse: str, keyword: str) -> DataFrame:
-    """The stored sales of all days whose title has every term of `keyword` as a whole word.
+def indexed_sales(
+    spark: SparkSession, warehouse: str, keyword: str, day: date | None = None
+) -> DataFrame:
+    """The stored sales, of one `day` or all, whose title has every term of `keyword` as a word.
 
     The term index finds them, and only the days that it has hits for are read from the sale table.
     """
-    index = Table(spark, warehouse, SALE_TERMS).read()
+    index = Table(spark, warehouse, SALE_TERMS).read([day] if day else None)
     hits = Staged(lines_with_terms(index, keyword), days=days_present("dt"))
     sales = Table(spark, warehouse, SALES).published(hits.stats["days"])
     return sales.join(hits.rows, "order_detail_id", "left_semi")
 
 
+def search_grid(
+    spark: SparkSession, warehouse: str, catalogue: DataFrame, keyword: str, day: date | None = None
+) -> DataFrame:
+    """Total the hits of `indexed_sales` per buyer, product and day, beside the product's facts."""
+    totals = (
+        indexed_sales(spark, warehouse, keyword, day)
+        .withColumn("sku_price", F.col("sku_price").cast(MONEY))
+        .groupBy(*_GRID_KEY)
+        .agg(
+            sum_or_zero("sku_num").alias("sku_num"),
+            F.count_distinct("order_id").alias("order_count"),
+            money_total(line_amount()).alias("order_amount"),
+        )
+    )
+    facts = ["spu_id", "sku_tm_id", *CATEGORY_NAMES]
+    described = lookup(totals, catalogue.select("sku_id", *facts), "sku_id")
+    return described.select(*_GRID_KEY, *facts, "sku_num", "order_count", "order_amount")
+
+
+def grid_response(
+    spark: SparkSession,
+    warehouse: str,
+    catalogue: DataFrame,
+    keyword: str,
+    day: date | None = None,
+    offset: int = 0,
+    size: int = 10,
+) -> DataFrame:
+    """One page of the search grid, from the stored index: `{"total": ..., "rows": [...]}`."""
+    grid = search_grid(spark, warehouse, catalogue, keyword, day)
+    shown = F.sort_array(F.collect_list(F.struct("hit_no", *grid.columns)))
+    rows = page(grid, _GRID_KEY, offset, size).agg(shown).scalar()
+    total = grid.agg(F.count("*").alias("total"))
+    return total.select(as_json(F.struct("total", rows.alias("rows"))))
+
+
 def sale_search_all_days(
     spark: SparkSession, data_dir: str, output: str | None = None, keyword: str = "floor lamp"
 ) -> DataFrame:
     """Build the sale table and its term index, and search the whole history through the index."""
     output = warehouse_dir(spark, output)
-    sales = store(read_sales_with_buyers(spark, data_dir), SALES, output)
+    sales = add_history(read_sales_with_buyers(spark, data_dir), SALES, output)
     store(postings(sales.read()), SALE_TERMS, output)
     return indexed_sales(spark, output, keyword)
 
@@ -166,14 +210,15 @@ def sale_search_relevance(
     keyword: str = "银色smart desk lamp",
     dictionary: Sequence[str] = ("银色", "desk lamp", "floor lamp"),
     offset: int = 0,
-    size: int = 100,
+    size: int | None = None,
 ) -> DataFrame:
-    """One page of a day's sales, ranked by how well their title matches a free-text `keyword`.
+    """A day's sales that match a free-text `keyword`, ranked by how well their title does.
 
     Rare words count for more than common ones, and the phrases of `dictionary` count as words.
+    Every match is returned, unless `offset` and `size` ask for a page.
     """
     columns = ["order_detail_id", "order_id", "sku_id", "sku_name"]
-    sales = Staged(read_sales(spark, data_dir).where(F.col("dt") == day).select(*columns))
-    scored = with_relevance(sales.rows, keyword, dictionary)
-    ranked = page(scored, [F.desc("score"), "order_detail_id"], offset, size)
-    return ranked.select("hit_no", *columns, "score")
+    with Staged(read_sales(spark, data_dir).where(F.col("dt") == day).select(*columns)) as sales:
+        scored = Staged(with_relevance(sales.rows, keyword, dictionary)).rows
+    ranked = ranked_by_score(scored, "order_detail_id").where(F.col("hit_no") > offset)
+    return ranked if size is None else ranked.where(F.col("hit_no") <= offset + size)

@@ -17,6 +17,8 @@ log = logging.getLogger("tillflow")
 
 Report = Callable[[Mapping[str, object]], None]
 
+MOST_LISTED_KEYS = 500
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -24,6 +26,9 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Up to this many keys are looked up one by one in Parquet's page index, not as one wide range.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(MOST_LISTED_KEYS),
+    "spark.hadoop.parquet.page.row.count.limit": "2000",
     # Recording the Python call site of every column expression slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Every micro-batch runs the same generated code. These two let it be compiled just once.
@@ -79,7 +84,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one's last tasks don't leave the cluster idle."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 

@@ -15,10 +15,3 @@ def input_path(data_dir: str, name: str) -> str:
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as it was delivered, with its declared schema."""
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
-
-
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a raw feed, spread over the cores if it has too few files to keep them busy."""
-    rows = read_input(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores, "seq") if len(rows.inputFiles()) * 2 < cores else rows

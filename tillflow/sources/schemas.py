@@ -65,4 +65,6 @@ INPUT_SCHEMAS = {
     ),
     "provinces": "province_id string, province_name string",
     "device_reviews": "mid string, reviewed_at timestamp, abusive int",
+    "line_titles": "seq bigint, arrived_at timestamp, id string, title string",
+    "search_words": "word_id bigint, word string, added_at timestamp",
 }

@@ -16,22 +16,27 @@ class Staged:
 
     Attributes:
         rows: The written rows.
+        path: The folder that they lie in.
         stats: Their `count` and any other aggregates asked for, measured during the write.
     """
 
     def __init__(
-        self, rows: DataFrame, reader: SparkSession | None = None, **aggregates: Column
+        self,
+        rows: DataFrame,
+        reader: SparkSession | None = None,
+        path: str | None = None,
+        **aggregates: Column,
     ) -> None:
-        """Write `rows`, to be read back by their own session or else by `reader`."""
+        """Write `rows`, at a new `path` if given, to be read by their session or by `reader`."""
         spark = reader or rows.sparkSession
         self._own = OwnFiles(spark)
-        self._path = self._own.claim(work_dir(spark, "staged"))
+        self.path = self._own.claim(path or work_dir(spark, "staged"))
         aggregates = {"count": F.count(F.lit(1)), **aggregates}
         seen = Observation()
         measured = rows.observe(seen, *(value.alias(name) for name, value in aggregates.items()))
-        measured.write.parquet(self._path)
+        measured.write.parquet(self.path)
         self.stats = seen.get
-        self.rows = spark.read.schema(rows.schema).parquet(self._path)
+        self.rows = spark.read.schema(rows.schema).parquet(self.path)
 
     def __enter__(self) -> Staged:
         return self
@@ -41,4 +46,4 @@ class Staged:
 
     def release(self) -> None:
         """Free the storage, once nothing is going to read `rows` again."""
-        self._own.release(self._path)
+        self._own.release(self.path)

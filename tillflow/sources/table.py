@@ -119,9 +119,10 @@ class Table:
         rows = self.read(days).select(*shown.names)
         return rows.withColumns({name: F.col(name).cast("double") for name in amounts})
 
-    def versions(self, days: Days | None = None) -> DataFrame:
-        """The current rows and any superseded ones still stored. Unlike `read`, never shuffles."""
-        return self._scan(self._listed(days)).where(~F.col(REMOVED)).drop(REMOVED)
+    def versions(self, days: Days | None = None, ids: tuple[str, str] | None = None) -> DataFrame:
+        """The rows still stored, superseded ones too, of a range of `ids` if given. No shuffle."""
+        rows = self._scan_ids(self._listed(days), *ids) if ids else self._scan(self._listed(days))
+        return rows.where(~F.col(REMOVED)).drop(REMOVED)
 
     def replace(
         self,
@@ -133,11 +134,9 @@ class Table:
 
         `check` sees the written rows before any reader does, and can raise to keep the old ones.
         """
-        # Either way a quiet day gets few files, and a busy one is spread over many tasks.
-        if self.spec.day and self.spec.key:
+        # A quiet day gets few files, and a busy one is spread over many tasks.
+        if self.spec.day:
             rows = rows.repartitionByRange(*self._order)
-        elif self.spec.day:
-            rows = rows.hint("rebalance", self.spec.day)
         name, written = self._write(self._conform(rows))
         loaded = {day: [_Layer(name, 0)] for day in written}
         if check:

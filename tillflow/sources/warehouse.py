@@ -3,7 +3,7 @@
 A table that belongs to one job is declared beside that job.
 
 Where versions come from the record history and from the live topics, which number their messages
-independently, `live` puts the topics' versions after the history's.
+independently, `live` tells them apart and lets the topics' versions win.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ DAILY_ACTIVE = TableSpec(
     "daily_active",
     """log_date date, mid string, uid string, appid string, area string, os string, ch string,
     log_type string, vs string, log_hour string, ts bigint""",
-    tracking="seq bigint",
+    tracking="live boolean, backfilled boolean, seq bigint",
     day="log_date",
     key=("log_date", "mid"),
-    version=("ts", "seq"),
+    version=("ts", "backfilled", "seq"),
     first_wins=True,
 )
 
@@ -58,14 +58,33 @@ SALES = TableSpec(
     movable=True,
 )
 
+# An entry has the version of the sale that it was made from.
+SALE_VERSION = ("live", "line_seq", "line_row", "order_seq", "order_row")
+SALE_TERMS = TableSpec(
+    "sale_terms",
+    "dt date, term string, order_detail_id string, sku_id string",
+    tracking="live boolean, line_seq bigint, line_row int, order_seq bigint, order_row int",
+    day="dt",
+    key=("dt", "term", "order_detail_id"),
+    version=SALE_VERSION,
+)
+
+PROVINCE_UNITS = TableSpec(
+    "province_units",
+    "province_id string, sales bigint, units bigint",
+    tracking="batch string, written_ns bigint",
+    key=("province_id",),
+    version=("written_ns",),
+)
+
 COUPON_ALERTS = TableSpec(
     "coupon_alerts",
     """alert_id string, mid string, uids array<string>, item_ids array<string>,
     events array<string>, ts bigint""",
-    tracking="dt date",
+    tracking="live boolean, dt date",
     day="dt",
     key=("alert_id",),
-    version=("ts",),
+    version=("live", "ts"),
 )
 
 

@@ -6,17 +6,17 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillflow.operators.decoding import accepted, rejected, screen
+from tillflow.operators.decoding import LATE, accepted, rejected
 from tillflow.operators.series import stack
 from tillflow.session import side_by_side
 from tillflow.sources.scratch import Staged
 from tillflow.sources.table import Table
 from tillflow.sources.warehouse import quarantine_of
-from tillflow.streaming.runtime import JobConfig
+from tillflow.streaming.runtime import JobConfig, late_watermark_us
 
 
 @dataclass(frozen=True)
@@ -70,10 +70,36 @@ def each_accepted(
     return each_batch(screened, split, rejected=F.count("reason"), **aggregates)
 
 
-def quarantining(
-    spark: SparkSession, config: JobConfig, job: str, *topics: str
+def each_result(
+    results: DataFrame,
+    messages: DataFrame,
+    config: JobConfig,
+    job: str,
+    handle: Callable[[Batch], object],
+    **aggregates: Column,
 ) -> DataStreamWriter:
-    """A query beside a stateful `job`, which sets aside at once the messages that it can't use."""
-    messages = config.topics(spark, *topics)
-    unusable = stack(rejected(screen(messages, topic, [])) for topic in topics)
-    return upserts(unusable, Table(spark, config.output, quarantine_of(job)))
+    """`handle` the `results` of the watermarked query `job`, and quarantine what they may lack.
+
+    Spark drops rows behind the watermark without a trace. The `messages` that feed the query
+    therefore also pass around its state, in the same batches, and those behind the watermark are
+    quarantined as late. So are those that come with a `reason` already.
+    """
+    spark = results.sparkSession
+    quarantine = Table(spark, config.output, quarantine_of(job))
+    if "reason" not in messages.columns:
+        messages = messages.withColumn("reason", F.lit(None).cast("string"))
+    passing, is_result = F.col("_passing"), F.col("_passing").isNull()
+
+    def run(rows: DataFrame, number: int) -> None:
+        late = F.unix_micros(passing.arrived_at) <= late_watermark_us(spark, config, job, number)
+        judged = passing.withField("reason", F.coalesce(passing.reason, F.when(late, LATE)))
+        kept = rows.withColumn("_passing", judged).where(is_result | passing.reason.isNotNull())
+        with Staged(kept, spark, rejected=F.count(passing), **aggregates) as staged:
+            own = Batch(staged.rows.where(is_result).drop("_passing"), number, staged.stats)
+            steps = [lambda: handle(own)] if own.stats["count"] > own.stats["rejected"] else []
+            if own.stats["rejected"]:
+                steps.append(lambda: quarantine.upsert(rejected(staged.rows.select("_passing.*"))))
+            side_by_side(spark, *steps)
+
+    both = stack([results, messages.select(F.struct("*").alias("_passing"))])
+    return both.writeStream.foreachBatch(run)

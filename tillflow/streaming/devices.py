@@ -4,24 +4,23 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import day_of, days_present, utc_day
-from tillflow.operators.activity import compare_with_seen, first_launches, with_log_time
+from tillflow.functions.times import DAY_MS, day_of, utc_day
+from tillflow.operators.activity import LAUNCH_ORDER, with_log_time
 from tillflow.operators.decoding import decode, screen
-from tillflow.operators.joins import lookup, restrict
-from tillflow.session import Report, log_report
-from tillflow.sources.feeds import write_files
+from tillflow.operators.series import stack
+from tillflow.session import Report, log_report, settings
+from tillflow.sources import files
 from tillflow.sources.inputs import read_input
 from tillflow.sources.schemas import EVENT, STARTUP
-from tillflow.sources.scratch import Staged
-from tillflow.sources.table import Table, TableSpec, store
+from tillflow.sources.table import Table, TableSpec
 from tillflow.sources.warehouse import DAILY_ACTIVE
-from tillflow.streaming.batches import Batch, each_accepted
+from tillflow.streaming.batches import Batch, each_accepted, each_result
 from tillflow.streaming.runtime import Job, JobConfig, replay, start_job, watermarked
 
-KNOWN_DEVICES = TableSpec("known_devices", "mid string")
+DEVICE_HISTORY = "device_history"
 NEW_DEVICES = TableSpec(
     "new_devices",
     "mid string, dt date, ts bigint, uid string, area string, os string, ch string",
@@ -30,44 +29,105 @@ NEW_DEVICES = TableSpec(
     version=("ts", "seq"),
     first_wins=True,
 )
-
-VISITS = "visits"
-_VISIT_COLUMNS = (
-    "mid string, started_at timestamp, ended_at timestamp, launches bigint, events bigint"
+VISITS = TableSpec(
+    "visits",
+    "mid string, started_at timestamp, ended_at timestamp, launches bigint, events bigint",
+    tracking="dt date",
+    day="dt",
+    key=("mid", "started_at"),
 )
 
+_REMEMBERED_DAYS = 2
+_WHOLE_BATCH = "batch "
+
+
+def _subject(*key: str) -> Column:
+    """What a screened message is about: its `key` if it is usable, and otherwise only itself."""
+    usable = F.concat_ws(" ", F.lit("device"), *key)
+    return F.when(F.col("reason").isNull(), usable).otherwise(F.concat_ws(" ", "seq", "row_no"))
+
+
+def _earliest_so_far(launches: DataFrame, *key: str) -> DataFrame:
+    """Keep each key's earliest launch in Spark's state, and give it whenever a batch has that key.
+
+    `news` tells that this batch brought the launch, `unseen` that it brought the key, and `count`
+    how many rows the key has had. Tasks reduce a hot key's launches before the shuffle.
+    """
+    batch = F.col("batch_time")
+    others = [name for name in launches.columns if name not in (*LAUNCH_ORDER, *key)]
+    remembered = (
+        launches.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*key)
+        .agg(
+            F.min(F.struct(*LAUNCH_ORDER, batch, *others)).alias("first"),
+            F.min(batch).alias("since"),
+            F.max(batch).alias("now"),
+            F.count("*").alias("count"),
+        )
+    )
+    flags = "first.batch_time = now AS news", "since = now AS unseen"
+    return remembered.selectExpr(*key, "first.*", "count", *flags)
+
 
 def start_daily_active(
     spark: SparkSession, config: JobConfig, time_zone: str = "UTC", report: Report = log_report
 ) -> Job:
     """Keep the daily active table: each device's earliest launch of each day in `time_zone`.
 
-    The table itself is the memory of who has been seen, and a batch consults only the days it has
-    launches for. So a launch counts for its own day however late it is, and a backfilled day is
-    honoured. Each batch reports how many launches came in, how many were of unseen devices, and how
-    many replaced a later launch.
+    The devices of the last few days are remembered in Spark's state, so a batch never reads the
+    table. A launch that the state knows nothing better than is upserted, and the table keeps the
+    earliest. So a launch counts for its own day however late it is, and backfills are honoured.
+
+    Each batch reports how many launches came in, how many were of devices that the job didn't
+    remember for their day, and how many replaced a later launch.
     """
     table = Table(spark, config.output, DAILY_ACTIVE)
 
     def count_in(batch: Batch) -> None:
-        news = compare_with_seen(first_launches(batch.rows), table.versions(batch.stats["days"]))
-        with Staged(news, unseen=F.count_if("unseen")) as kept:
-            if kept.stats["count"]:
-                table.upsert(kept.rows)
+        if batch.stats["unseen"] or batch.stats["earlier"]:
+            origin = {"live": F.lit(True), "backfilled": F.lit(False)}
+            table.upsert(batch.rows.where(~is_tally).withColumns(origin))
         report(
             {
                 "job": "daily_active",
                 "batch": batch.number,
-                "launches": batch.stats["count"] - batch.stats["rejected"],
-                "unseen": kept.stats["unseen"],
-                "earlier": kept.stats["count"] - kept.stats["unseen"],
+                "launches": batch.stats["messages"] - batch.stats["rejected"],
+                "unseen": batch.stats["unseen"],
+                "earlier": batch.stats["earlier"],
             }
         )
 
-    screened = with_log_time(screen(config.topics(spark, STARTUP), STARTUP), time_zone)
-    days = days_present("log_date")
-    writer = each_accepted(screened, config, "daily_active", count_in, days=days)
-    return start_job(spark, config, daily_active=writer)
+    # State is filed by day to let it expire. Filing other days under today leaves nothing late.
+    now = F.current_timestamp()
+    recent = F.datediff(utc_day(now), "log_date").between(-1, _REMEMBERED_DAYS)
+    filed_day = F.unix_date(F.when(recent, F.col("log_date")).otherwise(utc_day(now))).cast("long")
+    # Every message also counts toward a tally of its batch.
+    subjects = F.array(_subject("log_date", "mid"), F.concat(F.lit(_WHOLE_BATCH), F.unix_millis(now)))
+    launches = (
+        with_log_time(screen(config.topics(spark, STARTUP), STARTUP), time_zone)
+        .withColumn("filed", F.timestamp_millis(filed_day * DAY_MS))
+        .withColumn("subject", F.explode(subjects))
+        .withWatermark("filed", f"{_REMEMBERED_DAYS + 2} days")
+    )
+    is_tally = F.col("subject").startswith(_WHOLE_BATCH)
+    is_device = ~is_tally & F.col("reason").isNull()
+    changes = (
+        _earliest_so_far(launches, "filed", "subject")
+        .where("news")
+        .withColumn("reason", F.when(~is_tally, F.col("reason")))
+    )
+    writer = each_accepted(
+        changes,
+        config,
+        "daily_active",
+        count_in,
+        messages=F.sum(F.when(is_tally, F.col("count"))),
+        unseen=F.count_if(is_device & F.col("unseen")),
+        earlier=F.count_if(is_device & ~F.col("unseen")),
+    )
+    # Expiring the state can wait for the next batch that has data.
+    with settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        return start_job(spark, config, daily_active=writer.outputMode("update"))
 
 
 def daily_active_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,20 +141,24 @@ def start_new_devices(
 ) -> Job:
     """Register each device that has never been seen before, with its first launch.
 
-    The devices of `launch_history` are stored as known, so a restart needn't pass it again.
+    All known devices are in Spark's state, so a batch costs the same however many they are. Those
+    of `launch_history` enter it with the first batch, and a restart needn't pass them again.
     """
+    folder = f"{config.output}/{DEVICE_HISTORY}"
+    files.make_folder(spark, folder)
     if launch_history is not None:
-        store(launch_history.select("mid").dropna().distinct(), KNOWN_DEVICES, config.output)
-    known = Table(spark, config.output, KNOWN_DEVICES).read()
+        launch_history.select("mid").dropna().distinct().write.mode("append").parquet(folder)
     table = Table(spark, config.output, NEW_DEVICES)
 
     def register(batch: Batch) -> None:
-        unknown = lookup(batch.rows, restrict(known, batch.rows, ["mid"]), "mid", "left_anti")
-        table.upsert(unknown.withColumn("dt", day_of("ts")))
+        table.upsert(batch.rows.withColumn("dt", day_of("ts")))
 
-    screened = screen(config.topics(spark, STARTUP), STARTUP)
-    writer = each_accepted(screened, config, "new_devices", register)
-    return start_job(spark, config, new_devices=writer)
+    # A known device counts as a launch without a time, which is earlier than any other.
+    known = spark.readStream.schema("mid string").parquet(folder)
+    launches = stack([screen(config.topics(spark, STARTUP), STARTUP), known])
+    firsts = _earliest_so_far(launches.withColumn("subject", _subject("mid")), "subject")
+    writer = each_accepted(firsts.where("news AND seq IS NOT NULL"), config, "new_devices", register)
+    return start_job(spark, config, new_devices=writer.outputMode("update"))
 
 
 def live_new_devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +173,10 @@ def start_device_visits(spark: SparkSession, config: JobConfig, quiet_minutes: i
     Each task merges its own messages into visits before the shuffle, which keeps a hot device
     small.
     """
-    logs = decode(config.topics(spark, STARTUP, EVENT), ["mid"]).dropna(subset="mid")
+    config = config.in_whole_batches()
+    table = Table(spark, config.output, VISITS)
+    messages = config.topics(spark, STARTUP, EVENT)
+    logs = decode(messages, ["mid"]).dropna(subset="mid")
     visits = (
         watermarked(logs.select("mid", "topic", "arrived_at"), config)
         .groupBy("mid", F.session_window("arrived_at", f"{quiet_minutes} minutes"))
@@ -122,12 +189,13 @@ def start_device_visits(spark: SparkSession, config: JobConfig, quiet_minutes: i
         .drop("session_window")
         .withColumn("dt", utc_day("started_at"))
     )
-    return start_job(spark, config, visits=write_files(visits, f"{config.output}/{VISITS}", "dt"))
+    writer = each_result(visits, messages, config, "visits", lambda batch: table.upsert(batch.rows))
+    return start_job(spark, config, visits=writer)
 
 
 def read_visits(spark: SparkSession, warehouse: str) -> DataFrame:
     """The visits that have been closed."""
-    return spark.read.schema(_VISIT_COLUMNS).parquet(f"{warehouse}/{VISITS}").drop("dt")
+    return Table(spark, warehouse, VISITS).published()
 
 
 def live_device_visits(spark: SparkSession, data_dir: str) -> DataFrame:

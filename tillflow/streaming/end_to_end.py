@@ -8,17 +8,24 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.values import money_total, sum_or_zero
 from tillflow.operators.series import stack
+from tillflow.plans.backfills import (
+    daily_active_backfill,
+    order_store_backfill,
+    sale_detail_backfill,
+)
 from tillflow.plans.dashboard import current_view, first_seen_by_hour
-from tillflow.session import Report, log_report, work_dir
+from tillflow.session import Report, log_report, side_by_side, warehouse_dir, work_dir
 from tillflow.sources.inputs import input_path
 from tillflow.sources.table import Table
 from tillflow.sources.warehouse import COUPON_ALERTS, DAILY_ACTIVE, ORDERS, SALES
+from tillflow.streaming import runtime
 from tillflow.streaming.devices import start_daily_active
 from tillflow.streaming.events import start_coupon_alerts
 from tillflow.streaming.ingest import (
@@ -31,17 +38,15 @@ from tillflow.streaming.orders import start_order_store
 from tillflow.streaming.runtime import Job, JobConfig, end_input, replay, start_in_stages
 from tillflow.streaming.sales import start_sale_store
 
-REFRESH_SECONDS = 5
-
 
 def _downstream(config: JobConfig, topics: str) -> JobConfig:
     return config.reading(f"{config.output}/{topics}")
 
 
-def start_log_path(spark: SparkSession, config: JobConfig) -> Job:
-    """From collector requests, through the startup topic, to the daily active table."""
-    logs = _downstream(config, LOG_TOPICS)
-    return start_in_stages(spark, [(start_log_collector, config)], [(start_daily_active, logs)])
+def start_log_path(spark: SparkSession, config: JobConfig, time_zone: str = "UTC") -> Job:
+    """From collector requests, through the startup topic, to the days of `time_zone`."""
+    daily_active = partial(start_daily_active, time_zone=time_zone), _downstream(config, LOG_TOPICS)
+    return start_in_stages(spark, [(start_log_collector, config)], [daily_active])
 
 
 def requests_to_hourly_active(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,19 +92,30 @@ def changes_to_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_figures(spark, warehouse).drop("devices", "alerts")
 
 
-def start_all_jobs(spark: SparkSession, config: JobConfig, change_log: str) -> Job:
-    """Run both paths and the coupon alerts, on the requests of `config` and on `change_log`."""
+def start_all_jobs(
+    spark: SparkSession,
+    config: JobConfig,
+    change_log: str,
+    time_zone: str = "UTC",
+    report: Report = log_report,
+) -> Job:
+    """Run both paths and the coupon alerts, on the requests of `config` and on `change_log`.
+
+    Launches count toward the days of `time_zone`, which should be the one that the database writes
+    its times in. While the job is waited for, `report` gets the dashboard every five seconds.
+    """
     logs, changes = _downstream(config, LOG_TOPICS), _downstream(config, CHANGE_TOPICS)
-    return start_in_stages(
+    job = start_in_stages(
         spark,
         [(start_change_router, replace(config, source=change_log)), (start_log_collector, config)],
         [
-            (start_daily_active, logs),
+            (partial(start_daily_active, time_zone=time_zone), logs),
             (start_coupon_alerts, logs),
             (start_order_store, changes),
-            (start_sale_store, changes),
+            (partial(start_sale_store, term_index=True, province_map=True), changes),
         ],
     )
+    return replace(job, refresh=lambda: report(current_view(spark, config.output)))
 
 
 def all_jobs_live_dashboard(
@@ -115,7 +131,7 @@ def all_jobs_live_dashboard(
         input_path(data_dir, feed) for feed in ("log_requests", "change_entries")
     )
     config = JobConfig(requests, f"{folder}/warehouse", f"{folder}/checkpoint", trigger_seconds=0.1)
-    job = start_all_jobs(spark, config, change_log)
+    job = start_all_jobs(spark, config, change_log, report=report)
 
     def finish() -> None:
         job.catch_up()
@@ -126,9 +142,47 @@ def all_jobs_live_dashboard(
         finishing = background.submit(finish)
         try:
             while not finishing.done():
-                wait([finishing], REFRESH_SECONDS)
-                report(current_view(spark, config.output))
+                wait([finishing], runtime.REFRESH_SECONDS)
+                job.refresh()
             finishing.result()
         finally:
             job.stop()
     return daily_figures(spark, config.output)
+
+
+def history_live_handover(
+    spark: SparkSession,
+    data_dir: str,
+    source: str | None = None,
+    output: str | None = None,
+    checkpoint: str | None = None,
+    time_zone: str = "+08:00",
+) -> DataFrame:
+    """Backfill a warehouse, stream the topics at `source` on top, and backfill it again.
+
+    This is how a shop goes live and later corrects its history. Returns, per table and day, how
+    many rows are stored and how many of them came from the topics.
+    """
+    config = JobConfig(
+        source or input_path(data_dir, "topic_messages"),
+        warehouse_dir(spark, output),
+        checkpoint or work_dir(spark, "checkpoint"),
+    )
+    backfills = [
+        partial(daily_active_backfill, spark, data_dir, config.output, time_zone=time_zone),
+        partial(order_store_backfill, spark, data_dir, config.output),
+        partial(sale_detail_backfill, spark, data_dir, config.output),
+    ]
+    streams = partial(start_daily_active, time_zone=time_zone), start_order_store, start_sale_store
+    side_by_side(spark, *backfills)
+    start_in_stages(spark, [(start, config) for start in streams]).wait()
+    side_by_side(spark, *backfills)
+
+    stored = stack(
+        Table(spark, config.output, spec)
+        .read()
+        .select(F.lit(spec.name).alias("store"), F.col(spec.day).alias("dt"), "live")
+        for spec in (DAILY_ACTIVE, ORDERS, SALES)
+    )
+    counts = F.count("*").alias("row_count"), F.count_if("live").alias("live_rows")
+    return stored.groupBy("store", "dt").agg(*counts)

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import SECOND_MS, SECOND_US, interval_no, utc_day
-from tillflow.operators.alerts import CouponRule, coupon_alerts
-from tillflow.operators.decoding import accepted, decode, screen
+from tillflow.operators.alerts import CouponRule, coupon_alerts, suspect_events
+from tillflow.operators.decoding import decode, screen
 from tillflow.operators.joins import as_of
 from tillflow.operators.series import stack
 from tillflow.operators.versions import top_places
 from tillflow.sources.schemas import COUPON, EVENT, NEW_ORDER, VIEW
 from tillflow.sources.table import Table, TableSpec
 from tillflow.sources.warehouse import COUPON_ALERTS
-from tillflow.streaming.batches import Batch, each_batch, quarantining
+from tillflow.streaming.batches import Batch, each_result
 from tillflow.streaming.holding import Finished, each_finished
 from tillflow.streaming.runtime import Job, JobConfig, replay, start_job, watermarked
 
@@ -39,25 +39,25 @@ def start_coupon_alerts(
 ) -> Job:
     """Store an alert for each device and minute in which `rule` fires, on windows of arrival.
 
-    A window is evaluated only when it is complete, since one product view clears it. A minute's
-    alerts are therefore written as the minute ends, and are final.
+    One product view clears a window, so it is evaluated as soon as it is complete and no sooner. A
+    later window of the same minute then replaces the alert. Only the claims are grouped for all
+    devices; the other events are fetched for those on which enough accounts claim.
     """
+    config = config.in_whole_batches()
     table = Table(spark, config.output, COUPON_ALERTS)
 
     def alert(finished: Finished) -> None:
         events = finished.messages.withColumn("ts", F.unix_millis("arrived_at"))
-        alerts = coupon_alerts(events, rule, order=["arrived_at", "seq"])
-        table.upsert(alerts.where(F.col("ts").between(finished.start_ms, finished.end_ms - 1)))
-
-    fields = ["mid", "uid", "evid", "itemid"]
-    usable = accepted(screen(config.topics(spark, EVENT), EVENT, fields))
-    held = watermarked(usable.select("seq", "arrived_at", *fields), config)
-    return start_job(
-        spark,
-        config,
-        coupon_alerts=each_finished(held, 60, rule.window_seconds, alert),
-        coupon_alerts_quarantine=quarantining(spark, config, "coupon_alerts", EVENT),
-    )
+        complete = F.col("ts").between(finished.start_ms + 1, finished.end_ms)
+        with suspect_events(events, rule.min_accounts, "arrived_at") as suspects:
+            if suspects.stats["count"]:
+                alerts = coupon_alerts(suspects.rows, rule, ["arrived_at", "seq"], finished.end_ms)
+                table.upsert(alerts.where(complete).withColumn("live", F.lit(True)))
+
+    screened = screen(config.topics(spark, EVENT), EVENT, ["uid", "evid", "itemid"]).drop("ts")
+    timing = rule.slide_seconds, rule.window_seconds
+    writer = each_finished(screened, config, "coupon_alerts", *timing, alert)
+    return start_job(spark, config, coupon_alerts=writer)
 
 
 def coupon_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +74,7 @@ def start_coupon_conversion(
     Every `step_seconds`, the claims whose wait has run out are settled and released. A stream join
     would pair each claim with all of the account's orders; this looks only for the next one.
     """
+    config = config.in_whole_batches()
     table = Table(spark, config.output, COUPON_CONVERSIONS)
 
     def settle(finished: Finished) -> None:
@@ -98,13 +99,15 @@ def start_coupon_conversion(
     claims = (
         decode(messages.where(F.col("topic") == EVENT), ["evid", "uid", "mid"])
         .where((F.col("evid") == COUPON) & F.col("uid").isNotNull())
-        .select("seq", "arrived_at", "uid", "mid")
+        .select("topic", "seq", "row_no", "arrived_at", "uid", "mid")
     )
-    orders = accepted(screen(messages, NEW_ORDER, ["user_id"])).selectExpr(
-        "seq", "arrived_at", "user_id AS uid", "id AS order_id"
+    orders = (
+        screen(messages, NEW_ORDER, ["user_id"])
+        .withColumnsRenamed({"user_id": "uid", "id": "order_id"})
+        .drop("create_time")
     )
-    both = watermarked(stack([claims, orders]), config)
-    writer = each_finished(both, step_seconds, wait_seconds, settle)
+    both = stack([claims, orders])
+    writer = each_finished(both, config, "coupon_conversions", step_seconds, wait_seconds, settle)
     return start_job(spark, config, coupon_conversions=writer)
 
 
@@ -122,13 +125,15 @@ def start_trending_items(
     refresh_minutes: int = 5,
 ) -> Job:
     """Every few minutes, store the most viewed products of the window that has just finished."""
+    config = config.in_whole_batches()
     table = Table(spark, config.output, TRENDING_ITEMS)
 
     def rank(batch: Batch) -> None:
         best = top_places(batch.rows, ["window_end"], [F.desc("views"), F.asc("itemid")], places)
         table.upsert(best.withColumn("dt", utc_day("window_end")))
 
-    events = decode(config.topics(spark, EVENT), ["evid", "itemid"])
+    messages = config.topics(spark, EVENT)
+    events = decode(messages, ["evid", "itemid"])
     views = events.where((F.col("evid") == VIEW) & F.col("itemid").isNotNull())
     window = F.window("arrived_at", f"{window_minutes} minutes", f"{refresh_minutes} minutes")
     counts = (
@@ -137,7 +142,8 @@ def start_trending_items(
         .agg(F.count("*").alias("views"))
         .select(F.col("window.end").alias("window_end"), "itemid", "views")
     )
-    return start_job(spark, config, trending_items=each_batch(counts, rank))
+    writer = each_result(counts, messages, config, "trending_items", rank)
+    return start_job(spark, config, trending_items=writer)
 
 
 def live_trending_items(spark: SparkSession, data_dir: str) -> DataFrame:

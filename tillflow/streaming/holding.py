@@ -1,13 +1,14 @@
-"""Keep messages in Spark's state until a stretch of time is complete, then hand it over.
+"""Hold on to messages until a stretch of time is complete, then hand it to batch code.
 
-Some rules need a message's neighbours in time, but as a stream join or a per-key aggregate they
-would put a hot key in one task or pair up all its messages. Holding them in windows that ignore the
-key spreads the state evenly, and lets the skew-proof batch operators decide.
+Some rules need a message's neighbours in time. As a stream join or a per-key aggregate they would
+put a hot key in one task, and as sliding windows they would keep many copies of each message. Here a
+micro-batch is decoded and written once, beside the checkpoint, and stays for as long as a rule can
+reach back to it. The skew-proof batch operators then decide.
 """
 
 from __future__ import annotations
 
-import math
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -15,18 +16,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillflow.functions.times import SECOND_MS, interval_no
+from tillflow.functions.times import SECOND_MS
+from tillflow.operators.decoding import LATE, rejected
 from tillflow.sources.scratch import Staged
+from tillflow.sources.table import Table
+from tillflow.sources.warehouse import quarantine_of
+from tillflow.streaming.notes import Notes
+from tillflow.streaming.runtime import END_OF_TIME_US, JobConfig, with_end_marker
 
-# Messages have distinct `seq`, so this is also the most that one row of state can hold.
-_SEQ_RANGE_PER_ROW = 1 << 12
+_BEGINNING_OF_TIME_MS = -(1 << 62)
 
 
 @dataclass(frozen=True)
 class Finished:
     """A stretch of arrival time, from `start_ms` up to `end_ms`, in which nothing more will arrive.
 
-    `messages` has each message once that arrived in the stretch or within the reach before it.
+    `messages` has each usable message that arrived in the stretch or within the reach before it.
     """
 
     messages: DataFrame
@@ -35,34 +40,62 @@ class Finished:
 
 
 def each_finished(
-    messages: DataFrame, step_seconds: int, reach_seconds: int, handle: Callable[[Finished], object]
+    screened: DataFrame,
+    config: JobConfig,
+    job: str,
+    step_seconds: int,
+    reach_seconds: int,
+    handle: Callable[[Finished], object],
 ) -> DataStreamWriter:
-    """Call `handle` as whole steps of a watermarked stream finish, and release their messages.
+    """Call `handle` as whole steps of arrival time finish, and release the messages out of reach.
 
-    The stretches don't overlap, and cover all steps that have a message in them or within reach.
+    The stretches follow one another without gap or overlap. Rejected messages are quarantined, and
+    so are those that come after their stretch was finished, with their decoded fields as payload.
     """
-    length = (math.ceil(reach_seconds / step_seconds) + 1) * step_seconds
-    step_ms = step_seconds * SECOND_MS
-    window = F.window("arrived_at", f"{length} seconds", f"{step_seconds} seconds")
-    held = (
-        messages.groupBy(window, interval_no("seq", _SEQ_RANGE_PER_ROW))
-        .agg(F.collect_list(F.struct(*messages.columns)).alias("held"))
-        .select(F.unix_millis("window.end").alias("window_end"), "held")
-    )
+    spark = screened.sparkSession
+    step_ms, reach_ms = step_seconds * SECOND_MS, reach_seconds * SECOND_MS
+    quarantine, notes = Table(spark, config.output, quarantine_of(job)), Notes(spark, config, job)
+    arrival_ms, usable = F.unix_millis("arrived_at"), F.col("reason").isNull()
+    is_message = F.unix_micros("arrived_at") < END_OF_TIME_US
+    written: dict[str, Staged] = {}
+
+    def advance(rows: DataFrame, batch: int) -> None:
+        note = notes.before(batch)
+        start_ms, held = note.get("end_ms", _BEGINNING_OF_TIME_MS), note.get("held", {})
+        for folder in written.keys() - held.keys():
+            written.pop(folder).release()
+
+        folder = f"{config.checkpoint}/{job}_held/{uuid.uuid4().hex}"
+        new = written[folder] = Staged(
+            _with_late_rejected(rows, start_ms),
+            spark,
+            folder,
+            rejected=F.count("reason"),
+            clock_ms=F.coalesce(F.max(arrival_ms), F.lit(start_ms)),
+            newest_ms=F.max(F.when(usable & is_message, arrival_ms)),
+        )
+        if new.stats["rejected"]:
+            quarantine.upsert(rejected(new.rows))
+        if new.stats["newest_ms"] is not None:
+            held[folder] = new.stats["newest_ms"]
+
+        settled_ms = new.stats["clock_ms"] - config.disorder_seconds * SECOND_MS
+        end_ms = max(start_ms, settled_ms // step_ms * step_ms)
+        if held and end_ms > start_ms:
+            in_reach = usable & arrival_ms.between(start_ms - reach_ms, end_ms - 1)
+            messages = spark.read.schema(new.rows.schema).parquet(*held).where(in_reach)
+            handle(Finished(messages.drop("reason", "payload", "topic"), start_ms, end_ms))
+        needed = {name: newest for name, newest in held.items() if newest >= end_ms - reach_ms}
+        notes.write(batch, end_ms=end_ms, held=needed)
 
-    def release(windows: DataFrame, _: int) -> None:
-        end = F.col("window_end")
-        windows.persist()
-        try:
-            first_end, last_end = windows.agg(F.min(end), F.max(end)).first()
-            if first_end is None:
-                return
-            # Windows overlap: take all of the first, and of each later one only its newest step.
-            once = (end == first_end) | (F.unix_millis("arrived_at") >= end - step_ms)
-            rows = windows.select(end, F.inline("held")).where(once).drop("window_end")
-            with Staged(rows, messages.sparkSession) as staged:
-                handle(Finished(staged.rows, first_end - step_ms, last_end))
-        finally:
-            windows.unpersist()
-
-    return held.writeStream.foreachBatch(release)
+    return with_end_marker(screened, config).writeStream.foreachBatch(advance)
+
+
+def _with_late_rejected(screened: DataFrame, start_ms: int) -> DataFrame:
+    late = F.col("reason").isNull() & (F.unix_millis("arrived_at") < start_ms)
+    return screened.withColumns(
+        {
+            "reason": F.when(late, LATE).otherwise(F.col("reason")),
+            "payload": F.when(late, F.to_json(F.struct("*"))).otherwise(F.col("payload")),
+        }
+    )

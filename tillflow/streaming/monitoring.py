@@ -40,7 +40,8 @@ class _ProgressLog(StreamingQueryListener):
         )
         if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
             log.warning(
-                "%s dropped %d rows that came out of arrival order; raise disorder_seconds",
+                "%s dropped %d rows that came out of arrival order. The messages are in its "
+                "quarantine; raise disorder_seconds.",
                 progress.name,
                 dropped,
             )

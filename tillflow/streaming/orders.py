@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import utc_day
-from tillflow.functions.values import MONEY, parse_amount, parse_time, sum_or_zero
+from tillflow.functions.times import DAY_MS, SECOND_MS, SECOND_US, start_millis, utc_day
+from tillflow.functions.values import MONEY, parse_amount, parse_time
 from tillflow.operators.changes import DATABASE, INSERT, UPDATE, order_changes
 from tillflow.operators.decoding import screen
 from tillflow.operators.joins import restrict_to_ids
@@ -14,10 +14,12 @@ from tillflow.operators.orders import PAID, UNPAID, clean_orders
 from tillflow.operators.series import stack
 from tillflow.session import Report, log_report
 from tillflow.sources.schemas import NEW_ORDER
-from tillflow.sources.table import Table, TableSpec
+from tillflow.sources.table import REMOVED, Table, TableSpec
 from tillflow.sources.warehouse import ORDERS
 from tillflow.streaming.batches import Batch, each_accepted, each_batch
+from tillflow.streaming.notes import Notes
 from tillflow.streaming.runtime import Job, JobConfig, replay, start_job
+from tillflow.streaming.totals import add_to_totals, signed_changes
 
 ORDER_DOCUMENTS = TableSpec(
     "order_documents",
@@ -31,7 +33,10 @@ ORDER_DOCUMENTS = TableSpec(
 HOURLY_ORDERS = TableSpec(
     "hourly_orders",
     "dt date, hour string, order_count bigint, order_amount decimal(24,2)",
+    tracking="batch string, written_ns bigint",
     day="dt",
+    key=("dt", "hour"),
+    version=("written_ns",),
 )
 _COUNTED_ORDERS = TableSpec(
     "hourly_orders_counted",
@@ -50,13 +55,14 @@ UNPAID_ORDERS = TableSpec(
     day="dt",
     key=("order_id",),
 )
-_PAYMENT_STEPS = TableSpec(
-    "unpaid_orders_steps",
-    f"id string, user_id string, total_amount {MONEY}, deadline_us bigint, paid_us bigint",
-    tracking="change_type string, seq bigint, row_no int",
-    key=("id", "change_type"),
-    version=("paid_us", "seq", "row_no"),
-    first_wins=True,
+_OPEN_ORDERS = TableSpec(
+    "unpaid_orders_open",
+    UNPAID_ORDERS.columns,
+    tracking="steps bigint, dt date",
+    day="dt",
+    key=("order_id",),
+    version=("steps",),
+    movable=True,
 )
 
 
@@ -107,22 +113,23 @@ def order_document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_hourly_orders(spark: SparkSession, config: JobConfig) -> Job:
     """Keep the order count and amount of every hour, applying corrections to earlier orders.
 
-    A batch totals afresh the days that its orders lie on or have left. Nothing is added to a
-    running sum, so neither a correction nor a replayed batch can count an order twice.
+    A batch adds its orders to the totals and takes back the versions that they replace, so it
+    reads neither the day's other orders nor other days.
     """
     counted = Table(spark, config.output, _COUNTED_ORDERS)
     totals = Table(spark, config.output, HOURLY_ORDERS)
 
     def update(batch: Batch) -> None:
-        days = counted.upsert(clean_orders(batch.rows))
-        hourly = (
-            counted.read(days)
-            .groupBy(F.col("create_date").alias("dt"), F.col("create_hour").alias("hour"))
-            .agg(
-                F.count("*").alias("order_count"), sum_or_zero("total_amount").alias("order_amount")
+        with signed_changes(counted, clean_orders(batch.rows)) as changes:
+            add_to_totals(
+                totals,
+                changes.rows.withColumnsRenamed({"create_date": "dt", "create_hour": "hour"}),
+                changes.stats["days"],
+                config.batch_name(batch.number),
+                order_count=F.lit(1),
+                order_amount=F.col("total_amount"),
             )
-        )
-        totals.replace(hourly, days)
+            counted.upsert(changes.rows.where("sign = 1"))
 
     screened = screen(config.topics(spark, NEW_ORDER), NEW_ORDER)
     writer = each_accepted(screened, config, "hourly_orders", update)
@@ -139,30 +146,35 @@ def start_unpaid_orders(spark: SparkSession, config: JobConfig, database: str =
     """Watch the change log, and report each order whose deadline passes without a payment.
 
     Time is the arrival of the newest entry of any kind, so heartbeats keep it moving. Only an id's
-    first insert counts, however much later it is inserted again, which is why placements and
-    payments are remembered in a table and not in state that expires.
+    first insert counts, however much later it is inserted again, so Spark's state remembers every
+    id. Orders that await payment are stored by deadline day, and a batch reads the days falling due.
     """
-    steps = Table(spark, config.output, _PAYMENT_STEPS)
+    waiting = Table(spark, config.output, _OPEN_ORDERS)
     unpaid = Table(spark, config.output, UNPAID_ORDERS)
+    notes = Notes(spark, config, "unpaid_orders")
+    deadline = F.col("expires_at")
 
     def watch(batch: Batch) -> None:
         now_us = batch.stats["now_us"]
-        new_steps = batch.rows.dropna(subset="id").drop("arrived_at")
-        steps.upsert(new_steps)
-        relevant = steps.versions()
-        if last_day := unpaid.days()[-1:]:
-            # Deadlines up to the last reported one are settled, except for this batch's orders.
-            reported = unpaid.versions(last_day)
-            settled_us = reported.agg(F.unix_micros(F.max("expires_at"))).first()[0]
-            open_steps = relevant.where(F.col("deadline_us") > settled_us).unionByName(new_steps)
-            due = open_steps.where(F.col("deadline_us") < now_us)
-            relevant = restrict_to_ids(relevant, due, ["id"])
-        unpaid.upsert(_overdue(relevant, now_us))
+        since_us = notes.before(batch.number).get("now_us", now_us)
+        since, now = (F.timestamp_micros(F.lit(moment)) for moment in (since_us, now_us))
+        changed = batch.rows.dropna(subset="order_id")
+        waiting.upsert(changed)
+
+        overdue = [changed.where(~F.col(REMOVED) & (deadline < now)).drop(REMOVED)]
+        since_ms, now_ms = (moment * SECOND_MS // SECOND_US for moment in (since_us, now_us))
+        if days := [day for day in waiting.days() if since_ms - DAY_MS < start_millis(day) <= now_ms]:
+            falls_due = (deadline >= since) & (deadline < now)
+            candidates = waiting.versions(days).where(falls_due)
+            current = restrict_to_ids(waiting.read(days), candidates, ["order_id"])
+            overdue.append(current.where(falls_due))
+        unpaid.upsert(stack(overdue))
+        notes.write(batch.number, now_us=now_us)
 
     entries = config.feed(spark, "change_entries")
-    steps_and_clock = stack([_payment_steps(entries, database), entries.select("arrived_at")])
-    writer = each_batch(steps_and_clock, watch, now_us=F.max(F.unix_micros("arrived_at")))
-    return start_job(spark, config, unpaid_orders=writer)
+    standings = _standings(stack([_payment_steps(entries, database), entries.select("arrived_at")]))
+    writer = each_batch(standings, watch, now_us=F.max("now_us"))
+    return start_job(spark, config, unpaid_orders=writer.outputMode("update"))
 
 
 def _payment_steps(entries: DataFrame, database: str) -> DataFrame:
@@ -184,16 +196,26 @@ def _payment_steps(entries: DataFrame, database: str) -> DataFrame:
     )
 
 
-def _overdue(steps: DataFrame, now_us: int) -> DataFrame:
-    insert_order = F.when(F.col("change_type") == INSERT, F.struct("seq", "row_no"))
-    first_insert = F.min_by(F.struct("user_id", "total_amount", "deadline_us"), insert_order)
+def _standings(steps: DataFrame) -> DataFrame:
+    """Where each order stands that has had a deadline: `removed` unless it awaits payment.
+
+    One more row, without an id, has the time of the newest entry in `now_us`.
+    """
+    placement = F.struct("seq", "row_no", "user_id", "total_amount", "deadline_us")
     deadline, paid = F.col("deadline_us"), F.col("paid_us")
     return (
         steps.groupBy(F.col("id").alias("order_id"))
-        .agg(first_insert.alias("placed"), F.min(paid).alias("paid_us"))
-        .select("order_id", "placed.*", paid)
-        .where((deadline < now_us) & (paid.isNull() | (paid > deadline)))
-        .withColumn("expires_at", F.timestamp_micros(deadline))
+        .agg(
+            F.min(F.when(F.col("change_type") == INSERT, placement)).alias("placed"),
+            F.min(paid).alias("paid_us"),
+            F.max(deadline).alias("any_deadline_us"),
+            F.count("*").alias("steps"),
+            F.max(F.unix_micros("arrived_at")).alias("now_us"),
+        )
+        .where("any_deadline_us IS NOT NULL OR now_us IS NOT NULL")
+        .select("*", "placed.*")
+        .withColumn(REMOVED, deadline.isNull() | (paid <= deadline).eqNullSafe(True))
+        .withColumn("expires_at", F.timestamp_micros(F.coalesce(deadline, "any_deadline_us")))
         .withColumn("dt", utc_day("expires_at"))
     )
 

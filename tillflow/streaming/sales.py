@@ -2,34 +2,53 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import utc_day
-from tillflow.operators.decoding import accepted, as_history, screen
-from tillflow.operators.joins import restrict
+from tillflow.operators.decoding import accepted, as_history, rejected, screen, with_reason
+from tillflow.operators.joins import restrict, restrict_to_keys
 from tillflow.operators.orders import clean_lines, clean_orders
 from tillflow.operators.sales import Pairing, pair_by_arrival, with_buyer_on_arrival
+from tillflow.operators.search import postings
 from tillflow.operators.series import stack
-from tillflow.sources.feeds import write_files
+from tillflow.operators.versions import latest
+from tillflow.plans.sales import stored_province_map
+from tillflow.plans.search import search_grid
+from tillflow.session import side_by_side
 from tillflow.sources.inputs import read_input
-from tillflow.sources.schemas import NEW_ORDER, ORDER_DETAIL, USER_INFO, columns_ddl
-from tillflow.sources.table import Table, TableSpec
-from tillflow.sources.warehouse import SALES
-from tillflow.streaming.batches import Batch, each_batch, quarantining
+from tillflow.sources.schemas import NEW_ORDER, ORDER_DETAIL, USER_INFO
+from tillflow.sources.table import REMOVED, Table, TableSpec
+from tillflow.sources.warehouse import (
+    PROVINCE_UNITS,
+    SALE_TERMS,
+    SALE_VERSION,
+    SALES,
+    quarantine_of,
+)
+from tillflow.streaming.batches import Batch, each_result, upserts
+from tillflow.streaming.notes import Notes
 from tillflow.streaming.runtime import Job, JobConfig, replay, start_job, watermarked
+from tillflow.streaming.totals import add_to_totals, signed_changes
 
 SALE_PAIRS = "sale_pairs"
-_PAIR_COLUMNS = """line_seq order_seq order_detail_id order_id order_status create_time user_id
-    sku_id sku_price sku_name dt""".split()
-
+_PAIRS = TableSpec(
+    SALE_PAIRS,
+    """line_seq bigint, order_seq bigint, order_detail_id string, order_id string,
+    order_status string, create_time string, user_id string, sku_id string, sku_price double,
+    sku_name string, dt date""",
+    tracking="line_row int, order_row int",
+    day="dt",
+    key=("line_seq", "line_row", "order_seq", "order_row"),
+)
 USER_VERSIONS = TableSpec(
     "sales_user_versions",
     "id string, arrived_at timestamp, gender string, birthday string, user_level string",
     tracking="live boolean, seq bigint, row_no int",
-    key=("live", "seq", "row_no"),
+    key=("id", "live", "seq", "row_no"),
 )
 UNMATCHED_MESSAGES = TableSpec(
     "unmatched_messages",
@@ -40,14 +59,21 @@ UNMATCHED_MESSAGES = TableSpec(
 )
 
 
-def _records(spark: SparkSession, config: JobConfig, topic: str) -> DataFrame:
-    return accepted(screen(config.topics(spark, topic), topic))
+def _feeds(spark: SparkSession, config: JobConfig, *topics: str) -> dict[str, DataFrame]:
+    return {topic: config.topics(spark, topic) for topic in (NEW_ORDER, ORDER_DETAIL, *topics)}
 
 
-def _pairs(spark: SparkSession, config: JobConfig, pairing: Pairing, how: str) -> DataFrame:
-    orders = watermarked(clean_orders(_records(spark, config, NEW_ORDER)), config)
-    lines = watermarked(clean_lines(_records(spark, config, ORDER_DETAIL)), config)
-    return pair_by_arrival(orders, lines, pairing, how)
+def _records(feeds: Mapping[str, DataFrame], topic: str) -> DataFrame:
+    return accepted(screen(feeds[topic], topic))
+
+
+def _pairs(
+    feeds: Mapping[str, DataFrame], config: JobConfig, pairing: Pairing, how: str
+) -> DataFrame:
+    """Lines that name no order can't be paired, and stay out of the join and its state."""
+    orders = clean_orders(_records(feeds, NEW_ORDER))
+    lines = clean_lines(_records(feeds, ORDER_DETAIL)).where(F.col("order_id").isNotNull())
+    return pair_by_arrival(watermarked(orders, config), watermarked(lines, config), pairing, how)
 
 
 def start_sale_pairs(
@@ -55,25 +81,29 @@ def start_sale_pairs(
 ) -> Job:
     """Emit a sale row as soon as an order and one of its lines have both arrived.
 
-    Every pair of messages is emitted once, to a folder by day or to the `console`.
+    Every pair of messages is emitted once, to a table by day or to the `console`.
     """
-    pairs = _pairs(spark, config, pairing, "inner")
-    rows = pairs.withColumn("sku_price", F.col("sku_price").cast("double")).select(*_PAIR_COLUMNS)
-    folder = f"{config.output}/{SALE_PAIRS}"
-    writer = rows.writeStream.format("console") if console else write_files(rows, folder, "dt")
-    return start_job(
-        spark,
-        config,
-        sale_pairs=writer,
-        sale_pairs_quarantine=quarantining(spark, config, SALE_PAIRS, NEW_ORDER, ORDER_DETAIL),
-    )
+    config = config.in_whole_batches()
+    feeds = _feeds(spark, config)
+    messages = with_reason(stack(feeds.values()))
+    pairs = _pairs(feeds, config, pairing, "inner")
+    rows = pairs.withColumn("sku_price", F.col("sku_price").cast("double"))
+    table = Table(spark, config.output, _PAIRS)
+    if console:
+        quarantine = Table(spark, config.output, quarantine_of(SALE_PAIRS))
+        return start_job(
+            spark,
+            config,
+            sale_console=rows.select(*table.published().columns).writeStream.format("console"),
+            sale_console_quarantine=upserts(rejected(messages), quarantine),
+        )
+    writer = each_result(rows, messages, config, SALE_PAIRS, lambda batch: table.upsert(batch.rows))
+    return start_job(spark, config, sale_pairs=writer)
 
 
 def read_sale_pairs(spark: SparkSession, warehouse: str) -> DataFrame:
     """The sale rows that have been emitted."""
-    types = {"line_seq": "bigint", "order_seq": "bigint", "sku_price": "double", "dt": "date"}
-    reader = spark.read.schema(columns_ddl(_PAIR_COLUMNS, **types))
-    return reader.parquet(f"{warehouse}/{SALE_PAIRS}")
+    return Table(spark, warehouse, _PAIRS).published()
 
 
 def sale_detail_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,12 +114,17 @@ def sale_detail_job(spark: SparkSession, data_dir: str) -> DataFrame:
 class _SaleWriter:
     """Stores batches in which each row is either a pair or, in `user`, a user version."""
 
-    def __init__(self, spark: SparkSession, warehouse: str) -> None:
-        self.users = Table(spark, warehouse, USER_VERSIONS)
-        self.sales = Table(spark, warehouse, SALES)
-        self._newest_order_us = 0
-        if self.sales.days():
-            self._newest_order_us = self.sales.versions().agg(F.max("order_arrived_us")).first()[0]
+    def __init__(
+        self, spark: SparkSession, config: JobConfig, term_index: bool, province_map: bool
+    ) -> None:
+        self._config = config
+        self.users = Table(spark, config.output, USER_VERSIONS)
+        self._sales = Table(spark, config.output, SALES)
+        self._terms = Table(spark, config.output, SALE_TERMS)
+        self._units = Table(spark, config.output, PROVINCE_UNITS)
+        self._notes = Notes(spark, config, "sales")
+        wanted = {self._update_index: term_index, self._update_map: province_map}
+        self._followers = [follower for follower in wanted if wanted[follower]]
 
     @staticmethod
     def aggregates() -> dict[str, Column]:
@@ -101,21 +136,45 @@ class _SaleWriter:
 
     def store(self, batch: Batch) -> None:
         """Store the user versions, then the pairs with their buyers."""
+        newest_order_us = self._notes.before(batch.number).get("newest_order_us", 0)
         pairs = batch.rows.where(F.col("user").isNull())
         if (since_us := batch.stats["first_user_us"]) is not None:
             new_users = batch.rows.where(F.col("user").isNotNull()).select("user.*")
             self.users.upsert(new_users)
-            if since_us <= self._newest_order_us:
+            if since_us <= newest_order_us:
                 pairs = stack([pairs, self._outdated_sales(new_users, since_us)])
-        self.sales.upsert(with_buyer_on_arrival(pairs, self.users.versions()))
-        self._newest_order_us = max(self._newest_order_us, batch.stats["last_order_us"] or 0)
+        buyers = restrict_to_keys(self.users.versions(), pairs.selectExpr("user_id AS id"), "id")
+        self._store_sales(with_buyer_on_arrival(pairs, buyers), batch.number)
+        newest_order_us = max(newest_order_us, batch.stats["last_order_us"] or 0)
+        self._notes.write(batch.number, newest_order_us=newest_order_us)
+
+    def _store_sales(self, sales: DataFrame, batch: int) -> None:
+        if not self._followers:
+            self._sales.upsert(sales)
+            return
+        with signed_changes(self._sales, sales) as changes:
+            steps = (partial(follow, changes.rows, batch) for follow in self._followers)
+            side_by_side(sales.sparkSession, *steps)
+            self._sales.upsert(changes.rows.where("sign = 1"))
+
+    def _update_index(self, changes: DataFrame, batch: int) -> None:
+        """Index the new versions, and take back the entries that only the old ones had."""
+        sale = Window.partitionBy("order_detail_id").orderBy(F.desc("sign"))
+        as_of_new = changes.withColumns({name: F.first(name).over(sale) for name in SALE_VERSION})
+        entries = latest(postings(as_of_new), SALE_TERMS.key, ["sign"])
+        self._terms.upsert(entries.withColumn(REMOVED, F.col("sign") < 0))
+
+    def _update_map(self, changes: DataFrame, batch: int) -> None:
+        measures = {"sales": F.lit(1), "units": F.col("sku_num")}
+        name = self._config.batch_name(batch)
+        add_to_totals(self._units, changes.where("live"), None, name, **measures)
 
     def _outdated_sales(self, new_users: DataFrame, since_us: int) -> DataFrame:
         """The stored sales that these versions may still apply to.
 
         There rarely are any, but a batch can end between an order and a version of its instant.
         """
-        recent = self.sales.versions().where(F.col("order_arrived_us") >= since_us)
+        recent = self._sales.versions().where(F.col("order_arrived_us") >= since_us)
         return restrict(recent, new_users.selectExpr("id AS user_id"), ["user_id"])
 
 
@@ -124,23 +183,27 @@ def start_sale_store(
     config: JobConfig,
     user_history: DataFrame | None = None,
     pairing: Pairing = Pairing(),
+    term_index: bool = False,
+    province_map: bool = False,
 ) -> Job:
     """Keep the sale table: one row per line, with its buyer as known when the order arrived.
 
     `user_history` is stored along with the user topic, so a restart needn't pass it again. User
-    messages travel in the same query as the pairs, so the two can't race.
+    messages travel in the same query as the pairs, so the two can't race. With `term_index` and
+    `province_map`, each batch also updates the search index and the units sold per province; these
+    cover the sales that were streamed while they were on.
     """
-    writer = _SaleWriter(spark, config.output)
+    config = config.in_whole_batches()
+    writer = _SaleWriter(spark, config, term_index, province_map)
     if user_history is not None:
-        writer.users.upsert(as_history(user_history.dropna(subset="id")))
-    user_messages = _records(spark, config, USER_INFO).select(F.struct("*").alias("user"))
-    both = stack([_pairs(spark, config, pairing, "inner"), user_messages])
-    return start_job(
-        spark,
-        config,
-        sales=each_batch(both, writer.store, **writer.aggregates()),
-        sales_quarantine=quarantining(spark, config, "sales", NEW_ORDER, ORDER_DETAIL, USER_INFO),
-    )
+        known = as_history(user_history.dropna(subset="id"))
+        writer.users.upsert(known.repartitionByRange("id", "seq"))
+    feeds = _feeds(spark, config, USER_INFO)
+    user_messages = _records(feeds, USER_INFO).select(F.struct("*").alias("user"))
+    both = stack([_pairs(feeds, config, pairing, "inner"), user_messages])
+    messages = with_reason(stack(feeds.values()))
+    sales = each_result(both, messages, config, "sales", writer.store, **writer.aggregates())
+    return start_job(spark, config, sales=sales)
 
 
 def sale_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,14 +212,33 @@ def sale_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return Table(spark, replay(spark, data_dir, "topic_messages", start), SALES).published()
 
 
+def live_search_grid(spark: SparkSession, data_dir: str, keyword: str = "smart lamp") -> DataFrame:
+    """Replay the topics into the sale table and its term index, and answer the search grid."""
+    start = partial(start_sale_store, term_index=True)
+    warehouse = replay(spark, data_dir, "topic_messages", start)
+    return search_grid(spark, warehouse, read_input(spark, data_dir, "sku_info"), keyword)
+
+
+def live_province_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the topics into the sale table and its province totals, and return the map."""
+    start = partial(start_sale_store, province_map=True)
+    warehouse = replay(spark, data_dir, "topic_messages", start)
+    return stored_province_map(spark, warehouse, read_input(spark, data_dir, "provinces"))
+
+
 def start_unmatched_messages(
     spark: SparkSession, config: JobConfig, pairing: Pairing = Pairing()
 ) -> Job:
-    """Report each order and line whose partner didn't arrive in time, once its wait is over."""
+    """Report each order and line whose partner didn't arrive in time, once its wait is over.
+
+    A line that names no order has nothing to wait for, and is reported without being joined.
+    """
+    config = config.in_whole_batches()
+    feeds = _feeds(spark, config)
     table = Table(spark, config.output, UNMATCHED_MESSAGES)
     is_order = F.col("line_seq").isNull()
     alone = (
-        _pairs(spark, config, pairing, "full_outer")
+        _pairs(feeds, config, pairing, "full_outer")
         .where(is_order | F.col("order_seq").isNull())
         .select(
             F.when(is_order, NEW_ORDER).otherwise(ORDER_DETAIL).alias("topic"),
@@ -174,7 +256,11 @@ def start_unmatched_messages(
         unmatched = batch.rows.groupBy(*alone.columns).count().where(F.col("count") >= copies)
         table.upsert(unmatched.withColumn("dt", utc_day("arrived_at")))
 
-    return start_job(spark, config, unmatched_messages=each_batch(alone, report))
+    lines = screen(feeds[ORDER_DETAIL], ORDER_DETAIL, ["order_id"])
+    orderless = lines.where("reason IS NULL AND order_id IS NULL").select(*alone.columns)
+    both, messages = stack([alone, orderless]), stack(feeds.values())
+    writer = each_result(both, messages, config, "unmatched_messages", report)
+    return start_job(spark, config, unmatched_messages=writer)
 
 
 def live_unmatched_messages(spark: SparkSession, data_dir: str) -> DataFrame:
