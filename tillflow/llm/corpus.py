@@ -40,15 +40,16 @@ def stage(rows: DataFrame, **aggregates: Column) -> Staged:
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Leave out rows without a `doc_id`, and of rows that share one keep the greatest `text`.
 
-    Only the ids are shuffled to find out whether any is repeated, which is rare.
+    Equal texts are told apart by the JSON form of their rows. Only the ids are shuffled to find out
+    whether any is repeated, which is rare.
     """
     known = docs.where(F.col("doc_id").isNotNull())
     if known.groupBy("doc_id").count().where("count > 1").isEmpty():
         return known
-    others = [f"`{name}`" for name in docs.columns if name not in ("doc_id", "text")]
-    greatest = F.max_by(F.struct("text", *others), F.struct("text")).alias("row")
-    chosen = known.groupBy("doc_id").agg(greatest).select("doc_id", "row.*")
-    return chosen.select(*(f"`{name}`" for name in docs.columns))
+    row = F.col("row")
+    greatest = F.max_by(row, F.struct(row["text"], F.to_json(row))).alias("row")
+    rows = known.select("doc_id", F.struct("*").alias("row"))
+    return rows.groupBy("doc_id").agg(greatest).select("row.*")
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
