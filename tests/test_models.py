@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from datetime import date
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +13,7 @@ import pytest
 
 from tests.comparing import run_sql
 from tests.tables import frame, rows_of
+from tillflow.definitions import definition
 from tillflow.models.abuse import coupon_abuse_model
 from tillflow.models.forecast import hourly_order_forecast
 from tillflow.models.recommendations import sku_recommendations
@@ -40,6 +43,20 @@ def assert_same_numbers(left, right):
     assert [row[-1] for row in left] == pytest.approx([row[-1] for row in right], abs=1e-9)
 
 
+def answer(sql: str, data_dir: str) -> list[tuple]:
+    return [tuple(row.values()) for row in run_sql(sql, data_dir).to_pylist()]
+
+
+def auc_of_all_pairs(scores: dict, labels: dict) -> float:
+    yes, no = (np.array([scores[key] for key in labels if labels[key] == side]) for side in (1, 0))
+    return (np.sign(yes[:, None] - no).mean() + 1) / 2
+
+
+def test_ranking_quality_tells_the_closest_chances_apart(spark):
+    scored = frame(spark, "chance double, label int", [(0.5 + 1e-12, 1), (0.5, 0)])
+    assert ranking_quality(scored, "chance")["auc"] == 1
+
+
 def test_ranking_quality_counts_ties_half(spark):
     scored = frame(spark, "chance double, label int", [(0.9, 1), (0.5, 1), (0.5, 0), (0.1, 0)])
     expected = {"positives": 2, "negatives": 2, "auc": 3.5 / 4, "mean_chance": 0.5}
@@ -49,7 +66,10 @@ def test_ranking_quality_counts_ties_half(spark):
 def test_abuse_scores_rank_held_out_verdicts_without_using_them(spark, data_dir, tmp_path):
     quality = {}
     scores = coupon_abuse_model(spark, data_dir, str(tmp_path), report=quality.update)
-    assert quality["auc"] > 0.85
+    later = """SELECT mid, abusive FROM device_reviews SEMI JOIN event_logs USING (mid)
+        WHERE reviewed_at >= '2024-03-04 00:00:00+00'"""
+    auc = auc_of_all_pairs(dict(rows_of(scores, "mid", "score")), dict(answer(later, data_dir)))
+    assert auc > 0.85 and quality["auc"] == pytest.approx(auc)
     assert list(tmp_path.glob("models/coupon_abuse/*/metadata"))
 
     flipped = """SELECT * REPLACE (if(reviewed_at < '2024-03-04 00:00:00+00', abusive, 1 - abusive)
@@ -61,9 +81,13 @@ def test_abuse_scores_rank_held_out_verdicts_without_using_them(spark, data_dir,
 def test_return_chances_are_sharp_and_calibrated_without_the_future(spark, data_dir, tmp_path):
     quality = {}
     chances = device_return_model(spark, data_dir, report=quality.update)
-    returned = quality["positives"] / (quality["positives"] + quality["negatives"])
-    assert quality["auc"] > 0.8
-    assert quality["mean_chance"] == pytest.approx(returned, abs=0.07)
+    week = """SELECT DISTINCT mid FROM startup_logs
+        WHERE epoch_ms(ts)::DATE BETWEEN '2024-02-22' AND '2024-02-28'"""
+    predicted, back = dict(rows_of(chances, "mid", "return_chance")), set(answer(week, data_dir))
+    returned = {mid: (mid,) in back for mid in predicted}
+    auc = auc_of_all_pairs(predicted, returned)
+    assert auc > 0.8 and quality["auc"] == pytest.approx(auc)
+    assert np.mean([*predicted.values()]) == pytest.approx(np.mean([*returned.values()]), abs=0.07)
 
     past = "FROM startup_logs WHERE ts < epoch_ms(TIMESTAMP '2024-02-22')"
     other = altered(data_dir, tmp_path, "startup_logs", past)
@@ -74,7 +98,14 @@ def test_the_forecast_halves_the_flat_error_without_the_future(spark, data_dir,
     errors = {}
     forecast = hourly_order_forecast(spark, data_dir, report=errors.update)
     assert forecast.where("forecast >= 0").select("dt", "hour").distinct().count() == 168
-    assert errors["error"] < 0.5 * errors["flat_error"]
+    orders = f"SELECT create_date, create_hour FROM ({definition('order_store_backfill')})"
+    actual = Counter(answer(orders, data_dir))
+    past = [day for day, _ in actual.elements() if day < date(2024, 2, 22)]
+    flat = len(past) / (24 * len(set(past)))
+    outcomes = [(actual[day, hour], expected) for day, hour, expected in rows_of(forecast)]
+    error = sum(abs(real - expected) for real, expected in outcomes)
+    assert error < 0.5 * sum(abs(real - flat) for real, _ in outcomes)
+    assert errors["error"] == pytest.approx(error)
 
     doubled = """FROM order_info UNION ALL SELECT * REPLACE (-seq AS seq, 'extra' || id AS id)
         FROM order_info WHERE create_time >= '2024-02-22'"""
@@ -82,10 +113,37 @@ def test_the_forecast_halves_the_flat_error_without_the_future(spark, data_dir,
     assert_same_numbers(forecast, hourly_order_forecast(spark, other))
 
 
-def test_recommendations_beat_the_best_sellers(spark, data_dir):
-    hits = {}
-    sku_recommendations(spark, data_dir, report=hits.update)
-    assert hits["hits"] > 1.2 * hits["baseline_hits"] > 200
+def test_old_history_still_gives_a_forecast(spark, samples):
+    forecast = hourly_order_forecast(spark, str(samples / "sf0.01"), cutoff=date(2030, 1, 1))
+    assert sum(expected for *_, expected in rows_of(forecast)) > 100
+
+
+def test_recommendations_beat_the_best_sellers_without_the_future(spark, data_dir, tmp_path):
+    reported, owned, later = {}, defaultdict(set), set()
+    found = rows_of(sku_recommendations(spark, data_dir, report=reported.update))
+    sales = f"""SELECT user_id, sku_id, dt < '2024-02-22' FROM ({definition("sale_detail_backfill")})
+        WHERE user_id IS NOT NULL AND sku_id IS NOT NULL"""
+    for user, sku, is_past in answer(sales, data_dir):
+        if is_past:
+            owned[user].add(sku)
+        else:
+            later.add((user, sku))
+    buyers = Counter(sku for skus in owned.values() for sku in skus)
+    ranking = sorted(buyers, key=lambda sku: (-buyers[sku], sku))
+    popular = {
+        (user, sku)
+        for user in owned
+        for sku in islice((sku for sku in ranking if sku not in owned[user]), 10)
+    }
+    hits = len({user for user, _, sku in found if (user, sku) in later})
+    baseline = len({user for user, _ in popular & later})
+    assert hits > 1.2 * baseline > 200
+    assert (reported["hits"], reported["baseline_hits"]) == (hits, baseline)
+
+    swapped = """SELECT * REPLACE (if(create_time >= '2024-02-22', user_id || '0', user_id)
+        AS user_id) FROM order_info"""
+    other = altered(data_dir, tmp_path, "order_info", swapped)
+    assert rows_of(sku_recommendations(spark, other)) == found
 
 
 def test_buyers_get_ten_new_products_or_all_that_are_left(spark, awkward_dir):

@@ -13,33 +13,38 @@ from tillflow.plans.records import read_orders
 from tillflow.session import Report, log_report, warehouse_dir
 from tillflow.sources.scratch import Staged
 
-_HISTORY_DAYS = 56
+# A day this old has a quarter of the full weight, and one three times as old a sixteenth.
+_FADING_DAYS = 28
+_NEARBY_DAYS = 28
 _ORDINARY_WITHIN = 2.0
 
 
 def with_forecast(hours: DataFrame, cutoff: date) -> DataFrame:
-    """Add `forecast` to rows of `dt`, `hour` and `orders`, from the eight weeks before `cutoff`.
+    """Add `forecast` to rows of `dt`, `hour` and `orders`, from all days before `cutoff`.
 
-    It is the mean of weekdays or of weekends, times the hour's share of a day. Days with more than
-    twice or less than half the orders of a typical one, such as promotions and outages, are left
-    out.
+    It is the mean of weekdays or of weekends, times the hour's share of a day, with older days
+    weighing less. Days with more than twice or less than half the orders of a typical one of their
+    time, such as promotions and outages, are left out.
     """
-    orders = F.col("orders")
-    past = F.datediff(F.lit(cutoff), "dt").between(1, _HISTORY_DAYS)
+    orders, day_total, weight = F.col("orders"), F.col("day_total"), F.col("weight")
     same_hour = Window.partitionBy("hour")
     same_kind_of_day = Window.partitionBy("hour", F.weekday("dt") >= 5)
+    nearby = same_hour.orderBy(F.unix_date("dt")).rangeBetween(-_NEARBY_DAYS, _NEARBY_DAYS)
 
-    day_total = F.col("day_total")
-    size = F.try_divide(day_total, F.median(F.nullifzero(day_total)).over(same_hour))
-    ordinary_total = F.when(F.col("ordinary"), day_total)
+    total = F.when(F.col("dt") < cutoff, F.sum(orders).over(Window.partitionBy("dt")))
+    size = F.try_divide(day_total, F.percentile(F.nullifzero(day_total), 0.5).over(nearby))
+    ordinary = size.between(1 / _ORDINARY_WITHIN, _ORDINARY_WITHIN)
+    fading = F.pow(1 + F.datediff(F.lit(cutoff), "dt") / _FADING_DAYS, -2)
     level = F.coalesce(
-        *(F.avg(ordinary_total).over(days) for days in (same_kind_of_day, same_hour))
+        *(
+            F.try_divide(F.sum(weight * day_total).over(days), F.sum(weight).over(days))
+            for days in (same_kind_of_day, same_hour)
+        )
     )
-    ordinary_orders = F.sum(F.when(F.col("ordinary"), orders)).over(same_hour)
-    share = F.try_divide(ordinary_orders, F.sum(ordinary_total).over(same_hour))
+    share = F.try_divide(*(F.sum(weight * value).over(same_hour) for value in (orders, day_total)))
     return (
-        hours.withColumn("day_total", F.when(past, F.sum(orders).over(Window.partitionBy("dt"))))
-        .withColumn("ordinary", size.between(1 / _ORDINARY_WITHIN, _ORDINARY_WITHIN))
+        hours.withColumn("day_total", total)
+        .withColumn("weight", F.when(ordinary, fading))
         .select(*hours.columns, F.coalesce(level * share, F.lit(0.0)).alias("forecast"))
     )
 

@@ -1,98 +1,80 @@
-"""Recommend to each buyer products that they haven't bought, from what others went on to buy.
+"""Recommend to each buyer products that they haven't bought, from what similar buyers have.
 
-The model is item-to-item collaborative filtering. A product scores its overall popularity, plus its
-affinity with each product that the buyer has. Popularity alone keeps every product eligible.
+The model is a matrix factorisation for implicit feedback (Hu, Koren and Volinsky, 2008), fitted by
+alternating least squares. Every past purchase counts, and no two purchases are ever paired up.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.values import sum_or_zero
-from tillflow.models.training import DEFAULT_CUTOFF, report_quality
-from tillflow.operators.joins import before_fan_out, lookup
-from tillflow.operators.ordered import scan, sum_before, sum_of_all
+from tillflow.models.training import DEFAULT_CUTOFF, report_quality, save_and_load
+from tillflow.operators.joins import lookup
+from tillflow.operators.ordered import scan, sum_before
 from tillflow.operators.series import stack
 from tillflow.operators.versions import top_places
 from tillflow.plans.records import read_sales
 from tillflow.session import Report, log_report, side_by_side, warehouse_dir
 from tillflow.sources.scratch import Staged
-from tillflow.sources.table import TableSpec, store
+from tillflow.sources.table import Table, TableSpec, store
 
-SKU_POPULARITY = TableSpec("sku_popularity", "sku_id string, rank bigint, popularity double")
-SKU_AFFINITY = TableSpec("sku_affinity", "owned string, sku_id string, affinity double")
+# The numbers by which the saved model knows buyers and products.
+BUYER_NUMBERS = TableSpec("recommender_buyers", "user_id string, user int, count bigint")
+SKU_NUMBERS = TableSpec("recommender_skus", "sku_id string, item int, count bigint")
 RECOMMENDATIONS = TableSpec("sku_recommendations", "user_id string, place int, sku_id string")
 
-# Two products are related by a buyer who bought them within this many purchases of each other.
-_CONTEXT = 8
-# The size of a product's neighbourhood in the model.
-_NEIGHBOURS = 50
-# Affinities of a product seen in few contexts are shrunk as if it had this many more, all empty.
-_SHRINKAGE = 100
+_FACTORISATION = {"rank": 16, "alpha": 10.0, "regParam": 2.0, "maxIter": 8, "seed": 0}
+_TASKS_PER_COUNT = 256
 
 
-def learn_popularity(owned: DataFrame) -> DataFrame:
-    """Rank all products by their number of buyers, and give each its share of all purchases.
+def numbered(owned: DataFrame, key: str, name: str) -> DataFrame:
+    """Number the values of `key` from 0, those with the greatest `count` of purchases first."""
+    part = F.pmod(F.xxhash64(key), F.lit(_TASKS_PER_COUNT)) - F.col("count") * _TASKS_PER_COUNT
+    counts = owned.groupBy(key).count().withColumn("part", part)
+    return scan(counts, [], ["part", key], 1, **{name: sum_before(F.lit(1))})
 
-    Only one row per distinct number of buyers is put in a single order, not the products.
-    """
-    counts = owned.groupBy("sku_id").count().withColumn("fewer", -F.col("count"))
-    measures = {"ahead": sum_before(F.lit(1)), "total": sum_of_all(F.col("count"))}
-    ranked = scan(counts, key=[], order=["fewer", "sku_id"], stretch=1, **measures)
-    return ranked.selectExpr("sku_id", "ahead + 1 AS rank", "count / total AS popularity")
-
-
-def learn_affinity(owned: DataFrame) -> DataFrame:
-    """For each product, the chance of finding another among the purchases around it.
 
-    A buyer has one row per product, so even the busiest is no larger than the catalogue, and
-    contributes in proportion to their purchases and not to the square of them.
-    """
-    history = Window.partitionBy("user_id").orderBy("last_time", "sku_id")
-    steps = [step for step in range(-_CONTEXT, _CONTEXT + 1) if step]
-    around = F.array_compact(F.array(*(F.lead("sku_id", step).over(history) for step in steps)))
-    contexts = owned.select(F.col("sku_id").alias("owned"), around.alias("around"))
-    totals = contexts.groupBy("owned").agg(F.sum(F.size("around")).alias("total"))
-    together = contexts.select("owned", F.explode("around").alias("sku_id"))
-    counts = together.groupBy("owned", "sku_id").count()
-    closest = top_places(counts, ["owned"], [F.desc("count"), F.asc("sku_id")], _NEIGHBOURS)
-    affinity = F.col("count") / (F.col("total") + _SHRINKAGE)
-    return lookup(closest, totals, "owned", "inner").withColumn("affinity", affinity)
+def learn_tastes(owned: DataFrame, buyers: DataFrame, skus: DataFrame) -> ALSModel:
+    """Factorise the matrix of who owns what, which must not be empty."""
+    blocks = owned.sparkSession.sparkContext.defaultParallelism
+    cells = lookup(lookup(owned, buyers, "user_id"), skus.drop("count"), "sku_id")
+    estimator = ALS(implicitPrefs=True, numUserBlocks=blocks, numItemBlocks=blocks, **_FACTORISATION)
+    return estimator.fit(cells.selectExpr("user", "item", "1F AS rating"))
 
 
 def recommend(
-    owned: DataFrame, popularity: DataFrame, affinity: DataFrame | None, places: int
+    model: ALSModel, owned: DataFrame, buyers: DataFrame, skus: DataFrame, places: int
 ) -> DataFrame:
-    """Each buyer's best unowned products; without `affinity`, simply the most popular ones.
+    """Each buyer's unowned products that the model rates highest.
 
-    A buyer with n products can exclude at most n of the ranking, so its first n + `places` hold all
-    products that could win on popularity alone.
+    A buyer with n products can exclude at most n of their ranking, so its first n + `places` are
+    enough. Buyers are served in a few classes of n, so that a big one lengthens nobody else's list.
     """
-    ranks = F.explode(F.sequence(F.lit(1), F.col("count") + places)).alias("rank")
-    head = owned.groupBy("user_id").count().select("user_id", ranks)
-    # Buyers bring cues, the products they own and the ranks they reach, and each cue makes offers.
-    by_rank, by_product = "concat('rank ', rank) AS cue", "concat('owns ', sku_id) AS cue"
-    cues = stack([head.selectExpr("user_id", by_rank), owned.selectExpr("user_id", by_product)])
-    offers = [
-        popularity.selectExpr(by_rank, "sku_id", "popularity", "0D AS affinity"),
-        popularity.selectExpr(by_product, "sku_id", "true AS has_it"),
-    ]
-    if affinity is not None:
-        related = lookup(affinity, popularity, "sku_id", "inner")
-        offers.append(related.withColumn("cue", F.concat(F.lit("owns "), "owned")))
-    # Affinities are summed as whole numbers, so that ties don't depend on the order of rows.
-    score = F.max("popularity") + sum_or_zero(F.floor(F.col("affinity") * 1e12)) / 1e12
-    # In a left join only the offers can be broadcast, and then each buyer is scored in place.
-    scored = (
-        lookup(before_fan_out(cues, "user_id"), stack(offers), "cue")
-        .groupBy("user_id", "sku_id")
-        .agg(score.alias("score"), F.bool_or("has_it").alias("has_it"))
-        .where(F.col("has_it").isNull() & F.col("score").isNotNull())
+    classed = buyers.withColumn("most", F.pow(8, F.ceil(F.log2("count") / 3)).cast("int"))
+    rankings = stack(
+        model.recommendForUserSubset(classed.where(F.col("most") == most), most + places)
+        for (most,) in classed.select("most").distinct().collect()
     )
-    return top_places(scored, ["user_id"], [F.desc("score"), F.asc("sku_id")], places)
+    rated = rankings.select("user", F.inline("recommendations"))
+    return _best_unowned(lookup(rated, buyers, "user"), owned, skus, places)
+
+
+def best_sellers(owned: DataFrame, buyers: DataFrame, skus: DataFrame, places: int) -> DataFrame:
+    """The baseline: each buyer's unowned products with the most buyers, ties by `sku_id`."""
+    counts = skus.select("sku_id", (-F.col("count")).alias("fewer"))
+    ranking = scan(counts, [], ["fewer", "sku_id"], 1, item=sum_before(F.lit(1)))
+    head = buyers.withColumn("item", F.explode(F.sequence(F.lit(0), F.col("count") + places - 1)))
+    return _best_unowned(head.withColumn("rating", -F.col("item")), owned, ranking, places)
+
+
+def _best_unowned(rated: DataFrame, owned: DataFrame, skus: DataFrame, places: int) -> DataFrame:
+    named = lookup(rated, skus.select("item", "sku_id"), "item", "inner")
+    unowned = named.join(owned, ["user_id", "sku_id"], "left_anti")
+    return top_places(unowned, ["user_id"], [F.desc("rating"), F.asc("sku_id")], places)
 
 
 def count_hits(recommended: DataFrame, bought_later: DataFrame) -> int:
@@ -114,28 +96,23 @@ def sku_recommendations(
     Later sales serve only to report the hits, beside those of recommending the best sellers.
     """
     output = warehouse_dir(spark, output)
-    past = F.col("dt") < cutoff
-    purchases = Staged(
-        read_sales(spark, data_dir)
-        .dropna(subset=["user_id", "sku_id"])
-        .groupBy("user_id", "sku_id")
-        .agg(
-            F.max(F.when(past, F.col("create_time"))).alias("last_time"),
-            F.bool_or(~past).alias("later"),
+    table = Table(spark, output, RECOMMENDATIONS)
+    sales = read_sales(spark, data_dir).withColumn("past", F.col("dt") < cutoff)
+    distinct = sales.select("user_id", "sku_id", "past").dropna().distinct()
+    with Staged(distinct, owned=F.count_if("past")) as purchases:
+        owned, later = purchases.rows.where("past"), purchases.rows.where("NOT past")
+        buyers, skus = side_by_side(
+            spark,
+            lambda: store(numbered(owned, "user_id", "user"), BUYER_NUMBERS, output).read(),
+            lambda: store(numbered(owned, "sku_id", "item"), SKU_NUMBERS, output).read(),
         )
-    ).rows
-    owned, later = purchases.dropna(subset="last_time"), purchases.where("later")
-    popularity, affinity = side_by_side(
-        spark,
-        lambda: store(learn_popularity(owned), SKU_POPULARITY, output).read(),
-        lambda: store(learn_affinity(owned), SKU_AFFINITY, output).read(),
-    )
-    table, baseline_hits = side_by_side(
-        spark,
-        lambda: store(recommend(owned, popularity, affinity, places), RECOMMENDATIONS, output),
-        lambda: count_hits(recommend(owned, popularity, None, places), later),
-    )
-    recommended = table.read()
-    hits = {"hits": count_hits(recommended, later), "baseline_hits": baseline_hits}
+        recommended = baseline = best_sellers(owned, buyers, skus, places)
+        if purchases.stats["owned"]:
+            model = save_and_load(learn_tastes(owned, buyers, skus), output, "sku_tastes")
+            recommended = recommend(model, owned, buyers, skus, places)
+        _, baseline_hits = side_by_side(
+            spark, lambda: table.replace(recommended), lambda: count_hits(baseline, later)
+        )
+        hits = {"hits": count_hits(table.read(), later), "baseline_hits": baseline_hits}
     report_quality(spark, output, "sku_recommendations", hits, report)
-    return recommended
+    return table.read()

@@ -11,18 +11,20 @@ from typing import TypeVar
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.operators.ordered import scan, sum_before
 from tillflow.operators.series import as_rows
 from tillflow.session import Report
 from tillflow.sources import files
+from tillflow.sources.scratch import Staged
 
 # The first day that the models which look ahead are not allowed to see, unless told otherwise.
 DEFAULT_CUTOFF = date(2024, 2, 22)
 
 _PRIOR_WEIGHT = 0.01
-_SCORE_DECIMALS = 5
+_SCORE_RANGES = 100_000
 
 FittedModel = TypeVar("FittedModel", bound=Model)
 
@@ -76,18 +78,19 @@ def with_chance(model: LogisticRegressionModel, rows: DataFrame, name: str) -> D
 def ranking_quality(scored: DataFrame, chance: str) -> dict[str, float | None]:
     """Measure a `chance` against a 0 or 1 `label`.
 
-    `auc` is how often a random positive outscores a random negative, ties counting half. Chances
-    are compared to five decimals, which bounds the number of rows that have to be put in order.
+    `auc` is how often a random positive outscores a random negative, ties counting half. It is
+    exact: ranges of chances are put in order by different tasks.
     """
     positive = F.col("label").cast("int") == 1
-    levels = scored.groupBy(F.round(chance, _SCORE_DECIMALS).alias("level")).agg(
+    levels = scored.groupBy(F.col(chance).alias("level")).agg(
         F.count_if(positive).alias("yes"), F.count_if(~positive).alias("no")
     )
-    beaten = F.sum("no").over(Window.orderBy("level")) - F.col("no") / 2
-    quality = levels.withColumn("beaten", beaten).selectExpr(
-        "sum(yes) AS positives",
-        "sum(no) AS negatives",
-        "try_divide(sum(yes * beaten), double(sum(yes)) * sum(no)) AS auc",
-        "try_divide(sum(level * (yes + no)), sum(yes + no)) AS mean_chance",
-    )
-    return quality.first().asDict()
+    with Staged(levels.withColumn("range", F.floor(F.col("level") * _SCORE_RANGES))) as ranged:
+        ordered = scan(ranged.rows, [], ["range", "level"], 1, beaten=sum_before(F.col("no")))
+        quality = ordered.selectExpr(
+            "sum(yes) AS positives",
+            "sum(no) AS negatives",
+            "try_divide(sum(yes * (beaten + no / 2)), double(sum(yes)) * sum(no)) AS auc",
+            "try_divide(sum(level * (yes + no)), sum(yes + no)) AS mean_chance",
+        )
+        return quality.first().asDict()
