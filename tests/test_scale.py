@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.tables import deliver, message, ms, rows_of
 from tillflow import session
 from tillflow.operators.activity import first_launches
 from tillflow.operators.decoding import accepted, screen
@@ -15,10 +16,15 @@ from tillflow.operators.joins import as_of, lookup
 from tillflow.operators.sales import Pairing, pair_by_arrival
 from tillflow.operators.search import page
 from tillflow.operators.versions import latest
+from tillflow.plans import estimates
 from tillflow.plans.dashboard import hourly_chart_series
+from tillflow.plans.feed_health import feed_quality_daily, rejected_messages_daily
 from tillflow.plans.records import read_launches, read_lines, read_orders
 from tillflow.session import settings
 from tillflow.sources.inputs import read_input
+from tillflow.sources.scratch import Staged
+from tillflow.sources.table import Table
+from tillflow.streaming import devices, sales
 
 AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "16",
@@ -102,6 +108,41 @@ def test_a_page_is_taken_without_sorting_all_hits(spark, awkward_dir, capsys):
     assert "Exchange" not in plan
 
 
+def test_feed_reports_scan_each_table_once(spark, awkward_dir, capsys):
+    assert plan_of(rejected_messages_daily(spark, awkward_dir), capsys).count("FileScan") == 1
+    plan = plan_of(feed_quality_daily(spark, awkward_dir), capsys)
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (5, 2)
+
+
+def test_heavy_hitter_sketches_are_merged_in_several_tasks(spark, awkward_dir, capsys, monkeypatch):
+    plans = []
+
+    def explained(rows: DataFrame) -> Staged:
+        plans.append(plan_of(rows, capsys))
+        return Staged(rows)
+
+    monkeypatch.setattr(estimates, "Staged", explained)
+    plans.append(plan_of(estimates.approx_heavy_hitters(spark, awkward_dir), capsys))
+    assert "hashpartitioning(group" in plans[0] and "SinglePartition" not in "".join(plans)
+
+
+def test_lines_without_an_order_id_never_enter_the_join(spark, config):
+    deliver(config.source, [message(seq, 0, "order_detail", id=seq) for seq in range(3)])
+    job = sales.start_unmatched_messages(spark, config)
+    job.wait()
+    assert job.queries[0].lastProgress["stateOperators"][0]["numRowsTotal"] == 0
+    reported = Table(spark, config.output, sales.UNMATCHED_MESSAGES).read()
+    assert rows_of(reported, "seq") == [(0,), (1,), (2,)]
+
+
+@pytest.mark.parametrize("start", [devices.start_daily_active, devices.start_new_devices])
+def test_device_batches_read_no_stored_table(spark, config, monkeypatch, start):
+    monkeypatch.delattr(Table, "_scan")
+    for seq in range(2):
+        deliver(config.source, [message(seq, 0, "startup", mid=seq, ts=ms(0))])
+        start(spark, config).wait()
+
+
 def test_work_goes_to_the_shared_folder_and_a_cluster_must_name_one(spark, monkeypatch):
     assert session.work_dir(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
     monkeypatch.setattr(session, "runs_locally", lambda _: False)

@@ -76,18 +76,18 @@ def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     shared = memberships.groupBy("group").count().where(F.col("count") > 1)
     links = Staged(lookup(memberships, shared, "group", "left_semi"))
     start = sources.select("item", F.lit(0).alias("hops"), F.col("item").alias("source"))
+    least_source = F.min("source").alias("source")
     layers = [Staged(start)]
     while layers[-1].stats["count"]:
-        reached = layers[-1].rows.drop("hops")
-        for here, there in (("item", "group"), ("group", "item")):
-            stepped = lookup(links.rows, reached, here, "inner")
-            reached = stepped.groupBy(there).agg(F.min("source").alias("source"))
-        # A neighbour of the newest layer can't lie further back than the layer before it.
-        known = stack(layer.rows for layer in layers[-2:])
-        fresh = reached.join(known, "item", "left_anti")
-        layers.append(Staged(fresh.withColumn("hops", F.lit(len(layers)))))
+        reached = lookup(links.rows, layers[-1].rows, "item", "inner")
+        with links, Staged(reached.groupBy("group").agg(least_source)) as entered:
+            stepped = lookup(links.rows, entered.rows, "group", "inner")
+            # A group is crossed once, so the only known items in it are those of the newest layer.
+            fresh = stepped.groupBy("item").agg(least_source).join(layers[-1].rows, "item", "anti")
+            layers.append(Staged(fresh.withColumn("hops", F.lit(len(layers)))))
+            links = Staged(lookup(links.rows, entered.rows, "group", "left_anti"))
     links.release()
-    return stack(layer.rows for layer in layers)
+    return sources.sparkSession.read.schema(start.schema).parquet(*(each.path for each in layers))
 
 
 def roots(children: DataFrame) -> DataFrame:

@@ -6,13 +6,15 @@ import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import start_millis
 from tillflow.operators.bloom import build_filter, with_membership
+from tillflow.operators.joins import lookup
 from tillflow.operators.series import as_rows
 from tillflow.plans.records import read_events, read_launches, read_orders
+from tillflow.sources.scratch import Staged
 from tillflow.sources.table import TableSpec, store
 
 DEVICE_SKETCHES = TableSpec("device_sketches", "dt date, sketch binary", key=("dt",))
@@ -70,26 +72,29 @@ def approx_order_amount_quantiles(
 def approx_heavy_hitters(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
     """The devices, accounts and products behind at least `share` of all events, in one pass.
 
-    A frequent-items sketch of m counters is off by at most 3.5 / m of the rows. It is sized to stay
+    A frequent-items sketch of m counters is off by at most 3.5 / m of its rows. It is sized to stay
     within an eighth of `share`, so a cut at three quarters misses no heavy value and admits none
-    below half of it.
+    below half of it. The input tasks' sketches are merged in as many groups as there are shuffle
+    partitions, and the groups' counts are added up by value, which keeps that bound.
     """
-    dimensions = ["mid", "uid", "itemid"]
-    reported, counters = math.ceil(2 / share), math.ceil(28 / share)
-
-    def summary(name: str) -> Column:
-        top = f"approx_top_k({name}, {reported}, {counters}) FILTER (WHERE {name} IS NOT NULL)"
-        return F.struct(F.count(name).alias("total"), F.expr(top).alias("top")).alias(name)
-
-    summaries = read_events(spark, data_dir).agg(*map(summary, dimensions))
-    return (
-        summaries.select(
-            as_rows({"dimension": name, "summary": F.col(name)} for name in dimensions)
-        )
-        .select("dimension", "summary.total", F.inline("summary.top").alias("value", "events"))
-        .where(F.col("events") >= F.col("total") * share * 0.75)
-        .drop("total")
+    dimensions, counters = ["mid", "uid", "itemid"], math.ceil(28 / share)
+    group = F.spark_partition_id() % int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sketch = f"approx_top_k({{0}}, {counters}, {counters}) FILTER (WHERE {{0}} IS NOT NULL)"
+    summaries = (
+        F.struct(F.count(name).alias("total"), F.expr(sketch.format(name)).alias("top")).alias(name)
+        for name in dimensions
+    )
+    merged = read_events(spark, data_dir).select(*dimensions, group.alias("group")).groupBy("group")
+    rows = as_rows({"dimension": name, "summary": F.col(name)} for name in dimensions)
+    parts = Staged(merged.agg(*summaries).select(rows)).rows
+    totals = parts.groupBy("dimension").agg(F.sum("summary.total").alias("total"))
+    counts = (
+        parts.select("dimension", F.inline("summary.top").alias("value", "events"))
+        .groupBy("dimension", "value")
+        .agg(F.sum("events").alias("events"))
     )
+    heavy = F.col("events") >= F.col("total") * share * 0.75
+    return lookup(counts, totals, "dimension").where(heavy).drop("total")
 
 
 def approx_seen_devices(
