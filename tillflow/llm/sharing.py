@@ -4,29 +4,42 @@ A *run* is a number of consecutive windows of one document, given by `start` and
 stands for some text that all of them contain.
 
 A passage may be in a third of all documents, so its key must not gather them in one task. Each
-block of documents therefore answers what it can by itself: only its first holder of a key is sent to
-meet the other blocks' holders. The rest are known to be later, and are scattered.
+block of documents therefore answers what it can by itself: only its first holder of a key is sent
+to meet the other blocks' holders. The rest are known to be later, and are scattered.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.llm.blocks import Columns, scramble
+from tillflow.llm.blocks import Columns, map_blocks, scramble
 
-RUN_SCHEMA = "key long, doc_id long, start int, count int, standing tinyint"
+_RUN = "key long, doc_id long, start int, count int, standing tinyint"
 
 # What a block knows about one of its runs.
 _ALONE, _FIRST, _LATER = 0, 1, 2
 
 
+def map_to_runs(
+    texts: DataFrame, work: Callable[[pa.RecordBatch], Columns], *more: str
+) -> DataFrame:
+    """Apply `work`, which returns a block's `keyed_runs` and any `more` columns, given as DDL.
+
+    Where a run is sent depends on what else is in its block. Sorting first gives a task that is run
+    again, after its executor was lost, the same blocks.
+    """
+    return map_blocks(texts.sortWithinPartitions("doc_id"), work, ", ".join([_RUN, *more]))
+
+
 def keyed_runs(
     keys: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, counts: np.ndarray
 ) -> Columns:
-    """The columns of `RUN_SCHEMA` for the runs of one block, whose keys are unsigned numbers."""
+    """The rows to send for the runs of one block, whose keys are unsigned numbers."""
     encoded = pa.array(keys).dictionary_encode()
     codes, limits = encoded.indices.to_numpy(), np.iinfo(np.int64)
     first = np.full(len(encoded.dictionary), limits.max)

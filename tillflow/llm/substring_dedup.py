@@ -1,9 +1,9 @@
 """Removing repeated word sequences, found by doubling the length of those that repeat.
 
 A long window can only be repeated if its parts are. Each window is therefore first represented by
-one short part of it, its seed. Only where another document has that seed too is it extended to twice
-the length, and so on, until no candidate is left or the whole window is reached. Most text drops out
-at the first level, where neighbouring windows share their seed.
+one short part of it, its seed. Only where another document has that seed too is it extended to
+twice the length, and so on, until no candidate is left or the whole window is reached. Most text
+drops out at the first level, where neighbouring windows share their seed.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13, seed: int = 4) ->
     for length in _doubling(seed, window):
         searched = texts.join(candidates.rows, "doc_id") if candidates else texts
         probe = partial(_probe, window=window, seed=seed, length=length)
-        probes = map_blocks(searched, probe, f"{sharing.RUN_SCHEMA}, check long")
+        probes = sharing.map_to_runs(searched, probe, "check long")
         if length < window:
             survivors = sharing.shared_runs(probes)
         else:

@@ -62,7 +62,7 @@ def remove_repeated_bytes(
     if length < 16 or shard_suffixes < 1:
         raise ValueError("length must be at least 16 and shard_suffixes positive")
     texts = distinct_texts_of(docs)
-    anchored = map_blocks(texts, partial(_anchor_runs, length=length), sharing.RUN_SCHEMA)
+    anchored = sharing.map_to_runs(texts, partial(_anchor_runs, length=length))
     with stage(sharing.by_document(sharing.shared_runs(anchored))) as candidates:
         runs = _stage_copies(texts.join(candidates.rows, "doc_id"), length)
 
@@ -81,8 +81,7 @@ def remove_repeated_bytes(
 
 def _stage_copies(candidates: DataFrame, length: int) -> Staged:
     """Mark the runs that are `later` copies of a piece, by its anchor and hash instead of bytes."""
-    schema = f"{sharing.RUN_SCHEMA}, anchor long"
-    keyed = map_blocks(candidates, partial(_keyed_pieces, length=length), schema)
+    keyed = sharing.map_to_runs(candidates, partial(_keyed_pieces, length=length), "anchor long")
     first = ~F.col("later")
     marked = sharing.mark_later(keyed, "anchor").select(
         "doc_id", "start", "count", "later", F.when(first, F.col("anchor")).alias("anchor")
