@@ -41,9 +41,14 @@ def test_ids_are_the_tokenizers_own(spark, monkeypatch, name, by_word):
     }
 
 
-def test_every_id_is_placed_once_with_little_padding(spark):
+@pytest.mark.parametrize(
+    "copies, needs_cuts",
+    [([32] * 200, False), ([40] * 200, True), ([66] * 600, True)],
+    ids=["quarters", "under a third", "over half"],
+)
+def test_every_id_is_placed_once_with_little_padding(spark, copies, needs_cuts):
     chance = random.Random(0)
-    lengths = [1, 127, 128, 129, 256, 1000, *[40] * 200, *chance.choices(range(1, 100), k=400)]
+    lengths = [1, 127, 128, 129, 256, 1000, *copies, *chance.choices(range(1, 100), k=400)]
     ids = {doc_id: chance.choices(range(2, 70_000), k=size) for doc_id, size in enumerate(lengths)}
     rows = [(doc_id, np.array(own, "<u4").tobytes()) for doc_id, own in ids.items()]
     unusable = [(None, b"\1\0\0\0"), (-1, b""), (-2, None)]
@@ -62,6 +67,7 @@ def test_every_id_is_placed_once_with_little_padding(spark):
     assert sorted(by_sequence) == list(range(len(by_sequence)))
     assert max(map(len, by_sequence.values())) <= 128
     assert sum(lengths) / (128 * len(by_sequence)) > 0.98
+    assert any(piece.start % 128 for piece in placed) == needs_cuts
 
     for row in sequences(spark.createDataFrame(placed), 128).collect():
         own = by_sequence[row.sequence_id]

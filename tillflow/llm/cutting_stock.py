@@ -10,13 +10,14 @@ from collections.abc import Mapping
 
 import numpy as np
 
-Pattern = dict[int, int]
+# Patterns, each with the number of bins that are filled by it.
+Plan = list[tuple[dict[int, int], int]]
 
 _TOLERANCE = 1e-9
 _PIVOTS_PER_SIZE = 50
 
 
-def plan_bins(demand: Mapping[int, int], capacity: int) -> list[tuple[Pattern, int]]:
+def plan_bins(demand: Mapping[int, int], capacity: int) -> Plan:
     """Choose patterns, and how many bins to fill by each, that hold exactly the `demand` by size.
 
     The linear program's solution is rounded down, and the few items left over are packed first-fit.

@@ -1,9 +1,9 @@
 """Packing tokenised documents into training sequences of fixed length, with little padding.
 
-A document is cut only where it exceeds a sequence. Its full pieces are sequences of their own, and
-what remains is an item of a cutting-stock problem. That problem is solved on the histogram of item
-lengths, which is small at any scale. Each item then finds its sequence from its rank among the items
-of its length.
+A document is cut where it exceeds a sequence. Its full pieces are sequences of their own, and what
+remains is an item of a cutting-stock problem. That problem is solved on the histogram of item
+lengths, which is small at any scale. Each item then finds its sequence from its rank among the
+items of its length.
 """
 
 from __future__ import annotations
@@ -14,19 +14,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.corpus import stage
-from tillflow.llm.cutting_stock import Pattern, plan_bins
+from tillflow.llm.cutting_stock import Plan, plan_bins
 from tillflow.llm.tokenizing import ID_BYTES
 from tillflow.operators.ordered import scan, sum_before
+from tillflow.operators.series import as_rows
 
 _DOCUMENTS_PER_RANKING = 100_000
 _LEAST_RANKINGS = 64
 
 
-def pack(tokenized: DataFrame, capacity: int = 2048, size_classes: int = 256) -> DataFrame:
+def pack(
+    tokenized: DataFrame, capacity: int = 2048, size_classes: int = 256, max_padding: float = 0.01
+) -> DataFrame:
     """Lay the `ids` of documents, as `tokenize` returns them, into sequences of `capacity` ids.
 
     Lengths are rounded up to one of `size_classes` equal steps for planning, which costs half a
-    step of padding per document. `size_classes` must divide `capacity`.
+    step of padding per document. `size_classes` must divide `capacity`. Some lengths combine badly,
+    as when most documents fill just over half a sequence. If the plan would leave more than the
+    share `max_padding` empty, the items of its emptiest patterns are laid end to end and cut once
+    more.
 
     Returns one row per piece: `doc_id`, `doc_tokens`, its `start` and `length` in the document, its
     `ids`, and its `sequence_id` and `offset` there. Sequences are numbered from 0 and filled from
@@ -46,15 +52,23 @@ def pack(tokenized: DataFrame, capacity: int = 2048, size_classes: int = 256) ->
         .withColumn("size", F.ceil(F.col("length") / (capacity // size_classes)))
     )
     histogram = dict(pieces.groupBy("size").count().collect())
-    places = _places(tokenized.sparkSession, plan_bins(histogram, size_classes))
+    plan, loose = _without_emptiest(plan_bins(histogram, size_classes), size_classes, max_padding)
+    places = _places(tokenized.sparkSession, plan, loose, size_classes)
 
     rankings = max(_LEAST_RANKINGS, documents.stats["count"] // _DOCUMENTS_PER_RANKING)
     dealt = pieces.withColumn("ranking", F.pmod(F.xxhash64("doc_id"), F.lit(rankings)))
     ranked = scan(dealt, ["size"], ["ranking", "doc_id", "start"], 1, rank=sum_before(F.lit(1)))
+    start, length, number, room = map(F.col, ("start", "length", "sequence_id", "room"))
+    fitting = {"start": start, "length": F.least(length, room), "sequence_id": number}
+    overhang = {"start": start + room, "length": length - room, "sequence_id": number + 1}
     assigned = (
         ranked.join(F.broadcast(places), "size")
         .where("rank >= first_rank AND rank < end_rank")
-        .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) DIV per_sequence"))
+        .withColumn("step", F.expr("first_step + ((rank - first_rank) DIV together) * stride"))
+        .withColumn("sequence_id", F.expr(f"step DIV {size_classes}"))
+        .withColumn("room", capacity - F.col("step") % size_classes * (capacity // size_classes))
+        .select("doc_id", as_rows([fitting, overhang]))
+        .where(length > 0)
     )
     sequence = Window.partitionBy("sequence_id").orderBy("doc_id", "start")
     offset = F.sum("length").over(sequence) - F.col("length")
@@ -87,16 +101,41 @@ def sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataF
     )
 
 
-def _places(spark: SparkSession, plan: list[tuple[Pattern, int]]) -> DataFrame:
-    """Which ranks of each size go to which sequences.
+def _without_emptiest(plan: Plan, steps: int, max_padding: float) -> tuple[Plan, Counter]:
+    """The fullest patterns that stay within `max_padding`, and the others' items by size."""
 
-    A plan has a few patterns per size class, each with few distinct sizes, so this is small.
+    def empty(pattern: dict[int, int]) -> int:
+        return steps - sum(size * count for size, count in pattern.items())
+
+    allowance = max_padding * steps * sum(bins for _, bins in plan)
+    kept, loose = [], Counter()
+    for pattern, bins in sorted(plan, key=lambda entry: empty(entry[0])):
+        allowance -= empty(pattern) * bins
+        if allowance >= 0:
+            kept.append((pattern, bins))
+        else:
+            loose.update({size: count * bins for size, count in pattern.items()})
+    return kept, loose
+
+
+def _places(spark: SparkSession, plan: Plan, loose: Counter, steps: int) -> DataFrame:
+    """Where the ranks of each size go, with all sequences laid end to end and measured in steps.
+
+    From `first_step` on, so many items go `together` to every `stride`-th step. A plan has a few
+    patterns per size class, each with few distinct sizes, so this table is small.
     """
-    rows, ranks, first_sequence = [], Counter(), 0
+    rows, ranks, step = [], Counter(), 0
+
+    def place(size: int, items: int, together: int, stride: int) -> None:
+        rows.append((size, ranks[size], ranks[size] + items, step, together, stride))
+        ranks[size] += items
+
     for pattern, bins in plan:
         for size, count in pattern.items():
-            rows.append((size, ranks[size], ranks[size] + count * bins, count, first_sequence))
-            ranks[size] += count * bins
-        first_sequence += bins
-    schema = "size long, first_rank long, end_rank long, per_sequence long, first_sequence long"
-    return spark.createDataFrame(rows, schema)
+            place(size, count * bins, count, steps)
+        step += bins * steps
+    for size, items in loose.items():
+        place(size, items, 1, size)
+        step += items * size
+    names = "size first_rank end_rank first_step together stride".split()
+    return spark.createDataFrame(rows, ", ".join(f"{name} long" for name in names))
