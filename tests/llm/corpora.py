@@ -31,7 +31,7 @@ def prose(chance: random.Random, words: int, letters: str = "abcdeéfghijklmnoö
 
 
 def awkward_rows(seed: int = 0) -> Rows:
-    """Copies, shared passages, self-repeats, odd white space, nulls, and repeated or missing ids."""
+    """Copies, shared passages, self-repeats, odd white space, nulls and repeated ids."""
     chance = random.Random(seed)
     passages = [prose(chance, size) for size in (5, 12, 13, 14, 30, 70)]
     texts = [

@@ -98,7 +98,8 @@ def test_reliabilities_and_labels_are_recovered_from_votes_alone():
 
     estimated = estimate_reliabilities(rows, counts, prior=0.3)
     assert estimated == pytest.approx(accuracies, abs=0.03)
-    weights = fit_logistic(np.c_[rows, np.ones(len(rows))], combine_votes(rows, estimated, 0.3), counts)
+    chances = combine_votes(rows, estimated, prior=0.3)
+    weights = fit_logistic(np.c_[rows, np.ones(len(rows))], chances, counts)
     unseen, is_yes = votes[15_000:], truth[15_000:] > 0
     learned, majority = unseen @ weights[:-1] + weights[-1] > 0, unseen.sum(axis=1) > 0
     assert (learned == is_yes).mean() > (majority == is_yes).mean() + 0.05

@@ -22,7 +22,8 @@ def folder(spark, tmp_path_factory):
     long, item = prose(chance, 5000, alphabets["aa"]), prose(chance, 30, alphabets["aa"])
     texts |= {40: None, 41: "12345 !!!", 42: texts[0].upper(), 43: long, 44: f"{long} aha"}
     texts[45] = f"{prose(chance, 200, alphabets['aa'])} {item}"
-    rows = [(at, text, dict(enumerate(languages)).get(at), None, None) for at, text in texts.items()]
+    labelled = dict(enumerate(languages))
+    rows = [(at, text, labelled.get(at), None, None) for at, text in texts.items()]
     rows += [rows[1], (None, texts[2], "aa", "web", 1)]
 
     folder = str(tmp_path_factory.mktemp("corpus"))

@@ -79,7 +79,8 @@ def test_pieces_cover_the_ids_and_fill_their_sequences(spark, data_dir, texts):
     ids = {doc_id: np.array([*each.ids, 1], "<u4") for doc_id, each in zip(texts, encodings)}
     pieces = queries.packing_report(spark, data_dir).collect()
     for doc_id, start, length, checksum, doc_tokens, *_ in pieces:
-        assert (checksum, doc_tokens) == (zlib.crc32(ids[doc_id][start:][:length]), len(ids[doc_id]))
+        assert checksum == zlib.crc32(ids[doc_id][start : start + length])
+        assert doc_tokens == len(ids[doc_id])
     total = sum(piece.length for piece in pieces)
     assert total == sum(map(len, ids.values()))
     assert total / (2048 * len({piece.sequence_id for piece in pieces})) > 0.99

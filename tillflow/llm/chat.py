@@ -1,8 +1,8 @@
 """Turning conversations into training examples, one per assistant reply, in DataFrame functions.
 
 A turn is written as `### role: text</turn>` and a line feed. Inside roles and texts, a backslash is
-put into every control string and before every backslash, so no content can open or close a turn, and
-dropping those backslashes gives the content back.
+put into every control string and before every backslash, so no content can open or close a turn,
+and dropping those backslashes gives the content back.
 """
 
 from __future__ import annotations

@@ -1,13 +1,13 @@
 """Exact deduplication against an index of the documents that have been seen before.
 
 The index is a minimal perfect hash over the history's distinct digests, in shards of bounded size.
-Each slot holds a full digest and the id of the document that stays for it. A document that finds its
-digest there, and whose bytes equal that winner's, is a repeat. The others are grouped among
+Each slot holds a full digest and the id of the document that stays for it. A document that finds
+its digest there, and whose bytes equal that winner's, is a repeat. The others are grouped among
 themselves.
 
 Texts are equal when they are identical after lower-casing A to Z, and a null text is empty. Rows
-without `doc_id` are left out, of rows that share one the greatest text counts, and other columns are
-ignored. No rows give an empty index, or no rows.
+without `doc_id` are left out, of rows that share one the greatest text counts, and other columns
+are ignored. No rows give an empty index, or no rows.
 """
 
 from __future__ import annotations
@@ -87,7 +87,7 @@ class DigestIndex:
         return cls(table, shards, distinct_texts_of(history), digest)
 
     def winners(self, digests: DataFrame) -> DataFrame:
-        """Look up distinct values of `digest`; return those that are members with their `winner`."""
+        """Look up distinct values of `digest`; return the members with their `winner`."""
         asked = _dealt(digests, self.shards).groupBy("shard")
         return asked.cogroup(self.table.groupBy("shard")).applyInArrow(
             _look_up, "digest binary, winner long"

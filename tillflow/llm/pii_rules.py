@@ -47,7 +47,7 @@ PROPOSERS = (
 
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
-# Gazetteers of common names and words, in lower case.
+# Gazetteers: common names and words in lower case, and how the big issuers' card numbers start.
 _GIVEN_NAMES = """ana anna carlos carmen david elizabeth emma hans james jane jean jennifer john
     josé juan julia laura linda lucas maria marie mary michael paul peter pierre robert sarah sophie
     thomas ursula william""".split()
@@ -56,6 +56,7 @@ _FAMILY_NAMES = """bernard brown davis dubois fernández fischer garcia garcía
     weber williams wilson""".split()
 _STREET_TYPES = "avenue boulevard court drive lane place road square street way".split()
 _TOP_DOMAINS = "com de edu es fr gov io net org uk".split()
+_CARD_ISSUERS = r"\A(?:3[47]|4|5[1-5]|6)"
 _ROLE_MAILBOXES = "admin contact help info noreply office sales support webmaster".split()
 _COMMON_WORDS = """a all and das de der die el for general in la le les license los new of public
     rights the to un und united""".split()
@@ -92,7 +93,7 @@ def votes() -> dict[str, Column]:
     value, before, after = F.col("value"), F.col("before"), F.col("after")
     first, last = (F.lower(F.regexp_extract(value, p, 1)) for p in (r"\A(\p{L}+)", r" (\p{L}+)\z"))
     domain = F.lower(F.regexp_extract(value, r"[. )\]]([A-Za-z]+)\z", 1))
-    listed_start = {"name": first.isin(_GIVEN_NAMES), "card": value.rlike(r"\A(?:3[47]|4|5[1-5]|6)")}
+    listed_start = {"name": first.isin(_GIVEN_NAMES), "card": value.rlike(_CARD_ISSUERS)}
     listed_end = {
         "name": last.isin(_FAMILY_NAMES),
         "address": last.isin(_STREET_TYPES),

@@ -72,7 +72,7 @@ def fit_quality_model(
 
 
 def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
-    """Figures by name for each text, on its characters, words and lines. A share of nothing is 0."""
+    """Figures by name on each text's characters, words and lines. A share of nothing is 0."""
     return _byte_statistics(texts) | _word_statistics(texts) | _line_statistics(texts)
 
 

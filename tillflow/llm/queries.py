@@ -103,7 +103,7 @@ def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_format_report(turns: DataFrame) -> DataFrame:
-    """Format conversations, and digest the turns and trained text that the examples read back as."""
+    """Format conversations, and digest the turns and trained text that are read back."""
     recovered = read_back(expand_conversations(turns, keep_unanswered=True))
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     return recovered.select(

@@ -39,8 +39,8 @@ def tokenize(
 
     No special tokens are added. The file is read once and sent to the executors. `by_word` is for
     tokenizers that drop white space, take a run of letters as one piece, and part it from the marks
-    that follow. A worker then encodes each distinct word only once, which gives the same ids several
-    times faster.
+    that follow. A worker then encodes each distinct word only once, which gives the same ids
+    several times faster.
 
     A null text is empty and gives just `end_id`. Rows without `doc_id` are left out, of rows that
     share one the greatest text counts, and other columns are ignored.
@@ -127,8 +127,9 @@ class _Encoder:
             for letter in _latin_letters():
                 normal = normalizer.normalize_str(letter) if normalizer else letter
                 self._spellings[ord(letter)] = splitter.pre_tokenize_str(normal)[0][0]
-        split, spellings = self._tokenizer.model.tokenize, self._spellings
-        return _end_to_end([token.id for token in split(word.translate(spellings))] for word in words)
+        split = self._tokenizer.model.tokenize
+        respelled = (word.translate(self._spellings) for word in words)
+        return _end_to_end([token.id for token in split(word)] for word in respelled)
 
 
 def _latin_letters() -> list[str]:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import numpy as np
 
-# What a labeler is believed to get right before any evidence, and how many votes that belief weighs.
+# What a labeler is believed to get right before any evidence, and how many votes that weighs.
 _PRESUMED_ACCURACY = 0.85
 _PRESUMED_VOTES = 20
 _ACCURACY_RANGE = (0.5, 0.99)
