@@ -112,7 +112,8 @@ def test_every_match_is_ranked(spark, tmp_path):
     titles = ["desk lamp"] * 150 + ["lamp"] * 150 + ["chair"] * 10
     lines = [{"seq": n, "id": str(n), "order_id": "1", "sku_name": t} for n, t in enumerate(titles)]
     orders = [order(1, "1", "2024-02-15 09:05:00")]
-    hits = sale_search_relevance(spark, write_tables(tmp_path, order_info=orders, order_detail=lines))
+    data_dir = write_tables(tmp_path, order_info=orders, order_detail=lines)
+    hits = sale_search_relevance(spark, data_dir)
     assert rows_of(hits, "hit_no", "sku_name") == list(enumerate(titles[:300], 1))
 
 

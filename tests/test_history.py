@@ -47,7 +47,7 @@ def history(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def warehouse(spark, tmp_path_factory):
-    config = JobConfig(*(str(tmp_path_factory.mktemp(name)) for name in ("feed", "out", "progress")))
+    config = JobConfig(*(str(tmp_path_factory.mktemp(name)) for name in ("feed", "out", "state")))
     records = [("event", {"mid": "new", "uid": uid, "evid": "coupon"}) for uid in "abc"]
     for name, seconds, time in [("both", 5, NEXT_NOON), ("new", 9, NOON), ("next", DAY, NEXT_NOON)]:
         records += [

@@ -121,7 +121,8 @@ def test_old_history_still_gives_a_forecast(spark, samples):
 def test_recommendations_beat_the_best_sellers_without_the_future(spark, data_dir, tmp_path):
     reported, owned, later = {}, defaultdict(set), set()
     found = rows_of(sku_recommendations(spark, data_dir, report=reported.update))
-    sales = f"""SELECT user_id, sku_id, dt < '2024-02-22' FROM ({definition("sale_detail_backfill")})
+    sales = f"""SELECT user_id, sku_id, dt < '2024-02-22'
+        FROM ({definition("sale_detail_backfill")})
         WHERE user_id IS NOT NULL AND sku_id IS NOT NULL"""
     for user, sku, is_past in answer(sales, data_dir):
         if is_past:

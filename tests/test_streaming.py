@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -96,6 +96,18 @@ def test_daily_active_reports_each_batch_and_follows_the_time_zone(spark, config
     ]
 
 
+def test_neither_fresh_nor_future_launches_make_old_ones_late(spark, config):
+    reports, now = [], int(datetime.now().timestamp() * 1000)
+    batches = [[now, now + 86_400_000, 9_999_999_999_999], [now], [now - 86_400_000, ms(0)]]
+    for number, times in enumerate(batches):
+        numbered = enumerate(times, 10 * number)
+        launches = [message(seq, 0, "startup", mid="m", ts=ts) for seq, ts in numbered]
+        deliver(config.source, launches)
+        devices.start_daily_active(spark, config, report=reports.append).wait()
+    assert [report["unseen"] for report in reports] == [3, 0, 2]
+    assert len(stored(spark, config, DAILY_ACTIVE)) == 5
+
+
 def test_quarantined_orders_have_a_reason_and_no_phone_number(spark, config):
     cut = {
         "seq": 1, "arrived_at": at(0), "topic": "new_order", "payload": '{"consignee_tel":"0001234'
@@ -157,7 +169,8 @@ def test_a_claim_that_comes_after_its_windows_is_quarantined(spark, config):
     for seq, seconds in enumerate([1000, 0]):
         deliver(config.source, [claim(seq, seconds, "u"), message(10 + seq, 1000, "event")])
         events.start_coupon_alerts(spark, config).wait()
-    late, *unnamed = stored(spark, config, quarantine_of("coupon_alerts"), "seq", "reason", "payload")
+    quarantine = quarantine_of("coupon_alerts")
+    late, *unnamed = stored(spark, config, quarantine, "seq", "reason", "payload")
     assert (*late[:2], json.loads(late[2])["uid"]) == (1, "late", "u")
     assert unnamed == [(10, "missing_mid", "{}"), (11, "missing_mid", "{}")]
 
@@ -181,16 +194,17 @@ def test_a_corrected_sale_leaves_the_search_index_and_its_old_province(spark, co
     versions = [(NOON, "1", "Red lamp"), ("2024-02-16 01:00:00", "2", "blue\u00a0green LAMP")]
     for seq, (time, province, title) in enumerate(versions):
         order = message(seq, seq, "new_order", id="o", create_time=time, province_id=province)
-        line = message(10 + seq, seq, "order_detail", id="l", order_id="o", sku_name=title, sku_num=3)
-        deliver(config.source, [order, line])
+        line = {"id": "l", "order_id": "o", "sku_name": title, "sku_num": 3}
+        deliver(config.source, [order, message(10 + seq, seq, "order_detail", **line)])
         sales.start_sale_store(spark, config, term_index=True, province_map=True).wait()
 
     regions = json.loads(text_of(map_response(spark, config.output, provinces)))
     assert regions == [{"name": "North", "value": 0}, {"name": "South", "value": 3}]
     assert indexed_sales(spark, config.output, "red").isEmpty()
     assert indexed_sales(spark, config.output, "lamp", date(2024, 2, 15)).isEmpty()
-    grid = json.loads(text_of(grid_response(spark, config.output, catalogue, "lamp Blue\u00a0green")))
-    assert (grid["total"], grid["rows"][0]["dt"], grid["rows"][0]["sku_num"]) == (1, "2024-02-16", 3)
+    response = grid_response(spark, config.output, catalogue, "lamp Blue\u00a0green")
+    total, (row,) = json.loads(text_of(response)).values()
+    assert (total, row["dt"], row["sku_num"]) == (1, "2024-02-16", 3)
 
 
 def test_the_log_path_changes_day_at_the_shops_midnight(spark, config):

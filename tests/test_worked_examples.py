@@ -60,7 +60,7 @@ def test_midnight_knows_neither_late_arrivals_nor_later_corrections(spark, tmp_p
 def test_an_order_is_lost_by_its_last_change_only(spark, tmp_path):
     amounts = {"kept": "1", "refunded": "20", "revived": "300", "deleted": "4000", "odd": "x"}
     changes = [
-        *(change("INSERT", name, create_time=clock(0), total_amount=amounts[name]) for name in amounts),
+        *(change("INSERT", k, create_time=clock(0), total_amount=v) for k, v in amounts.items()),
         change("UPDATE", "refunded", order_status="6"),
         change("UPDATE", "revived", order_status="5"),
         change("UPDATE", "revived", order_status="2", total_amount="0"),

@@ -6,8 +6,8 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module
 
-_PLANS = """abuse backfills behaviour buyers dashboard devices dictionary estimates feed_health orders
-    sales search"""
+_PLANS = """abuse backfills behaviour buyers dashboard devices dictionary estimates feed_health
+    orders sales search"""
 _MODELS = "abuse forecast recommendations returns segments"
 _STREAMING = "devices end_to_end events ingest orders replicas sales"
 

@@ -42,7 +42,7 @@ def learn_tastes(owned: DataFrame, buyers: DataFrame, skus: DataFrame) -> ALSMod
     """Factorise the matrix of who owns what, which must not be empty."""
     blocks = owned.sparkSession.sparkContext.defaultParallelism
     cells = lookup(lookup(owned, buyers, "user_id"), skus.drop("count"), "sku_id")
-    estimator = ALS(implicitPrefs=True, numUserBlocks=blocks, numItemBlocks=blocks, **_FACTORISATION)
+    estimator = ALS(implicitPrefs=True, **_FACTORISATION).setNumBlocks(blocks)
     return estimator.fit(cells.selectExpr("user", "item", "1F AS rating"))
 
 

@@ -63,20 +63,31 @@ def ranked_by_score(hits: DataFrame, unique: str) -> DataFrame:
     return counted.select((F.col("ahead") + 1).alias("hit_no"), *hits.columns)
 
 
-def postings(sales: DataFrame) -> DataFrame:
-    """One row per sale and distinct term of its title."""
-    terms = F.array_distinct(F.array_remove(F.split(ascii_lower("sku_name"), _SEPARATORS), ""))
-    return sales.withColumn("term", F.explode(terms))
-
+def _title_terms() -> Column:
+    return F.array_distinct(F.array_remove(F.split(ascii_lower("sku_name"), _SEPARATORS), ""))
 
-def lines_with_terms(index: DataFrame, keyword: str) -> DataFrame:
-    """The `dt` and `order_detail_id` of the postings that have every term of `keyword` whole.
 
-    The keyword is split exactly as the titles were.
-    """
+def _index_terms(keyword: str) -> list[str]:
+    """Split a keyword exactly as titles are split."""
     terms = sorted(set(re.split(_SEPARATORS, keyword.translate(_ASCII_LOWER))) - {""})
     if not terms:
         raise ValueError("the keyword has no terms")
+    return terms
+
+
+def postings(sales: DataFrame) -> DataFrame:
+    """One row per sale and distinct `term` of its title."""
+    return sales.withColumn("term", F.explode(_title_terms()))
+
+
+def having_terms(sales: DataFrame, keyword: str) -> DataFrame:
+    """The sales whose title has every term of `keyword` whole."""
+    return sales.where(F.size(F.array_except(F.lit(_index_terms(keyword)), _title_terms())) == 0)
+
+
+def lines_with_terms(index: DataFrame, keyword: str) -> DataFrame:
+    """The `dt` and `order_detail_id` of the postings that have every term of `keyword` whole."""
+    terms = _index_terms(keyword)
     found = index.where(F.col("term").isin(terms)).groupBy("dt", "order_detail_id").count()
     return found.where(F.col("count") == len(terms)).drop("count")
 

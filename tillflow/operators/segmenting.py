@@ -1,7 +1,7 @@
 """Chinese titles, which have no spaces: cutting them into dictionary words, and finding new words.
 
-A *run* is a maximal stretch of Chinese characters. Titles share most of theirs, so each distinct run
-is worked on once. The dictionary is joined like any table, and may be of any size.
+A *run* is a maximal stretch of Chinese characters. Titles share most of theirs, so each distinct
+run is worked on once. The dictionary is joined like any table, and may be of any size.
 """
 
 from __future__ import annotations
@@ -70,8 +70,8 @@ def containing_any(titled: DataFrame, words: DataFrame) -> DataFrame:
 def with_terms(titled: DataFrame, words: DataFrame) -> DataFrame:
     """Replace `title` by one row for each distinct `term` of it; `titled` is read several times.
 
-    Runs are cut from the left, taking the longest of the `usable_words` or else one character. Other
-    stretches of letters and numbers are terms as they are, with A to Z in lower case.
+    Runs are cut from the left, taking the longest of the `usable_words` or else one character.
+    Other stretches of letters and numbers are terms as they are, with A to Z in lower case.
     """
     others = [name for name in titled.columns if name != "title"]
     pieces = titled.select(*others, F.explode(F.array_distinct(runs_of())).alias("run"))

@@ -1,7 +1,7 @@
 """Rebuild the streaming jobs' tables from the record history, and tidy the event archive.
 
-Each writes the same table, in the same layout, as the streaming job, whose rows it keeps. The switch
-to the rebuilt rows is atomic, so a run that is stopped or repeated leaves a whole table.
+Each writes the same table, in the same layout, as the streaming job, whose rows it keeps. The
+switch to the rebuilt rows is atomic, so a run that is stopped or repeated leaves a whole table.
 """
 
 from __future__ import annotations

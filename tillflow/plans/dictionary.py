@@ -52,7 +52,8 @@ def apply_dictionary(titled: DataFrame, dictionary: DataFrame, warehouse: str) -
     Only titles that contain a word which has come or gone are cut again. The dictionary is stored
     last, so a run that was stopped is completed by the next, and a repeated one changes nothing.
     """
-    index, indexed = (Table(titled.sparkSession, warehouse, s) for s in (TITLE_TERMS, INDEXED_WORDS))
+    index = Table(titled.sparkSession, warehouse, TITLE_TERMS)
+    indexed = Table(titled.sparkSession, warehouse, INDEXED_WORDS)
     with (
         Staged(usable_words(dictionary)) as words,
         Staged(_differences(indexed.read(), words.rows).select("word")) as changed,
@@ -69,8 +70,8 @@ def apply_dictionary(titled: DataFrame, dictionary: DataFrame, warehouse: str) -
 def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows that only one of two sets has, as `removed` if that is `before`."""
     both = stack([before.withColumn(REMOVED, F.lit(True)), after.withColumn(REMOVED, F.lit(False))])
-    sides = both.groupBy(*before.columns).agg(F.max(REMOVED).alias(REMOVED), F.count("*").alias("n"))
-    return sides.where("n = 1").drop("n")
+    summary = F.max(REMOVED).alias(REMOVED), F.count("*").alias("sides")
+    return both.groupBy(*before.columns).agg(*summary).where("sides = 1").drop("sides")
 
 
 def search_dictionary_reindex(

@@ -14,6 +14,7 @@ from tillflow.operators.joins import lookup
 from tillflow.operators.orders import line_amount
 from tillflow.operators.sales import BANDS, buyer_bands
 from tillflow.operators.search import (
+    having_terms,
     lines_with_terms,
     matching,
     page,
@@ -150,11 +151,12 @@ def indexed_sales(
     """The stored sales, of one `day` or all, whose title has every term of `keyword` as a word.
 
     The term index finds them, and only the days that it has hits for are read from the sale table.
+    The two are written one after the other, so each hit is checked against its current title.
     """
     index = Table(spark, warehouse, SALE_TERMS).read([day] if day else None)
     hits = Staged(lines_with_terms(index, keyword), days=days_present("dt"))
     sales = Table(spark, warehouse, SALES).published(hits.stats["days"])
-    return sales.join(hits.rows, "order_detail_id", "left_semi")
+    return having_terms(sales.join(hits.rows, "order_detail_id", "left_semi"), keyword)
 
 
 def search_grid(

@@ -102,11 +102,11 @@ def start_daily_active(
     recent = F.datediff(utc_day(now), "log_date").between(-1, _REMEMBERED_DAYS)
     filed_day = F.unix_date(F.when(recent, F.col("log_date")).otherwise(utc_day(now))).cast("long")
     # Every message also counts toward a tally of its batch.
-    subjects = F.array(_subject("log_date", "mid"), F.concat(F.lit(_WHOLE_BATCH), F.unix_millis(now)))
+    tally = F.concat(F.lit(_WHOLE_BATCH), F.unix_millis(now))
     launches = (
         with_log_time(screen(config.topics(spark, STARTUP), STARTUP), time_zone)
         .withColumn("filed", F.timestamp_millis(filed_day * DAY_MS))
-        .withColumn("subject", F.explode(subjects))
+        .withColumn("subject", F.explode(F.array(_subject("log_date", "mid"), tally)))
         .withWatermark("filed", f"{_REMEMBERED_DAYS + 2} days")
     )
     is_tally = F.col("subject").startswith(_WHOLE_BATCH)
@@ -157,7 +157,8 @@ def start_new_devices(
     known = spark.readStream.schema("mid string").parquet(folder)
     launches = stack([screen(config.topics(spark, STARTUP), STARTUP), known])
     firsts = _earliest_so_far(launches.withColumn("subject", _subject("mid")), "subject")
-    writer = each_accepted(firsts.where("news AND seq IS NOT NULL"), config, "new_devices", register)
+    newcomers = firsts.where("news AND seq IS NOT NULL")
+    writer = each_accepted(newcomers, config, "new_devices", register)
     return start_job(spark, config, new_devices=writer.outputMode("update"))
 
 

@@ -1,9 +1,9 @@
 """Hold on to messages until a stretch of time is complete, then hand it to batch code.
 
 Some rules need a message's neighbours in time. As a stream join or a per-key aggregate they would
-put a hot key in one task, and as sliding windows they would keep many copies of each message. Here a
-micro-batch is decoded and written once, beside the checkpoint, and stays for as long as a rule can
-reach back to it. The skew-proof batch operators then decide.
+put a hot key in one task, and as sliding windows they would keep many copies of each message. Here
+a micro-batch is decoded and written once, beside the checkpoint, and stays for as long as a rule
+can reach back to it. The skew-proof batch operators then decide.
 """
 
 from __future__ import annotations

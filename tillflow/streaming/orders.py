@@ -147,7 +147,8 @@ def start_unpaid_orders(spark: SparkSession, config: JobConfig, database: str =
 
     Time is the arrival of the newest entry of any kind, so heartbeats keep it moving. Only an id's
     first insert counts, however much later it is inserted again, so Spark's state remembers every
-    id. Orders that await payment are stored by deadline day, and a batch reads the days falling due.
+    id. Orders that await payment are stored by deadline day, and a batch reads the days falling
+    due.
     """
     waiting = Table(spark, config.output, _OPEN_ORDERS)
     unpaid = Table(spark, config.output, UNPAID_ORDERS)
@@ -163,7 +164,8 @@ def start_unpaid_orders(spark: SparkSession, config: JobConfig, database: str =
 
         overdue = [changed.where(~F.col(REMOVED) & (deadline < now)).drop(REMOVED)]
         since_ms, now_ms = (moment * SECOND_MS // SECOND_US for moment in (since_us, now_us))
-        if days := [day for day in waiting.days() if since_ms - DAY_MS < start_millis(day) <= now_ms]:
+        days = [day for day in waiting.days() if since_ms - DAY_MS < start_millis(day) <= now_ms]
+        if days:
             falls_due = (deadline >= since) & (deadline < now)
             candidates = waiting.versions(days).where(falls_due)
             current = restrict_to_ids(waiting.read(days), candidates, ["order_id"])

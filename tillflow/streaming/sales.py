@@ -190,8 +190,8 @@ def start_sale_store(
 
     `user_history` is stored along with the user topic, so a restart needn't pass it again. User
     messages travel in the same query as the pairs, so the two can't race. With `term_index` and
-    `province_map`, each batch also updates the search index and the units sold per province; these
-    cover the sales that were streamed while they were on.
+    `province_map`, each batch also updates the search index and the units sold per province.
+    These follow changes only, so choose them when the job first starts.
     """
     config = config.in_whole_batches()
     writer = _SaleWriter(spark, config, term_index, province_map)
