@@ -61,7 +61,8 @@ def test_very_long_runs_neither_stall_nor_overflow(spark):
     assert [len(result[doc_id].spans) for doc_id in range(5)] == [0, 0, 0, 1, 20_000]
 
 
-def test_votes_add_what_the_base_patterns_miss(spark):
+@pytest.mark.parametrize("background", [0, 300], ids=["alone", "among documents without cues"])
+def test_votes_add_what_the_base_patterns_miss(spark, background):
     personal = {
         "Please call me on {} tonight.": ("phone", "(202) 555-0143"),
         "Write to {} for details.": ("email", "jo (at) example (dot) org"),
@@ -77,7 +78,8 @@ def test_votes_add_what_the_base_patterns_miss(spark):
         "Green Apples are on sale in version 1.2.3.4000.",
     ]
     texts = [form.format(value) for form, (_, value) in personal.items()] + harmless
-    result = by_id(find_personal_data(documents(spark, enumerate(texts))))
+    others = ["x 8.8.4.4 y", "x +1 202 555 0143 y", "x a@example.com y", *["The Cat. Red Door"] * 9]
+    result = by_id(find_personal_data(documents(spark, enumerate(texts + others * background))))
     found = [
         [(span.kind, text[span.start : span.end]) for span in result[doc_id].spans]
         for doc_id, text in enumerate(texts)

@@ -20,6 +20,7 @@ from tillflow.operators.series import as_rows
 
 _CONTEXT_CHARACTERS = 40
 _SHORTEST_CARD = 13
+_BASE_PRIOR = 0.99
 
 
 @dataclass(frozen=True)
@@ -33,16 +34,20 @@ class SpanClassifier:
     def fit(cls, proposals: DataFrame, prior: float = 0.1) -> SpanClassifier:
         """Learn from all `proposals`; `prior` is the chance that one without votes is personal.
 
+        Base spans start out as nearly certain. Without that, a corpus in which most proposals are
+        harmless would be explained best by labelers that are never right when they vote yes.
+
         Only the count of each combination of features is collected. Their number is fixed by the
         labelers, at a few tens of thousands, and doesn't grow with the corpus.
         """
         labelers = list(votes())
         names = [*labelers, *shapes()]
-        rows = sorted(proposals.groupBy(*names).count().collect())
-        table = np.array(rows, float).reshape(-1, len(names) + 1)
-        features, cast, counts = table[:, :-1], table[:, : len(labelers)], table[:, -1]
-        reliabilities = estimate_reliabilities(cast, counts, prior)
-        weights = fit_logistic(features, combine_votes(cast, reliabilities, prior), counts)
+        rows = sorted(proposals.groupBy(*names, "base").count().collect())
+        table = np.array(rows, float).reshape(-1, len(names) + 2)
+        features, cast, counts = table[:, :-2], table[:, : len(labelers)], table[:, -1]
+        priors = np.where(table[:, -2], _BASE_PRIOR, prior)
+        reliabilities = estimate_reliabilities(cast, counts, priors)
+        weights = fit_logistic(features, combine_votes(cast, reliabilities, priors), counts)
         return cls(dict(zip(labelers, reliabilities.tolist())), dict(zip(names, weights.tolist())))
 
     def chance(self) -> Column:

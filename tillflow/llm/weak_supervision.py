@@ -10,16 +10,19 @@ import numpy as np
 # What a labeler is believed to get right before any evidence, and how many votes that weighs.
 _PRESUMED_ACCURACY = 0.85
 _PRESUMED_VOTES = 20
-_ACCURACY_RANGE = (0.5, 0.99)
+_ACCURACY_RANGE = (0.5, 0.95)
 _TOLERANCE = 1e-9
 _MOST_ITERATIONS = 1_000
 
+Chances = np.ndarray | float
 
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, prior: float) -> np.ndarray:
+
+def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, prior: Chances) -> np.ndarray:
     """How often each labeler is right when it votes, by expectation-maximisation.
 
-    A vote is 1, -1, or 0 for none, and `prior` is the chance of a yes before any vote. As in Dawid
-    and Skene's model, labelers err independently, so one that the others bear out gains weight.
+    A vote is 1, -1, or 0 for none. `prior` is the chance of a yes before any vote, for all rows or
+    for each. As in Dawid and Skene's model, labelers err independently, so one that the others bear
+    out gains weight.
     """
     accuracies = np.full(votes.shape[1], _PRESUMED_ACCURACY)
     cast = counts @ (votes != 0) + _PRESUMED_VOTES
@@ -33,7 +36,7 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, prior: float)
     return accuracies
 
 
-def combine_votes(votes: np.ndarray, accuracies: np.ndarray, prior: float) -> np.ndarray:
+def combine_votes(votes: np.ndarray, accuracies: np.ndarray, prior: Chances) -> np.ndarray:
     """The chance of a yes given each row of votes."""
     return _logistic(_log_odds(prior) + votes @ _log_odds(accuracies))
 
@@ -54,7 +57,7 @@ def fit_logistic(
     return weights
 
 
-def _log_odds(chances: np.ndarray | float) -> np.ndarray:
+def _log_odds(chances: Chances) -> np.ndarray:
     return np.log(chances / (1 - chances))
 
 
