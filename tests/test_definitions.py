@@ -66,7 +66,9 @@ def test_stream_on_awkward_rows_in_pieces(spark, awkward_dir, in_pieces, name):
     assert assert_as_defined(JOBS[name](spark, awkward_dir), name, awkward_dir) > 0
 
 
-@pytest.mark.parametrize("name", ["coupon_alert_job", "live_device_visits", "sale_detail_job"])
+@pytest.mark.parametrize(
+    "name", ["coupon_alert_job", "daily_active_job", "live_device_visits", "sale_detail_job"]
+)
 def test_stream_with_the_state_store_of_a_cluster(spark, awkward_dir, in_pieces, monkeypatch, name):
     monkeypatch.setattr(runtime, "runs_locally", lambda _: False)
     assert assert_as_defined(JOBS[name](spark, awkward_dir), name, awkward_dir) > 0
