@@ -36,9 +36,9 @@ def near_duplicates(
     Returns `doc_id`, `fingerprint` (a long) and `component_id`, the smallest `doc_id` of the group.
     `crowd` is passed to `near_links` and never changes the result.
 
-    Copies share a fingerprint and are linked as one. Null and blank texts have the fingerprint zero.
-    Rows without `doc_id` are left out, of rows that share one the greatest text counts, and other
-    columns are ignored. No rows give no rows.
+    Copies share a fingerprint and are linked as one. Null and blank texts have the fingerprint
+    zero. Rows without `doc_id` are left out, of rows that share one the greatest text counts, and
+    other columns are ignored. No rows give no rows.
     """
     printed = stage(fingerprints(docs, shingle_words)).rows
     distinct = stage(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
@@ -75,20 +75,23 @@ def near_links(distinct: DataFrame, max_distance: int, crowd: int = 16) -> DataF
     """
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must be from 0 to {_BITS - 1}")
-    variants = _variants(distinct, max_distance)
+    variants = _variants(before_fan_out(distinct, "fingerprint"), max_distance)
     sizes = variants.groupBy("signature").agg(F.count("*").alias("size"))
     crowded = stage(sizes.where(F.col("size") > crowd)).rows
 
-    sparse = lookup(variants, crowded, "signature", "left_anti")
+    # Spark sizes the variants like the fingerprints they are 64 times of, and would broadcast them.
+    # These joins leave it no way to.
+    sparse = lookup(variants, crowded, "signature", "left_anti").hint("merge")
+    dense = stage(lookup(variants, crowded, "signature", "left_semi")).rows
     a, b = F.col("a.fingerprint"), F.col("b.fingerprint")
     near = F.bit_count(a.bitwiseXOR(b)) <= max_distance
     pairs = sparse.alias("a").join(sparse.alias("b"), _meet(a < b) & near)
-    forests = _tile_forests(lookup(variants, crowded, "signature", "inner"), max_distance)
+    forests = _tile_forests(lookup(dense, crowded, "signature"), max_distance)
     return pairs.select(a.alias("a"), b.alias("b")).unionByName(forests)
 
 
 def _variants(distinct: DataFrame, max_distance: int) -> DataFrame:
-    """A row per fingerprint and bit: the `signature` of the bit's segment without it, and the `bit`.
+    """A row per fingerprint and `bit`, with the `signature` of the bit's segment without it.
 
     `leading` marks the first variant of each segment.
     """
