@@ -1,13 +1,17 @@
 """Removing repeated byte strings with longest-previous-factor arrays, keeping their first copy.
 
-One suffix array over a whole corpus fits nowhere, so the suffixes are sharded by content. A suffix's
-*anchor* is the half-length part of its first `length` bytes that has the least hash. Suffixes that
-match over `length` bytes have the same anchor, so they meet in one shard, and consecutive suffixes
-mostly share theirs, so they travel together as one short *piece* of text.
+One suffix array over a whole corpus fits nowhere, so the suffixes are sharded by content. A
+suffix's *anchor* is the half-length part of its first `length` bytes that has the least hash.
+Suffixes that match over `length` bytes have the same anchor, so they meet in one shard, and
+consecutive suffixes mostly share theirs, so they travel together as one short *piece* of text.
 
 1. Suffixes whose anchor occurs nowhere else can't match, and stay at home.
 2. Copies of a piece are the same suffixes over again, so only the first is sorted.
 3. Each shard sorts its suffixes and reads the earlier matches off the suffix order.
+
+A short line that very many documents have, each in other surroundings, crowds one anchor. Its
+pieces are dealt over several shards. Only their suffixes that find no match there go on to a second
+pass, which is sharded by all `length` bytes.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +40,7 @@ from tillflow.llm.blocks import (
 from tillflow.llm.corpus import distinct_texts_of, stage
 from tillflow.llm.suffix_array import longest_previous_factors
 from tillflow.operators.joins import lookup
+from tillflow.operators.series import stack
 from tillflow.sources.scratch import Staged
 
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
@@ -66,15 +72,16 @@ def remove_repeated_bytes(
     with stage(sharing.by_document(sharing.shared_runs(anchored))) as candidates:
         runs = _stage_copies(texts.join(candidates.rows, "doc_id"), length)
 
-    firsts = runs.rows.where("NOT later")
-    loads = firsts.groupBy("anchor").agg(F.sum("count").alias("load"))
-    with runs, stage(loads.where(F.col("load") > shard_suffixes // 10)) as crowded:
-        searched = texts.join(sharing.by_document(firsts), "doc_id")
-        pieces = map_blocks(searched, partial(_pieces, length=length), _PIECE)
-        shards = -(-(runs.stats["suffixes"] or 1) // shard_suffixes)
-        matched = _earlier_matches(_split_crowded(pieces, crowded.rows, length), length, shards)
-        copied = runs.rows.where("later").select(*matched.columns)
-        repeats = stage(sharing.by_document(matched.unionByName(copied)))
+    with runs, _stage_first_pass(texts, runs, length, shard_suffixes) as searched:
+        unsettled = searched.rows.dropna(subset="piece").withColumns(
+            {"anchor": F.xxhash64("piece"), "crowded": F.lit(False)}
+        )
+        found = [
+            runs.rows.where("later"),
+            searched.rows.where("piece IS NULL"),
+            _search(unsettled, length, searched.stats["unsettled"] // shard_suffixes + 1),
+        ]
+        repeats = stage(sharing.by_document(stack(found)))
     marked = texts.join(repeats.rows, "doc_id", "left")
     return map_blocks(marked, partial(_cut, length=length), _RESULT)
 
@@ -89,44 +96,54 @@ def _stage_copies(candidates: DataFrame, length: int) -> Staged:
     return stage(marked, suffixes=F.sum(F.when(first, F.col("count"))))
 
 
-def _split_crowded(pieces: DataFrame, crowded: DataFrame, length: int) -> DataFrame:
-    """Break the pieces of `crowded` anchors into single suffixes, anchored on all their bytes.
-
-    A short line that very many documents have, each in other surroundings, makes such an anchor.
-    """
-    split = F.col("load").isNotNull()
-    steps = F.sequence(F.lit(0), F.when(split, F.col("count") - 1).otherwise(0))
-    suffix = F.substring("piece", F.col("step") + 1, F.lit(length))
-    return (
-        lookup(pieces, crowded, "anchor")
-        .withColumn("step", F.explode(steps))
-        .select(
-            "doc_id",
-            (F.col("start") + F.col("step")).alias("start"),
-            F.when(split, F.xxhash64(suffix)).otherwise(F.col("anchor")).alias("anchor"),
-            F.when(split, suffix).otherwise(F.col("piece")).alias("piece"),
+def _stage_first_pass(texts: DataFrame, runs: Staged, length: int, shard_suffixes: int) -> Staged:
+    """Search the first copy of every piece, dealing crowded anchors out by document."""
+    firsts = runs.rows.where("NOT later")
+    parts = F.ceil(F.sum("count") * 2 / shard_suffixes).alias("parts")
+    part = F.pmod(F.xxhash64("doc_id"), "parts")
+    with stage(firsts.groupBy("anchor").agg(parts).where("parts > 1")) as crowded:
+        holders = texts.join(sharing.by_document(firsts), "doc_id")
+        pieces = map_blocks(holders, partial(_pieces, length=length), _PIECE)
+        dealt = lookup(pieces, crowded.rows, "anchor").withColumns(
+            {"anchor": F.xxhash64("anchor", part), "crowded": F.col("parts").isNotNull()}
         )
-    )
+        shards = (runs.stats["suffixes"] or 0) // shard_suffixes + 1
+        return stage(_search(dealt, length, shards), unsettled=F.count("piece"))
+
 
+def _search(pieces: DataFrame, length: int, shards: int) -> DataFrame:
+    """The runs of suffixes whose longest previous factor in their shard reaches `length`.
 
-def _earlier_matches(pieces: DataFrame, length: int, shards: int) -> DataFrame:
-    """The runs of suffixes whose longest previous factor reaches `length`."""
+    The other suffixes of `crowded` pieces come back too, each as a `piece` of its own.
+    """
 
-    def search(shard: pa.Table) -> pa.Table:
+    def search_shard(shard: pa.Table) -> pa.Table:
         data, offsets = flat_bytes(shard["piece"].combine_chunks())
         counts = np.diff(offsets) - length + 1
         suffixes, rows = ranges(offsets[:-1], counts), np.repeat(np.arange(len(shard)), counts)
         doc_ids = shard["doc_id"].to_numpy()
-        factors = longest_previous_factors(data, suffixes, doc_ids[rows], length, least=length)
-        found = suffixes[factors >= length]
-        starts, ends = merge_spans(found, found + 1)
-        rows = np.searchsorted(offsets, starts, "right") - 1
-        in_text = shard["start"].to_numpy()[rows] + starts - offsets[rows]
-        runs = [doc_ids[rows], in_text.astype(np.int32), (ends - starts).astype(np.int32)]
-        return pa.table(runs, names=["doc_id", "start", "count"])
-
-    sharded = pieces.withColumn("shard", F.pmod("anchor", F.lit(shards))).drop("anchor")
-    return sharded.groupBy("shard").applyInArrow(search, "doc_id long, start int, count int")
+        matched = longest_previous_factors(data, suffixes, doc_ids[rows], length, length) >= length
+        starts, ends = merge_spans(suffixes[matched], suffixes[matched] + 1)
+        unsettled = suffixes[~matched & shard["crowded"].to_numpy()[rows]]
+
+        def located(at: np.ndarray, counts: np.ndarray, pieces: pa.Array) -> pa.Table:
+            rows = np.searchsorted(offsets, at, "right") - 1
+            in_text = shard["start"].to_numpy()[rows] + at - offsets[rows]
+            columns = [doc_ids[rows], in_text.astype(np.int32), counts.astype(np.int32), pieces]
+            return pa.table(columns, names=["doc_id", "start", "count", "piece"])
+
+        ones = np.ones_like(unsettled)
+        own_bytes = sliding_window_view(data, length)[unsettled].ravel()
+        return pa.concat_tables(
+            [
+                located(starts, ends - starts, pa.nulls(len(starts), pa.binary())),
+                located(unsettled, ones, binary_column(own_bytes, offsets_of(ones * length))),
+            ]
+        )
+
+    shard = F.pmod("anchor", F.lit(shards)).alias("shard")
+    sharded = pieces.select("doc_id", "start", "piece", "crowded", shard).groupBy("shard")
+    return sharded.applyInArrow(search_shard, "doc_id long, start int, count int, piece binary")
 
 
 def _least_part_hashes(data: np.ndarray, length: int) -> np.ndarray:
