@@ -58,7 +58,7 @@ def tokenize(
         return {"doc_id": block["doc_id"], "ids": binary_column(ended, offsets_of(lengths + 1))}
 
     texts = distinct_texts_of(docs)
-    return map_blocks(texts, encode_block, "doc_id long, ids binary", scale=4 if by_word else 1)
+    return map_blocks(texts, encode_block, "doc_id long, ids binary", scale=2 if by_word else 1)
 
 
 class _Encoder:
