@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import DAY_MS, day_of, utc_day
+from tillflow.functions.times import day_of, utc_day
 from tillflow.operators.activity import LAUNCH_ORDER, with_log_time
 from tillflow.operators.decoding import decode, screen
 from tillflow.operators.series import stack
-from tillflow.session import Report, log_report, settings
+from tillflow.session import Report, log_report
 from tillflow.sources import files
 from tillflow.sources.inputs import read_input
 from tillflow.sources.schemas import EVENT, STARTUP
@@ -37,7 +37,6 @@ VISITS = TableSpec(
     key=("mid", "started_at"),
 )
 
-_REMEMBERED_DAYS = 2
 _WHOLE_BATCH = "batch "
 
 
@@ -74,9 +73,12 @@ def start_daily_active(
 ) -> Job:
     """Keep the daily active table: each device's earliest launch of each day in `time_zone`.
 
-    The devices of the last few days are remembered in Spark's state, so a batch never reads the
-    table. A launch that the state knows nothing better than is upserted, and the table keeps the
-    earliest. So a launch counts for its own day however late it is, and backfills are honoured.
+    Each day's devices are remembered in Spark's state, so a batch never reads the table. A launch
+    that the state knows nothing better than is upserted, and the table keeps the earliest. So a
+    launch counts for its own day however late it is, and backfills are honoured.
+
+    The state never expires, since under a watermark Spark would search all of it in every batch.
+    To shed it, start from a new checkpoint; the table stays right.
 
     Each batch reports how many launches came in, how many were of devices that the job didn't
     remember for their day, and how many replaced a later launch.
@@ -97,22 +99,14 @@ def start_daily_active(
             }
         )
 
-    # State is filed by day to let it expire. Filing other days under today leaves nothing late.
-    now = F.current_timestamp()
-    recent = F.datediff(utc_day(now), "log_date").between(-1, _REMEMBERED_DAYS)
-    filed_day = F.unix_date(F.when(recent, F.col("log_date")).otherwise(utc_day(now))).cast("long")
     # Every message also counts toward a tally of its batch.
-    tally = F.concat(F.lit(_WHOLE_BATCH), F.unix_millis(now))
-    launches = (
-        with_log_time(screen(config.topics(spark, STARTUP), STARTUP), time_zone)
-        .withColumn("filed", F.timestamp_millis(filed_day * DAY_MS))
-        .withColumn("subject", F.explode(F.array(_subject("log_date", "mid"), tally)))
-        .withWatermark("filed", f"{_REMEMBERED_DAYS + 2} days")
-    )
+    tally = F.concat(F.lit(_WHOLE_BATCH), F.unix_millis(F.current_timestamp()))
+    screened = with_log_time(screen(config.topics(spark, STARTUP), STARTUP), time_zone)
+    subjects = F.array(_subject("log_date", "mid"), tally)
     is_tally = F.col("subject").startswith(_WHOLE_BATCH)
     is_device = ~is_tally & F.col("reason").isNull()
     changes = (
-        _earliest_so_far(launches, "filed", "subject")
+        _earliest_so_far(screened.withColumn("subject", F.explode(subjects)), "subject")
         .where("news")
         .withColumn("reason", F.when(~is_tally, F.col("reason")))
     )
@@ -125,9 +119,7 @@ def start_daily_active(
         unseen=F.count_if(is_device & F.col("unseen")),
         earlier=F.count_if(is_device & ~F.col("unseen")),
     )
-    # Expiring the state can wait for the next batch that has data.
-    with settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        return start_job(spark, config, daily_active=writer.outputMode("update"))
+    return start_job(spark, config, daily_active=writer.outputMode("update"))
 
 
 def daily_active_job(spark: SparkSession, data_dir: str) -> DataFrame:
