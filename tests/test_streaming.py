@@ -266,15 +266,29 @@ def test_a_feed_that_breaks_its_order_of_arrival_is_quarantined(spark, config, c
     assert late == [(2, "late", '{"mid": "m"}')]
 
 
-def test_sale_rows_can_go_to_the_console_instead(spark, config):
+def test_sale_rows_can_go_to_the_console_instead(spark, config, capsys):
     order = message(1, 0, "new_order", id="o", create_time=NOON)
     deliver(config.source, [order, message(2, 1, "order_detail", id="l", order_id="o")])
-    job = sales.start_sale_pairs(spark, config, console=True)
-    job.wait()
-    assert job.queries[0].recentProgress[0]["sink"]["numOutputRows"] == 1
+    sales.start_sale_pairs(spark, config, console=True).wait()
+    _, shown = (line for line in capsys.readouterr().out.splitlines() if line.startswith("|"))
+    assert [cell.strip() for cell in shown.split("|")[1:5]] == ["2", "1", "l", "o"]
     assert not Path(config.output, sales.SALE_PAIRS).exists()
 
 
+def test_the_console_job_quarantines_late_and_unusable_lines(spark, config):
+    for seq, seconds in enumerate([90_000, 90_001]):
+        order = message(seq, seconds, "new_order", id=seq, create_time=NOON)
+        line = message(10 + seq, seconds, "order_detail", id=seq, order_id=seq)
+        deliver(config.source, [order, line])
+        sales.start_sale_pairs(spark, config, console=True).wait()
+    late = message(20, 0, "order_detail", id="l", order_id=0)
+    deliver(config.source, [late, message(21, 90_002, "order_detail")])
+    sales.start_sale_pairs(spark, config, console=True).wait()
+    assert stored(spark, config, quarantine_of(sales.SALE_CONSOLE), "seq", "reason") == [
+        (20, "late"), (21, "missing_id")
+    ]
+
+
 def test_an_ended_checkpoint_cannot_go_live_again(spark, config):
     end_input(spark, config)
     with pytest.raises(ValueError, match="ended"):

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import utc_day
-from tillflow.operators.decoding import accepted, as_history, rejected, screen, with_reason
+from tillflow.operators.decoding import accepted, as_history, screen, with_reason
 from tillflow.operators.joins import restrict, restrict_to_keys
 from tillflow.operators.orders import clean_lines, clean_orders
 from tillflow.operators.sales import Pairing, pair_by_arrival, with_buyer_on_arrival
@@ -22,19 +22,14 @@ from tillflow.session import side_by_side
 from tillflow.sources.inputs import read_input
 from tillflow.sources.schemas import NEW_ORDER, ORDER_DETAIL, USER_INFO
 from tillflow.sources.table import REMOVED, Table, TableSpec
-from tillflow.sources.warehouse import (
-    PROVINCE_UNITS,
-    SALE_TERMS,
-    SALE_VERSION,
-    SALES,
-    quarantine_of,
-)
-from tillflow.streaming.batches import Batch, each_result, upserts
+from tillflow.sources.warehouse import PROVINCE_UNITS, SALE_TERMS, SALE_VERSION, SALES
+from tillflow.streaming.batches import Batch, each_result
 from tillflow.streaming.notes import Notes
 from tillflow.streaming.runtime import Job, JobConfig, replay, start_job, watermarked
 from tillflow.streaming.totals import add_to_totals, signed_changes
 
 SALE_PAIRS = "sale_pairs"
+SALE_CONSOLE = "sale_console"
 _PAIRS = TableSpec(
     SALE_PAIRS,
     """line_seq bigint, order_seq bigint, order_detail_id string, order_id string,
@@ -81,7 +76,8 @@ def start_sale_pairs(
 ) -> Job:
     """Emit a sale row as soon as an order and one of its lines have both arrived.
 
-    Every pair of messages is emitted once, to a table by day or to the `console`.
+    Every pair of messages is emitted once, to a table by day or to the `console`, which shows the
+    first rows of each batch. Either way, unusable and late messages are quarantined.
     """
     config = config.in_whole_batches()
     feeds = _feeds(spark, config)
@@ -89,16 +85,15 @@ def start_sale_pairs(
     pairs = _pairs(feeds, config, pairing, "inner")
     rows = pairs.withColumn("sku_price", F.col("sku_price").cast("double"))
     table = Table(spark, config.output, _PAIRS)
-    if console:
-        quarantine = Table(spark, config.output, quarantine_of(SALE_PAIRS))
-        return start_job(
-            spark,
-            config,
-            sale_console=rows.select(*table.published().columns).writeStream.format("console"),
-            sale_console_quarantine=upserts(rejected(messages), quarantine),
-        )
-    writer = each_result(rows, messages, config, SALE_PAIRS, lambda batch: table.upsert(batch.rows))
-    return start_job(spark, config, sale_pairs=writer)
+
+    def show(batch: Batch) -> None:
+        batch.rows.select(*table.published().columns).show(truncate=False)
+
+    def store(batch: Batch) -> None:
+        table.upsert(batch.rows)
+
+    name, emit = (SALE_CONSOLE, show) if console else (SALE_PAIRS, store)
+    return start_job(spark, config, **{name: each_result(rows, messages, config, name, emit)})
 
 
 def read_sale_pairs(spark: SparkSession, warehouse: str) -> DataFrame:
