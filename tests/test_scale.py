@@ -19,7 +19,7 @@ from tillflow.operators.versions import latest
 from tillflow.plans import estimates
 from tillflow.plans.dashboard import hourly_chart_series
 from tillflow.plans.feed_health import feed_quality_daily, rejected_messages_daily
-from tillflow.plans.records import read_launches, read_lines, read_orders
+from tillflow.plans.records import read_launches, read_lines, read_orders, read_sales_with_buyers
 from tillflow.session import settings
 from tillflow.sources.inputs import read_input
 from tillflow.sources.scratch import Staged
@@ -50,10 +50,13 @@ def test_a_hot_key_is_split_even_against_a_table_grouped_by_that_key(spark):
     rows = spark.range(100_000, numPartitions=16).selectExpr(
         "if(id % 4 = 0, id, 1) key", "uuid() text"
     )
-    table = latest(spark.range(1000).selectExpr("id key", "id seq"), ["key"])
+    table = latest(spark.range(1000).selectExpr("id % 500 key", "id seq"), ["key"])
+    uses_text = "seq IS NULL OR text <> string(seq)"
     with settings(spark, AS_IF_LARGE):
-        joined = lookup(rows, table, "key").where("seq IS NULL OR text <> string(seq)")
-        assert largest_task_share(joined) < 0.1
+        assert largest_task_share(lookup(rows, table, "key").where(uses_text)) < 0.1
+    # A plain join spares the table's second shuffle, but then can't even be forced to split.
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}):
+        assert largest_task_share(rows.join(table, "key", "left").where(uses_text)) >= 0.75
 
 
 def test_keys_of_different_types_are_refused_instead_of_never_matching(spark):
@@ -80,6 +83,12 @@ def test_the_lines_of_a_hot_order_are_paired_in_several_tasks(spark, samples):
         assert largest_task_share(pair_by_arrival(order, lines, Pairing(spread=64))) < 0.2
 
 
+def test_sales_take_one_shuffle_per_table_and_two_per_join(spark, awkward_dir, capsys):
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(read_sales_with_buyers(spark, awkward_dir), capsys)
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (3, 7)
+
+
 def test_versions_are_thinned_out_before_the_shuffle(spark, awkward_dir, capsys):
     plan = plan_of(first_launches(read_launches(spark, awkward_dir)), capsys)
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", plan)
