@@ -5,10 +5,12 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.tables import at, deliver, message, ms, rows_of, write_tables
+from tests.tables import at, deliver, frame, message, ms, rows_of, write_tables
 from tillflow.catalog import BATCH_JOBS, STREAM_JOBS
-from tillflow.sources.table import Table
+from tillflow.sources.history import add_history, backfill
+from tillflow.sources.table import Table, TableSpec
 from tillflow.sources.warehouse import COUPON_ALERTS, DAILY_ACTIVE, ORDERS, SALES
 from tillflow.streaming.runtime import JobConfig, run_to_end
 
@@ -24,6 +26,28 @@ WRITERS = {
     "sale_search_report": [SALES],
     "sale_search_all_days": [SALES],
 }
+THINGS = TableSpec(
+    "things",
+    "id string, dt date, seq bigint",
+    tracking="live boolean",
+    day="dt",
+    key=("id",),
+    version=("live", "seq"),
+    movable=True,
+)
+MONDAY, TUESDAY, WEDNESDAY = DAYS = [date(2024, 2, day) for day in (12, 13, 14)]
+
+
+def things(spark, *rows):
+    return frame(spark, THINGS.columns, list(rows))
+
+
+def stream(table, *rows):
+    table.upsert(things(table.spark, *rows).withColumn("live", F.lit(True)))
+
+
+def day_by_day(table):
+    return sorted(row for day in DAYS for row in rows_of(table.read([day])))
 
 
 def numbered(rows: list[dict]) -> list[dict]:
@@ -80,3 +104,34 @@ def test_a_backfill_leaves_the_days_that_its_source_lacks(spark, history, tmp_pa
     assert rows_of(table.groupBy("log_date").count()) == [
         (date(2024, 2, 15), 2), (date(2024, 2, 16), 1)
     ]
+
+
+def test_a_backfill_does_not_rewrite_the_days_that_it_has_no_part_in(spark, tmp_path):
+    table = backfill(things(spark, ("a", MONDAY, 1), ("b", TUESDAY, 2)), THINGS, str(tmp_path))
+    stream(table, ("c", WEDNESDAY, 1))
+    untouched = set(table.read([TUESDAY, WEDNESDAY]).inputFiles())
+    backfill(things(spark, ("d", MONDAY, 3)), THINGS, str(tmp_path))
+    assert rows_of(table.read(), "id") == [("b",), ("c",), ("d",)]
+    assert set(table.read([TUESDAY, WEDNESDAY]).inputFiles()) == untouched
+
+
+def test_a_backfill_settles_the_keys_that_lie_on_other_days(spark, tmp_path):
+    first = [("moved", WEDNESDAY, 9), ("spared", WEDNESDAY, 8), ("dropped", MONDAY, 7)]
+    table = backfill(things(spark, *first), THINGS, str(tmp_path))
+    live = [("same", MONDAY, 1), ("near", TUESDAY, 1), ("far", WEDNESDAY, 1)]
+    stream(table, *live)
+    second = [(name, MONDAY, 5) for name in ("moved", "same", "near", "far")]
+    history = [("moved", MONDAY, 5), ("new", TUESDAY, 6), ("spared", WEDNESDAY, 8)]
+    expected = sorted([(*row, True) for row in live] + [(*row, False) for row in history])
+    for _ in range(2):
+        backfill(things(spark, *second, ("new", TUESDAY, 6)), THINGS, str(tmp_path))
+        assert day_by_day(table) == expected
+    table.compact()
+    assert rows_of(table.read()) == expected
+
+
+def test_a_backfill_forgets_the_moves_of_the_history_that_it_replaces(spark, tmp_path):
+    loads = [(add_history, MONDAY, 1), (add_history, TUESDAY, 9), (backfill, TUESDAY, 2)]
+    for load, day, seq in [*loads, (add_history, WEDNESDAY, 3)]:
+        table = load(things(spark, ("a", day, seq)), THINGS, str(tmp_path))
+        assert day_by_day(table) == [("a", day, seq, False)]

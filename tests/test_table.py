@@ -12,6 +12,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.tables import frame, rows_of
+from tillflow.session import settings
 from tillflow.sources import files
 from tillflow.sources import table as table_module
 from tillflow.sources.table import Table, TableSpec
@@ -120,6 +121,27 @@ def test_a_full_load_gives_a_small_day_one_file_sorted_by_key(spark, table):
     assert all(ids == sorted(ids) for ids in stored)
 
 
+def test_a_full_load_computes_its_rows_once(spark, table):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string", useArrow=False)
+    def counted(seq):
+        computed.add(1)
+        return str(seq)
+
+    rows = spark.range(100).select(counted("id").alias("id"), F.col("id").alias("seq"))
+    table.replace(rows.withColumn("dt", F.lit(MONDAY)))
+    assert computed.value == table.read().count() == 100
+
+
+def test_a_full_load_spreads_a_busy_day_over_several_tasks(spark, table):
+    rows = spark.range(40_000, numPartitions=8).selectExpr("sha(string(id)) id", "id seq")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
+        table.replace(rows.withColumn("dt", F.lit(MONDAY)))
+    sizes = [pq.read_metadata(file).num_rows for file in table.read().inputFiles()]
+    assert sum(sizes) == 40_000 and max(sizes) <= 10_000
+
+
 def test_a_run_clears_away_only_what_it_wrote_itself(spark, table, tmp_path, monkeypatch):
     monkeypatch.setattr(table_module, "_READER_GRACE_SECONDS", 0)
     put(table, ("a", MONDAY, 1))

@@ -55,6 +55,6 @@ def age_on(day: Column | str, birthday: Column | str) -> Column:
     return (F.datediff(day, birthday) / 365).cast("int")
 
 
-def days_present(day: str) -> Column:
+def days_present(day: Column | str) -> Column:
     """Aggregate the distinct days as `yyyy-MM-dd`, which no calendar conversion can shift."""
     return F.collect_set(day).cast("array<string>")

@@ -21,7 +21,9 @@ def with_log_time(logs: DataFrame, time_zone: str = "UTC") -> DataFrame:
 
 def first_launches(launches: DataFrame) -> DataFrame:
     """Keep each device's earliest launch of each day: the rows of the daily active table."""
-    return earliest(launches, DEVICE_DAY, LAUNCH_ORDER)
+    # Sorting is quick when the first column tells most rows apart, which a day doesn't.
+    hashed = launches.withColumn("_hash", F.xxhash64(*DEVICE_DAY))
+    return earliest(hashed, ["_hash", *DEVICE_DAY], LAUNCH_ORDER).drop("_hash")
 
 
 def first_launch_hours(launches: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from tillflow.functions.values import parse_day
 from tillflow.operators.joins import as_of, lookup, restrict
 
 UNKNOWN = "unknown"
+BUYER_COLUMNS = ("user_gender", "user_age", "user_level", "buyer_version")
 
 # The bands that buyers are reported in.
 BANDS = {"age": ("<20", "20-29", ">=30", UNKNOWN), "gender": ("M", "F", UNKNOWN)}
@@ -35,7 +37,7 @@ class Pairing:
             raise ValueError("wait_seconds must be at least 0 and spread at least 1")
 
 
-def _order_side(orders: DataFrame) -> DataFrame:
+def _order_side(orders: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     return orders.selectExpr(
         "id AS order_id",
         "seq AS order_seq",
@@ -47,6 +49,7 @@ def _order_side(orders: DataFrame) -> DataFrame:
         "user_id",
         "province_id",
         "create_date AS dt",
+        *carried,
     )
 
 
@@ -65,9 +68,12 @@ def _line_side(lines: DataFrame) -> DataFrame:
     )
 
 
-def join_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """One sale per line whose order is among `orders`, whenever either arrived."""
-    return lookup(_line_side(lines), _order_side(orders), "order_id", "inner")
+def join_sales(orders: DataFrame, lines: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """One sale per line whose order is among `orders`, whenever either arrived.
+
+    `carried` names further columns of the orders for their sales to have.
+    """
+    return lookup(_line_side(lines), _order_side(orders, carried), "order_id", "inner")
 
 
 def pair_by_arrival(

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.operators.activity import with_log_time
 from tillflow.operators.decoding import as_history
 from tillflow.operators.orders import clean_lines, clean_orders, current
-from tillflow.operators.sales import join_sales, with_current_buyer
+from tillflow.operators.sales import BUYER_COLUMNS, join_sales, with_current_buyer
 from tillflow.sources.inputs import read_input
 
 
@@ -43,5 +44,7 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_sales_with_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales, with their buyers as these are now."""
-    return with_current_buyer(read_sales(spark, data_dir), read_users(spark, data_dir))
+    """The sales, with their buyers as these are now, looked up once per order and not per line."""
+    orders = read_orders(spark, data_dir).withColumn("dt", F.col("create_date"))
+    with_buyers = with_current_buyer(orders, read_users(spark, data_dir))
+    return join_sales(with_buyers, read_lines(spark, data_dir), BUYER_COLUMNS)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import days_present
+from tillflow.operators.joins import lookup
 from tillflow.operators.series import stack
-from tillflow.operators.versions import earliest, latest
 from tillflow.session import warehouse_dir
 from tillflow.sources.scratch import Staged
-from tillflow.sources.table import Table, TableSpec
+from tillflow.sources.table import REMOVED, Draft, Table, TableSpec
 
 
 def backfill(
@@ -20,21 +22,38 @@ def backfill(
 
     Those are the days that meet the condition `covered`, or else the days that `rows` lie on. Live
     rows and other days stay, and a key is stored once even if it has moved to another day.
+
+    `rows` are computed and written once, and only their keys are compared with what is stored. The
+    live rows of their days go in a layer on top, so unless the least version wins, the table's
+    versions must be ordered by `live` first. Another day is rewritten only if it loses a key.
     """
     table = _table(rows, spec, warehouse)
     if not table.days():
         table.replace(tagged_as_history(rows))
         return table
 
-    with Staged(tagged_as_history(rows), days=days_present(spec.day)) as new:
-        if covered is None:
-            covered = F.col(spec.day).cast("string").isin(new.stats["days"])
-        kept = table.read().where(F.col("live") | ~covered).withColumn("fresh", F.lit(False))
-        both = stack([new.rows.withColumn("fresh", F.lit(True)), kept])
-        if spec.first_wins:
-            table.replace(earliest(both, spec.key, spec.version))
-        else:
-            table.replace(latest(both, spec.key, ["live", "fresh"]))
+    history = table.draft(tagged_as_history(rows))
+    days = set(history.days)
+    if covered is None:
+        covered = F.col(spec.day).cast("string").isin(history.days)
+    else:
+        days.update(table.versions().where(covered).agg(days_present(spec.day)).first()[0])
+
+    if spec.day in spec.key:
+        # No key can change its day, and within a day the versions decide.
+        _publish(table, history, _staying(table.read(days), covered), days)
+        return table
+
+    stays, stored_day = F.col("_stays"), F.col("_stored_day")
+    clashing = _clashes(table, table.read_draft(history), covered)
+    with Staged(clashing, vacated=days_present(F.when(~stays, stored_day))) as clashes:
+        days.update(clashes.stats["vacated"])
+        staying = _staying(table.read(days), covered)
+        if clashes.stats["vacated"]:
+            staying = lookup(staying, clashes.rows.where(~stays), [*spec.key, "live"], "left_anti")
+        moved = clashes.rows.where(stays & (stored_day != F.col(spec.day)))
+        on_top = [staying.withColumn(REMOVED, F.lit(False)), moved.withColumn(REMOVED, F.lit(True))]
+        _publish(table, history, stack(on_top), days)
     return table
 
 
@@ -52,3 +71,29 @@ def tagged_as_history(rows: DataFrame) -> DataFrame:
 
 def _table(rows: DataFrame, spec: TableSpec, warehouse: str | None) -> Table:
     return Table(rows.sparkSession, warehouse_dir(rows.sparkSession, warehouse), spec)
+
+
+def _clashes(table: Table, history: DataFrame, covered: Column) -> DataFrame:
+    """The keys and days of `history` that are also live, or stored on a day that isn't `covered`.
+
+    Each comes with the stored row's version, its `_stored_day`, and whether that row `_stays`.
+    """
+    spec, live = table.spec, F.col("live")
+    stored = stack([_staying(table.read(), covered), table.removals().where(~live & ~covered)])
+    rivals = stored.select(
+        *dict.fromkeys([*spec.key, *spec.version, "live"]), F.col(spec.day).alias("_stored_day")
+    )
+    version = F.struct(*spec.version)
+    places = history.select(*spec.key, spec.day, version.alias("_given"))
+    stays = version < F.col("_given") if spec.first_wins else live
+    return lookup(places, rivals, spec.key, "inner").withColumn("_stays", stays).drop("_given")
+
+
+def _staying(stored: DataFrame, covered: Column) -> DataFrame:
+    """The rows that are live or not `covered`. Kept apart, both conditions reach the scan."""
+    live = F.col("live")
+    return stack([stored.where(live), stored.where(~live & ~covered)])
+
+
+def _publish(table: Table, history: Draft, on_top: DataFrame, days: set[str]) -> None:
+    table.publish([history, table.draft(on_top)], set(map(date.fromisoformat, days)))

@@ -22,11 +22,11 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
-from tillflow.operators.joins import restrict
+from tillflow.operators.joins import lookup, restrict
 from tillflow.operators.series import stack
 from tillflow.operators.versions import earliest, latest
 from tillflow.session import warehouse_dir
@@ -78,6 +78,13 @@ class _Layer(NamedTuple):
 _Manifest = dict[str, list[_Layer]]
 
 
+class Draft(NamedTuple):
+    """A layer that has been written, but that no reader sees until it is published."""
+
+    name: str
+    days: list[str]
+
+
 def _where(manifest: _Manifest, wanted: Callable[[tuple[str, str]], bool]) -> _Manifest:
     """The part of a manifest whose layer name and day are `wanted`."""
     kept = {day: [each for each in manifest[day] if wanted((each.name, day))] for day in manifest}
@@ -124,6 +131,10 @@ class Table:
         rows = self._scan_ids(self._listed(days), *ids) if ids else self._scan(self._listed(days))
         return rows.where(~F.col(REMOVED)).drop(REMOVED)
 
+    def removals(self) -> DataFrame:
+        """The stored marks that a key has left a day, each with the version that made it leave."""
+        return self._scan(self._listed(None)).where(F.col(REMOVED)).drop(REMOVED)
+
     def replace(
         self,
         rows: DataFrame,
@@ -134,13 +145,33 @@ class Table:
 
         `check` sees the written rows before any reader does, and can raise to keep the old ones.
         """
-        # A quiet day gets few files, and a busy one is spread over many tasks.
-        if self.spec.day:
-            rows = rows.repartitionByRange(*self._order)
-        name, written = self._write(self._conform(rows))
-        loaded = {day: [_Layer(name, 0)] for day in written}
+        draft = self.draft(rows)
         if check:
-            check(self._scan(loaded))
+            check(self.read_draft(draft))
+        self.publish([draft], days)
+
+    def draft(self, rows: DataFrame) -> Draft:
+        """Write `rows`, one per key and day, in the table's layout without changing the table."""
+        rows = self._conform(rows)
+        # A quiet day gets few files, and adaptive execution spreads a busy one over many tasks.
+        # Cutting by range would do so too, but computes all rows once more to sample them.
+        if self.spec.day:
+            rows = rows.hint("rebalance", self.spec.day)
+        return self._write(rows)
+
+    def read_draft(self, draft: Draft) -> DataFrame:
+        """The rows of a draft, with their `removed` column."""
+        return self._scan({day: [_Layer(draft.name, 0)] for day in draft.days})
+
+    def publish(self, drafts: Iterable[Draft], days: Container[date] | None = None) -> None:
+        """Let `drafts` replace the table or, if given, `days` and their own days, in one step.
+
+        Where several have a key on the same day, its winning version counts.
+        """
+        loaded: _Manifest = {}
+        for draft in drafts:
+            for day in draft.days:
+                loaded.setdefault(day, []).append(_Layer(draft.name, 0))
         number, before = self._manifest()
         kept = {
             day: layers
@@ -188,35 +219,53 @@ class Table:
         key = list(dict.fromkeys([*within, *self.spec.key]))
         return choose(rows, key, self.spec.version or self.spec.key)
 
-    def _write_with_moves(self, rows: DataFrame, manifest: _Manifest) -> tuple[str, list[str]]:
-        id_column = self.spec.key[0]
-        with Staged(rows, least=F.min(id_column), greatest=F.max(id_column)) as new:
-            if not new.stats["count"]:
-                return "", []
-            ids = new.stats["least"], new.stats["greatest"]
-            stored = restrict(self._scan_ids(manifest, *ids), new.rows, self.spec.key)
-            name, days = self._write(self._with_removals(new.rows, stored))
-        self._id_ranges.update({(name, day): ids for day in days})
-        return name, days
-
-    def _with_removals(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        """Add a removal for each day that has held a key, but doesn't hold its newest version.
-
-        Each day can then be read without looking at the others.
+    def _write_with_moves(self, rows: DataFrame, manifest: _Manifest) -> Draft:
+        """Write `rows` as they are, and then add removals for the keys that change their day."""
+        key, day, seen = self.spec.key, self.spec.day, Observation()
+        bounds = F.min(key[0]).alias("least"), F.max(key[0]).alias("greatest")
+        layer = self._write(rows.observe(seen, *bounds))
+        if not layer.days:
+            return layer
+        ids = seen.get["least"], seen.get["greatest"]
+        stored = self._scan_ids(manifest, *ids)
+        places = self.read_draft(layer).select(*key, F.col(day).alias("_new_day"))
+        known = lookup(stored.select(*self._order), places, key, "inner")
+        with Staged(known.where(F.col(day) != F.col("_new_day")).select(*key)) as moved:
+            if moved.stats["count"]:
+                layer = self._add_removals(layer, stored, moved.rows)
+        self._id_ranges.update({(layer.name, written): ids for written in layer.days})
+        return layer
+
+    def _add_removals(self, layer: Draft, stored: DataFrame, moved: DataFrame) -> Draft:
+        key, rows = self.spec.key, self.read_draft(layer)
+        due = self._removals_due(restrict(rows, moved, key), restrict(stored, moved, key))
+        with Staged(due, outdated=F.count("_new")) as staged:
+            removals = self._winners(self._conform(staged.rows), self.spec.day)
+            if not staged.stats["outdated"]:
+                return self._add_files(removals, layer.name)
+            # A layer holds a key once a day, so a row that came too late must make way.
+            valid = lookup(rows, removals, self._order, "left_anti")
+            rewritten = self._write(stack([valid, removals]))
+        self._own.release(self._folder(layer.name))
+        return rewritten
+
+    def _removals_due(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """A removal for each day that has held a key, but doesn't hold its newest version.
+
+        Each day can then be read without looking at the others. `_new` marks the removals that
+        take the place of one of `rows`.
         """
         key, day, version = self.spec.key, self.spec.day, self.spec.version
         rank = F.struct(*version, ~F.col(REMOVED), day)
         newest = F.col("_newest")
-        left = F.col(day) != newest[day]
-        removal = {name: F.when(left, newest[name]).otherwise(F.col(name)) for name in version}
         known = stored.select(*key, day, *version, REMOVED)
-        changes = (
+        return (
             stack([rows.withColumn("_new", F.lit(True)), known])
             .withColumn("_newest", F.max(rank).over(Window.partitionBy(*key)))
-            .where(F.col("_new") | left)
-            .withColumns({**removal, REMOVED: F.col(REMOVED) | left})
+            .where(F.col(day) != newest[day])
+            .withColumns({**{name: newest[name] for name in version}, REMOVED: F.lit(True)})
+            .drop("_newest")
         )
-        return self._winners(changes, day).select(*self._schema.names)
 
     def _scan_ids(self, manifest: _Manifest, least: str, greatest: str) -> DataFrame:
         """The stored versions of a range of ids, from just the folders that can hold any.
@@ -226,10 +275,10 @@ class Table:
         id_column = F.col(self.spec.key[0])
         ranges = self._id_ranges
         if unmeasured := _where(manifest, lambda folder: folder not in ranges):
-            folders = self._scan(unmeasured, "layer").groupBy(
-                "layer", F.col(self.spec.day).cast("string")
-            )
-            measured = folders.agg(F.min(id_column), F.max(id_column)).collect()
+            folders = self._scan(unmeasured, "layer").groupBy("layer", self.spec.day)
+            as_text = {self.spec.day: F.col(self.spec.day).cast("string")}
+            bounds = folders.agg(F.min(id_column), F.max(id_column))
+            measured = bounds.withColumns(as_text).collect()
             ranges.update({row[:2]: row[2:] for row in measured})
         listed = ((layer.name, day) for day in manifest for layer in manifest[day])
         self._id_ranges = {folder: ranges[folder] for folder in listed}
@@ -259,22 +308,30 @@ class Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
-        return rows.select(*self._schema.names).to(self._schema)
+        rows = rows.select(*self._schema.names)
+        # `to` rebuilds arrays element by element, even those that have the right type.
+        fits = rows.schema.simpleString() == self._schema.simpleString()
+        return rows if fits else rows.to(self._schema)
 
-    def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
+    def _write(self, rows: DataFrame) -> Draft:
         """Write a new layer, sorted by key for quick lookups, and return its name and days."""
         name = uuid.uuid4().hex
-        folder = self._own.claim(self._folder(name))
+        self._own.claim(self._folder(name))
+        return self._add_files(rows, name)
+
+    def _add_files(self, rows: DataFrame, name: str) -> Draft:
+        """Write into a layer that this run has claimed and not yet listed."""
+        folder = self._folder(name)
         if self.spec.key:
             rows = rows.sortWithinPartitions(*self._order)
-        writer = rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+        writer = rows.write.mode("append").option("maxRecordsPerFile", _ROWS_PER_FILE)
         writer.partitionBy(*self._day).parquet(folder)
         if not self.spec.day:
-            return name, [_UNDATED]
+            return Draft(name, [_UNDATED])
         days = [path.rpartition("=")[2] for path in self._subfolders(folder, self.spec.day)]
         if not days:
             self._own.release(folder)
-        return name, days
+        return Draft(name, days)
 
     def _scan(self, manifest: _Manifest, *extra: str) -> DataFrame:
         if not manifest:

@@ -53,13 +53,19 @@ UNMATCHED_MESSAGES = TableSpec(
     key=("topic", "seq", "row_no"),
 )
 
+_USED_FIELDS = {
+    NEW_ORDER: "id province_id consignee_tel order_status user_id total_amount create_time".split(),
+    ORDER_DETAIL: "id order_id sku_name sku_id order_price sku_num".split(),
+    USER_INFO: "id user_level birthday gender".split(),
+}
+
 
 def _feeds(spark: SparkSession, config: JobConfig, *topics: str) -> dict[str, DataFrame]:
     return {topic: config.topics(spark, topic) for topic in (NEW_ORDER, ORDER_DETAIL, *topics)}
 
 
 def _records(feeds: Mapping[str, DataFrame], topic: str) -> DataFrame:
-    return accepted(screen(feeds[topic], topic))
+    return accepted(screen(feeds[topic], topic, _USED_FIELDS[topic]))
 
 
 def _pairs(
