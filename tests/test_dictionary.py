@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date
 from math import log
 from pathlib import Path
 
 import pytest
 
+from tests.shuffles import rows_shuffled
 from tests.tables import frame, rows_of, write_tables
-from tillflow.operators.segmenting import WordTest
+from tillflow.operators import segmenting
+from tillflow.operators.segmenting import WordTest, containing_any, with_terms
 from tillflow.plans.dictionary import apply_dictionary, build_title_index, search_word_discovery
 
+DAY = date(2024, 2, 15)
+TITLED = "dt date, order_detail_id string, title string"
+
 
 def test_an_updated_index_equals_a_new_one_and_a_second_update_changes_nothing(spark, tmp_path):
     titles = {"1": "智能台灯Pro2，台灯", "2": "台灯 Ｘ𠀀", "3": None}
@@ -29,6 +35,61 @@ def test_an_updated_index_equals_a_new_one_and_a_second_update_changes_nothing(s
     assert apply_dictionary(titled, new, str(tmp_path)).isEmpty()
 
 
+def words_of(spark, *words):
+    return frame(spark, "word string", [(word,) for word in words])
+
+
+def test_runs_are_cut_by_the_longest_word_from_the_left(spark):
+    chance = random.Random(5)
+    words = {"".join(chance.choices("甲乙丙丁", k=chance.randint(2, 5))) for _ in range(25)}
+    runs = {"".join(chance.choices("甲乙丙丁戊", k=chance.randint(1, 30))) for _ in range(200)}
+    expected = set()
+    for run in runs:
+        rest = run
+        while rest:
+            term = max((word for word in words if rest.startswith(word)), key=len, default=rest[0])
+            expected.add((run, term))
+            rest = rest[len(term) :]
+    titled = frame(spark, "id string, title string", [(run, run) for run in runs])
+    assert rows_of(with_terms(titled, words_of(spark, *words))) == sorted(expected)
+
+
+def test_null_and_repeated_ids_get_each_term_once_and_blank_titles_none(spark):
+    lines = [("1", "台灯 A a"), ("1", "台灯罩 a"), (None, "灯"), (None, "灯,B")]
+    lines += [("2", None), ("3", ""), ("4", " ，")]
+    titled = frame(spark, "id string, title string", lines * 2)
+    assert rows_of(with_terms(titled, words_of(spark, "台灯"))) == [
+        (None, "b"), (None, "灯"), ("1", "a"), ("1", "台灯"), ("1", "罩")
+    ]
+    assert rows_of(with_terms(titled.where("id = '1'"), words_of(spark)), "term") == [
+        ("a",), ("台",), ("灯",), ("罩",)
+    ]
+
+
+@pytest.mark.parametrize("most_listed", [1, 2], ids=["joined", "listed"])
+def test_titles_with_a_word_are_kept_as_often_as_they_occur(spark, monkeypatch, most_listed):
+    monkeypatch.setattr(segmenting, "MOST_LISTED_KEYS", most_listed)
+    kept = [(None, "智能"), ("1", "小台灯 智能台灯"), ("1", "小台灯 智能台灯")]
+    others = [("1", "台 灯"), (None, "灯"), ("2", None), ("3", "")]
+    titled = frame(spark, "id string, title string", kept + others)
+    assert rows_of(containing_any(titled, words_of(spark, "智能", "台灯", "水壶"))) == kept
+    assert containing_any(titled, words_of(spark, "水壶")).isEmpty()
+
+
+def test_building_the_index_shuffles_each_entry_about_once(spark, tmp_path):
+    titles = ["".join(chr(0x4E00 + line + place) for place in range(40)) for line in range(50)]
+    titled = frame(spark, TITLED, [(DAY, str(line), title) for line, title in enumerate(titles)])
+    words = words_of(spark, "台灯")
+    moved = rows_shuffled(lambda: build_title_index(titled, words, str(tmp_path)))
+    assert 50 * 40 <= moved < 1.25 * 50 * 40
+
+
+def test_titles_are_not_shuffled_to_find_a_few_words(spark):
+    titled = frame(spark, TITLED, [(DAY, str(line), f"智能台灯 {line}") for line in range(1000)])
+    words = words_of(spark, "台灯")
+    assert rows_shuffled(lambda: containing_any(titled, words).collect()) < 50
+
+
 def test_a_string_that_holds_together_in_varied_company_is_proposed(spark, tmp_path):
     titles = ["护眼", "护眼", "大护眼灯", "小护眼灯", "新护眼仪"]
     data_dir = write_tables(tmp_path, line_titles=[{"title": t} for t in titles], search_words=[])

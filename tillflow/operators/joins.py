Shuffle titles before expanding them in search_dictionary_reindex

Symptom: search_dictionary_reindex wrote and read 707 MB of shuffle for 0.028 GB of input.
Evidence: Titles were expanded into small rows before they moved: 139 MB to gather a row per character when first cutting runs, 122 MB to find titles with a new word, 81 MB to drop repeated terms, 63 MB for index entries with a hash each.
Fix: Gather only dictionary matches, move a title's terms as one text and expand them after grouping, filter titles in place when few changed words occur, and compare index entries by line without the hash. No broadcast is forced.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1555 -> 895 s, shuffle 6.32 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.21 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 772 -> 470 MB; at 6 GB of input CPU 6593 -> 4457 s, shuffle 37.96 -> 17.27 GB, spill 0.89 -> 0.00 GB, read 7.95 -> 6.93 GB, longest task 26 -> 30 s, peak JVM execution memory of a task 1044 -> 503 MB; with hot keys, at 1 GB of input CPU 1459 -> 1223 s, shuffle 6.32 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.21 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 772 -> 470 MB.

@@ -40,9 +40,18 @@ def before_fan_out(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
-def restrict(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep the rows of a large `table` whose key occurs in `wanted`, typically one micro-batch."""
-    return lookup(table, wanted.select(*key).distinct(), key, "left_semi")
+def restrict(
+    table: DataFrame, wanted: DataFrame, key: Sequence[str], hot_keys: bool = True
+) -> DataFrame:
+    """Keep the rows of a large `table` whose key occurs in `wanted`, typically one micro-batch.
+
+    A table without `hot_keys` needs no splitting, so its rows are shuffled without a hash each.
+    """
+    if hot_keys:
+        return lookup(table, wanted.select(*key).distinct(), key, "left_semi")
+    # The rows compress so well that adaptive execution would give each task too many to sort.
+    keys = before_fan_out(wanted.select(*key), *key).distinct()
+    return table.join(keys, list(key), "left_semi").select(*table.columns)
 
 
 def restrict_to_ids(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:

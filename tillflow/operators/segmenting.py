@@ -12,10 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.joins import lookup
+from tillflow.operators.joins import lookup, restrict
 from tillflow.operators.json_objects import with_computed_once
 from tillflow.operators.search import ascii_lower
 from tillflow.operators.series import as_rows
+from tillflow.session import MOST_LISTED_KEYS
 from tillflow.sources.scratch import Staged
 
 _CHINESE = r"\u4E00-\u9FFF"
@@ -57,13 +58,20 @@ def usable_words(entries: DataFrame) -> DataFrame:
 
 
 def containing_any(titled: DataFrame, words: DataFrame) -> DataFrame:
-    """The rows whose `title` contains one of the `usable_words`."""
+    """The rows whose `title` contains one of the `usable_words`.
+
+    If only a short list of the words occurs at all, it filters the rows where they lie.
+    """
+    with Staged(titled.select(F.explode(runs_of()).alias("run")).distinct()) as runs:
+        found = Staged(_matches(runs.rows, words).select("run_id", "word").distinct())
+    listed = [row.word for row in found.rows.select("word").distinct().take(MOST_LISTED_KEYS + 1)]
+    if len(listed) <= MOST_LISTED_KEYS:
+        found.release()
+        return titled.where(F.col("title").rlike("|".join(listed)) if listed else F.lit(False))
     titles = titled.select("title").distinct().withColumn("run", F.explode(runs_of()))
-    with Staged(titles.select("run").distinct()) as runs:
-        found = Staged(_matches(runs.rows, words).select("run_id").distinct()).rows
     keyed = titles.select(F.md5("title").alias("title_id"), _run_id())
-    having = lookup(keyed, found, "run_id", "left_semi").select("title_id").distinct()
-    matched = lookup(titled.withColumn("title_id", F.md5("title")), having, "title_id", "left_semi")
+    having = restrict(keyed, found.rows, ["run_id"])
+    matched = restrict(titled.withColumn("title_id", F.md5("title")), having, ["title_id"])
     return matched.drop("title_id")
 
 
@@ -72,14 +80,23 @@ def with_terms(titled: DataFrame, words: DataFrame) -> DataFrame:
 
     Runs are cut from the left, taking the longest of the `usable_words` or else one character.
     Other stretches of letters and numbers are terms as they are, with A to Z in lower case.
+
+    The other columns identify a title. Its terms travel as text with spaces between them, and
+    become rows only after the last shuffle.
     """
     others = [name for name in titled.columns if name != "title"]
     pieces = titled.select(*others, F.explode(F.array_distinct(runs_of())).alias("run"))
     with Staged(pieces.select("run").distinct()) as runs:
         cuts = Staged(_cut(runs.rows, words)).rows
-    chinese = lookup(pieces, cuts, "run", "inner").select(*others, F.explode("terms").alias("term"))
-    rest = F.explode(F.regexp_extract_all(ascii_lower("title"), F.lit(_OTHER_WORD), 0))
-    return chinese.unionByName(titled.select(*others, rest.alias("term"))).distinct()
+    chinese = lookup(pieces, cuts, "run", "inner").drop("run")
+    rest = F.array_join(F.regexp_extract_all(ascii_lower("title"), F.lit(_OTHER_WORD), 0), " ")
+    return (
+        chinese.unionByName(titled.select(*others, rest.alias("terms")))
+        .groupBy(*others)
+        .agg(F.array_join(F.collect_set("terms"), " ").alias("terms"))
+        .select(*others, F.explode(F.array_distinct(F.split("terms", " "))).alias("term"))
+        .where(F.col("term") != "")
+    )
 
 
 def discover_words(titles: DataFrame, known: DataFrame, test: WordTest = WordTest()) -> DataFrame:
@@ -127,21 +144,27 @@ def _matches(runs: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def _cut(runs: DataFrame, words: DataFrame) -> DataFrame:
-    """Each `run` with its distinct `terms`."""
-    # Every place offers one character, so a run's steps are listed without gaps.
-    offers = _matches(runs, words).unionByName(_substrings(runs, [1], _run_id()))
-    longest = offers.groupBy("run_id", "start").agg(F.max("length").alias("length"))
-    steps = F.sort_array(F.collect_list(F.struct("start", "length"))).alias("steps")
+    """Each `run` with its distinct `terms`, separated by spaces."""
+    # Only words are gathered, the longest first at each place; the rest is single characters.
+    match = F.struct("start", (-F.col("length")).alias("minus_length"))
+    found = _matches(runs, words).groupBy("run_id").agg(F.collect_list(match).alias("steps"))
+    steps = F.sort_array(F.coalesce("steps", F.array()))
+
+    def terms_before(so_far: Column, place: Column) -> Column:
+        skipped = F.substring("run", so_far.next + 1, place - so_far.next)
+        return F.array_union(so_far.terms, F.array_remove(F.split(skipped, ""), ""))
 
     def walk(so_far: Column, step: Column) -> Column:
-        term = F.substring("run", step.start + 1, step.length)
-        terms = F.array_union(so_far.terms, F.array(term)).alias("terms")
-        taken = F.struct((step.start + step.length).alias("next"), terms)
-        return F.when(step.start == so_far.next, taken).otherwise(so_far)
+        length = -step.minus_length
+        word = F.substring("run", step.start + 1, length)
+        terms = F.array_union(terms_before(so_far, step.start), F.array(word)).alias("terms")
+        taken = F.struct((step.start + length).alias("next"), terms)
+        return F.when(step.start >= so_far.next, taken).otherwise(so_far)
 
     start = F.struct(F.lit(0).alias("next"), F.array().cast("array<string>").alias("terms"))
-    stepped = runs.select("run", _run_id()).join(longest.groupBy("run_id").agg(steps), "run_id")
-    return stepped.select("run", F.aggregate("steps", start, walk)["terms"].alias("terms"))
+    terms = F.aggregate(steps, start, walk, lambda so_far: terms_before(so_far, F.length("run")))
+    stepped = runs.select("run", _run_id()).join(found, "run_id", "left")
+    return stepped.select("run", F.array_join(terms, " ").alias("terms"))
 
 
 def _with_freedom(counts: DataFrame) -> DataFrame:

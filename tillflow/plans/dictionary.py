@@ -6,7 +6,7 @@ import time
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import days_present
@@ -56,22 +56,27 @@ def apply_dictionary(titled: DataFrame, dictionary: DataFrame, warehouse: str) -
     indexed = Table(titled.sparkSession, warehouse, INDEXED_WORDS)
     with (
         Staged(usable_words(dictionary)) as words,
-        Staged(_differences(indexed.read(), words.rows).select("word")) as changed,
+        Staged(_differences(indexed.read(), words.rows, "word").select("word")) as changed,
         Staged(containing_any(titled, changed.rows), days=days_present("dt")) as affected,
     ):
         stored = index.published(affected.stats["days"])
-        before = restrict(stored, affected.rows, ["order_detail_id"])
-        changes = Staged(_differences(before, with_terms(affected.rows, words.rows))).rows
+        before = restrict(stored, affected.rows, ["order_detail_id"], hot_keys=False)
+        after = with_terms(affected.rows, words.rows)
+        changes = Staged(_differences(before, after, "order_detail_id")).rows
         index.upsert(changes.withColumn("written_ns", F.lit(time.time_ns())))
         indexed.replace(words.rows)
     return changes
 
 
-def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows that only one of two sets has, as `removed` if that is `before`."""
+def _differences(before: DataFrame, after: DataFrame, by: str) -> DataFrame:
+    """The rows that only one of two sets has, as `removed` if that is `before`.
+
+    The few rows that share a value of `by` are shuffled together, which lets them compress well.
+    """
     both = stack([before.withColumn(REMOVED, F.lit(True)), after.withColumn(REMOVED, F.lit(False))])
-    summary = F.max(REMOVED).alias(REMOVED), F.count("*").alias("sides")
-    return both.groupBy(*before.columns).agg(*summary).where("sides = 1").drop("sides")
+    equal = Window.partitionBy(by, *(name for name in before.columns if name != by))
+    counted = both.repartition(by).withColumn("sides", F.count("*").over(equal))
+    return counted.where("sides = 1").drop("sides")
 
 
 def search_dictionary_reindex(
