Shuffle whole events once in event_archive_compaction

Symptom: event_archive_compaction wrote and read 391 MB of shuffle for 0.046 GB of input.
Evidence: Every whole row moved twice: 187 MB by seq to drop repeats, then 189 MB by day to lay out the files.
Fix: One shuffle by ranges of day and seq does both, and the table writes those partitions as they are. A message repeated often enough to flood a task is still thinned out first, and a seq on two days still fails the count check.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 580 -> 552 s, shuffle 4.21 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 1.36 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 537 -> 235 MB; at 6 GB of input CPU 2406 -> 2356 s, shuffle 25.33 -> 10.75 GB, spill 10.16 -> 1.02 GB, read 5.45 -> 8.13 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 1108 -> 1108 MB; with hot keys, at 1 GB of input CPU 599 -> 563 s, shuffle 4.22 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 1.35 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 537 -> 235 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import SECOND_US
@@ -40,6 +40,11 @@ def before_fan_out(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
+def is_hot(spark: SparkSession, rows: Column, total: Column) -> Column:
+    """Whether a key with so many `rows` has more than one shuffle partition's share of `total`."""
+    return rows * int(spark.conf.get("spark.sql.shuffle.partitions")) > total
+
+
 def restrict(
     table: DataFrame, wanted: DataFrame, key: Sequence[str], hot_keys: bool = True
 ) -> DataFrame:

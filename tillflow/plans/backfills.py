@@ -16,6 +16,7 @@ from tillflow.functions.values import mask_phone
 from tillflow.operators.activity import compare_with_seen, first_launches
 from tillflow.operators.alerts import CouponRule, coupon_alerts, suspect_events
 from tillflow.operators.decoding import fault
+from tillflow.operators.joins import is_hot
 from tillflow.operators.versions import latest
 from tillflow.plans.records import read_events, read_launches, read_orders, read_sales_with_buyers
 from tillflow.session import side_by_side, warehouse_dir
@@ -126,14 +127,25 @@ def event_archive_compaction(
 ) -> DataFrame:
     """Store every event once, under its own day and in few files, and account for each day.
 
+    One shuffle, by ranges of day and `seq`, both brings a message's copies together and lays out
+    the files. Only if one message's copies would flood a task are they dropped in a shuffle first.
+
     The new archive replaces the old only once its counts have been checked against the input.
     """
     events = read_events(spark, data_dir).withColumn("dt", day_of("ts"))
-    delivered = Staged(
-        events.groupBy("dt").agg(
-            F.count("*").alias("deliveries"), F.count_distinct("seq").alias("expected")
-        )
-    ).rows
+    # Each message is expected on one day only, so a `seq` that is stored under two fails the check.
+    messages = events.groupBy("seq").agg(F.min("dt").alias("dt"), F.count("*").alias("copies"))
+    counted = Staged(
+        messages.groupBy("dt").agg(
+            F.sum("copies").alias("deliveries"),
+            F.count("seq").alias("expected"),
+            F.max("copies").alias("most_copies"),
+        ),
+        flooded=is_hot(spark, F.max("most_copies"), F.sum("deliveries")),
+    )
+    delivered, arranged = counted.rows, not counted.stats["flooded"]
+    if arranged:
+        events = events.repartitionByRange("dt", "seq")
 
     def check_counts(written: DataFrame) -> None:
         both = written.groupBy("dt").count().join(delivered, "dt", "full_outer")
@@ -141,7 +153,7 @@ def event_archive_compaction(
             raise RuntimeError(f"The compacted archive differs from the input: {wrong}")
 
     archive = Table(spark, warehouse_dir(spark, output), EVENT_ARCHIVE)
-    archive.replace(latest(events, ["seq"]), check=check_counts)
+    archive.replace(latest(events, ["dt", "seq"]), check=check_counts, arranged=arranged)
     stored = (
         archive.read()
         .groupBy("dt")

@@ -140,22 +140,26 @@ class Table:
         rows: DataFrame,
         days: Container[date] | None = None,
         check: Callable[[DataFrame], object] | None = None,
+        arranged: bool = False,
     ) -> None:
         """Make `rows`, one per key, the content of the table or, if given, of `days` alone.
 
         `check` sees the written rows before any reader does, and can raise to keep the old ones.
         """
-        draft = self.draft(rows)
+        draft = self.draft(rows, arranged)
         if check:
             check(self.read_draft(draft))
         self.publish([draft], days)
 
-    def draft(self, rows: DataFrame) -> Draft:
-        """Write `rows`, one per key and day, in the table's layout without changing the table."""
+    def draft(self, rows: DataFrame, arranged: bool = False) -> Draft:
+        """Write `rows`, one per key and day, in the table's layout without changing the table.
+
+        Rows that are `arranged`, in even partitions that follow the days, aren't shuffled again.
+        """
         rows = self._conform(rows)
         # A quiet day gets few files, and adaptive execution spreads a busy one over many tasks.
         # Cutting by range would do so too, but computes all rows once more to sample them.
-        if self.spec.day:
+        if self.spec.day and not arranged:
             rows = rows.hint("rebalance", self.spec.day)
         return self._write(rows)
 
