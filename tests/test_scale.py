@@ -12,10 +12,10 @@ from tests.tables import deliver, message, ms, rows_of
 from tillflow import session
 from tillflow.operators.activity import first_launches
 from tillflow.operators.decoding import accepted, screen
-from tillflow.operators.joins import as_of, lookup
+from tillflow.operators.joins import as_of, gather_messages, lookup
 from tillflow.operators.sales import Pairing, pair_by_arrival
 from tillflow.operators.search import page
-from tillflow.operators.versions import latest
+from tillflow.operators.versions import each_message_once, latest
 from tillflow.plans import estimates
 from tillflow.plans.dashboard import hourly_chart_series
 from tillflow.plans.feed_health import feed_quality_daily, rejected_messages_daily
@@ -74,6 +74,21 @@ def test_an_as_of_join_spreads_a_single_key_over_the_tasks(spark, second):
         assert largest_task_share(joined) < 0.15
 
 
+@pytest.mark.parametrize("key", ["id % 1000", "if(id % 4 = 0, id, 7)"], ids=["even", "hot"])
+def test_gathered_messages_lose_their_repeats_in_one_even_shuffle(spark, capsys, key):
+    rows = spark.range(50_000, numPartitions=16).selectExpr(f"{key} key", "id div 2 seq")
+    with settings(spark, AS_IF_LARGE):
+        once = each_message_once(gather_messages(rows, ["key"]), "key", sorted_by=["key"])
+        assert plan_of(once, capsys).count("Exchange") == 1
+        assert largest_task_share(once) < 0.15
+
+
+def test_the_copies_of_a_hot_message_are_not_gathered_in_one_task(spark):
+    rows = spark.range(50_000, numPartitions=16).selectExpr("1 key", "if(id % 4 = 0, id, 7) seq")
+    with settings(spark, AS_IF_LARGE):
+        assert largest_task_share(gather_messages(rows, ["key"])) < 0.15
+
+
 def test_the_lines_of_a_hot_order_are_paired_in_several_tasks(spark, samples):
     data_dir = str(samples / "sf0.01")
     one_order = {"order_id": F.lit("hot"), "arrived_at": F.timestamp_seconds(F.lit(0))}

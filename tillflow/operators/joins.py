Build device_sessions from one summary per half-hour slot

Symptom: device_sessions wrote and read 271 MB of shuffle for 0.046 GB of input.
Evidence: Every event moved twice, 80 MB to drop repeats and 100 MB to look up its session, and counting accounts moved the session totals twice more (59 MB).
Fix: Events move once, by device and slot, and lose their repeats and are summed there. Sessions add up their slots, and only those with several accounts look them up. A slot too large for one task is split by seq. No broadcast is forced.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 587 -> 561 s, shuffle 3.02 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.71 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 377 -> 302 MB; at 6 GB of input CPU 2360 -> 1715 s, shuffle 18.41 -> 7.44 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 4.28 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 570 -> 403 MB; with hot keys, at 1 GB of input CPU 633 -> 546 s, shuffle 3.05 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.70 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 411 -> 302 MB.

@@ -45,6 +45,22 @@ def is_hot(spark: SparkSession, rows: Column, total: Column) -> Column:
     return rows * int(spark.conf.get("spark.sql.shuffle.partitions")) > total
 
 
+def gather_messages(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Bring each key's messages together, for dropping repeats and grouping in the same task.
+
+    A hot key is split into ranges of `seq`. If even a single message is hot, the rows stay where
+    they are, so that its copies can be thinned out before they are shuffled.
+    """
+    if not _has_hot_key(rows, key):
+        return rows.repartition(*key)
+    return rows if _has_hot_key(rows, ["seq"]) else rows.repartitionByRange(*key, "seq")
+
+
+def _has_hot_key(rows: DataFrame, key: Sequence[str]) -> bool:
+    hot = is_hot(rows.sparkSession, F.max("count"), F.sum("count"))
+    return bool(rows.groupBy(*key).count().agg(hot).first()[0])
+
+
 def restrict(
     table: DataFrame, wanted: DataFrame, key: Sequence[str], hot_keys: bool = True
 ) -> DataFrame:

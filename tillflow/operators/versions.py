@@ -8,9 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def each_message_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """Select `seq` and `columns`, counting a message that was delivered repeatedly only once."""
-    return rows.select("seq", *columns).distinct()
+def each_message_once(
+    rows: DataFrame, *columns: Column | str, sorted_by: Sequence[str] = ()
+) -> DataFrame:
+    """Select `seq` and `columns`, counting a message that was delivered repeatedly only once.
+
+    If the next step needs the rows `sorted_by` some of them, that one sort drops the repeats too.
+    """
+    chosen = rows.select("seq", *columns)
+    if sorted_by:
+        return latest(chosen, list(dict.fromkeys([*sorted_by, *chosen.columns])))
+    return chosen.distinct()
 
 
 def top_places(

@@ -8,48 +8,73 @@ from pyspark.sql import functions as F
 from tillflow.functions.times import MINUTE_MS, day_of, interval_no
 from tillflow.functions.values import parse_time, sum_or_zero
 from tillflow.operators.graph import stationary_shares
-from tillflow.operators.joins import lookup
+from tillflow.operators.joins import gather_messages, lookup
 from tillflow.operators.series import stack
 from tillflow.operators.versions import each_message_once
 from tillflow.plans.records import read_events, read_orders, read_sales
 from tillflow.sources.schemas import CART, COMMENT, COUPON, FAVOURITE, VIEW
 from tillflow.sources.scratch import Staged
 
+_DEVICE_SLOT = ["mid", "slot"]
+
 
 def device_sessions(spark: SparkSession, data_dir: str, pause_minutes: int = 30) -> DataFrame:
     """Cut each device's events into sessions, at every pause longer than `pause_minutes`.
 
     Time is tiled into slots as long as the pause, so no session begins in the middle of a slot's
     events. Only one row per slot is put in order by device, never a hot device's events themselves.
+    Sessions add up their slots; only those with several accounts go back to the events for them.
     """
     pause = pause_minutes * MINUTE_MS
     events = read_events(spark, data_dir).where(F.col("mid").isNotNull())
     events = events.withColumn("slot", interval_no("ts", pause))
     history = Window.partitionBy("mid").orderBy("slot")
     quiet = F.col("first_ts") - F.lag("last_ts").over(history)
-    slots = (
-        events.groupBy("mid", "slot")
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    least, greatest = F.min("least_uid"), F.max("greatest_uid")
+    sessions = Staged(
+        _slot_summaries(events)
         .withColumn("opened", F.when(quiet.isNull() | (quiet > pause), F.col("first_ts")))
-        .select("mid", "slot", F.max("opened").over(history).alias("start_ts"))
-    )
-    claimed = (F.col("evid") == COUPON).alias("claimed")
-    once = each_message_once(events, "mid", "slot", "ts", "uid", "pgid", claimed)
-    position = F.struct("ts", "seq")
-    return (
-        lookup(once, slots, ["mid", "slot"], "inner")
+        .withColumn("start_ts", F.max("opened").over(history))
         .groupBy("mid", "start_ts")
         .agg(
-            F.max("ts").alias("end_ts"),
-            F.count("*").alias("events"),
-            F.count_if("claimed").alias("coupons"),
-            F.count_distinct("uid").alias("accounts"),
-            F.min_by("pgid", position).alias("entry_page"),
-            F.max_by("pgid", position).alias("exit_page"),
+            F.max("last_ts").alias("end_ts"),
+            F.sum("events").alias("events"),
+            F.sum("coupons").alias("coupons"),
+            F.when(least.isNull(), 0).when(least == greatest, 1).cast("bigint").alias("accounts"),
+            F.min_by("entry_page", "slot").alias("entry_page"),
+            F.max_by("exit_page", "slot").alias("exit_page"),
         )
+    ).rows
+    shared = sessions.where(F.col("accounts").isNull()).drop("accounts")
+    return sessions.dropna(subset="accounts").unionByName(_with_accounts(shared, events, pause))
+
+
+def _slot_summaries(events: DataFrame) -> DataFrame:
+    claimed = (F.col("evid") == COUPON).alias("claimed")
+    needed = events.select("seq", *_DEVICE_SLOT, "ts", "uid", "pgid", claimed)
+    gathered = gather_messages(needed, _DEVICE_SLOT)
+    once = each_message_once(gathered, *needed.drop("seq").columns, sorted_by=_DEVICE_SLOT)
+    position = F.struct("ts", "seq")
+    return once.groupBy(*_DEVICE_SLOT).agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.count("*").alias("events"),
+        F.count_if("claimed").alias("coupons"),
+        F.min("uid").alias("least_uid"),
+        F.max("uid").alias("greatest_uid"),
+        F.min_by("pgid", position).alias("entry_page"),
+        F.max_by("pgid", position).alias("exit_page"),
     )
 
 
+def _with_accounts(sessions: DataFrame, events: DataFrame, pause: int) -> DataFrame:
+    """Count the distinct `accounts` of sessions that have any."""
+    slots = F.sequence(interval_no("start_ts", pause), interval_no("end_ts", pause))
+    signed_in = events.select(*_DEVICE_SLOT, "uid").where(F.col("uid").isNotNull()).distinct()
+    placed = lookup(signed_in, sessions.withColumn("slot", F.explode(slots)), _DEVICE_SLOT, "inner")
+    return placed.groupBy(*sessions.columns).agg(F.count_distinct("uid").alias("accounts"))
+
+
 def _page_moves(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     moves = read_events(spark, data_dir).where("pgid IS NOT NULL AND npgid IS NOT NULL")
     return each_message_once(moves, "pgid", "npgid", *columns)
